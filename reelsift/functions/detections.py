@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsift.functions.ranking import position_of_max
+
 CHANNELS = 8
 MIN_CONFIDENCE = 0.5
 BOX = ("ymin", "xmin", "ymax", "xmax")
@@ -51,8 +53,8 @@ def center_detections(
     def detection(anchor: Column) -> Column:
         x, y, width, height, *scores = _channel_values(tensor, anchor, channels)
         box = [y - height / 2, x - width / 2, y + height / 2, x + width / 2]
-        best = F.array_max(F.array(scores))
-        return _detection(anchor, box, best, F.array_position(F.array(scores), best) - 1)
+        by_class = F.array(scores)
+        return _detection(anchor, box, F.array_max(by_class), position_of_max(by_class))
 
     return _select_anchors(tensor, channels, is_detection, detection)
 

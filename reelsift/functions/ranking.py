@@ -19,6 +19,11 @@ def rounded_units(score: str, decimals: int) -> Column:
     return F.floor(F.col(score) * 10.0**decimals + 0.5)
 
 
+def position_of_max(values: Column | str) -> Column:
+    """The position, from 0, of an array's largest value; the first on ties."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
 def majority_vote(first: Column, second: Column, third: Column) -> Column:
     """The value that at least two of three voters give, or the first voter's if all differ."""
     return F.when(second.eqNullSafe(third), second).otherwise(first)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
-
 _OPENED_MARKUP = r"<[^>\n\r\x{85}\x{2028}\x{2029}]*+"
 
 
@@ -25,16 +23,6 @@ def strip_punctuation(text: Column | str, unicode: bool = False) -> Column:
     return F.regexp_replace(text, f"[^{kept}]++", "")
 
 
-def tokenize(text: Column | str) -> Column:
-    """Lower-case and split at every ASCII white-space character, as MLlib's ``Tokenizer`` does.
-
-    Empty tokens stay, except trailing ones. Empty text is one empty token.
-    """
-    trimmed = F.rtrim(text, F.lit(ASCII_WHITE_SPACE))
-    is_blank = (trimmed == "") & (F.octet_length(text) > 0)
-    return F.when(is_blank, F.array()).otherwise(F.split(F.lower(trimmed), r"\s"))
-
-
 def unicode_words(text: Column | str) -> Column:
     """The lower-cased, non-empty pieces of a text between white space of any script."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\P{IsWhite_Space}++"), 0)

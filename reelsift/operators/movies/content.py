@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.text import or_empty, tokenize
+from reelsift.functions.text import or_empty
 from reelsift.operators.movies.ratings import PAIR
 from reelsift.operators.ridge import LinearModel, fit_ridge, fold_moments, search_ridge
 from reelsift.operators.tuning import FOLD, Search, with_folds
@@ -49,11 +49,11 @@ def with_term_counts(movies: DataFrame) -> DataFrame:
     """Add ``term_counts``: the tokens per hash bucket of the genres, then of the title."""
     hashed = movies
     for column in TEXT_COLUMNS:
-        hashing = HashingTF(
-            numFeatures=BUCKETS_PER_TEXT, inputCol="tokens", outputCol=f"hashed_{column}"
-        )
-        hashed = hashing.transform(hashed.withColumn("tokens", tokenize(or_empty(column))))
-    counts = F.concat(*[vector_to_array(F.col(f"hashed_{column}")) for column in TEXT_COLUMNS])
+        text, words = f"{column}_text", f"{column}_words"
+        tokenizer = Tokenizer(inputCol=text, outputCol=words)
+        hashing = HashingTF(numFeatures=BUCKETS_PER_TEXT, inputCol=words, outputCol=f"{column}_tf")
+        hashed = hashing.transform(tokenizer.transform(hashed.withColumn(text, or_empty(column))))
+    counts = F.concat(*[vector_to_array(F.col(f"{column}_tf")) for column in TEXT_COLUMNS])
     return hashed.select(*movies.columns, counts.alias("term_counts"))
 
 

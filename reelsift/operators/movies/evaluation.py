@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.ranking import average_precision, prefix_precision
-from reelsift.functions.text import or_empty
 from reelsift.operators.metrics import regression_metrics
 from reelsift.operators.movies.ratings import Split
 from reelsift.operators.movies.top_lists import LIST_LENGTH
@@ -24,11 +23,11 @@ def predict_movie_means(split: Split) -> DataFrame:
 
 def errors_by_genre(predictions: DataFrame, movies: DataFrame) -> DataFrame:
     """Rating error per genre (``scope`` 'genre'), and over all pairs (``scope`` 'all')."""
-    # The empty genre, which every pair gets exactly once, is the overall row.
-    genres = F.array_union(F.split(or_empty("genres"), r"\|"), F.lit([""]))
-    rows = predictions.join(movies, "movie_id", "left").withColumn("genre", F.explode(genres))
-    scope = F.when(F.col("genre") == "", "all").otherwise("genre")
-    return regression_metrics(rows, by=["genre"]).select(scope.alias("scope"), "*")
+    names = F.array_except(F.split("genres", r"\|"), F.lit([""]))
+    genres = movies.select("movie_id", F.explode(names).alias("genre"))
+    per_genre = regression_metrics(predictions.join(genres, "movie_id"), by=["genre"])
+    overall = regression_metrics(predictions).select(F.lit("all"), F.lit(""), "*")
+    return per_genre.select(F.lit("genre").alias("scope"), "*").union(overall)
 
 
 def popularity_ranks(train: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from reelsift.concurrency import map_concurrently
 from reelsift.operators.metrics import regression_metrics
 from reelsift.operators.movies.ratings import PAIR
 from reelsift.operators.ordered import number_rows
-from reelsift.operators.partitioning import piece_count
+from reelsift.operators.partitioning import PieceSize
 from reelsift.operators.tuning import NothingToLearn, Search, cross_validate
-from reelsift.workspace import checkpoint, materialize
+from reelsift.workspace import materialize
 
 
 class AlsSetting(NamedTuple):
@@ -31,7 +31,7 @@ ALS_FOLDS = 3
 ALS_ITERATIONS = 5
 ALS_SEED = 123
 
-_PAIRS_PER_BLOCK = (50_000, 5_000_000)
+_PAIRS_PER_BLOCK = PieceSize(50_000, 5_000_000)
 
 
 @dataclass(frozen=True)
@@ -63,16 +63,17 @@ class RatingMatrix:
         if n_pairs == 0:
             raise NothingToLearn("there are no ratings to factorise")
         self._implicit = implicit
-        self._n_blocks = piece_count(spark, n_pairs, *_PAIRS_PER_BLOCK)
+        self._n_blocks = _PAIRS_PER_BLOCK.count(spark, n_pairs)
+        self._n_search_blocks = _PAIRS_PER_BLOCK.count(spark, n_pairs, concurrent=True)
         self._users, self._movies = map_concurrently(
             spark, lambda side: _number_ids(pairs, side), ["user", "movie"]
         )
         cells = pairs.join(self._users, "user_id").join(self._movies, "movie_id")
-        self._cells = checkpoint(cells.repartition(self._n_blocks, *PAIR).sortWithinPartitions(PAIR))
+        self._cells = materialize(cells)
 
     def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
         """Factorise all pairs."""
-        model = self._fit(setting, self._cells)
+        model = self._fit(setting, self._cells, self._n_blocks)
         sides = [(self._users, model.userFactors), (self._movies, model.itemFactors)]
         return Factors(*map_concurrently(self._cells.sparkSession, _restore_ids, sides))
 
@@ -80,12 +81,12 @@ class RatingMatrix:
         """Each setting's RMSE per fold, over the pairs whose user and movie were seen."""
 
         def rmse(setting: AlsSetting, training: DataFrame, validation: DataFrame) -> float | None:
-            predictions = self._fit(setting, training).transform(validation)
+            predictions = self._fit(setting, training, self._n_search_blocks).transform(validation)
             return regression_metrics(predictions).first().rmse
 
-        return Search(cross_validate(self._cells, PAIR, n_folds, settings, rmse))
+        return Search(cross_validate(self._cells, PAIR, n_folds, settings, rmse, _PAIRS_PER_BLOCK))
 
-    def _fit(self, setting: AlsSetting, cells: DataFrame) -> ALSModel:
+    def _fit(self, setting: AlsSetting, cells: DataFrame, n_blocks: int) -> ALSModel:
         return ALS(
             userCol="user_no",
             itemCol="movie_no",
@@ -95,8 +96,8 @@ class RatingMatrix:
             implicitPrefs=self._implicit,
             nonnegative=True,
             coldStartStrategy="drop",
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
             seed=ALS_SEED,
         ).fit(cells)
 

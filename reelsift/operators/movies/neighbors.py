@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.ranking import rounded_units
 from reelsift.operators.ordered import top_per_group
-from reelsift.operators.overlaps import COSINE_DECIMALS, Tiling, cosine, item_overlaps, item_totals
+from reelsift.operators.overlaps import Tiling, cosine, item_overlaps, item_totals
+from reelsift.operators.tiles import COSINE_DECIMALS
 from reelsift.workspace import materialize
 
 N_NEIGHBORS = 5

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.operators.movies.factorization import Factors
-from reelsift.operators.partitioning import TaskGrid, block_count, piece_count
+from reelsift.operators.partitioning import PieceSize, TaskGrid, block_count
 
 LIST_LENGTH = 100
 MOVIES_PER_BLOCK = 50_000
 
-_USERS_PER_SHARD = (2_000, 20_000)
+_USERS_PER_SHARD = PieceSize(2_000, 20_000)
 _SCORES_PER_STEP = 1_000_000
 _LISTS = pa.schema(
     {"user_id": pa.int64(), "movie_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float32())}
@@ -33,7 +33,7 @@ def top_lists(
 
     ``exclude`` holds the pairs that must not be recommended.
     """
-    n_shards = piece_count(factors.users.sparkSession, factors.users.count(), *_USERS_PER_SHARD)
+    n_shards = _USERS_PER_SHARD.count(factors.users.sparkSession, factors.users.count())
     n_blocks = block_count(factors.movies.count(), movies_per_block)
     grid = TaskGrid("user_id", n_shards, "movie_id", n_blocks)
     users = grid.place(factors.users)

@@ -2,10 +2,13 @@
 
 A self-join on the owner would make a row of every two items of every owner, and all those of a
 very active owner in one task. Instead, items are hashed into blocks, and the item-by-item matrix
-is summed tile by tile, a tile being two blocks. An owner adds at most two blocks of entries to a
-tile, and a tile with too many entries, such as those of a blockbuster, is sharded by owner. What
-leaves a task is one sum per two items, or only the sums that can be among an item's best.
+is summed tile by tile, a tile being two blocks:
 
+1. Entries are shuffled into chunks of owners. Each chunk packs its entries into one row per tile.
+2. The packs are shuffled to their tile, which is summed in an array. An owner adds at most two
+   blocks of entries to it, and a crowded tile, such as a blockbuster's, is sharded by chunk.
+
+What leaves a task is one sum per two items, or only the sums that can be among an item's best.
 Entries have the columns ``owner``, ``item`` and ``value``, with one row per owner and item.
 """
 
@@ -13,21 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
-from reelsift.operators.partitioning import block_count
+from reelsift.operators.partitioning import PieceSize, block_count
+from reelsift.operators.tiles import pack_by_tile, sum_tile
 from reelsift.workspace import materialize
 
-# Cosines that agree to this many decimals are ties, which go to the lower item.
-COSINE_DECIMALS = 9
-
-_TILE = ["low_block", "high_block"]
-_FEW_BLOCKS = 6
-_PRODUCTS_PER_STEP = 2_000_000
-_ROWS_PER_BATCH = 65_536
+_ENTRY = ["block", "owner", "item", "value", "passive", "square_sum"]
 
 
 @dataclass(frozen=True)
@@ -35,7 +32,8 @@ class Tiling:
     """Bounds on the memory of one task. They never change a result."""
 
     items_per_block: int = 2_048
-    entries_per_task: int = 4_000_000
+    entries_per_chunk: int = 250_000
+    entries_per_shard: int = 8_000_000
 
 
 def item_totals(entries: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def item_overlaps(
 ) -> DataFrame:
     """One row per two items with a common owner, ``item_a`` being the lower.
 
-    The other columns are ``n_shared``, ``dot``, ``square_sum_a`` and ``square_sum_b``. With
+    The other columns are ``square_sum_a``, ``square_sum_b``, ``n_shared`` and ``dot``. With
     ``top``, rows may be left out that are among the ``top`` highest cosines of neither item.
     If ``entries`` has a column ``passive``, two passive entries are never multiplied.
     """
@@ -60,13 +58,28 @@ def item_overlaps(
         entries = entries.withColumn("passive", F.lit(False))
     n_items, n_entries = totals.agg(F.count("*"), F.zeroifnull(F.sum("n_entries"))).first()
     n_blocks = block_count(n_items, tiling.items_per_block)
-    placed = _place_in_tiles(entries, totals, n_blocks)
+    items = totals.withColumn("block", hash_bucket(["item"], n_blocks))
+    entries = entries.join(items, "item").select(_ENTRY)
+
+    packs = _pack(entries, n_items, n_entries, n_blocks, tiling)
+    shards = _shards_per_block(items, n_entries, n_blocks, tiling)
+    n_shards = F.greatest(*[F.lit(shards)[F.col(block)] for block in ("low_block", "high_block")])
+    by_shard = packs.withColumns({"is_whole": n_shards == 1, "shard": F.col("chunk") % n_shards})
+
+    def sum_shard(key: tuple[pa.Scalar, ...], some_packs: pa.Table) -> pa.Table:
+        low_block, high_block, is_whole, _ = (part.as_py() for part in key)
+        # The sums of a sharded tile are partial, so none of them can be ruled out yet.
+        return sum_tile(some_packs.select(_ENTRY), low_block, high_block, top if is_whole else None)
 
-    crowded = _crowded_tiles(placed, tiling) if n_entries > tiling.entries_per_task else None
-    if crowded is None or crowded.isEmpty():
-        return _sum_tiles(placed.withColumn("n_shards", F.lit(1)), top)
-    partial = _sum_tiles(placed.join(crowded, _TILE, "left").fillna({"n_shards": 1}), top)
-    return partial.groupBy("item_a", "item_b", "square_sum_a", "square_sum_b").agg(
+    item_type = dict(entries.dtypes)["item"]
+    sums = by_shard.groupBy("low_block", "high_block", "is_whole", "shard").applyInArrow(
+        sum_shard,
+        f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "
+        "n_shared bigint, dot double",
+    )
+    if shards.max() == 1:
+        return sums
+    return sums.groupBy("item_a", "item_b", "square_sum_a", "square_sum_b").agg(
         F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot")
     )
 
@@ -77,115 +90,35 @@ def cosine() -> Column:
     return F.zeroifnull(F.try_divide("dot", lengths))
 
 
-def _place_in_tiles(entries: DataFrame, totals: DataFrame, n_blocks: int) -> DataFrame:
-    """Copy each entry into the tiles in which it can meet another entry of its owner."""
-    entries = entries.withColumn("block", hash_bucket(["item"], n_blocks))
-    measured = entries.join(totals.select("item", "square_sum"), "item")
-    if n_blocks <= _FEW_BLOCKS:
-        # A copy for every block is cheaper than the shuffles that find an owner's blocks.
-        reached = measured.withColumn("blocks", F.lit(list(range(n_blocks))))
-    else:
-        owned = entries.groupBy("owner").agg(F.collect_set("block").alias("blocks"))
-        reached = measured.join(owned.withColumn("block", F.explode("blocks")), ["owner", "block"])
-    return reached.withColumn("other_block", F.explode("blocks")).select(
-        F.least("block", "other_block").alias("low_block"),
-        F.greatest("block", "other_block").alias("high_block"),
-        *["block", "owner", "item", "value", "passive", "square_sum"],
-    )
-
-
-def _crowded_tiles(placed: DataFrame, tiling: Tiling) -> DataFrame:
-    n_shards = F.ceil(F.count("*") / tiling.entries_per_task).cast("int")
-    return materialize(placed.groupBy(_TILE).agg(n_shards.alias("n_shards")).where("n_shards > 1"))
-
-
-def _sum_tiles(placed: DataFrame, top: int | None) -> DataFrame:
-    def sum_shard(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
-        low_block, high_block, n_shards, _ = (part.as_py() for part in key)
-        # The sums of a sharded tile are partial, so none of them can be ruled out yet.
-        return _tile_overlaps(entries, low_block, high_block, top if n_shards == 1 else None)
-
-    item_type = placed.schema["item"].dataType.simpleString()
-    schema = (
-        f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "
-        "n_shared bigint, dot double"
-    )
-    sharded = placed.withColumn("shard", hash_bucket(["owner"], F.col("n_shards")))
-    return sharded.groupBy(*_TILE, "n_shards", "shard").applyInArrow(sum_shard, schema)
-
-
-class _Side:
-    """The entries of one block of a tile, with the block's items numbered in their order."""
-
-    def __init__(self, entries: pa.Table, block: int):
-        entries = entries.filter(pc.equal(entries["block"], block))
-        self.owner = entries["owner_no"].to_numpy()
-        self.value = entries["value"].to_numpy()
-        self.passive = entries["passive"].to_numpy()
-        self.items, self.position = np.unique(entries["item_no"].to_numpy(), return_inverse=True)
-
-
-def _tile_overlaps(entries: pa.Table, low_block: int, high_block: int, top: int | None) -> pa.Table:
-    items = entries["item"].unique().sort()
-    item_no = pc.index_in(entries["item"], items)
-    square_sums = np.empty(len(items))
-    square_sums[item_no.to_numpy()] = entries["square_sum"].to_numpy()
-    entries = (
-        entries.append_column("item_no", item_no)
-        .append_column("owner_no", pc.index_in(entries["owner"], entries["owner"].unique()))
-        .sort_by([("owner_no", "ascending"), ("passive", "ascending")])
-    )
-    left = _Side(entries, low_block)
-    right = left if high_block == low_block else _Side(entries, high_block)
-
-    n_shared, dots = _multiply(left, right)
-    wanted = n_shared > 0
-    if top is not None:
-        lengths = np.outer(np.sqrt(square_sums[left.items]), np.sqrt(square_sums[right.items]))
-        cosines = np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
-        units = np.where(wanted, np.floor(cosines * 10.0**COSINE_DECIMALS + 0.5), -np.inf)
-        wanted &= _best_in_row(units, top) | _best_in_row(units.T, top).T
-    rows, columns = np.nonzero(np.triu(wanted) if left is right else wanted)
-
-    lower, higher = np.sort([left.items[rows], right.items[columns]], axis=0)
-    overlaps = {
-        "item_a": items.take(lower),
-        "item_b": items.take(higher),
-        "square_sum_a": square_sums[lower],
-        "square_sum_b": square_sums[higher],
-        "n_shared": n_shared[rows, columns],
-        "dot": dots[rows, columns],
-    }
-    table = pa.table(overlaps)
-    return pa.Table.from_batches(table.to_batches(_ROWS_PER_BATCH), table.schema)
-
-
-def _multiply(left: _Side, right: _Side) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of common owners and dot products, as left-item by right-item matrices."""
-    # The partners of an entry are a run of right entries. Each owner's passive entries sort
-    # last, so the run of a passive entry just ends earlier.
-    sort_key = right.owner * 2 + right.passive
-    stop = np.searchsorted(sort_key, left.owner * 2 + 2 - left.passive)
-    start = np.arange(len(stop)) + 1 if left is right else np.searchsorted(sort_key, left.owner * 2)
-    n_partners = np.maximum(stop - start, 0)
-
-    shape = (len(left.items), len(right.items))
-    n_shared, dots = np.zeros(shape, np.int64), np.zeros(shape)
-    step_no = np.cumsum(n_partners) // _PRODUCTS_PER_STEP
-    for step in np.split(np.arange(len(stop)), np.flatnonzero(np.diff(step_no)) + 1):
-        counts = n_partners[step]
-        own = np.repeat(step, counts)
-        partner = np.repeat(start[step] - np.cumsum(counts) + counts, counts) + np.arange(len(own))
-        cells = left.position[own] * shape[1] + right.position[partner]
-        np.add.at(n_shared.ravel(), cells, 1)
-        np.add.at(dots.ravel(), cells, left.value[own] * right.value[partner])
-    return (n_shared + n_shared.T, dots + dots.T) if left is right else (n_shared, dots)
-
-
-def _best_in_row(units: np.ndarray, top: int) -> np.ndarray:
-    """Marks the ``top`` highest whole numbers of each row, the leftmost on ties."""
-    width = units.shape[1]
-    if width <= top:
-        return np.ones(units.shape, bool)
-    keys = np.ascontiguousarray(units) * width - np.arange(width)
-    return keys >= np.partition(keys, -top, axis=1)[:, [-top]]
+def _pack(
+    entries: DataFrame, n_items: int, n_entries: int, n_blocks: int, tiling: Tiling
+) -> DataFrame:
+    """One row per ``chunk`` and tile, with an array for each column of the entries."""
+    limit = tiling.entries_per_chunk
+    n_chunks = PieceSize(max(1, limit // 10), limit).count(entries.sparkSession, n_entries)
+    part = hash_bucket(["owner"], n_chunks).cast("bigint")
+    if n_items > limit:
+        # An owner can then outgrow a chunk. Such a one is packed block by block.
+        giants = entries.groupBy("owner").count().where(F.col("count") > limit)
+        entries = entries.join(materialize(giants), "owner", "left")
+        own_part = part + (F.col("block").cast("bigint") + 1) * n_chunks
+        part = F.when(F.col("count").isNull(), part).otherwise(own_part)
+
+    def pack_part(key: tuple[pa.Scalar, ...], some_entries: pa.Table) -> pa.Table:
+        part_no = key[0].as_py()
+        packs = pack_by_tile(some_entries.select(_ENTRY), n_blocks, whole_owners=part_no < n_chunks)
+        return packs.append_column("chunk", pa.array(np.full(len(packs), part_no % n_chunks)))
+
+    arrays = [f"{name} array<{kind}>" for name, kind in entries.select(_ENTRY).dtypes]
+    schema = ", ".join(["low_block bigint, high_block bigint, chunk bigint", *arrays])
+    parts = entries.select(*_ENTRY, part.alias("part")).groupBy("part")
+    return parts.applyInArrow(pack_part, schema)
+
+
+def _shards_per_block(items: DataFrame, n_entries: int, n_blocks: int, tiling: Tiling) -> np.ndarray:
+    """Into how many shards to cut each block's tiles, so that it fills at most half of one."""
+    shards = np.ones(n_blocks, np.int64)
+    if n_entries > tiling.entries_per_shard:
+        for block, n_in_block in items.groupBy("block").agg(F.sum("n_entries")).collect():
+            shards[block] = block_count(2 * n_in_block, tiling.entries_per_shard)
+    return shards

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
 
+_LARGER_WHEN_CONCURRENT = 4
 _SHARDS_PER_COPYING_TASK = 100
 
 
@@ -16,10 +17,18 @@ def block_count(n_rows: int, max_rows: int) -> int:
     return max(1, math.ceil(n_rows / max_rows))
 
 
-def piece_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
-    """One piece per core, as far as that keeps each between ``min_rows`` and ``max_rows``."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
-    return max(worthwhile, block_count(n_rows, max_rows))
+@dataclass(frozen=True)
+class PieceSize:
+    """The fewest rows that are worth a task of their own, and the most that one task can hold."""
+
+    least: int
+    most: int
+
+    def count(self, spark: SparkSession, n_rows: int, concurrent: bool = False) -> int:
+        """One piece per core, as far as the sizes allow; fewer if other fits share the cores."""
+        least = self.least * (_LARGER_WHEN_CONCURRENT if concurrent else 1)
+        worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // least)
+        return max(worthwhile, block_count(n_rows, self.most))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from reelsift.concurrency import map_concurrently
 from reelsift.operators.ordered import number_rows
 from reelsift.operators.overlaps import Tiling, item_overlaps, item_totals
-from reelsift.operators.partitioning import piece_count
+from reelsift.operators.partitioning import PieceSize
 from reelsift.operators.tuning import NothingToLearn
 from reelsift.workspace import checkpoint, materialize
 
@@ -23,7 +23,7 @@ FAMILY_COUNTS = range(2, 10)
 KMEANS_ITERATIONS = 20
 KMEANS_SEED = 1
 
-_TAGS_PER_PARTITION = (5_000, 100_000)
+_TAGS_PER_PARTITION = PieceSize(5_000, 100_000)
 
 
 def tag_pairs(question_tags: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -54,7 +54,7 @@ def tag_vectors(pairs: DataFrame) -> DataFrame:
 
     weight = F.col("n_both") * F.log((n_tags + 1) / (F.col("count") + 1))
     entry = F.struct("slot", weight.alias("weight"))
-    n_partitions = piece_count(pairs.sparkSession, n_tags, *_TAGS_PER_PARTITION)
+    n_partitions = _TAGS_PER_PARTITION.count(pairs.sparkSession, n_tags)
     by_tag = edges.join(partners, "partner").repartition(n_partitions, "tag").groupBy("tag")
     weighted = by_tag.agg(
         F.count("*").alias("n_partners"),

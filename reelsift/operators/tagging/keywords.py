@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.operators.metrics import roc_auc
-from reelsift.operators.partitioning import TaskGrid, block_count, piece_count
+from reelsift.operators.partitioning import PieceSize, TaskGrid, block_count
 from reelsift.workspace import materialize
 
 TAGS_PER_BLOCK = 200_000
 
-_TEXTS_PER_SHARD = (2_000, 100_000)
+_TEXTS_PER_SHARD = PieceSize(2_000, 100_000)
 _MENTIONS = pa.list_(pa.struct({"tag": pa.string(), "density": pa.float64()}))
 
 
@@ -34,7 +34,7 @@ def find_mentions(
     """
     n_tags, n_uses = tags.agg(F.count("*"), F.zeroifnull(F.sum("n_rows"))).first()
     # Every labelled question has a use of a tag, so there are no more texts than uses.
-    n_shards = piece_count(examples.sparkSession, n_uses, *_TEXTS_PER_SHARD)
+    n_shards = _TEXTS_PER_SHARD.count(examples.sparkSession, n_uses)
     grid = TaskGrid("question_id", n_shards, "tag", block_count(n_tags, tags_per_block))
     texts = examples.select("question_id", F.col("true_tags")[0].alias("true_tag"), *fields)
     columns = [f"{field} array<struct<tag: string, density: double>>" for field in fields]
@@ -77,14 +77,18 @@ def keyword_auc(mentions: DataFrame, tags: DataFrame, field: str) -> DataFrame:
 
 
 def _scan(texts: pa.Table, tags: pa.Table, fields: Sequence[str]) -> pa.Table:
+    keywords = set(tags["tag"].to_pylist())
+    in_every_text = [("", 0.0)] if "" in keywords else []
     automaton = ahocorasick.Automaton()
-    for tag in filter(None, tags["tag"].to_pylist()):
+    for tag in keywords - {""}:
         automaton.add_word(tag, tag)
     automaton.make_automaton()
 
     def mentions(text: str | None) -> list[tuple[str, float]]:
-        found = {tag for _, tag in automaton.iter(text)} if text and len(automaton) else ()
-        return [(tag, text.count(tag) / len(text)) for tag in sorted(found)]
+        if text is None:
+            return []
+        found = {tag for _, tag in automaton.iter(text)} if len(automaton) else ()
+        return in_every_text + [(tag, text.count(tag) / len(text)) for tag in sorted(found)]
 
     scanned = texts.select(["question_id", "true_tag"])
     for field in fields:

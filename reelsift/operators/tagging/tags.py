@@ -117,17 +117,14 @@ def count_histogram(counts: DataFrame, n_bins: int = HISTOGRAM_BINS) -> DataFram
     The greatest count falls in the last bin. If all counts are equal there is one bin.
     """
     sizes = materialize(counts.groupBy("n_rows").agg(F.count("*").alias("n_tags")))
-    least, greatest = sizes.agg(F.min("n_rows"), F.max("n_rows")).first()
-    if least is None:
-        least, greatest, n_bins = 0, 0, 0
-    elif least == greatest:
-        n_bins = 1
+    least, greatest = sizes.agg(F.min("n_rows"), F.max("n_rows")).fillna(0).first()
     span = greatest - least
+    n_shown = n_bins if span else min(greatest, 1)
 
     position = F.expr(f"(n_rows - {least}) * {n_bins} div {max(span, 1)}")
     bin_no = F.least(position, F.lit(n_bins - 1)).alias("bin_no")
     filled = sizes.groupBy(bin_no).agg(F.sum("n_tags").alias("n_tags"))
-    bins = counts.sparkSession.range(n_bins).toDF("bin_no").join(filled, "bin_no", "left")
+    bins = counts.sparkSession.range(n_shown).toDF("bin_no").join(filled, "bin_no", "left")
     return bins.select(
         F.col("bin_no").cast("int"),
         (least + F.col("bin_no") * span / n_bins).alias("lower_edge"),

@@ -10,18 +10,13 @@ from pyspark.ml.feature import (
     ElementwiseProduct,
     SQLTransformer,
     StopWordsRemover,
+    Tokenizer,
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsift.functions.text import (
-    or_empty,
-    strip_markup,
-    strip_punctuation,
-    tokenize,
-    unicode_words,
-)
+from reelsift.functions.text import or_empty, strip_markup, strip_punctuation, unicode_words
 
 FIELDS = ("title", "body")
 VOCABULARY_SIZE = 5_000
@@ -39,12 +34,18 @@ def with_clean_text(questions: DataFrame, unicode: bool = False) -> DataFrame:
 
 
 def with_words(questions: DataFrame, unicode: bool = False) -> DataFrame:
-    """Replace ``title`` and ``body`` by the lower-case ``title_words`` and ``body_words``."""
-    split = unicode_words if unicode else tokenize
-    return with_clean_text(questions, unicode).select(
-        *[column for column in questions.columns if column not in FIELDS],
-        *[split(f"clean_{field}").alias(f"{field}_words") for field in FIELDS],
-    )
+    """Replace ``title`` and ``body`` by the lower-case ``title_words`` and ``body_words``.
+
+    ASCII text is split at every white-space character, which leaves empty words except at the
+    end. Empty text is one empty word. With ``unicode``, there are no empty words.
+    """
+    words = with_clean_text(questions, unicode)
+    for field in FIELDS:
+        if unicode:
+            words = words.withColumn(f"{field}_words", unicode_words(f"clean_{field}"))
+        else:
+            words = Tokenizer(inputCol=f"clean_{field}", outputCol=f"{field}_words").transform(words)
+    return words.select(*questions.drop(*FIELDS).columns, *[f"{field}_words" for field in FIELDS])
 
 
 def stop_word_remover(stop_words: Sequence[str] | None = None) -> StopWordsRemover:

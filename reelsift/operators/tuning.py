@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelsift.concurrency import map_concurrently
 from reelsift.functions.sampling import hash_bucket
+from reelsift.operators.partitioning import PieceSize
 from reelsift.sources.tables import local_table
 
 FOLD = "fold_no"
@@ -62,14 +63,16 @@ def cross_validate(
     n_folds: int,
     settings: Sequence[tuple],
     evaluate: Callable[[tuple, DataFrame, DataFrame], object],
+    partition_size: PieceSize,
 ) -> dict[tuple, list]:
     """``evaluate(setting, training rows, validation rows)`` for every setting, fold by fold.
 
     A fold is left out if it or the rest is empty, or if ``evaluate`` returns None for it.
     """
-    folded = with_folds(rows, keys, n_folds)
-    filled = sorted(row[FOLD] for row in folded.select(FOLD).distinct().collect())
-    trials = list(product(settings, filled if len(filled) > 1 else []))
+    spark, folded = rows.sparkSession, with_folds(rows, keys, n_folds)
+    sizes = dict(folded.groupBy(FOLD).count().collect())
+    trials = list(product(settings, sorted(sizes) if len(sizes) > 1 else []))
+    folded = folded.coalesce(partition_size.count(spark, sum(sizes.values()), concurrent=True))
 
     def run(trial: tuple[tuple, int]) -> object:
         setting, fold_no = trial
@@ -77,7 +80,7 @@ def cross_validate(
         return evaluate(setting, folded.where(~validates), folded.where(validates))
 
     outcomes = {setting: [] for setting in settings}
-    for (setting, _), outcome in zip(trials, map_concurrently(rows.sparkSession, run, trials)):
+    for (setting, _), outcome in zip(trials, map_concurrently(spark, run, trials)):
         if outcome is not None:
             outcomes[setting].append(outcome)
     return outcomes

@@ -108,25 +108,30 @@ def _load_new_files(
     table: StoredTable,
     as_rows: Callable[[DataFrame], DataFrame],
 ) -> StoredTable:
-    """Add one batch to ``table`` if there are new files, and return the table of rejects.
+    """Add the new files to ``table`` as one batch, and return the table of rejects.
 
-    The batch's file names are stored first and ``table`` last, so that the run after a crash
-    finishes the same batch with the same files.
+    A batch's file names are stored first and ``table`` last, so that the run after a crash can
+    finish that batch with the same files before it starts its own.
     """
     loaded = outputs.stored(f"loaded_files/{dataset}", "file_name string", keep_all)
     rejected = outputs.stored(f"rejected/{dataset}", "file_name string, raw_text string")
     files = read_table(outputs.spark, data_dir, "csv_exports").where(F.col("dataset") == dataset)
-    batch_no = table.n_batches()
-    names = files.select("file_name")
-    if batch_no > 0:
-        names = names.join(loaded.read(before=batch_no), "file_name", "left_anti")
-        if names.isEmpty():
-            return rejected
 
-    new_files = files.join(loaded.write(batch_no, names), "file_name", "left_semi")
-    records = materialize(parse_records(new_files, LAYOUTS[dataset]))
-    rejected.write(batch_no, records.where("NOT is_valid"))
-    table.write(batch_no, as_rows(records.where("is_valid")))
+    def finish_last_batch() -> None:
+        for batch_no in range(table.n_batches(), loaded.n_batches()):
+            batch = files.join(loaded.read_batch(batch_no), "file_name", "left_semi")
+            records = materialize(parse_records(batch, LAYOUTS[dataset]))
+            rejected.write(batch_no, records.where("NOT is_valid"))
+            table.write(batch_no, as_rows(records.where("is_valid")))
+
+    finish_last_batch()
+    new_names = files.select("file_name")
+    if loaded.n_batches() > 0:
+        new_names = new_names.join(loaded.read(), "file_name", "left_anti")
+        if new_names.isEmpty():
+            return rejected
+    loaded.write(loaded.n_batches(), new_names)
+    finish_last_batch()
     return rejected
 
 

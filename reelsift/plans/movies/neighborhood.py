@@ -58,7 +58,7 @@ def item_cf_user_predictions(
     """
     outputs = Outputs(spark, output_dir)
     split = load_split(spark, data_dir)
-    neighbors = materialize(nearest_neighbors(split.train, pad_with_zeros=False))
+    neighbors = materialize(nearest_neighbors(split.train))
     predicted = predict_per_user(split.held_out, split.train, neighbors)
     predictions = outputs.table("predictions", predicted)
     outputs.report("errors", regression_metrics(predictions))
@@ -68,7 +68,7 @@ def item_cf_user_predictions(
 def item_cf_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten unrated movies per user, from the neighbours of those they rated."""
     pairs = load_pairs(spark, data_dir)
-    best = recommend_neighbors(pairs, materialize(nearest_neighbors(pairs, pad_with_zeros=False)))
+    best = recommend_neighbors(pairs, materialize(nearest_neighbors(pairs)))
     titled = with_movie_details(best, read_table(spark, data_dir, "movies"))
     return titled.select(*best.columns, "title")
 

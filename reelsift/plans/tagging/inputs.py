@@ -1,8 +1,10 @@
 """The questions of a data folder, in the forms that the tagging jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.operators.tagging.tagger import TrainingSet, build_training_set
+from reelsift.operators.tagging.tagger import Tagger, TrainingSet, build_training_set, fit_tagger
 from reelsift.operators.tagging.tags import (
     FREQUENT_COUNT,
     Labelling,
@@ -10,6 +12,7 @@ from reelsift.operators.tagging.tags import (
     question_texts,
 )
 from reelsift.operators.tagging.terms import with_words
+from reelsift.sources.files import exists
 from reelsift.sources.tables import collect_small, read_table
 from reelsift.workspace import materialize
 
@@ -52,3 +55,16 @@ def load_training_set(
     """Features and examples from all labelled questions."""
     words = load_labelled_words(spark, data_dir, labelling or load_labelling(spark, data_dir))
     return build_training_set(words, load_stop_words(spark, data_dir))
+
+
+def load_tagger(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    voters: Sequence[str],
+    labelling: Labelling | None = None,
+) -> Tagger:
+    """The tagger in ``model_dir``, which is first trained and saved if it is not there."""
+    if not exists(spark, model_dir):
+        fit_tagger(load_training_set(spark, data_dir, labelling), voters).save(spark, model_dir)
+    return Tagger.load(model_dir)

@@ -4,7 +4,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.operators.tagging.features import fit_features
+from reelsift.functions.ranking import position_of_max
+from reelsift.operators.tagging.features import fit_features, in_fixed_order
 from reelsift.operators.tagging.terms import (
     Vocabulary,
     build_vocabulary,
@@ -54,11 +55,10 @@ def question_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows("question_id bigint, topic_weights array<double>, top_topic int")
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every question as a mixture of ten topics that are learned from TF-IDF weights."""
-    words = materialize(with_words(load_texts(spark, data_dir)))
+    words = _load_words(spark, data_dir)
     mixtures = fit_features(words, load_stop_words(spark, data_dir)).transform(words)
     weights = mixtures.select("question_id", vector_to_array(F.col("topics")).alias("topic_weights"))
-    top_topic = F.array_position("topic_weights", F.array_max("topic_weights")) - 1
-    return weights.withColumn("top_topic", top_topic.cast("int"))
+    return weights.withColumn("top_topic", position_of_max("topic_weights"))
 
 
 @empty_without_training_rows(
@@ -66,5 +66,9 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most telling title and body words of each topic of ``question_topics``."""
-    words = materialize(with_words(load_texts(spark, data_dir)))
+    words = _load_words(spark, data_dir)
     return fit_features(words, load_stop_words(spark, data_dir)).topic_terms(spark)
+
+
+def _load_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_fixed_order(materialize(with_words(load_texts(spark, data_dir))))

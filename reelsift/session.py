@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

@@ -4,27 +4,28 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    return _file_system(spark, path).exists(_path(spark, path))
+    return hadoop_file_system(spark, path).exists(hadoop_path(spark, path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    return _file_system(spark, path).isFile(_path(spark, path))
+    return hadoop_file_system(spark, path).isFile(hadoop_path(spark, path))
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file, also from one file system to another."""
     delete_source = False
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        _file_system(spark, source),
-        _path(spark, source),
-        _file_system(spark, target),
-        _path(spark, target),
+        hadoop_file_system(spark, source),
+        hadoop_path(spark, source),
+        hadoop_file_system(spark, target),
+        hadoop_path(spark, target),
         delete_source,
         spark._jsc.hadoopConfiguration(),
     )
@@ -40,13 +41,16 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         return
     draft = f"{posixpath.dirname(path)}/_drafts/{uuid.uuid4().hex}"
     write(draft)
-    if not _file_system(spark, path).rename(_path(spark, draft), _path(spark, path)):
+    file_system = hadoop_file_system(spark, path)
+    if not file_system.rename(hadoop_path(spark, draft), hadoop_path(spark, path)):
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    """The path as Hadoop's file systems take it."""
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+def hadoop_file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The file system that holds the path."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

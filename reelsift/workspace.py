@@ -4,11 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsift.sources.files import hadoop_file_system, hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -41,9 +48,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _tables_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it."""
+    made = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in made:
+            hadoop_file_system(spark, path).delete(hadoop_path(spark, path), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage but keep partitions and row order, on which seeded model fitting depends."""
     folder = shared_folder(rows.sparkSession)
