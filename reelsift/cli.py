@@ -59,7 +59,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The result of one that writes nothing itself is written under its name."""
     options = vars(_parser().parse_args(arguments))
-    name = options.pop("job")
+    name, result_dir = options.pop("job"), options.pop("result")
     job = jobs()[name]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelsift").setLevel(logging.INFO)
@@ -67,9 +67,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"reelsift {name}")
     with scratch_scope(spark):
         if "output_dir" in inspect.signature(job).parameters:
-            job(spark, **options)
+            result = job(spark, **options)
         else:
-            Outputs(spark, options.pop("output_dir")).table(name, job(spark, **options))
+            outputs = Outputs(spark, options.pop("output_dir"))
+            result = outputs.table(name, job(spark, **options))
+        if result_dir:
+            result.write.parquet(result_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", dest="data_dir", required=True, help="the tables' folder")
         command.add_argument("--output", dest="output_dir", required=True, help="where to write")
+        command.add_argument("--result", help="a new folder for a copy of the job's result rows")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("data_dir", "output_dir"):
                 _add_option(command, parameter)

@@ -93,4 +93,5 @@ def _join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("n_replies").alias("n_replies"),
         F.max("max_confidence").alias("max_confidence"),
     )
-    return joined.withColumn("ended_at", F.coalesce("ended_at", F.lead("started_at").over(in_order)))
+    next_start = F.lead("started_at").over(in_order)
+    return joined.withColumn("ended_at", F.coalesce("ended_at", next_start))

@@ -1,4 +1,4 @@
-"""Validating and profiling CSV files that are held one per row, as ``file_name`` and ``csv_text``."""
+"""Validating and profiling CSV files, held one per row as ``file_name`` and ``csv_text``."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ INFERRED_TYPES = {"int": as_int, "bigint": as_bigint, "double": as_double, "time
 
 @dataclass(frozen=True)
 class Field:
-    """A CSV field that is kept. ``parse`` gives null for malformed text; without it, all is fine."""
+    """A CSV field that is kept: as text, or typed by ``parse``, which gives null if it cannot."""
 
     name: str
     parse: Callable[[Column], Column] | None = None

@@ -12,6 +12,7 @@ What leaves a task is one sum per two items, or only the sums that can be among
 Entries have the columns ``owner``, ``item`` and ``value``, with one row per owner and item.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
-from reelsift.operators.partitioning import PieceSize, block_count
+from reelsift.operators.partitioning import PieceSize, block_count, deal
 from reelsift.operators.tiles import pack_by_tile, sum_tile
 from reelsift.workspace import materialize
 
 _ENTRY = ["block", "owner", "item", "value", "passive", "square_sum"]
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Tiling:
     """Bounds on the memory of one task. They never change a result."""
 
     items_per_block: int = 2_048
-    entries_per_chunk: int = 250_000
+    entries_per_chunk: PieceSize = PieceSize(10_000, 250_000)
     entries_per_shard: int = 8_000_000
 
 
@@ -57,31 +59,16 @@ def item_overlaps(
     if "passive" not in entries.columns:
         entries = entries.withColumn("passive", F.lit(False))
     n_items, n_entries = totals.agg(F.count("*"), F.zeroifnull(F.sum("n_entries"))).first()
-    n_blocks = block_count(n_items, tiling.items_per_block)
+    n_chunks = tiling.entries_per_chunk.count(entries.sparkSession, n_entries)
+    # Even a few items are cut into several blocks if their entries are worth several tasks.
+    n_blocks = max(block_count(n_items, tiling.items_per_block), min(n_chunks, _FEW_BLOCKS))
     items = totals.withColumn("block", hash_bucket(["item"], n_blocks))
     entries = entries.join(items, "item").select(_ENTRY)
 
-    packs = _pack(entries, n_items, n_entries, n_blocks, tiling)
-    shards = _shards_per_block(items, n_entries, n_blocks, tiling)
-    n_shards = F.greatest(*[F.lit(shards)[F.col(block)] for block in ("low_block", "high_block")])
-    by_shard = packs.withColumns({"is_whole": n_shards == 1, "shard": F.col("chunk") % n_shards})
-
-    def sum_shard(key: tuple[pa.Scalar, ...], some_packs: pa.Table) -> pa.Table:
-        low_block, high_block, is_whole, _ = (part.as_py() for part in key)
-        # The sums of a sharded tile are partial, so none of them can be ruled out yet.
-        return sum_tile(some_packs.select(_ENTRY), low_block, high_block, top if is_whole else None)
-
-    item_type = dict(entries.dtypes)["item"]
-    sums = by_shard.groupBy("low_block", "high_block", "is_whole", "shard").applyInArrow(
-        sum_shard,
-        f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "
-        "n_shared bigint, dot double",
-    )
-    if shards.max() == 1:
-        return sums
-    return sums.groupBy("item_a", "item_b", "square_sum_a", "square_sum_b").agg(
-        F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot")
-    )
+    most_per_owner = tiling.entries_per_chunk.most
+    giants = _owners_above(entries, most_per_owner) if n_items > most_per_owner else None
+    packs = _pack(entries, giants, n_chunks, n_blocks)
+    return _sum_packs(packs, _shards_per_block(items, n_entries, n_blocks, tiling), top)
 
 
 def cosine() -> Column:
@@ -90,35 +77,62 @@ def cosine() -> Column:
     return F.zeroifnull(F.try_divide("dot", lengths))
 
 
-def _pack(
-    entries: DataFrame, n_items: int, n_entries: int, n_blocks: int, tiling: Tiling
-) -> DataFrame:
+def _owners_above(entries: DataFrame, n_entries: int) -> DataFrame:
+    return materialize(entries.groupBy("owner").count().where(F.col("count") > n_entries))
+
+
+def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks: int) -> DataFrame:
     """One row per ``chunk`` and tile, with an array for each column of the entries."""
-    limit = tiling.entries_per_chunk
-    n_chunks = PieceSize(max(1, limit // 10), limit).count(entries.sparkSession, n_entries)
-    part = hash_bucket(["owner"], n_chunks).cast("bigint")
-    if n_items > limit:
-        # An owner can then outgrow a chunk. Such a one is packed block by block.
-        giants = entries.groupBy("owner").count().where(F.col("count") > limit)
-        entries = entries.join(materialize(giants), "owner", "left")
-        own_part = part + (F.col("block").cast("bigint") + 1) * n_chunks
-        part = F.when(F.col("count").isNull(), part).otherwise(own_part)
+    chunk = hash_bucket(["owner"], n_chunks)
+    if giants is None:
+        parts = deal(entries, chunk, n_chunks)
+    else:
+        # An owner that outgrows a chunk is packed block by block, in parts of its own.
+        own_part = chunk + (F.col("block").cast("bigint") + 1) * n_chunks
+        part = F.when(F.col("count").isNull(), chunk).otherwise(own_part)
+        parts = deal(entries.join(giants, "owner", "left"), part, (n_blocks + 1) * n_chunks)
 
     def pack_part(key: tuple[pa.Scalar, ...], some_entries: pa.Table) -> pa.Table:
         part_no = key[0].as_py()
         packs = pack_by_tile(some_entries.select(_ENTRY), n_blocks, whole_owners=part_no < n_chunks)
-        return packs.append_column("chunk", pa.array(np.full(len(packs), part_no % n_chunks)))
+        return packs.append_column("chunk", pa.repeat(part_no % n_chunks, len(packs)))
 
-    arrays = [f"{name} array<{kind}>" for name, kind in entries.select(_ENTRY).dtypes]
+    arrays = [f"{name} array<{kind}>" for name, kind in entries.dtypes]
     schema = ", ".join(["low_block bigint, high_block bigint, chunk bigint", *arrays])
-    parts = entries.select(*_ENTRY, part.alias("part")).groupBy("part")
     return parts.applyInArrow(pack_part, schema)
 
 
-def _shards_per_block(items: DataFrame, n_entries: int, n_blocks: int, tiling: Tiling) -> np.ndarray:
+def _shards_per_block(
+    items: DataFrame, n_entries: int, n_blocks: int, tiling: Tiling
+) -> np.ndarray:
     """Into how many shards to cut each block's tiles, so that it fills at most half of one."""
     shards = np.ones(n_blocks, np.int64)
     if n_entries > tiling.entries_per_shard:
         for block, n_in_block in items.groupBy("block").agg(F.sum("n_entries")).collect():
             shards[block] = block_count(2 * n_in_block, tiling.entries_per_shard)
     return shards
+
+
+def _sum_packs(packs: DataFrame, shards: np.ndarray, top: int | None) -> DataFrame:
+    def sum_shard(some_packs: pa.Table) -> pa.Table:
+        blocks = [some_packs[block][0].as_py() for block in ("low_block", "high_block")]
+        # The sums of a sharded tile are partial, so none of them can be ruled out yet.
+        is_whole = shards[blocks].max() == 1
+        return sum_tile(some_packs.select(_ENTRY), *blocks, top if is_whole else None)
+
+    low, high = F.col("low_block"), F.col("high_block")
+    n_tiles, tile_no = math.comb(len(shards) + 1, 2), high * (high + 1) / 2 + low
+    shard_no = F.col("chunk") % F.greatest(F.lit(shards)[low], F.lit(shards)[high])
+    by_shard = deal(packs, shard_no * n_tiles + tile_no, int(shards.max()) * n_tiles)
+
+    item_type = packs.schema["item"].dataType.elementType.simpleString()
+    sums = by_shard.applyInArrow(
+        sum_shard,
+        f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "
+        "n_shared bigint, dot double",
+    )
+    if shards.max() == 1:
+        return sums
+    return sums.groupBy("item_a", "item_b", "square_sum_a", "square_sum_b").agg(
+        F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot")
+    )

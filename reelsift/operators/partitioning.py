@@ -3,12 +3,13 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
 
 _LARGER_WHEN_CONCURRENT = 4
+_MANY_PER_TASK = 20
 _SHARDS_PER_COPYING_TASK = 100
 
 
@@ -17,6 +18,18 @@ def block_count(n_rows: int, max_rows: int) -> int:
     return max(1, math.ceil(n_rows / max_rows))
 
 
+def deal(rows: DataFrame, piece: Column, n_pieces: int) -> GroupedData:
+    """Group rows by a piece number below ``n_pieces``.
+
+    The pieces go to the shuffle's tasks in turn, because hashing a few would leave tasks idle.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n_pieces > _MANY_PER_TASK * n_tasks:
+        return rows.withColumn("piece", piece.cast("bigint")).groupBy("piece")
+    numbered = rows.withColumn("piece", piece.cast("int"))
+    return numbered.repartitionById(min(n_pieces, n_tasks), "piece").groupBy("piece")
+
+
 @dataclass(frozen=True)
 class PieceSize:
     """The fewest rows that are worth a task of their own, and the most that one task can hold."""
@@ -56,10 +69,12 @@ class TaskGrid:
 
     def cogroup(self, placed: DataFrame, lookup: DataFrame) -> PandasCogroupedOps:
         """Pair each shard of placed rows with each block of the lookup."""
-        n_copiers = block_count(self.n_shards * self.n_blocks, _SHARDS_PER_COPYING_TASK)
+        n_tasks = self.n_shards * self.n_blocks
+        n_copiers = block_count(n_tasks, _SHARDS_PER_COPYING_TASK)
         spread = lookup.repartition(n_copiers, self.lookup_key) if n_copiers > 1 else lookup
         copies = spread.select("*", _each_below(self.n_shards).alias("shard"), self.block)
-        return placed.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
+        task = F.col("shard").cast("bigint") * self.n_blocks + F.col("block")
+        return deal(placed, task, n_tasks).cogroup(deal(copies, task, n_tasks))
 
 
 def _each_below(n: int) -> Column:

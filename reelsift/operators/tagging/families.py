@@ -23,7 +23,7 @@ FAMILY_COUNTS = range(2, 10)
 KMEANS_ITERATIONS = 20
 KMEANS_SEED = 1
 
-_TAGS_PER_PARTITION = PieceSize(5_000, 100_000)
+_WEIGHTS_PER_PARTITION = PieceSize(20_000, 2_000_000)
 
 
 def tag_pairs(question_tags: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
@@ -48,13 +48,13 @@ def tag_vectors(pairs: DataFrame) -> DataFrame:
     ends = F.expr("stack(2, tag_a, tag_b, tag_b, tag_a) AS (tag, partner)")
     edges = materialize(pairs.select(ends, "n_both"))
     partners = materialize(number_rows(edges.groupBy("partner").count(), [], ["partner"], "slot"))
-    n_tags = partners.count()
+    n_tags, n_weights = partners.agg(F.count("*"), F.sum("count")).first()
     if n_tags == 0:
         raise NothingToLearn("no two tags share a question")
 
     weight = F.col("n_both") * F.log((n_tags + 1) / (F.col("count") + 1))
     entry = F.struct("slot", weight.alias("weight"))
-    n_partitions = _TAGS_PER_PARTITION.count(pairs.sparkSession, n_tags)
+    n_partitions = _WEIGHTS_PER_PARTITION.count(pairs.sparkSession, n_weights)
     by_tag = edges.join(partners, "partner").repartition(n_partitions, "tag").groupBy("tag")
     weighted = by_tag.agg(
         F.count("*").alias("n_partners"),

@@ -72,7 +72,7 @@ def keyword_auc(mentions: DataFrame, tags: DataFrame, field: str) -> DataFrame:
     everyone_at_zero = tags.join(labelled, "tag", "left").select(
         "tag", F.lit(0.0), n_labelled, mentions.count() - n_labelled
     )
-    moved_from_zero = mentioned.select("tag", F.lit(0.0), -F.col("n_positive"), -F.col("n_negative"))
+    moved_from_zero = mentioned.selectExpr("tag", "0D", "-n_positive", "-n_negative")
     return roc_auc(mentioned.union(everyone_at_zero).union(moved_from_zero), by=["tag"])
 
 

@@ -44,7 +44,8 @@ def with_words(questions: DataFrame, unicode: bool = False) -> DataFrame:
         if unicode:
             words = words.withColumn(f"{field}_words", unicode_words(f"clean_{field}"))
         else:
-            words = Tokenizer(inputCol=f"clean_{field}", outputCol=f"{field}_words").transform(words)
+            tokenizer = Tokenizer(inputCol=f"clean_{field}", outputCol=f"{field}_words")
+            words = tokenizer.transform(words)
     return words.select(*questions.drop(*FIELDS).columns, *[f"{field}_words" for field in FIELDS])
 
 

@@ -33,7 +33,8 @@ def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> pa.Tab
     offsets = np.flatnonzero(np.diff(tile, prepend=-1, append=-1)).astype(np.int32)
     low_block, high_block = np.divmod(tile[offsets[:-1]], n_blocks)
     lists = {
-        name: pa.ListArray.from_arrays(offsets, placed[name].chunk(0)) for name in placed.schema.names
+        name: pa.ListArray.from_arrays(offsets, placed[name].chunk(0))
+        for name in placed.schema.names
     }
     return pa.table({"low_block": low_block, "high_block": high_block, **lists})
 

@@ -103,7 +103,9 @@ FROM frames GROUP BY ALL"""
 
 FRAME_THROTTLE = f"""
 WITH RECURSIVE {throttled_by("sent_at")},
-drops AS (SELECT camera_id, mark AS t, count(*) AS n_dropped FROM walk WHERE NOT is_kept GROUP BY ALL)
+drops AS (
+    SELECT camera_id, mark AS t, count(*) AS n_dropped FROM walk WHERE NOT is_kept GROUP BY ALL
+)
 SELECT frame_id, camera_id, sent_at, coalesce(n_dropped, 0) AS n_dropped
 FROM walk LEFT JOIN drops USING (camera_id, t) WHERE is_kept"""
 
@@ -119,7 +121,9 @@ CONFIDENT_DETECTIONS = f"WITH {anchors_of('frame_tensors')} SELECT * FROM confid
 
 DETECTION_REPLIES = f"""
 WITH {anchors_of("frame_tensors")},
-logged AS (SELECT DISTINCT frame_id, len(tensor) > 0 AND len(tensor) % 8 = 0 AS ok FROM frame_tensors)
+logged AS (
+    SELECT DISTINCT frame_id, len(tensor) > 0 AND len(tensor) % 8 = 0 AS ok FROM frame_tensors
+)
 SELECT frame_id,
     CASE WHEN anchor_no IS NOT NULL THEN 'detected' WHEN ok THEN 'none' ELSE 'error' END AS status,
     anchor_no, class_id, confidence,
@@ -132,7 +136,8 @@ BEST_DETECTION_CENTER_LAYOUT = f"""
 WITH {anchors_of("frame_tensors")}
 SELECT DISTINCT ON (frame_id) frame_id, anchor_no,
     list_position(c[5:], list_max(c[5:]))::BIGINT - 1 AS class_id, list_max(c[5:]) AS confidence,
-    c[2] - c[4] / 2 AS ymin, c[1] - c[3] / 2 AS xmin, c[2] + c[4] / 2 AS ymax, c[1] + c[3] / 2 AS xmax
+    c[2] - c[4] / 2 AS ymin, c[1] - c[3] / 2 AS xmin,
+    c[2] + c[4] / 2 AS ymax, c[1] + c[3] / 2 AS xmax
 FROM anchors WHERE len([v FOR v IN c IF isfinite(v)]) = 8 AND confidence > 0.5
 ORDER BY frame_id, confidence DESC, anchor_no"""
 
@@ -156,7 +161,8 @@ OVERLAY_EPISODES = f"""
 WITH {PARSED_REPLIES},
 numbered AS (
     SELECT *, lead(replied_at) OVER camera AS next_at, row_number() OVER camera AS n,
-        n - row_number() OVER (PARTITION BY camera_id, class_id ORDER BY replied_at, reply_id) AS run
+        n - row_number() OVER (PARTITION BY camera_id, class_id ORDER BY replied_at, reply_id)
+            AS run
     FROM parsed WHERE status <> 'invalid'
     WINDOW camera AS (PARTITION BY camera_id ORDER BY replied_at, reply_id)
 )
@@ -170,7 +176,8 @@ WITH {JPEGS}
 SELECT frame_id, jpegs.camera_id, count(DISTINCT reply_id) AS n_replies,
     min(epoch_us(replied_at) - epoch_us(sent_at)) / 1000 AS round_trip_ms,
     min(epoch_us(finished_at) - epoch_us(started_at)) / 1000 AS inference_ms
-FROM jpegs LEFT JOIN replies USING (frame_id) LEFT JOIN frame_tensors USING (frame_id) GROUP BY ALL"""
+FROM jpegs LEFT JOIN replies USING (frame_id) LEFT JOIN frame_tensors USING (frame_id)
+GROUP BY ALL"""
 
 FIRST_REPLY_LATENCY = """
 SELECT camera_id, platform, first_sent_at, first_replied_at,

@@ -45,7 +45,9 @@ _CATALOGUE = f"{SCHEMAS['movies']}, file_name string, was_listed boolean"
 _TAG_LISTS = "question_id bigint, n_records bigint, tags array<string>"
 
 
-def ratings_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the valid records of new rating files to ``ratings``, and list all records so far."""
     return _load_records(Outputs(spark, output_dir), data_dir, "ratings", _RATINGS)
 
@@ -60,7 +62,9 @@ def questions_csv_load(
     return _load_records(Outputs(spark, output_dir), data_dir, "questions", _QUESTIONS)
 
 
-def movies_csv_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def movies_csv_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge new movies and corrections into ``catalogue``, a stored copy of the movies table.
 
     The file with the greatest name wins, whichever order the files are loaded in. ``origin``

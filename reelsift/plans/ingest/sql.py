@@ -88,7 +88,8 @@ headers AS (
     FROM split
 ),
 cells AS (
-    SELECT file_name, len(f) AS width, unnest(range(width)) AS column_no, unnest(f) AS v FROM records
+    SELECT file_name, len(f) AS width, unnest(range(width)) AS column_no, unnest(f) AS v
+    FROM records
 )
 SELECT file_name, headers.column_no, column_name, count(v) AS n_values,
     CASE n_values WHEN 0 THEN 'string'

@@ -147,7 +147,8 @@ scores AS (
     FROM pairs JOIN neighbors USING (movie_id) GROUP BY user_id, neighbor_id
 )
 SELECT user_id,
-    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie_id)::INT AS rank_no,
+    row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie_id)::INT
+        AS rank_no,
     movie_id, score, title
 FROM scores ANTI JOIN pairs USING (user_id, movie_id) LEFT JOIN movies USING (movie_id)
 WHERE score > 0 QUALIFY rank_no <= 10"""
@@ -155,7 +156,9 @@ WHERE score > 0 QUALIFY rank_no <= 10"""
 RATING_ERRORS_BY_GENRE = f"""
 WITH {_SPLIT},
 means AS (SELECT movie_id, avg(rating) AS prediction FROM train GROUP BY ALL),
-errors AS (SELECT movie_id, (rating - prediction) ^ 2 AS e FROM held_out LEFT JOIN means USING (movie_id)),
+errors AS (
+    SELECT movie_id, (rating - prediction) ^ 2 AS e FROM held_out LEFT JOIN means USING (movie_id)
+),
 by_genre AS (
     SELECT unnest(list_distinct(string_split(genres, '|'))) AS genre, e
     FROM errors JOIN movies USING (movie_id)

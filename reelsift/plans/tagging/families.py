@@ -23,7 +23,9 @@ def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_tags(tag_vectors(tag_cooccurrence(spark, data_dir))).drop("features")
 
 
-@empty_without_training_rows("k int, tag string, cluster_no int, silhouette double, is_best boolean")
+@empty_without_training_rows(
+    "k int, tag string, cluster_no int, silhouette double, is_best boolean"
+)
 def tag_cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group tags into two to nine families, and mark the number with the best silhouette."""
     return compare_cluster_counts(tag_vectors(tag_cooccurrence(spark, data_dir)))

@@ -23,7 +23,8 @@ labelled AS (
 
 _VOTES = f"""{_LABELLED},
 texts AS (
-    SELECT question_id, label_tag, title, body, (SELECT list(tag ORDER BY tag) FROM frequent) AS tags
+    SELECT question_id, label_tag, title, body,
+        (SELECT list(tag ORDER BY tag) FROM frequent) AS tags
     FROM labelled JOIN good USING (question_id)
 ),
 votes AS (
@@ -56,7 +57,8 @@ spaced AS (
 tokens AS (
     SELECT question_id, field,
         CASE WHEN words <> '' AND rtrim(words, ' ') = '' THEN []
-            ELSE [t FOR t IN string_split(rtrim(words, ' '), ' ') IF t NOT IN stop_list] END AS terms
+            ELSE [t FOR t IN string_split(rtrim(words, ' '), ' ') IF t NOT IN stop_list]
+        END AS terms
     FROM spaced
 )"""
 
@@ -69,7 +71,8 @@ _VOCABULARY = f"""{_TOKENS},
 occurrences AS (SELECT question_id, field, unnest(terms) AS term FROM tokens),
 vocabulary AS (
     SELECT field,
-        (row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, term) - 1)::INT AS term_index,
+        (row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, term) - 1)::INT
+            AS term_index,
         term, count(*) AS total_count, count(DISTINCT question_id) AS doc_count,
         ln(((SELECT count(*) FROM plain) + 1) / (doc_count + 1)) AS idf
     FROM occurrences GROUP BY field, term HAVING doc_count >= 3 QUALIFY term_index < 5000
@@ -93,7 +96,10 @@ FROM counts QUALIFY rank_no <= 1000"""
 TAG_COUNT_HISTOGRAM = f"""
 WITH {COUNTED_TAGS},
 spread AS (SELECT n_rows, min(n_rows) OVER () AS lo, max(n_rows) OVER () AS hi FROM counts),
-bins AS (SELECT lo, hi, unnest(range(if(lo = hi, 1, 50))) AS bin_no FROM (SELECT DISTINCT lo, hi FROM spread)),
+bins AS (
+    SELECT lo, hi, unnest(range(if(lo = hi, 1, 50))) AS bin_no
+    FROM (SELECT DISTINCT lo, hi FROM spread)
+),
 placed AS (
     SELECT n_rows, if(lo = hi, 0, least(50 * (n_rows - lo) // (hi - lo), 49)) AS bin_no FROM spread
 )
@@ -125,7 +131,8 @@ QUESTION_TOKENS_UNICODE = rf"""
 WITH {_PLAIN},
 cleaned AS (
     SELECT question_id, field, {_STOP_WORDS},
-        lower(regexp_replace(content, '[^\p{{L}}\p{{M}}\p{{Nd}}_{_UNICODE_SPACE}]', '', 'g')) AS words
+        lower(regexp_replace(content, '[^\p{{L}}\p{{M}}\p{{Nd}}_{_UNICODE_SPACE}]', '', 'g'))
+            AS words
     FROM fields
 ),
 tokens AS (
@@ -171,7 +178,8 @@ FROM labels GROUP BY ALL"""
 TAG_RECALL_BY_LABEL = f"""
 WITH {_VOTES},
 confusion AS (SELECT true_tag AS tag, vote_b AS guess, count(*) AS n FROM votes GROUP BY ALL)
-SELECT tag, sum(n)::BIGINT AS n_true, (SELECT count(*) FROM votes WHERE vote_b = tag) AS n_predicted,
+SELECT tag, sum(n)::BIGINT AS n_true,
+    (SELECT count(*) FROM votes WHERE vote_b = tag) AS n_predicted,
     sum(if(guess = tag, n, 0))::BIGINT AS n_correct, n_correct / n_true AS recall,
     first(guess ORDER BY n DESC, guess) FILTER (guess <> tag) AS confused_with
 FROM confusion GROUP BY tag"""

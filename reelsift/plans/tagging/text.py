@@ -2,7 +2,6 @@
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelsift.functions.ranking import position_of_max
 from reelsift.operators.tagging.features import fit_features, in_fixed_order
@@ -57,7 +56,7 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every question as a mixture of ten topics that are learned from TF-IDF weights."""
     words = _load_words(spark, data_dir)
     mixtures = fit_features(words, load_stop_words(spark, data_dir)).transform(words)
-    weights = mixtures.select("question_id", vector_to_array(F.col("topics")).alias("topic_weights"))
+    weights = mixtures.select("question_id", vector_to_array("topics").alias("topic_weights"))
     return weights.withColumn("top_topic", position_of_max("topic_weights"))
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+Reader = DataFrameReader | DataStreamReader
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_frame_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_frame_files(reader: Reader, folder: str) -> DataFrame:
     """Files ``<camera_id>/<frame_id>.jpg`` as frames, received when they were written."""
     return _read_files(reader, folder, "*.jpg").select(
         *_frame_ids("path"),
@@ -27,7 +29,7 @@ def read_frame_bitmaps(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select(*_frame_ids("image.origin"), F.col("image").alias("payload"))
 
 
-def read_csv_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_csv_deliveries(reader: Reader, folder: str) -> DataFrame:
     """Files ``<dataset>/<file_name>``, one whole file per row."""
     return _read_files(reader, folder, "*.csv").select(
         _path_part("path", -1).alias("file_name"),
@@ -36,7 +38,7 @@ def read_csv_deliveries(reader: DataFrameReader | DataStreamReader, folder: str)
     )
 
 
-def _read_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+def _read_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
     return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
 

@@ -1,8 +1,8 @@
 """Input tables in a data folder, read in one go or as streams.
 
 A table is ``<name>.parquet``, a file or a folder of files. Where that is missing, it is read
-from ``<name>.csv``, and the ``frames`` and ``csv_exports`` tables from a folder of loose files
-with the table's name.
+from ``<name>.csv`` (``tags.csv`` for ``question_tags``), with or without a capital. The tables
+``frames`` and ``csv_exports`` can also be a folder of loose files with the table's name.
 """
 
 from collections.abc import Sequence
@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reelsift.sources.files import exists, is_file
-from reelsift.sources.loose_files import read_csv_deliveries, read_frame_files
+from reelsift.sources.loose_files import Reader, read_csv_deliveries, read_frame_files
 from reelsift.sources.schemas import SCHEMAS
 
+_DATASETS = {"question_tags": "tags"}
 _LOOSE_FILE_READERS = {"frames": read_frame_files, "csv_exports": read_csv_deliveries}
 
 
@@ -47,26 +47,27 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def _open(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
-) -> DataFrame:
-    for extension, read in (("parquet", _read_parquet), ("csv", _read_csv)):
-        path = f"{data_dir}/{name}.{extension}"
-        if isinstance(reader, DataStreamReader) and is_file(spark, path):
-            # A file stream takes folders and patterns only, so the file is named by a pattern.
-            return read(reader, f"{data_dir}/{{{name}}}.{extension}", name)
+def _open(spark: SparkSession, reader: Reader, data_dir: str, name: str) -> DataFrame:
+    dataset = _DATASETS.get(name, name)
+    files = [f"{name}.parquet", f"{dataset}.csv", f"{dataset.capitalize()}.csv"]
+    for file in files:
+        path = f"{data_dir}/{file}"
         if exists(spark, path):
+            if isinstance(reader, DataStreamReader) and is_file(spark, path):
+                # A file stream takes folders and patterns only, so a pattern names the file.
+                path = f"{data_dir}/{{{file}}}"
+            read = _read_csv if file.endswith(".csv") else _read_parquet
             return read(reader, path, name)
     if name in _LOOSE_FILE_READERS and exists(spark, f"{data_dir}/{name}"):
         return _LOOSE_FILE_READERS[name](reader, f"{data_dir}/{name}")
     raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 
-def _read_parquet(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+def _read_parquet(reader: Reader, path: str, name: str) -> DataFrame:
     return reader.schema(SCHEMAS[name]).parquet(path)
 
 
-def _read_csv(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+def _read_csv(reader: Reader, path: str, name: str) -> DataFrame:
     """Columns are taken by position after a header line; a field of the wrong type is null."""
     # Multi-line files cannot be split between tasks, so only questions are read that way.
     reader = reader.options(header=True, escape='"', multiLine=name == "questions")

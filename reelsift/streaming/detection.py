@@ -43,7 +43,8 @@ class Throttle:
         """The frames of a batch that pass, each once, with ``gap_ms`` since the one before."""
         kept = materialize(throttle_arrivals(batch, self._marks.read(before=batch_no)))
         self._marks.write(batch_no, kept)
-        return batch.dropDuplicates(["frame_id"]).join(kept.select("frame_id", "gap_ms"), "frame_id")
+        gaps = kept.select("frame_id", "gap_ms")
+        return batch.dropDuplicates(["frame_id"]).join(gaps, "frame_id")
 
 
 def frame_detection_stream_job(
@@ -127,6 +128,6 @@ def _load_model(spark: SparkSession, data_dir: str, model_path: str | None) -> M
 
 
 def _detect(frames: DataFrame, model: ModelLoader, full_pictures: bool) -> DataFrame:
-    jpegs = frames.where(is_jpeg("payload")).select("frame_id", "camera_id", "received_at", "payload")
+    jpegs = frames.where(is_jpeg("payload"))
     decoder = decode_jpeg if full_pictures else decode_thumbnail
     return pick_detection(score_frames(jpegs, model, decoder))

@@ -34,7 +34,8 @@ WHERE is_kept"""
 FRAME_LATENCIES = f"""
 WITH {JPEGS},
 waits AS (
-    SELECT f.frame_id, f.camera_id, min(epoch_us(replied_at) - epoch_us(sent_at)) / 1000 AS latency_ms
+    SELECT f.frame_id, f.camera_id,
+        min(epoch_us(replied_at) - epoch_us(sent_at)) / 1000 AS latency_ms
     FROM jpegs f LEFT JOIN replies r
         ON r.frame_id = f.frame_id AND epoch_us(replied_at) - epoch_us(sent_at) BETWEEN 0 AND 30e6
     WHERE sent_at IS NOT NULL GROUP BY ALL
@@ -47,7 +48,8 @@ WITH {PARSED_REPLIES}
 SELECT to_timestamp(floor(epoch(replied_at) / 3600) * 3600) AS hour_start, class_id, class_name,
     count(*) AS n_detections, count(DISTINCT camera_id) AS n_cameras,
     avg(confidence) AS mean_confidence
-FROM parsed LEFT JOIN object_classes ON class_no = class_id WHERE status = 'detected' GROUP BY ALL"""
+FROM parsed LEFT JOIN object_classes ON class_no = class_id
+WHERE status = 'detected' GROUP BY ALL"""
 
 CAMERA_SESSIONS = """
 WITH gaps AS (
@@ -56,7 +58,8 @@ WITH gaps AS (
     WINDOW camera AS (PARTITION BY camera_id ORDER BY sent_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_start) OVER (PARTITION BY camera_id ORDER BY sent_at) AS session_no
+    SELECT *,
+        count(*) FILTER (is_start) OVER (PARTITION BY camera_id ORDER BY sent_at) AS session_no
     FROM gaps
 )
 SELECT camera_id, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS n_messages,

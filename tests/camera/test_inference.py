@@ -20,7 +20,8 @@ def frames_of(spark, payloads):
 @pytest.mark.parametrize("shape", [("batch", 4, 6, 3), (1, 3, 4, 6)])
 def test_onnx_models_get_pictures_in_their_own_layout(spark, tmp_path, shape):
     rng = np.random.default_rng(8)
-    pictures, weights, biases = rng.integers(0, 256, (20, 4, 6, 3)), rng.random((16, 72)), rng.random(16)
+    pictures = rng.integers(0, 256, (20, 4, 6, 3))
+    weights, biases = rng.random((16, 72)), rng.random(16)
     (tmp_path / "model.onnx").write_bytes(linear_detector(weights, biases, shape))
     frames = frames_of(spark, [*map(thumbnail_payload, pictures), b"\xff\xd8", None])
     tensors = dict(score_frames(frames, onnx_model(spark, str(tmp_path / "model.onnx"))).collect())
@@ -48,7 +49,8 @@ def test_full_pictures_in_jpeg_files(spark, small_dir, tmp_path):
     assert (corrupt.camera_id, corrupt.status) == (7, "error")
     assert {(row.status, row.class_id) for row in decoded} == {("detected", 2)}
     colors = [decode_thumbnail(jpeg).mean(axis=(0, 1)) / 255 for jpeg in jpegs]
-    np.testing.assert_allclose([(row.ymin, row.xmin, row.ymax) for row in decoded], colors, atol=0.02)
+    edges = [(row.ymin, row.xmin, row.ymax) for row in decoded]
+    np.testing.assert_allclose(edges, colors, atol=0.02)
 
 
 def test_a_custom_decoder_and_model(spark, tmp_path):
@@ -59,7 +61,8 @@ def test_a_custom_decoder_and_model(spark, tmp_path):
         return Network((2, 2), lambda pictures: pictures.sum(axis=(1, 2)))
 
     payloads = [b"\xff\xd8\x00\x33\xff", b"\xff\xd8\x00", b"ping"]
-    add_rows(tmp_path, "frames", [(n, 1, None, at(0), payload) for n, payload in enumerate(payloads)])
+    frames = [(number, 1, None, at(0), payload) for number, payload in enumerate(payloads)]
+    add_rows(tmp_path, "frames", frames)
     (row,) = frame_model_scores(spark, str(tmp_path), str(tmp_path), load, decode).collect()
     assert row.tensor == pytest.approx([0, 0.8, 4])
     assert read_rows(tmp_path, "undecodable").to_pylist() == [{"n_frames": 1}]

@@ -38,7 +38,8 @@ def ridge(rows, reg_param):
 
 
 def test_hashed_features(spark, odd_dir):
-    rated = with_text(spark, read_table(spark, odd_dir, "ratings").dropna(subset="movie_id"), odd_dir)
+    ratings = read_table(spark, odd_dir, "ratings").dropna(subset="movie_id")
+    rated = with_text(spark, ratings, odd_dir)
     movies = mllib_features(rated).transform(rated.dropDuplicates(["movie_id"])).collect()
     expected = [
         (movie.movie_id, slot, int(count), float(movie.weights[slot]))

@@ -108,14 +108,16 @@ def test_recommender_job(spark, medium_dir, pairs, tmp_path):
     for row in rows:
         wanted = held_out[row.user_id]
         precisions = [len(wanted & set(row.top_movies[:k])) / k for k in range(1, len(wanted) + 1)]
-        assert (row.n_actual, row.prefix_precision) == pytest.approx((len(wanted), np.mean(precisions)))
+        assert row.n_actual == len(wanted)
+        assert row.prefix_precision == pytest.approx(np.mean(precisions))
     assert_lists_rival_the_most_rated({row.user_id: row.top_movies for row in rows}, pairs)
     assert len(read_rows(tmp_path, "recommendations")) == len(seen)
     assert read_rows(tmp_path, "ranking")["n_users"].to_pylist() == [len(rows)]
 
 
 def test_comparison_of_all_recommenders(spark, medium_dir, pairs, tmp_path):
-    models = {row.model: row for row in recommender_comparison_job(spark, medium_dir, str(tmp_path)).collect()}
+    comparison = recommender_comparison_job(spark, medium_dir, str(tmp_path))
+    models = {row.model: row for row in comparison.collect()}
     held_out = pairs[~pairs.trains].rating
     for name, row in models.items():
         scored = read_rows(tmp_path, f"{name}_predictions").to_pandas().dropna()

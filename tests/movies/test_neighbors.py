@@ -9,6 +9,7 @@ from reelsift.operators.movies.neighbors import (
     pair_similarities,
 )
 from reelsift.operators.overlaps import Tiling
+from reelsift.operators.partitioning import PieceSize
 from reelsift.plans.movies import sql
 from reelsift.plans.movies.neighborhood import movie_neighbors_approx
 from reelsift.plans.movies.refresh import NeighborStore
@@ -19,9 +20,10 @@ from tests.support.crashes import crash_after_writing
 
 TILINGS = {
     "one tile": Tiling(),
-    "many tiles": Tiling(items_per_block=7, entries_per_chunk=100),
-    "a user larger than a chunk": Tiling(items_per_block=16, entries_per_chunk=30),
-    "some tiles sharded": Tiling(items_per_block=9, entries_per_chunk=60, entries_per_shard=120),
+    "many tiles": Tiling(7, PieceSize(10, 100)),
+    "a user larger than a chunk": Tiling(16, PieceSize(10, 30)),
+    "sharded tiles": Tiling(9, PieceSize(10, 60), entries_per_shard=120),
+    "all of these": Tiling(3, PieceSize(10, 20), entries_per_shard=80),
 }
 
 
@@ -53,7 +55,7 @@ def neighbors_of(matrix):
     cosines, rated = cosines_of(matrix), np.flatnonzero(~np.isnan(matrix).all(axis=0)).tolist()
     rows = []
     for movie in rated:
-        others = sorted((-round(cosines[movie, other], 9), other) for other in rated if other != movie)
+        others = sorted((-round(cosines[movie, m], 9), m) for m in rated if m != movie)
         for rank_no, (_, other) in enumerate(others[:5], start=1):
             rows.append((movie, rank_no, other, float(cosines[movie, other])))
     return rows
@@ -84,7 +86,7 @@ def test_skipped_products_stay_within_the_tolerance(spark, matrix):
         as_pairs(spark, matrix), tolerance=0.3, active_user_ratings=6, tiling=TILINGS["many tiles"]
     )
     cosines = cosines_of(matrix)
-    errors = [cosines[row.movie_id, row.neighbor_id] - row.similarity for row in neighbors.collect()]
+    errors = [cosines[movie, other] - estimate for movie, _, other, estimate in neighbors.collect()]
     assert min(errors) > -1e-12 and 0.01 < max(errors) <= 0.3
 
 

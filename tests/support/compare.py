@@ -30,7 +30,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Assert that two results have the same rows."""
-    for actual_row, expected_row in zip(*[sorted(rows, key=_sort_key) for rows in (actual, expected)]):
+    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    for actual_row, expected_row in zip(actual, expected):
         assert _is_close(actual_row, expected_row, tolerance), f"{actual_row} != {expected_row}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 

@@ -52,8 +52,8 @@ def _questions() -> list[tuple]:
         (None, None),
         ("", ""),
         (" \t", "<p></p>\r\n"),
-        (" A  b\n\nC  ", "<p>a</p><p>b</p><a\nh>c 1<2 and 3>2 <<x> <y z> <\x85> &amp;"),
-        ("Don't für ÉTÉ é ٣ ½ 😀 <b>", "aaaa aa\x0baa\x0c a_b c++ THE the\x1f😀 aa"),
+        (" A  b\n\nC  ", "<p>a</p><p>b</p><a\nh>c 1<2 and 3>2 <<x> <y\u2028z> <\x85> &amp;"),
+        ("Don't für\u00a0ÉTÉ e\u0301 ٣ ½ 😀 <b>", "aaaa aa\x0baa\x0c a_b c++ THE the\x1f😀 aa"),
         ("aa Zed", "<" * 20_000 + " " * 20_000 + "Zed"),
     ]
     rows = [(-n, None, at(0), None, 6, *text) for n, text in enumerate(texts, start=1)]
@@ -64,7 +64,7 @@ def _questions() -> list[tuple]:
 def _question_tags() -> list[tuple]:
     return [
         *[(-1, None), (-1, None), (-20, "aa"), (-21, "aa"), (BIG, "aa"), (BIG, "orphan")],
-        *[(question, tag) for question in (-2, -3, -4) for tag in ("", "é", "￿", "😀")] * 2,
+        *[(question, tag) for question in (-2, -3, -4) for tag in ("", "é", "\uffff", "😀")] * 2,
         *[(-5, "aa")] * 150,
         *[(-6, "Zed")] * 8,
         *[(-6, f"rare-{number}") for number in range(60)],
@@ -133,7 +133,7 @@ def _replies() -> list[tuple]:
     invalid = [
         *[None, "", "none", " None", "null", "[]", "{}", message()[:-1], message() + " x"],
         *[f"[{message()}]", f"{message()},{message()}", message().replace('"', "'")],
-        *[message("[0,1,2]"), message("[0,1,2,3,4]"), message("[0,1,2,null]"), message('[0,1,2,"3"]')],
+        *map(message, ["[0,1,2]", "[0,1,2,3,4]", "[0,1,2,null]", '[0,1,2,"3"]']),
         *[message(class_id="1.5"), message(class_id='"1"'), message(confidence='"0.5"')],
     ]
     valid = ["None", message(), message(class_id="-7", confidence="1"), message(confidence="1e-1")]

@@ -73,5 +73,6 @@ def test_questions_that_share_a_tag_have_closer_topics(spark, medium_dir, has_ta
 
 def test_topics_are_told_apart_by_their_terms(spark, medium_dir):
     terms = text.topic_terms(spark, medium_dir).toPandas()
-    assert terms.groupby(["topic_no", "field"]).rank_no.agg(sorted).tolist() == [[*range(1, 11)]] * 20
+    ranks = terms.groupby(["topic_no", "field"]).rank_no.agg(sorted)
+    assert ranks.tolist() == [[*range(1, 11)]] * 20
     assert terms[terms.field == "body"].term.nunique() >= 80

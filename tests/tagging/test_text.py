@@ -17,7 +17,9 @@ def questions(spark, *texts):
 
 
 def test_only_trailing_empty_tokens_are_dropped(spark):
-    text = questions(spark, (" A  b\n\nC  ", "\t\r\n"), ("don't c++ &amp;", "<p>a</p><p>b</p><a\nh>c"))
+    text = questions(
+        spark, (" A  b\n\nC  ", "\t\r\n"), ("don't c++ &amp;", "<p>a</p><p>b</p><a\nh>c")
+    )
     assert rows_of(tokenize_questions(text, ["don't"])) == [
         (0, ["", "a", "", "b", "", "c"], []),
         (1, ["dont", "c", "amp"], ["aba", "hc"]),
@@ -25,9 +27,9 @@ def test_only_trailing_empty_tokens_are_dropped(spark):
 
 
 def test_unicode_tokens_use_full_case_rules(spark):
-    text = questions(spark, ("ΟΔΟΣ İz\xa0Für　THE", "<b>é</b> é ½ 日本語!"))
+    text = questions(spark, ("ΟΔΟΣ İz\xa0Für\u3000THE", "<b>é</b> é ½ 日本語!"))
     (row,) = tokenize_questions(text, ["the"], unicode=True).collect()
-    assert row.title_tokens == ["οδος", "i̇z", "für"]
+    assert row.title_tokens == ["οδος", "i\u0307z", "für"]
     assert row.body_tokens == ["é", "é", "日本語"]
 
 

@@ -35,7 +35,8 @@ def test_classification_metrics(guesses):
 
 
 def test_recall_is_given_for_true_labels_only(guesses):
-    recalls = {row.label: row.recall for row in recall_by_label(guesses, "label", "prediction").collect()}
+    labels = recall_by_label(guesses, "label", "prediction")
+    recalls = dict(labels.select("label", "recall").collect())
     evaluator = MulticlassClassificationEvaluator(metricName="recallByLabel")
     expected = {label: evaluator.setMetricLabel(label).evaluate(guesses) for label in range(4)}
     assert recalls == pytest.approx(expected)
@@ -44,7 +45,8 @@ def test_recall_is_given_for_true_labels_only(guesses):
 def test_regression_metrics_skip_missing_predictions(spark, guesses):
     with_gap = guesses.union(spark.createDataFrame([(9.0, None)], guesses.schema))
     rmse = RegressionEvaluator().evaluate(guesses)
-    assert list(regression_metrics(with_gap, "label").first()) == pytest.approx([201, 200, rmse**2, rmse])
+    metrics = regression_metrics(with_gap, "label").first()
+    assert list(metrics) == pytest.approx([201, 200, rmse**2, rmse])
 
 
 def test_roc_auc_counts_ties_half(guesses, many_slices):
@@ -59,7 +61,8 @@ def test_roc_auc_counts_ties_half(guesses, many_slices):
 def test_list_precision(spark):
     cases = [([], 1), ([1, 3], 3), ([1], 2), ([2, 39, 40, 41, 100], 40), ([1, 50, 100], 30_000)]
     lists = spark.createDataFrame(cases, "hits array<bigint>, n bigint")
-    scores = lists.select(prefix_precision(lists.hits, lists.n), average_precision(lists.hits, lists.n))
+    columns = lists.hits, lists.n
+    scores = lists.select(prefix_precision(*columns), average_precision(*columns))
     for (hits, n), score in zip(cases, scores.collect()):
         precision = [sum(hit <= k for hit in hits) / k for k in range(1, max(n, 100) + 1)]
         expected = sum(precision[:n]) / n, sum(precision[hit - 1] for hit in hits) / n

@@ -16,10 +16,8 @@ from reelsift.operators.ordered import (
 from tests.support.compare import assert_same_rows, rows_of
 
 RANDOM = random.Random(3)
-ROWS = [
-    (RANDOM.choice(["hot"] * 6 + ["a", "z", None, f"rare{n}"]), n, RANDOM.choice([None, *range(-9, 9)]))
-    for n in range(600)
-]
+KEYS, VALUES = ["hot"] * 6 + ["a", "z", None], [None, *range(-9, 9)]
+ROWS = [(RANDOM.choice([*KEYS, f"rare{n}"]), n, RANDOM.choice(VALUES)) for n in range(600)]
 
 
 @pytest.fixture

@@ -24,13 +24,17 @@ def test_csv_files_stand_in_for_tables(spark, tmp_path):
         "Id,OwnerUserId,CreationDate,ClosedDate,Score,Title,Body\n"
         '1,NA,2024-12-24T23:59:00Z,NA,7,"a ""q"",","<p>b\\</p>\n\nc"\n'
     )
-    ratings, questions = (read_table(spark, str(tmp_path), name) for name in ("ratings", "questions"))
+    ratings = read_table(spark, str(tmp_path), "ratings")
+    questions = read_table(spark, str(tmp_path), "questions")
     assert rows_of(ratings) == [(1, None, None, None), (5_000_000_000, 2, 3.5, START)]
     assert rows_of(questions) == [(1, None, START, None, 7, 'a "q",', "<p>b\\</p>\n\nc")]
 
 
 def test_loose_files_stand_in_for_tables(spark, tmp_path):
-    files = {"frames/7/12.jpg": b"\xff\xd8abc", "csv_exports/tags/monday.csv": "Id,Tag\n1,é".encode()}
+    files = {
+        "frames/7/12.jpg": b"\xff\xd8abc",
+        "csv_exports/tags/monday.csv": "Id,Tag\n1,é".encode(),
+    }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_bytes(content)
@@ -62,7 +66,8 @@ def test_stored_table_merges_batches_once_and_reads_rollups(spark, tmp_path):
     table = Outputs(spark, str(tmp_path)).stored("counts", "tag string, n_rows bigint", tag_counts)
     assert (table.n_batches(), table.read().count()) == (0, 0)
     for batch_no in [*range(18), 17]:
-        table.write(batch_no, local_table(spark, [("a", 1), ("a", 1), ("b", batch_no)], table.schema))
+        rows = [("a", 1), ("a", 1), ("b", batch_no)]
+        table.write(batch_no, local_table(spark, rows, table.schema))
 
     assert table.n_batches() == 18
     assert dict(table.read().collect()) == {"a": 36, "b": sum(range(18))}

@@ -74,7 +74,7 @@ def test_frames_from_the_intake_get_one_reply_each(spark, odd_dir, tmp_path):
             assert reply["reply_text"] == "None"
         else:
             box = [frame.ymin, frame.xmin, frame.ymax, frame.xmax]
-            message = {"bounding_box": box, "class_id": frame.class_id, "confidence": frame.confidence}
+            message = dict(bounding_box=box, class_id=frame.class_id, confidence=frame.confidence)
             assert json.loads(reply["reply_text"]) == message
 
 
