@@ -1,12 +1,15 @@
 """Each user's best-scored movies under a factorisation, without a row per user and movie.
 
-A task multiplies a bounded shard of users with a bounded block of movies and keeps the best
-scores. Rated movies are masked before that choice, so a user with thousands of ratings still
-gets a full list. A catalogue of several blocks gives several lists per user, which are merged.
+A task multiplies a bounded shard of users with a bounded block of movies, starting with those
+that lead in some factor. Factors are non-negative, so no untried movie can beat the highest
+untried value of each, and most lists are final after some hundreds of movies (Fagin's threshold
+algorithm). Rated movies are masked before the choice, so a user with thousands of ratings still
+gets a full list. The lists from several blocks are merged.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ MOVIES_PER_BLOCK = 50_000
 
 _USERS_PER_SHARD = PieceSize(2_000, 20_000)
 _SCORES_PER_STEP = 1_000_000
+_GROWTH = 8
 _LISTS = pa.schema(
     {"user_id": pa.int64(), "movie_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float32())}
 )
@@ -59,35 +63,46 @@ def _best_of_block(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     if not users or not movies:
         return _LISTS.empty_table()
     movies = movies.sort_by("movie_id")
-    movie_ids = movies["movie_id"].to_numpy()
-    movie_factors = _as_matrix(movies["factors"].combine_chunks())
-    steps = users.to_batches(max(1, _SCORES_PER_STEP // len(movies)))
-    lists = [_best_movies(step, movie_ids, movie_factors, min(k, len(movies))) for step in steps]
-    return pa.Table.from_batches(lists).combine_chunks()
+    factors = _as_matrix(movies["factors"].combine_chunks())
+    best_rank = np.argsort(np.argsort(-factors, axis=0), axis=0).min(axis=1)
+    order = np.argsort(best_rank, kind="stable")
+    movies, factors = movies.take(order).combine_chunks(), factors[order]
+
+    finished, n_tried = [], _GROWTH * k
+    while users:
+        (tried,) = movies.slice(0, n_tried).to_batches()
+        ceiling = factors[n_tried:].max(axis=0) if n_tried < len(movies) else None
+        unfinished = []
+        for step in users.to_batches(max(1, _SCORES_PER_STEP // len(tried))):
+            lists, lowest_scores = _best_movies(step, tried, min(k, len(tried)))
+            reach = -np.inf if ceiling is None else _as_matrix(step["factors"]) @ ceiling
+            finished.append(lists.filter(lowest_scores >= reach))
+            unfinished.append(step.filter(lowest_scores < reach))
+        users, n_tried = pa.Table.from_batches(unfinished).combine_chunks(), _GROWTH * n_tried
+    return pa.Table.from_batches(finished).combine_chunks()
 
 
 def _best_movies(
-    users: pa.RecordBatch, movie_ids: np.ndarray, movie_factors: np.ndarray, k: int
-) -> pa.RecordBatch:
-    scores = _as_matrix(users["factors"]) @ movie_factors.T
+    users: pa.RecordBatch, movies: pa.RecordBatch, k: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Each user's list, and its ``k``-th score, which is minus infinity if it is shorter."""
+    scores = _as_matrix(users["factors"]) @ _as_matrix(movies["factors"]).T
     if "seen" in users.schema.names:
-        seen = users["seen"].flatten().to_numpy()
-        owners = users["seen"].value_parent_indices().to_numpy()
-        positions = np.searchsorted(movie_ids, seen).clip(max=len(movie_ids) - 1)
-        is_known = movie_ids[positions] == seen
-        scores[owners[is_known], positions[is_known]] = -np.inf
+        positions = pc.index_in(users["seen"].flatten(), movies["movie_id"])
+        owners = users["seen"].value_parent_indices().filter(positions.is_valid())
+        scores[owners.to_numpy(), positions.drop_null().to_numpy()] = -np.inf
 
     rows = np.arange(len(users))[:, None]
     best = np.argpartition(scores, -k, axis=1)[:, -k:]
     best = best[rows, np.argsort(-scores[rows, best], axis=1)]
     best_scores = scores[rows, best]
     is_allowed = best_scores > -np.inf
-    offsets = np.concatenate([[0], np.cumsum(is_allowed.sum(axis=1))]).astype(np.int32)
+    offsets = np.append(0, np.cumsum(is_allowed.sum(axis=1))).astype(np.int32)
     lists = [
         pa.ListArray.from_arrays(offsets, values[is_allowed])
-        for values in (movie_ids[best], best_scores)
+        for values in (movies["movie_id"].to_numpy()[best], best_scores)
     ]
-    return pa.record_batch([users["user_id"], *lists], schema=_LISTS)
+    return pa.record_batch([users["user_id"], *lists], schema=_LISTS), best_scores[:, -1]
 
 
 def _as_matrix(factors: pa.ListArray) -> np.ndarray:

@@ -9,7 +9,7 @@ is summed tile by tile, a tile being two blocks:
    blocks of entries to it, and a crowded tile, such as a blockbuster's, is sharded by chunk.
 
 What leaves a task is one sum per two items, or only the sums that can be among an item's best.
-Entries have the columns ``owner``, ``item`` and ``value``, with one row per owner and item.
+Entries have an integer ``owner``, an ``item`` and a ``value``, with one row per owner and item.
 """
 
 import math
@@ -94,11 +94,11 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
 
     def pack_part(key: tuple[pa.Scalar, ...], some_entries: pa.Table) -> pa.Table:
         part_no = key[0].as_py()
-        packs = pack_by_tile(some_entries.select(_ENTRY), n_blocks, whole_owners=part_no < n_chunks)
+        packs = pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks)
         return packs.append_column("chunk", pa.repeat(part_no % n_chunks, len(packs)))
 
-    arrays = [f"{name} array<{kind}>" for name, kind in entries.dtypes]
-    schema = ", ".join(["low_block bigint, high_block bigint, chunk bigint", *arrays])
+    items = f"items array<{dict(entries.dtypes)['item']}>"
+    schema = f"low_block bigint, high_block bigint, chunk bigint, {items}, records binary"
     return parts.applyInArrow(pack_part, schema)
 
 
@@ -118,14 +118,14 @@ def _sum_packs(packs: DataFrame, shards: np.ndarray, top: int | None) -> DataFra
         blocks = [some_packs[block][0].as_py() for block in ("low_block", "high_block")]
         # The sums of a sharded tile are partial, so none of them can be ruled out yet.
         is_whole = shards[blocks].max() == 1
-        return sum_tile(some_packs.select(_ENTRY), *blocks, top if is_whole else None)
+        return sum_tile(some_packs, *blocks, top if is_whole else None)
 
     low, high = F.col("low_block"), F.col("high_block")
     n_tiles, tile_no = math.comb(len(shards) + 1, 2), high * (high + 1) / 2 + low
     shard_no = F.col("chunk") % F.greatest(F.lit(shards)[low], F.lit(shards)[high])
     by_shard = deal(packs, shard_no * n_tiles + tile_no, int(shards.max()) * n_tiles)
 
-    item_type = packs.schema["item"].dataType.elementType.simpleString()
+    item_type = packs.schema["items"].dataType.elementType.simpleString()
     sums = by_shard.applyInArrow(
         sum_shard,
         f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "

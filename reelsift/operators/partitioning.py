@@ -18,6 +18,12 @@ def block_count(n_rows: int, max_rows: int) -> int:
     return max(1, math.ceil(n_rows / max_rows))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few files over the cores ahead of costly work; leave a large one be."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def deal(rows: DataFrame, piece: Column, n_pieces: int) -> GroupedData:
     """Group rows by a piece number below ``n_pieces``.
 

@@ -7,50 +7,63 @@ import pyarrow.compute as pc
 # Cosines that agree to this many decimals are ties, which go to the lower item.
 COSINE_DECIMALS = 9
 
+# Entries travel as records in one byte string, which Spark copies without looking inside.
+_RECORD = np.dtype(
+    [("owner", "<i8"), ("value", "<f8"), ("square_sum", "<f8"), ("block", "<i4"), ("passive", "?")]
+)
 _PRODUCTS_PER_STEP = 1_000_000
 _ROWS_PER_BATCH = 65_536
 
 
 def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> pa.Table:
-    """One row per tile, listing the entries that can meet another of their owner's in it.
+    """Per tile, the ``items`` and ``records`` of the entries that can meet another in it.
 
-    Unless ``entries`` holds whole owners, that may be in any tile of their block.
+    That is a tile with another block of the same owner or, unless ``entries`` holds whole owners,
+    any tile of the entry's block.
     """
-    owner, block = _owner_numbers(entries), entries["block"].to_numpy().astype(np.int64)
-    order = np.argsort(owner, kind="stable")
-    owner, block = owner[order], block[order]
+    entries = entries.sort_by("owner")
+    items, records = entries["item"].combine_chunks(), np.empty(len(entries), _RECORD)
+    for name in _RECORD.names:
+        records[name] = entries[name].to_numpy()
+    block = records["block"].astype(np.int64)
     if whole_owners:
-        owned = np.unique(owner * n_blocks + block)
-        start = np.searchsorted(owned, owner * n_blocks)
-        entry, reached = _expand(start, np.searchsorted(owned, (owner + 1) * n_blocks) - start)
-        other_block = owned[reached] % n_blocks
+        owner = _numbered(records["owner"])
+        owned = pc.unique(pa.array(owner * n_blocks + block)).sort().to_numpy()
+        owner_of, owned_blocks = np.divmod(owned, n_blocks)
+        n_owned = np.bincount(owner_of)
+        entry, reached = _expand((np.cumsum(n_owned) - n_owned)[owner], n_owned[owner])
+        other_block = owned_blocks[reached]
     else:
         entry, other_block = np.divmod(np.arange(len(entries) * n_blocks), n_blocks)
 
     tile = np.minimum(block[entry], other_block) * n_blocks + np.maximum(block[entry], other_block)
     by_tile = np.argsort(tile.astype(np.min_scalar_type(n_blocks**2)), kind="stable")
-    tile, placed = tile[by_tile], entries.combine_chunks().take(order[entry[by_tile]])
+    tile, entry = tile[by_tile], entry[by_tile]
     offsets = np.flatnonzero(np.diff(tile, prepend=-1, append=-1)).astype(np.int32)
     low_block, high_block = np.divmod(tile[offsets[:-1]], n_blocks)
-    lists = {
-        name: pa.ListArray.from_arrays(offsets, placed[name].chunk(0))
-        for name in placed.schema.names
-    }
-    return pa.table({"low_block": low_block, "high_block": high_block, **lists})
+    return pa.table(
+        {
+            "low_block": low_block,
+            "high_block": high_block,
+            "items": pa.ListArray.from_arrays(offsets, items.take(entry)),
+            "records": [records.take(part).tobytes() for part in np.split(entry, offsets[1:-1])],
+        }
+    )
 
 
 def sum_tile(packs: pa.Table, low_block: int, high_block: int, top: int | None) -> pa.Table:
     """The rows of ``item_overlaps`` for the entries in a tile's packs."""
-    entries = pa.table({name: pc.list_flatten(packs[name]) for name in packs.schema.names})
-    items = entries["item"].unique().sort()
-    item_no = pc.index_in(entries["item"], items).to_numpy()
+    records = np.frombuffer(b"".join(packs["records"].to_pylist()), _RECORD)
+    listed = pc.list_flatten(packs["items"])
+    items = listed.unique().sort()
+    item_no = pc.index_in(listed, items).to_numpy()
     square_sums = np.empty(len(items))
-    square_sums[item_no] = entries["square_sum"].to_numpy()
+    square_sums[item_no] = records["square_sum"]
 
     # Sorted by this key, an owner's entries are together, with the passive ones last.
-    key = _owner_numbers(entries) * 2 + entries["passive"].to_numpy()
-    left = _Side(entries, key, item_no, low_block)
-    right = left if high_block == low_block else _Side(entries, key, item_no, high_block)
+    key = _numbered(records["owner"]) * 2 + records["passive"]
+    left = _Side(records, key, item_no, low_block)
+    right = left if high_block == low_block else _Side(records, key, item_no, high_block)
     lower, higher, n_shared, dots = _multiply(left, right)
 
     sums = pa.table({"a": lower, "b": higher, "n_shared": n_shared, "dot": dots})
@@ -69,10 +82,10 @@ def sum_tile(packs: pa.Table, low_block: int, high_block: int, top: int | None)
 class _Side:
     """The entries of one block in key order, each with its ``position`` among the ``items``."""
 
-    def __init__(self, entries: pa.Table, key: np.ndarray, item_no: np.ndarray, block: int):
-        chosen = np.flatnonzero(entries["block"].to_numpy() == block)
+    def __init__(self, records: np.ndarray, key: np.ndarray, item_no: np.ndarray, block: int):
+        chosen = np.flatnonzero(records["block"] == block)
         chosen = chosen[np.argsort(key[chosen], kind="stable")]
-        self.key, self.value = key[chosen], entries["value"].to_numpy()[chosen]
+        self.key, self.value = key[chosen], records["value"][chosen]
         is_present = np.bincount(item_no[chosen]) > 0
         self.items = np.flatnonzero(is_present)
         self.position = (np.cumsum(is_present) - 1)[item_no[chosen]]
@@ -121,8 +134,8 @@ def _is_among_best(
     return (ranks <= cutoffs[item]).any(axis=0)
 
 
-def _owner_numbers(entries: pa.Table) -> np.ndarray:
-    return entries["owner"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+def _numbered(owners: np.ndarray) -> np.ndarray:
+    return pa.array(owners.copy()).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
 def _expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

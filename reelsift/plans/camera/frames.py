@@ -1,7 +1,7 @@
 """Taking in recorded frames, thinning them, and running detectors over them.
 
-Frames are scored where they are read and repeats dropped afterwards, so that payloads are only
-shuffled when they are themselves the output.
+Frames are scored where they are read and repeats dropped afterwards, so that the payloads of a
+large table are only shuffled when they are themselves the output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from reelsift.operators.camera.inference import Decoder, prepare_frames, score_f
 from reelsift.operators.camera.models import ModelLoader, linear_model, onnx_model
 from reelsift.operators.camera.pictures import decode_bitmap, decode_jpeg, decode_thumbnail
 from reelsift.operators.camera.throttle import throttle
+from reelsift.operators.partitioning import use_all_cores
 from reelsift.sources.files import exists
 from reelsift.sources.loose_files import read_frame_bitmaps
 from reelsift.sources.outputs import Outputs
@@ -105,4 +106,5 @@ def frame_network_detection_job(
 
 def _read_jpegs(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_table(spark, data_dir, "frames")
-    return frames.where(is_jpeg("payload")).select("frame_id", "camera_id", "payload")
+    jpegs = frames.where(is_jpeg("payload")).select("frame_id", "camera_id", "payload")
+    return use_all_cores(jpegs)

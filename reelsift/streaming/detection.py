@@ -9,6 +9,7 @@ from reelsift.operators.camera.inference import score_frames
 from reelsift.operators.camera.models import ModelLoader, linear_model, onnx_model
 from reelsift.operators.camera.pictures import decode_jpeg, decode_thumbnail
 from reelsift.operators.camera.throttle import throttle_arrivals
+from reelsift.operators.partitioning import use_all_cores
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.schemas import SCHEMAS
 from reelsift.sources.tables import read_table, stream_table
@@ -65,16 +66,15 @@ def frame_detection_stream_job(
     detections = outputs.stored("detections", _DETECTIONS)
     replies = outputs.stored("replies", _REPLIES, format="json")
     arrivals = Arrivals(outputs, "detections", "frame_id", "received_at")
+    model = _load_model(spark, data_dir, model_path)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        frames = arrivals.first_seen(batch, batch_no)
+        frames = arrivals.first_seen(_detect(use_all_cores(batch), model, full_pictures), batch_no)
         decoded = frames.where("status != 'error'")
         replies.write(batch_no, decoded.withColumn("reply_text", encode_reply(F.col("detection"))))
         detections.write(batch_no, frames.select("*", "detection.*"))
 
-    frames = stream_table(spark, data_dir, "frames")
-    detected = _detect(frames, _load_model(spark, data_dir, model_path), full_pictures)
-    return run_batches(detected, process, detections, every)
+    return run_batches(stream_table(spark, data_dir, "frames"), process, detections, every)
 
 
 def frame_throttle_stream_job(

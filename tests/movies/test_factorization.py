@@ -28,15 +28,15 @@ def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
-@pytest.mark.parametrize("movies_per_block", [1_000, 7])
+@pytest.mark.parametrize("movies_per_block", [1_000, 60])
 def test_top_lists_equal_a_full_ranking(spark, movies_per_block):
     rng = np.random.default_rng(6)
-    users, movies = rng.random((12, 3), np.float32), rng.random((30, 3), np.float32)
+    users, movies = rng.random((40, 3), np.float32) ** 3, rng.random((200, 3), np.float32) ** 3
     factors = Factors(
         local_table(spark, list(enumerate(users)), "user_id bigint, factors array<float>"),
         local_table(spark, list(enumerate(movies)), "movie_id bigint, factors array<float>"),
     )
-    seen = {0: range(30), 1: range(27), 2: [4, 99]}
+    seen = {0: range(200), 1: range(197), 2: [4, 999], 3: range(0, 200, 2)}
     rated = [(user, movie) for user, some_movies in seen.items() for movie in some_movies]
     exclude = local_table(spark, rated, "user_id bigint, movie_id bigint")
 
