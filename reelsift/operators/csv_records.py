@@ -72,7 +72,10 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     for name in INFERRED_TYPES:
         inferred = inferred.when(F.col(f"n_{name}") == F.col("n_values"), name)
     return columns.select(
-        *["file_name", "column_no", "column_name", "n_values"],
+        "file_name",
+        "column_no",
+        "column_name",
+        "n_values",
         inferred.otherwise("string").alias("inferred_type"),
     )
 

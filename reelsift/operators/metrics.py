@@ -43,7 +43,11 @@ def recall_by_label(
         F.min(mistake)["guess"].alias("confused_with"),
     )
     return counts.where(F.col("n_true") > 0).select(
-        *[*by, label, "n_true", "n_predicted", "n_correct"],
+        *by,
+        label,
+        "n_true",
+        "n_predicted",
+        "n_correct",
         (F.col("n_correct") / F.col("n_true")).alias("recall"),
         "confused_with",
     )

@@ -1,4 +1,4 @@
-"""Non-negative matrix factorisation of ratings, by MLlib's alternating least squares."""
+"""Non-negative matrix factorisation of ratings, by alternating least squares."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelsift.concurrency import map_concurrently
 from reelsift.operators.metrics import regression_metrics
 from reelsift.operators.movies.ratings import PAIR
+from reelsift.operators.movies.summed_als import SummedAls
 from reelsift.operators.ordered import number_rows
 from reelsift.operators.partitioning import PieceSize
 from reelsift.operators.tuning import NothingToLearn, Search, cross_validate
@@ -30,8 +31,7 @@ ALS_SETTING_SCHEMA = "factor_rank int, reg_param double"
 ALS_FOLDS = 3
 ALS_ITERATIONS = 5
 ALS_SEED = 123
-
-_PAIRS_PER_BLOCK = PieceSize(50_000, 5_000_000)
+PAIRS_PER_BLOCK = PieceSize(50_000, 5_000_000)
 
 
 @dataclass(frozen=True)
@@ -54,39 +54,54 @@ class Factors:
 class RatingMatrix:
     """Stored pairs, prepared once for any number of fits.
 
-    MLlib takes 32-bit ids, so users and movies are numbered without gaps, in id order.
+    MLlib does the fitting, on users and movies numbered to fit its 32-bit ids. If there are too
+    many for that, or one has more pairs than a task can hold, ``SummedAls`` does it instead.
     """
 
-    def __init__(self, pairs: DataFrame, implicit: bool = True):
-        spark = pairs.sparkSession
-        n_pairs = pairs.count()
-        if n_pairs == 0:
+    def __init__(
+        self, pairs: DataFrame, implicit: bool = True, block_size: PieceSize = PAIRS_PER_BLOCK
+    ):
+        self._spark, self._n_pairs = pairs.sparkSession, pairs.count()
+        if self._n_pairs == 0:
             raise NothingToLearn("there are no ratings to factorise")
-        self._implicit = implicit
-        self._n_blocks = _PAIRS_PER_BLOCK.count(spark, n_pairs)
-        self._n_search_blocks = _PAIRS_PER_BLOCK.count(spark, n_pairs, concurrent=True)
-        self._users, self._movies = map_concurrently(
-            spark, lambda side: _number_ids(pairs, side), ["user", "movie"]
+        self._cells, self._implicit, self._block_size = pairs, implicit, block_size
+        self._suits_mllib = self._n_pairs <= block_size.most or all(
+            _fits_in_blocks(pairs, id_column, block_size) for id_column in PAIR
         )
-        cells = pairs.join(self._users, "user_id").join(self._movies, "movie_id")
-        self._cells = materialize(cells)
+        if self._suits_mllib:
+            self._users, self._movies = map_concurrently(
+                self._spark, lambda side: _number_ids(pairs, side), ["user", "movie"]
+            )
+            numbered = pairs.join(self._users, "user_id").join(self._movies, "movie_id")
+            self._cells = materialize(numbered)
 
     def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
         """Factorise all pairs."""
-        model = self._fit(setting, self._cells, self._n_blocks)
+        if not self._suits_mllib:
+            return self._fit_by_sums(setting, self._cells)
+        model = self._fit_by_mllib(setting, self._cells)
         sides = [(self._users, model.userFactors), (self._movies, model.itemFactors)]
-        return Factors(*map_concurrently(self._cells.sparkSession, _restore_ids, sides))
+        return Factors(*map_concurrently(self._spark, _restore_ids, sides))
 
     def search(self, settings: Sequence[AlsSetting] = ALS_GRID, n_folds: int = ALS_FOLDS) -> Search:
         """Each setting's RMSE per fold, over the pairs whose user and movie were seen."""
 
         def rmse(setting: AlsSetting, training: DataFrame, validation: DataFrame) -> float | None:
-            predictions = self._fit(setting, training, self._n_search_blocks).transform(validation)
-            return regression_metrics(predictions).first().rmse
+            if self._suits_mllib:
+                predict = self._fit_by_mllib(setting, training, concurrent=True).transform
+            else:
+                predict = self._fit_by_sums(setting, training).predict
+            return regression_metrics(predict(validation)).first().rmse
+
+        return Search(cross_validate(self._cells, PAIR, n_folds, settings, rmse, self._block_size))
 
-        return Search(cross_validate(self._cells, PAIR, n_folds, settings, rmse, _PAIRS_PER_BLOCK))
+    def _fit_by_sums(self, setting: AlsSetting, cells: DataFrame) -> Factors:
+        return Factors(*SummedAls(*setting, self._implicit, ALS_ITERATIONS, ALS_SEED).fit(cells))
 
-    def _fit(self, setting: AlsSetting, cells: DataFrame, n_blocks: int) -> ALSModel:
+    def _fit_by_mllib(
+        self, setting: AlsSetting, cells: DataFrame, concurrent: bool = False
+    ) -> ALSModel:
+        n_blocks = self._block_size.count(self._spark, self._n_pairs, concurrent)
         return ALS(
             userCol="user_no",
             itemCol="movie_no",
@@ -102,12 +117,15 @@ class RatingMatrix:
         ).fit(cells)
 
 
+def _fits_in_blocks(pairs: DataFrame, id_column: str, block_size: PieceSize) -> bool:
+    n_ids, most_pairs = pairs.groupBy(id_column).count().agg(F.count("*"), F.max("count")).first()
+    return n_ids < 2**31 and most_pairs <= block_size.most
+
+
 def _number_ids(pairs: DataFrame, side: str) -> DataFrame:
     id_column, number = f"{side}_id", f"{side}_no"
     numbered = number_rows(pairs.select(id_column).distinct(), [], [id_column], number)
-    overflow = F.raise_error(f"there are more than 2**31 {side}s, which MLlib cannot factorise")
-    as_int = F.coalesce(F.col(number).try_cast("int"), overflow)
-    return materialize(numbered.withColumn(number, as_int))
+    return materialize(numbered.withColumn(number, F.col(number).cast("int")))
 
 
 def _restore_ids(side: tuple[DataFrame, DataFrame]) -> DataFrame:

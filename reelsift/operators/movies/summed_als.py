@@ -1,0 +1,95 @@
+"""Alternating least squares as joins and aggregations, for ratings that MLlib cannot hold.
+
+MLlib brings all ratings of a movie into one task. But a movie's least-squares problem needs only
+a few sums over its ratings, and Spark adds those up in parts wherever the ratings lie. The loss
+is MLlib's; the price is a join for every half-step.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelsift.workspace import materialize
+
+_TINY = 1e-9
+
+
+@dataclass(frozen=True)
+class SummedAls:
+    """The settings of a non-negative factorisation."""
+
+    rank: int
+    reg_param: float
+    implicit: bool
+    iterations: int
+    seed: int
+
+    def fit(self, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``factors`` of each ``user_id``, and those of each ``movie_id``."""
+        hashes = [F.xxhash64("user_id", F.lit(self.seed + slot)) for slot in range(self.rank)]
+        start = F.array([value / 2.0**63 for value in hashes])
+        users = materialize(pairs.select("user_id").distinct().withColumn("factors", start))
+        for _ in range(self.iterations):
+            movies = self._best_factors(pairs, "movie_id", users)
+            users = self._best_factors(pairs, "user_id", movies)
+        return users, movies
+
+    def _best_factors(self, pairs: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
+        rating = F.col("rating")
+        if self.implicit:
+            # Every combination, rated or not, counts once, and a rating adds to its weight.
+            (common,) = fixed.agg(self._product_sums(F.lit(1.0))).first()
+            weight, target = rating, F.when(rating > 0, 1 + rating)
+        else:
+            common, weight, target = 0.0, F.lit(1.0), rating
+        targets = [F.sum(F.zeroifnull(target) * factor) for factor in self._factors()]
+        solve = _solver(self.rank, self.reg_param, common)
+        factors = solve(self._product_sums(weight), F.array(targets), F.count(target))
+        rated = pairs.join(fixed, fixed.columns[0])
+        return materialize(rated.groupBy(key).agg(factors.alias("factors")))
+
+    def _factors(self) -> list[Column]:
+        return [F.col("factors")[slot].cast("double") for slot in range(self.rank)]
+
+    def _product_sums(self, weight: Column) -> Column:
+        factors, cells = self._factors(), zip(*np.triu_indices(self.rank))
+        return F.array([F.sum(weight * factors[row] * factors[column]) for row, column in cells])
+
+
+def _solver(rank: int, reg_param: float, common: list[float] | float) -> Callable[..., Column]:
+    """From the sums of one user or movie, and those that all have in ``common``, to its factors."""
+
+    @F.pandas_udf("array<float>")
+    def solve(products: pd.Series, sides: pd.Series, n_penalized: pd.Series) -> pd.Series:
+        rows, columns = np.triu_indices(rank)
+        matrices = np.empty((len(products), rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = np.stack(products) + common
+        matrices += (reg_param * n_penalized.to_numpy() + _TINY)[:, None, None] * np.eye(rank)
+        return pd.Series(list(solve_non_negative(matrices, np.stack(sides)).astype(np.float32)))
+
+    return solve
+
+
+def solve_non_negative(matrices: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Minimise ``x A x / 2 - b x`` over ``x >= 0`` for each positive definite ``A`` and its ``b``.
+
+    Murty's method: solve for the free values, and free or pin the first one that is out of place.
+    """
+    n_problems, rank = sides.shape
+    solutions, is_free = np.zeros_like(sides), np.ones(sides.shape, bool)
+    pending = np.arange(n_problems)
+    for _ in range(2**rank):
+        a, b, free = matrices[pending], sides[pending], is_free[pending]
+        reduced = np.where(free[:, :, None] & free[:, None, :], a, np.eye(rank))
+        solutions[pending] = x = np.linalg.solve(reduced, (b * free)[:, :, None])[:, :, 0]
+        is_wrong = np.where(free, x, np.einsum("nij,nj->ni", a, x) - b) < -_TINY
+        unsolved = is_wrong.any(axis=1)
+        if not unsolved.any():
+            break
+        pending = pending[unsolved]
+        is_free[pending, is_wrong[unsolved].argmax(axis=1)] ^= True
+    return solutions.clip(min=0)

@@ -4,7 +4,7 @@ A self-join on the owner would make a row of every two items of every owner, and
 very active owner in one task. Instead, items are hashed into blocks, and the item-by-item matrix
 is summed tile by tile, a tile being two blocks:
 
-1. Entries are shuffled into chunks of owners. Each chunk packs its entries into one row per tile.
+1. Entries are shuffled into chunks of owners. Each chunk packs its entries by tile.
 2. The packs are shuffled to their tile, which is summed in an array. An owner adds at most two
    blocks of entries to it, and a crowded tile, such as a blockbuster's, is sharded by chunk.
 
@@ -13,6 +13,7 @@ Entries have an integer ``owner``, an ``item`` and a ``value``, with one row per
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,7 +83,7 @@ def _owners_above(entries: DataFrame, n_entries: int) -> DataFrame:
 
 
 def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks: int) -> DataFrame:
-    """One row per ``chunk`` and tile, with an array for each column of the entries."""
+    """A few rows per ``chunk`` and tile, which together hold its entries."""
     chunk = hash_bucket(["owner"], n_chunks)
     if giants is None:
         parts = deal(entries, chunk, n_chunks)
@@ -92,10 +93,12 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
         part = F.when(F.col("count").isNull(), chunk).otherwise(own_part)
         parts = deal(entries.join(giants, "owner", "left"), part, (n_blocks + 1) * n_chunks)
 
-    def pack_part(key: tuple[pa.Scalar, ...], some_entries: pa.Table) -> pa.Table:
-        part_no = key[0].as_py()
-        packs = pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks)
-        return packs.append_column("chunk", pa.repeat(part_no % n_chunks, len(packs)))
+    def pack_part(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        part_no, some_entries = key[0].as_py(), pa.Table.from_batches(batches)
+        for packs in pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks):
+            yield packs.append_column("chunk", pa.repeat(part_no % n_chunks, len(packs)))
 
     items = f"items array<{dict(entries.dtypes)['item']}>"
     schema = f"low_block bigint, high_block bigint, chunk bigint, {items}, records binary"

@@ -30,7 +30,7 @@ def deal(rows: DataFrame, piece: Column, n_pieces: int) -> GroupedData:
     The pieces go to the shuffle's tasks in turn, because hashing a few would leave tasks idle.
     """
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n_pieces > _MANY_PER_TASK * n_tasks:
+    if not 1 < n_pieces <= _MANY_PER_TASK * n_tasks:
         return rows.withColumn("piece", piece.cast("bigint")).groupBy("piece")
     numbered = rows.withColumn("piece", piece.cast("int"))
     return numbered.repartitionById(min(n_pieces, n_tasks), "piece").groupBy("piece")

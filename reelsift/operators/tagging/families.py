@@ -84,7 +84,8 @@ def compare_cluster_counts(vectors: DataFrame, counts: Sequence[int] = FAMILY_CO
     tables = [
         clustered.select(
             F.lit(k).alias("k"),
-            *["tag", "cluster_no"],
+            "tag",
+            "cluster_no",
             F.lit(silhouette).alias("silhouette"),
             F.lit(k == best).alias("is_best"),
         )

@@ -86,7 +86,9 @@ def build_vocabulary(
     return top.select(
         "field",
         (F.row_number().over(Window.partitionBy("field").orderBy(order)) - 1).alias("term_index"),
-        *["term", "total_count", "doc_count"],
+        "term",
+        "total_count",
+        "doc_count",
         F.log((tokens.count() + 1) / (F.col("doc_count") + 1)).alias("idf"),
     )
 

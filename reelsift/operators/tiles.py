@@ -1,5 +1,7 @@
 """What one task of ``item_overlaps`` does with its bounded share of the entries."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,12 +13,12 @@ COSINE_DECIMALS = 9
 _RECORD = np.dtype(
     [("owner", "<i8"), ("value", "<f8"), ("square_sum", "<f8"), ("block", "<i4"), ("passive", "?")]
 )
-_PRODUCTS_PER_STEP = 1_000_000
+_NUMBERS_PER_STEP = 500_000
 _ROWS_PER_BATCH = 65_536
 
 
-def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> pa.Table:
-    """Per tile, the ``items`` and ``records`` of the entries that can meet another in it.
+def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterator[pa.RecordBatch]:
+    """Rows of a tile and the ``items`` and ``records`` of entries that can meet another in it.
 
     That is a tile with another block of the same owner or, unless ``entries`` holds whole owners,
     any tile of the entry's block.
@@ -29,26 +31,23 @@ def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> pa.Tab
     if whole_owners:
         owner = _numbered(records["owner"])
         owned = pc.unique(pa.array(owner * n_blocks + block)).sort().to_numpy()
-        owner_of, owned_blocks = np.divmod(owned, n_blocks)
-        n_owned = np.bincount(owner_of)
-        entry, reached = _expand((np.cumsum(n_owned) - n_owned)[owner], n_owned[owner])
-        other_block = owned_blocks[reached]
     else:
-        entry, other_block = np.divmod(np.arange(len(entries) * n_blocks), n_blocks)
-
-    tile = np.minimum(block[entry], other_block) * n_blocks + np.maximum(block[entry], other_block)
-    by_tile = np.argsort(tile.astype(np.min_scalar_type(n_blocks**2)), kind="stable")
-    tile, entry = tile[by_tile], entry[by_tile]
-    offsets = np.flatnonzero(np.diff(tile, prepend=-1, append=-1)).astype(np.int32)
-    low_block, high_block = np.divmod(tile[offsets[:-1]], n_blocks)
-    return pa.table(
-        {
-            "low_block": low_block,
-            "high_block": high_block,
+        owner, owned = np.zeros(len(records), np.int64), np.arange(n_blocks)
+    n_owned, owned_blocks = np.bincount(owned // n_blocks), owned % n_blocks
+
+    for entry, reached in _expand((np.cumsum(n_owned) - n_owned)[owner], n_owned[owner]):
+        ends = block[entry], owned_blocks[reached]
+        tile = np.minimum(*ends) * n_blocks + np.maximum(*ends)
+        by_tile = np.argsort(tile.astype(np.min_scalar_type(n_blocks**2)), kind="stable")
+        tile, entry = tile[by_tile], entry[by_tile]
+        offsets = np.flatnonzero(np.diff(tile, prepend=-1, append=-1)).astype(np.int32)
+        packs = {
+            "low_block": tile[offsets[:-1]] // n_blocks,
+            "high_block": tile[offsets[:-1]] % n_blocks,
             "items": pa.ListArray.from_arrays(offsets, items.take(entry)),
             "records": [records.take(part).tobytes() for part in np.split(entry, offsets[1:-1])],
         }
-    )
+        yield pa.record_batch(packs)
 
 
 def sum_tile(packs: pa.Table, low_block: int, high_block: int, top: int | None) -> pa.Table:
@@ -104,15 +103,13 @@ def _multiply(left: _Side, right: _Side) -> tuple[np.ndarray, ...]:
 
     width = max(1, len(right.items))
     n_shared, dots = np.zeros(len(left.items) * width, np.int32), np.zeros(len(left.items) * width)
-    step_no = np.cumsum(n_partners) // _PRODUCTS_PER_STEP
-    for step in np.split(np.arange(len(stop)), np.flatnonzero(np.diff(step_no)) + 1):
-        run, partner = _expand(start[step], n_partners[step])
-        rows, columns = left.position[step][run], right.position[partner]
+    for entry, partner in _expand(start, n_partners):
+        rows, columns = left.position[entry], right.position[partner]
         if left is right:
             rows, columns = np.minimum(rows, columns), np.maximum(rows, columns)
         cells = rows * width + columns
         np.add.at(n_shared, cells, np.int32(1))
-        np.add.at(dots, cells, left.value[step][run] * right.value[partner])
+        np.add.at(dots, cells, left.value[entry] * right.value[partner])
 
     cells = np.flatnonzero(n_shared > 0)
     ends = left.items[cells // width], right.items[cells % width]
@@ -138,7 +135,10 @@ def _numbered(owners: np.ndarray) -> np.ndarray:
     return pa.array(owners.copy()).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of consecutive numbers: the run that each number is in, and the number."""
-    run = np.repeat(np.arange(len(lengths)), lengths)
-    return run, (starts - np.cumsum(lengths) + lengths)[run] + np.arange(len(run))
+def _expand(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of consecutive numbers, in bounded steps: each number's run, and the number."""
+    step_no = np.cumsum(lengths) // _NUMBERS_PER_STEP
+    for runs in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(step_no)) + 1):
+        counts = lengths[runs]
+        shifts = np.repeat(starts[runs] - np.cumsum(counts) + counts, counts)
+        yield np.repeat(runs, counts), shifts + np.arange(len(shifts))

@@ -36,7 +36,8 @@ def frame_intake(spark: SparkSession, data_dir: str, output_dir: str | None = No
     n_bytes = F.octet_length("payload").cast("bigint")
     status = F.when(is_jpeg("payload"), "accepted").when(n_bytes > 0, "not_jpeg").otherwise("empty")
     copies = frames.groupBy(
-        *["frame_id", "camera_id"],
+        "frame_id",
+        "camera_id",
         n_bytes.alias("n_bytes"),
         utc_day("received_at").alias("received_day"),
         status.alias("status"),

@@ -29,7 +29,11 @@ def reply_overlay_job(
 def overlay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spells in which a camera kept showing one class. Invalid replies break none."""
     replies = interpret_replies(read_table(spark, data_dir, "replies")).select(
-        *["reply_id", "camera_id", "replied_at", "detection.class_id", "detection.confidence"],
+        "reply_id",
+        "camera_id",
+        "replied_at",
+        "detection.class_id",
+        "detection.confidence",
         (F.col("status") != "invalid").alias("is_valid"),
     )
     return class_episodes(replies.dropDuplicates(["reply_id"]).where("is_valid").drop("is_valid"))

@@ -29,7 +29,10 @@ def detection_replies(
     picked = pick_detection(_read_tensors(spark, data_dir)).distinct()
     reply_text = F.when(F.col("status") != "error", encode_reply(F.col("detection")))
     replies = picked.select(
-        *["frame_id", "status", "detection.anchor_no", "detection.class_id"],
+        "frame_id",
+        "status",
+        "detection.anchor_no",
+        "detection.class_id",
         "detection.confidence",
         reply_text.alias("reply_text"),
     )

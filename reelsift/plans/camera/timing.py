@@ -25,7 +25,8 @@ def frame_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = _inference_times(spark, data_dir)
     joined = sent.join(answered, "frame_id", "left").join(timed, "frame_id", "left")
     return joined.select(
-        *["frame_id", "camera_id"],
+        "frame_id",
+        "camera_id",
         F.zeroifnull("n_replies").alias("n_replies"),
         millis_between("sent_at", "replied_at").alias("round_trip_ms"),
         "inference_ms",
@@ -40,7 +41,10 @@ def first_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     cameras = read_table(spark, data_dir, "cameras")
     joined = sent.join(answered, "camera_id", "left").join(cameras, "camera_id", "left")
     return joined.select(
-        *["camera_id", "platform", "first_sent_at", "first_replied_at"],
+        "camera_id",
+        "platform",
+        "first_sent_at",
+        "first_replied_at",
         millis_between("first_sent_at", "first_replied_at").alias("latency_ms"),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 Reader = DataFrameReader | DataStreamReader
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLITS_PER_TASK = 50
 
 
 def read_frame_files(reader: Reader, folder: str) -> DataFrame:
@@ -26,7 +27,11 @@ def read_frame_bitmaps(spark: SparkSession, folder: str) -> DataFrame:
     ``payload`` is Spark's image struct, whose sizes are -1 for a file that cannot be decoded.
     """
     reader = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter="*.jpg")
-    return reader.load(folder).select(*_frame_ids("image.origin"), F.col("image").alias("payload"))
+    images = reader.load(folder)
+    # Spark gives a task only some dozens of small files, too few to repay loading a model.
+    n_tasks = images.rdd.getNumPartitions() // _SPLITS_PER_TASK
+    merged = images.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+    return merged.select(*_frame_ids("image.origin"), F.col("image").alias("payload"))
 
 
 def read_csv_deliveries(reader: Reader, folder: str) -> DataFrame:

@@ -81,3 +81,7 @@ def test_regression_job_beats_the_mean(spark, medium_dir, pairs, tmp_path):
     search = read_rows(tmp_path, "search").to_pandas()
     assert set(scored.reg_param) == set(search[search.is_best].reg_param)
     assert [len(rmses) for rmses in search.fold_rmses] == [10] * 3
+
+
+def test_hashed_features_without_ratings(spark, empty_dir):
+    assert content.movie_hashed_features(spark, empty_dir).collect() == []

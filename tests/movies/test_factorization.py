@@ -3,10 +3,14 @@
 import numpy as np
 import pytest
 
-from reelsift.operators.movies.factorization import Factors
+from reelsift.operators.metrics import regression_metrics
+from reelsift.operators.movies.factorization import PAIRS_PER_BLOCK, Factors, RatingMatrix
+from reelsift.operators.movies.summed_als import solve_non_negative
 from reelsift.operators.movies.top_lists import top_lists
+from reelsift.operators.partitioning import PieceSize
 from reelsift.plans.movies import factorization
 from reelsift.plans.movies.evaluation import recommender_comparison_job
+from reelsift.plans.movies.inputs import load_split
 from reelsift.plans.movies.preparation import ratings_split_folds
 from reelsift.sources.tables import local_table
 from tests.support.tables import read_rows
@@ -28,6 +32,14 @@ def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
+def implicit_loss(users, movies, pairs):
+    of_user, of_movie = np.stack(users[pairs.user_id]), np.stack(movies[pairs.movie_id])
+    scores, liked = (of_user * of_movie).sum(axis=1), (pairs.rating > 0).to_numpy()
+    unrated = np.square(np.stack(users) @ np.stack(movies).T).sum() - np.square(scores).sum()
+    rated = ((1 + pairs.rating) * (liked - scores) ** 2).sum()
+    return unrated + rated + 0.1 * np.square([of_user[liked], of_movie[liked]]).sum()
+
+
 @pytest.mark.parametrize("movies_per_block", [1_000, 60])
 def test_top_lists_equal_a_full_ranking(spark, movies_per_block):
     rng = np.random.default_rng(6)
@@ -63,13 +75,30 @@ def test_factors_lower_the_implicit_loss(spark, medium_dir, pairs):
     users, movies = rows.loc["user"].factors, rows.loc["movie"].factors
     assert set(users.index) == set(pairs.user_id) and set(movies.index) == set(pairs.movie_id)
     assert np.stack(rows.factors).shape[1] == 5 and np.stack(rows.factors).min() >= 0
+    assert implicit_loss(users, movies, pairs) < 0.9 * implicit_loss(0 * users, 0 * movies, pairs)
 
-    of_user, of_movie = np.stack(users[pairs.user_id]), np.stack(movies[pairs.movie_id])
-    scores, liked = (of_user * of_movie).sum(axis=1), (pairs.rating > 0).to_numpy()
-    unrated = np.square(np.stack(users) @ np.stack(movies).T).sum() - np.square(scores).sum()
-    rated = ((1 + pairs.rating) * (liked - scores) ** 2).sum()
-    penalty = 0.1 * (np.square(of_user[liked]).sum() + np.square(of_movie[liked]).sum())
-    assert unrated + rated + penalty < 0.9 * (1 + pairs.rating[liked]).sum()
+
+def test_a_blockbuster_too_large_for_a_task_gives_as_good_a_model(spark, medium_dir, pairs):
+    split = load_split(spark, medium_dir)
+
+    def quality(block_size):
+        liking = RatingMatrix(split.train, True, block_size).fit()
+        users = liking.users.toPandas().set_index("user_id").factors
+        movies = liking.movies.toPandas().set_index("movie_id").factors
+        stars = RatingMatrix(split.train, False, block_size).fit().predict(split.held_out)
+        loss = implicit_loss(users, movies, pairs[pairs.trains])
+        return loss, regression_metrics(stars).first().rmse
+
+    assert quality(PieceSize(100, 1_000)) == pytest.approx(quality(PAIRS_PER_BLOCK), rel=0.03)
+
+
+def test_non_negative_solutions_are_optimal():
+    rng = np.random.default_rng(10)
+    roots, sides = rng.normal(size=(500, 6, 3)), rng.normal(size=(500, 6))
+    matrices = roots @ roots.transpose(0, 2, 1) + 0.01 * np.eye(6)
+    solutions = solve_non_negative(matrices, sides)
+    slopes = np.einsum("nij,nj->ni", matrices, solutions) - sides
+    assert solutions.min() == 0 and slopes.min() > -1e-8 and np.abs(slopes * solutions).max() < 1e-8
 
 
 def test_unseen_recommendations(spark, medium_dir, pairs):

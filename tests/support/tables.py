@@ -25,11 +25,11 @@ def as_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def add_rows(folder: Path, name: str, rows: pa.Table | Iterable[Sequence]) -> None:
-    """Add one file to the table ``name`` in a data folder."""
+    """Add one file to the table ``name`` in a data folder. A stream never sees it half written."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    file = table / f"part-{len(list(table.iterdir())):05}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else as_table(name, rows), file)
+    pq.write_table(rows if isinstance(rows, pa.Table) else as_table(name, rows), table / "_draft")
+    (table / "_draft").rename(table / f"part-{len(list(table.iterdir())):05}.parquet")
 
 
 def read_rows(folder: str | Path, name: str) -> pa.Table:

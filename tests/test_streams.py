@@ -1,6 +1,8 @@
 """A stream's result does not depend on batch boundaries, lateness, restarts or replays."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,9 @@ from reelsift.sources.outputs import Outputs
 from reelsift.sources.schemas import SCHEMAS
 from reelsift.sources.tables import local_table
 from reelsift.streaming import detection, monitoring, questions, ratings, sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crashes import crash_after_writing
-from tests.support.tables import add_rows, read_rows
+from tests.support.tables import add_rows, at, read_rows
 
 # Per job: its SQL, the tables that it streams, and the stored table after which a run crashes.
 STREAMS = {
@@ -83,3 +85,26 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_dir, tmp_pat
     counts.write(0, local_table(spark, [("a", 1)], counts.schema))
     with pytest.raises(RuntimeError, match="checkpoint"):
         questions.tag_counts_stream(spark, odd_dir, str(tmp_path))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"current_ratings/_checkpoint/commits/{number}").exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    folder = str(tmp_path)
+    add_rows(tmp_path, "ratings", [(1, 1, 2.0, at(5))])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ratings.ratings_upsert_stream, spark, folder, folder, "1 second")
+        try:
+            wait_for_batch(0)
+            later = [(1, 1, 5.0, at(0)), (2, 1, 3.0, None), (3, 1, None, None)]
+            add_rows(tmp_path, "ratings", later)
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert rows_of(running.result()) == [(1, 1, 2.0, at(5)), (2, 1, 3.0, None)]
+    assert spark.read.parquet(f"{folder}/rejected_ratings").first().user_id == 3
