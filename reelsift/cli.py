@@ -43,6 +43,19 @@ JOB_MODULES = (
 )
 
 _OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
+_OPTION_HELP = {
+    "sample_percent": "the share of the ratings to use",
+    "since": "the instant from which ratings count as newly arrived",
+    "min_tag_count": "the uses that make a tag a label, even below 1%% of all uses",
+    "model_dir": "where the tagger is saved, or is to be",
+    "model_path": "an ONNX detector",
+    "layout": "what the detector outputs: corners or centers",
+    "pick": "which detection of a frame to keep: first or best",
+    "threshold": "the confidence that a detection must exceed",
+    "channels": "the number of values that the detector outputs per anchor",
+    "full_pictures": "decode whole JPEGs with Pillow, not their thumbnails",
+    "every": "keep running, with a batch this often, such as '10 seconds'",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -92,11 +105,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
+    flag, meaning = f"--{parameter.name.replace('_', '-')}", _OPTION_HELP.get(parameter.name, "")
     if parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=meaning)
     elif kind := _OPTION_TYPES.get(parameter.annotation):
-        if parameter.default is parameter.empty:
-            command.add_argument(flag, type=kind, required=True)
-        else:
-            command.add_argument(flag, type=kind, default=parameter.default, help="[%(default)s]")
+        is_required = parameter.default is parameter.empty
+        default = None if is_required else parameter.default
+        meaning += "" if default is None else f" (default: {default})"
+        command.add_argument(flag, type=kind, required=is_required, default=default, help=meaning)

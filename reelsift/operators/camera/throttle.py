@@ -70,10 +70,10 @@ def throttle_arrivals(
 def _entry_marks(sliced: DataFrame, gap: int) -> DataFrame:
     passages = sliced.groupBy(SLICE).applyInArrow(
         lambda rows: _passages(_in_order(rows), gap),
-        f"{SLICE} int, camera_id bigint, first_kept bigint, last_kept bigint",
+        f"{SLICE} bigint, camera_id bigint, first_kept bigint, last_kept bigint",
     )
     return passages.groupBy("camera_id").applyInArrow(
-        lambda rows: _chain_passages(rows, gap), f"{SLICE} int, camera_id bigint, mark bigint"
+        lambda rows: _chain_passages(rows, gap), f"{SLICE} bigint, camera_id bigint, mark bigint"
     )
 
 

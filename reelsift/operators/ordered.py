@@ -13,18 +13,24 @@ from pyspark.sql import functions as F
 from reelsift.workspace import materialize
 
 SLICE = "slice_no"
+MAX_SLICE_ROWS = 2_000_000
 
 Order = Sequence[Column | str]
 
 
 def cut_in_order(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``slice_no``, which never falls along ``order``, and store the result to pin it."""
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    """Add ``slice_no``, which never falls along ``order``, and store the result to pin it.
+
+    A slice is a range partition or, if that has more than ``MAX_SLICE_ROWS`` rows, a part of one.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    slice_no = F.expr(f"monotonically_increasing_id() div {MAX_SLICE_ROWS}")
+    return materialize(in_order.withColumn(SLICE, slice_no))
 
 
 def is_one_slice(sliced: DataFrame) -> bool:
     """Whether the rows from ``cut_in_order`` were few enough to stay together."""
-    return len(sliced.inputFiles()) <= 1
+    return sliced.where(F.col(SLICE) > 0).isEmpty()
 
 
 def sum_before(

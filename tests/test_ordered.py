@@ -53,3 +53,11 @@ def test_top_per_group(rows):
 def test_no_slice_gets_the_whole_hot_group(rows):
     sizes = cut_in_order(rows, ["key", "n"]).groupBy(SLICE).count().collect()
     assert max(size for _, size in sizes) < len(ROWS) / 5
+
+
+def test_slices_stay_bounded_when_partitions_are_too_few(rows, monkeypatch):
+    monkeypatch.setattr("reelsift.operators.ordered.MAX_SLICE_ROWS", 10)
+    sizes = cut_in_order(rows, ["key", "n"]).groupBy(SLICE).count().collect()
+    assert max(size for _, size in sizes) == 10
+    numbered = number_rows(rows, [], ["n"], "place")
+    assert_same_rows(rows_of(numbered), [(*row, row[1]) for row in ROWS])
