@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.functions.ranking import rounded_units
 from reelsift.operators.metrics import regression_metrics
 from reelsift.operators.movies.item_cf import (
     predict_per_movie,
@@ -16,6 +17,7 @@ from reelsift.operators.movies.neighbors import (
     pair_similarities,
 )
 from reelsift.operators.movies.ratings import PAIR, with_movie_details
+from reelsift.operators.tiles import COSINE_DECIMALS
 from reelsift.plans.movies.inputs import load_pairs, load_split
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import read_table
@@ -35,7 +37,8 @@ def movie_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find close neighbours more cheaply, underestimating no similarity by more than 0.04."""
     neighbors = approximate_neighbors(load_pairs(spark, data_dir))
-    estimate = F.least("similarity", F.lit(1.0))
+    # Rounded as it is for ranking, an estimate never rises with the rank or exceeds 1.
+    estimate = rounded_units("similarity", COSINE_DECIMALS) / 10**COSINE_DECIMALS
     return neighbors.select("movie_id", "neighbor_id", "rank_no", estimate.alias("estimate"))
 
 

@@ -96,7 +96,10 @@ def test_approximate_neighbors_are_nearly_the_best(spark, medium_dir):
     best = sum(run_sql(sql.MOVIE_NEAREST_NEIGHBORS, medium_dir)["similarity"].to_pylist())
     found = movie_neighbors_approx(spark, medium_dir).collect()
     truths = [exact[min(row[:2]), max(row[:2])] for row in found]
-    assert all(-1e-12 < truth - row.estimate <= 0.04 for truth, row in zip(truths, found))
+    errors = [round(truth, 9) - row.estimate for truth, row in zip(truths, found)]
+    assert min(errors) > -1e-12 and max(errors) <= 0.04
+    by_rank = sorted(found, key=lambda row: (row.movie_id, row.rank_no))
+    assert by_rank == sorted(by_rank, key=lambda row: (row.movie_id, -row.estimate))
     assert sum(truths) >= 0.97 * best
 
 
