@@ -35,7 +35,7 @@ class Tiling:
     """Bounds on the memory of one task. They never change a result."""
 
     items_per_block: int = 2_048
-    entries_per_chunk: PieceSize = PieceSize(10_000, 250_000)
+    entries_per_chunk: PieceSize = PieceSize(2_000, 250_000)
     entries_per_shard: int = 8_000_000
 
 

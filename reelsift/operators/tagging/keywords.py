@@ -17,7 +17,7 @@ from reelsift.workspace import materialize
 
 TAGS_PER_BLOCK = 200_000
 
-_TEXTS_PER_SHARD = PieceSize(2_000, 100_000)
+_TEXTS_PER_SHARD = PieceSize(500, 100_000)
 _MENTIONS = pa.list_(pa.struct({"tag": pa.string(), "density": pa.float64()}))
 
 

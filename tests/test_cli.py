@@ -3,6 +3,7 @@
 import pytest
 
 from reelsift.cli import jobs, main
+from tests.support.compare import rows_of
 from tests.support.tables import draw, read_rows
 
 
@@ -27,3 +28,11 @@ def test_a_job_on_a_sample_of_a_csv_file(spark, tmp_path):
     held_out = [pair for pair in pairs if draw(42, *pair) < 20 and draw(123, *pair) >= 80]
     assert sum(read_rows(tmp_path / "out", "predictions")["n_pairs"].to_pylist()) == len(held_out)
     assert read_rows(tmp_path / "out", "errors")["rmse"][0].as_py() > 0
+
+
+def test_the_result_of_a_stream_can_be_written_out(spark, tmp_path):
+    (tmp_path / "Questions.csv").write_text("Id,Owner,Created,Closed,Score,Title,Body\n1,,,,9,t,b")
+    (tmp_path / "Tags.csv").write_text("Id,Tag\n1,a\n1,a\n2,b")
+    folders = [f"--input={tmp_path}", f"--output={tmp_path}/out"]
+    main(["tag_counts_stream", *folders, f"--result={tmp_path}/counts.parquet"])
+    assert rows_of(read_rows(tmp_path, "counts")) == [("a", 2, True)]

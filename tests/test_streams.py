@@ -15,7 +15,8 @@ from reelsift.sources.tables import local_table
 from reelsift.streaming import detection, monitoring, questions, ratings, sql
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crashes import crash_after_writing
-from tests.support.tables import add_rows, at, read_rows
+from tests.support.onnx_file import linear_detector
+from tests.support.tables import add_rows, at, read_rows, thumbnail_payload
 
 # Per job: its SQL, the tables that it streams, and the stored table after which a run crashes.
 STREAMS = {
@@ -108,3 +109,18 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
                 stream.stop()
     assert rows_of(running.result()) == [(1, 1, 2.0, at(5)), (2, 1, 3.0, None)]
     assert spark.read.parquet(f"{folder}/rejected_ratings").first().user_id == 3
+
+
+def test_a_stream_of_frame_files_scored_by_an_onnx_model(spark, tmp_path):
+    # One anchor, whose confidence is the picture's brightness.
+    weights = np.outer(np.arange(8) == 4, np.full(12, 1 / 12))
+    model = tmp_path / "model.onnx"
+    model.write_bytes(linear_detector(weights, np.zeros(8), ("batch", 2, 2, 3)))
+    (tmp_path / "frames/7").mkdir(parents=True)
+    for frame_id, brightness in ((1, 200), (2, 50)):
+        picture = np.full((4, 4, 3), brightness)
+        (tmp_path / f"frames/7/{frame_id}.jpg").write_bytes(thumbnail_payload(picture))
+        result = detection.frame_detection_stream_job(
+            spark, str(tmp_path), str(tmp_path / "output"), model_path=str(model)
+        )
+    assert [row[:3] for row in rows_of(result)] == [(1, 7, "detected"), (2, 7, "none")]
