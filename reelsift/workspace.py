@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,6 +65,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             hadoop_file_system(spark, path).delete(hadoop_path(spark, path), True)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove the scratch tables it made on the way."""
+    outer = _tables_in_scope.get([])
+    with scratch_scope(spark):
+        result = materialize(build())
+        outer.append(_tables_in_scope.get().pop())
+    return result
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage but keep partitions and row order, on which seeded model fitting depends."""
     folder = shared_folder(rows.sparkSession)
