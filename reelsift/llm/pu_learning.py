@@ -11,6 +11,8 @@ from functools import partial
 import numpy as np
 
 PRIOR_RANGE = (0.01, 0.99)
+# A looser bound lets chance pick the cut, which underestimates the prior and rejects positives.
+_BOUND_RISK = 1e-6
 _MAX_STEPS = 1000
 _TOLERANCE = 3e-4
 
@@ -37,7 +39,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float
     cuts, scores = np.sort(np.concatenate(known)), np.sort(np.concatenate(unknown))
     positives_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
     unlabelled_above = 1 - np.searchsorted(scores, cuts) / len(scores)
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (cuts, scores))
+    doubt = sum(np.sqrt(np.log(4 / _BOUND_RISK) / (2 * len(sample))) for sample in (cuts, scores))
     best = np.argmin((unlabelled_above + doubt) / positives_above)
     return float(np.clip(unlabelled_above[best] / positives_above[best], *PRIOR_RANGE))
 

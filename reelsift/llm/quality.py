@@ -18,7 +18,7 @@ from reelsift.workspace import scratch_scope
 MIN_SCORE = 0.3
 SAMPLE_SIZE = 10_000
 _PENALTY_ROWS = 1.0
-_WORD_SHRINKAGE = N_WORD_BUCKETS**0.5
+_CLEAR_GAP = 5
 _LEAST_SPREAD = 0.01
 
 log = logging.getLogger(__name__)
@@ -63,8 +63,11 @@ def fit_quality_model(
 
     features = lists_as_rows(sample["features"].combine_chunks())
     center, scale = features.mean(axis=0), features.std(axis=0) + _LEAST_SPREAD
-    # All word buckets together weigh as much as one style feature, lest they fit noise.
-    scale[N_STYLE_FEATURES:] *= _WORD_SHRINKAGE
+    # The word buckets in which the samples do not clearly differ weigh as one feature together.
+    gaps = features[is_trusted].mean(axis=0) - features[is_unlabelled].mean(axis=0)
+    noise = scale * (1 / is_trusted.sum() + 1 / is_unlabelled.sum()) ** 0.5
+    is_word = np.arange(len(scale)) >= N_STYLE_FEATURES
+    scale[is_word & (np.abs(gaps) < _CLEAR_GAP * noise)] *= N_WORD_BUCKETS**0.5
     inputs = np.pad((features - center) / scale, ((0, 0), (0, 1)), constant_values=1)
     positives, unlabelled = inputs[is_trusted], inputs[is_unlabelled]
     penalty = _PENALTY_ROWS / len(positives)
