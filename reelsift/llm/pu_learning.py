@@ -22,26 +22,19 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float) -> float:
-    """The share of positives among the unlabelled rows.
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among the unlabelled rows, from their counts by rising score.
 
-    Each half of the rows is scored by a classifier that tells the other half's two samples apart.
-    Above a high enough score only positives remain, so there the ratio of the two samples' shares
-    is the prior. The cut with the least upper confidence bound on that ratio is taken.
+    The scores must come from ``fit_two_samples`` on other rows. Above a high enough score only
+    positives remain, so there the ratio of the two samples' shares is the prior. The cut with the
+    least upper confidence bound on that ratio is taken.
     """
-    if min(len(positives), len(unlabelled)) < 2:
-        return PRIOR_RANGE[1]
-    known, unknown = [], []
-    for half in (0, 1):
-        weights = _fit_two_samples(positives[1 - half :: 2], unlabelled[1 - half :: 2], penalty)
-        known.append(positives[half::2] @ weights)
-        unknown.append(unlabelled[half::2] @ weights)
-    cuts, scores = np.sort(np.concatenate(known)), np.sort(np.concatenate(unknown))
-    positives_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_above = 1 - np.searchsorted(scores, cuts) / len(scores)
-    doubt = sum(np.sqrt(np.log(4 / _BOUND_RISK) / (2 * len(sample))) for sample in (cuts, scores))
-    best = np.argmin((unlabelled_above + doubt) / positives_above)
-    return float(np.clip(unlabelled_above[best] / positives_above[best], *PRIOR_RANGE))
+    sizes = positives.sum(), unlabelled.sum()
+    known = np.cumsum(positives[::-1])[::-1][positives > 0] / sizes[0]
+    unknown = np.cumsum(unlabelled[::-1])[::-1][positives > 0] / sizes[1]
+    doubt = sum(np.sqrt(np.log(4 / _BOUND_RISK) / (2 * size)) for size in sizes)
+    best = np.argmin((unknown + doubt) / known)
+    return float(np.clip(unknown[best] / known[best], *PRIOR_RANGE))
 
 
 def fit_non_negative(
@@ -69,7 +62,11 @@ def fit_non_negative(
     return weights
 
 
-def _fit_two_samples(first: np.ndarray, second: np.ndarray, penalty: float) -> np.ndarray:
+def fit_two_samples(first: np.ndarray, second: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights of a logistic model that tells the first sample from the second."""
+    if not (len(first) and len(second)):
+        return np.zeros(first.shape[1], np.float32)
+
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = (sigmoid(first @ weights) - 1) @ first / len(first)
         return pull + sigmoid(second @ weights) @ second / len(second)

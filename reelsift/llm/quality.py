@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.sampling import hash_bucket
 from reelsift.llm.batches import chunked_udf, lists_as_rows, rows_as_lists
 from reelsift.llm.inputs import identified_texts, plain_text
-from reelsift.llm.pu_learning import estimate_prior, fit_non_negative, sigmoid
+from reelsift.llm.pu_learning import estimate_prior, fit_non_negative, fit_two_samples, sigmoid
 from reelsift.llm.text_features import N_STYLE_FEATURES, N_WORD_BUCKETS, text_features
 from reelsift.operators.keyed import lookup_table
 from reelsift.workspace import scratch_scope
@@ -20,26 +21,21 @@ SAMPLE_SIZE = 10_000
 _PENALTY_ROWS = 1.0
 _CLEAR_GAP = 5
 _LEAST_SPREAD = 0.01
+_SCORE_BINS = 2_000
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model of ``text_features``, and the estimated share of good documents."""
+    """The weights of ``text_features`` and an intercept, and the share of good documents."""
 
     weights: np.ndarray
-    intercept: float
     prior: float
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely a whole text is good. A null text is scored as an empty one."""
-
-        def scores(texts: pa.Array) -> pa.Array:
-            margins = (text_features(texts) * self.weights).sum(axis=1) + self.intercept
-            return pa.array(sigmoid(margins))
-
-        return chunked_udf(scores, "double")(plain_text(text))
+        return _scores(self.weights[None], text)[0]
 
 
 def fit_quality_model(
@@ -49,32 +45,14 @@ def fit_quality_model(
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and only the text makes a
     score. No document has to be marked as bad. The fit takes at most ``sample_size`` trusted
-    documents and as many from the whole corpus, those with the least hashes of their ids.
+    documents and as many from the whole corpus, those with the least hashes of their ids. The
+    share of good documents is estimated from all of them.
 
     Null and repeated ids follow ``inputs.identified``, and trusted ids without a document are
     ignored. Without any trusted document, as for an empty table, every text scores 0.5.
     """
     with scratch_scope(docs.sparkSession):
-        sample = _sample(identified_texts(docs), trusted, sample_size)
-    is_trusted, is_unlabelled = (sample[name].to_numpy() for name in ("trusted", "unlabelled"))
-    if not is_trusted.any():
-        log.warning("no document is trusted, so the quality model cannot tell texts apart")
-        return QualityModel(np.zeros(N_STYLE_FEATURES + N_WORD_BUCKETS), 0.0, 0.5)
-
-    features = lists_as_rows(sample["features"].combine_chunks())
-    center, scale = features.mean(axis=0), features.std(axis=0) + _LEAST_SPREAD
-    # The word buckets in which the samples do not clearly differ weigh as one feature together.
-    gaps = features[is_trusted].mean(axis=0) - features[is_unlabelled].mean(axis=0)
-    noise = scale * (1 / is_trusted.sum() + 1 / is_unlabelled.sum()) ** 0.5
-    is_word = np.arange(len(scale)) >= N_STYLE_FEATURES
-    scale[is_word & (np.abs(gaps) < _CLEAR_GAP * noise)] *= N_WORD_BUCKETS**0.5
-    inputs = np.pad((features - center) / scale, ((0, 0), (0, 1)), constant_values=1)
-    positives, unlabelled = inputs[is_trusted], inputs[is_unlabelled]
-    penalty = _PENALTY_ROWS / len(positives)
-    prior = estimate_prior(positives, unlabelled, penalty)
-    fitted = fit_non_negative(positives, unlabelled, prior, penalty).astype(np.float64)
-    weights = fitted[:-1] / scale
-    return QualityModel(weights, float(fitted[-1] - weights @ center), prior)
+        return _fit(identified_texts(docs), trusted.select("doc_id").distinct(), sample_size)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -86,6 +64,65 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
+def _fit(texts: DataFrame, trusted: DataFrame, sample_size: int) -> QualityModel:
+    sample = _sample(texts, trusted, sample_size)
+    is_trusted, is_unlabelled = (sample[name].to_numpy() for name in ("trusted", "unlabelled"))
+    if not is_trusted.any():
+        log.warning("no document is trusted, so the quality model cannot tell texts apart")
+        return QualityModel(np.zeros(N_STYLE_FEATURES + N_WORD_BUCKETS + 1), 0.5)
+
+    features = lists_as_rows(sample["features"].combine_chunks())
+    center, scale = features.mean(axis=0), _scales(features, is_trusted, is_unlabelled)
+    inputs = np.pad((features - center) / scale, ((0, 0), (0, 1)), constant_values=1)
+    penalty = _PENALTY_ROWS / int(is_trusted.sum())
+
+    def for_raw_features(fitted: np.ndarray) -> np.ndarray:
+        weights = fitted[:-1].astype(np.float64) / scale
+        return np.append(weights, fitted[-1] - weights @ center)
+
+    def fit_without(half: int) -> np.ndarray:
+        rest = sample["half"].to_numpy() != half
+        return fit_two_samples(inputs[rest & is_trusted], inputs[rest & is_unlabelled], penalty)
+
+    prior = _prior(texts, trusted, np.array([for_raw_features(fit_without(n)) for n in (0, 1)]))
+    fitted = fit_non_negative(inputs[is_trusted], inputs[is_unlabelled], prior, penalty)
+    return QualityModel(for_raw_features(fitted), prior)
+
+
+def _scales(features: np.ndarray, is_trusted: np.ndarray, is_unlabelled: np.ndarray) -> np.ndarray:
+    """Each feature's spread. Word buckets in which the samples hardly differ are shrunk."""
+    spreads = features.std(axis=0) + _LEAST_SPREAD
+    gaps = features[is_trusted].mean(axis=0) - features[is_unlabelled].mean(axis=0)
+    noise = spreads * (1 / is_trusted.sum() + 1 / is_unlabelled.sum()) ** 0.5
+    is_faint = (np.arange(len(gaps)) >= N_STYLE_FEATURES) & (np.abs(gaps) < _CLEAR_GAP * noise)
+    return np.where(is_faint, spreads * N_WORD_BUCKETS**0.5, spreads)
+
+
+def _prior(texts: DataFrame, trusted: DataFrame, weights_by_half: np.ndarray) -> float:
+    """The share of good documents, each scored by the model that did not see its half."""
+    score_bin = F.floor(_scores(weights_by_half, "text")[_half()] * _SCORE_BINS).alias("bin")
+    marked = texts.select("doc_id", score_bin).join(
+        trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"
+    )
+    histogram = marked.groupBy("bin").agg(F.count("trusted"), F.count("*"))
+    _, n_trusted, n_documents = np.array(sorted(histogram.collect())).T
+    return estimate_prior(n_trusted, n_documents)
+
+
+def _half() -> Column:
+    return hash_bucket(["doc_id"], 2)
+
+
+def _scores(models: np.ndarray, text: Column | str) -> Column:
+    """A text's score by each row of weights, summed in an order that no other text affects."""
+
+    def scores(texts: pa.Array) -> pa.Array:
+        margins = (text_features(texts)[:, None] * models[:, :-1]).sum(axis=2) + models[:, -1]
+        return rows_as_lists(sigmoid(margins))
+
+    return chunked_udf(scores, "array<double>")(plain_text(text))
+
+
 def _sample(texts: DataFrame, trusted: DataFrame, sample_size: int) -> pa.Table:
     """The features of both samples in id order, with flags for the samples that a row is in."""
 
@@ -95,10 +132,11 @@ def _sample(texts: DataFrame, trusted: DataFrame, sample_size: int) -> pa.Table:
 
     ids = texts.select("doc_id")
     chosen = (
-        draw(ids.join(trusted.select("doc_id"), "doc_id", "left_semi"), True)
+        draw(ids.join(trusted, "doc_id", "left_semi"), True)
         .union(draw(ids, False))
         .groupBy("doc_id")
         .agg(F.max("trusted").alias("trusted"), (~F.min("trusted")).alias("unlabelled"))
+        .withColumn("half", _half())
     )
     features = chunked_udf(lambda chunk: rows_as_lists(text_features(chunk)), "array<float>")
     sample = texts.join(lookup_table(chosen), "doc_id").withColumn("features", features("text"))

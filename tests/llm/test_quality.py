@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelsift.llm.pu_learning import estimate_prior, fit_non_negative
+from reelsift.llm.pu_learning import estimate_prior, fit_non_negative, fit_two_samples, sigmoid
 from reelsift.llm.quality import fit_quality_model, score_quality
 from reelsift.llm.queries import quality_scores
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -28,7 +28,9 @@ def test_a_mixture_is_measured_and_split(prior):
 
     truth = np.arange(4_000) < prior * 4_000
     positives, unlabelled = sample(np.ones(2_000)), sample(truth)
-    estimate = estimate_prior(positives, unlabelled, penalty=1e-3)
+    ranker = fit_two_samples(sample(np.ones(1_000)), sample(truth[::2]), penalty=1e-3)
+    scored = (sigmoid(rows @ ranker) for rows in (positives, unlabelled))
+    estimate = estimate_prior(*(np.histogram(values, 1_000, (0, 1))[0] for values in scored))
     weights = fit_non_negative(positives, unlabelled, estimate, penalty=1e-3)
     assert estimate == pytest.approx(prior, abs=0.03)
     assert np.mean((unlabelled @ weights > 0) == truth) > 0.97
