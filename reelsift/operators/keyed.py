@@ -19,6 +19,13 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return _broadcast_if_few(stored, stored.count())
 
 
+def narrow_down(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored table, or all rows if it is too large to broadcast."""
+    if not _is_few(wanted, wanted.count()):
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def drop_repeats(rows: DataFrame, key: str, order: Column | None = None) -> DataFrame:
     """One row per key, which is never null: the least by ``order``, or any if they are copies.
 
@@ -36,5 +43,9 @@ def drop_repeats(rows: DataFrame, key: str, order: Column | None = None) -> Data
 
 
 def _broadcast_if_few(stored: DataFrame, n_rows: int) -> DataFrame:
-    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_ROWS)))
-    return F.broadcast(stored) if n_rows <= limit else stored
+    return F.broadcast(stored) if _is_few(stored, n_rows) else stored
+
+
+def _is_few(stored: DataFrame, n_rows: int) -> bool:
+    limit = stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_ROWS))
+    return n_rows <= int(limit)

@@ -12,6 +12,7 @@ from reelsift.operators.metrics import regression_metrics
 from reelsift.operators.movies.ratings import Split
 from reelsift.operators.movies.top_lists import LIST_LENGTH
 from reelsift.operators.ordered import number_rows, sum_before
+from reelsift.sources.tables import local_table
 from reelsift.workspace import materialize
 
 
@@ -37,6 +38,13 @@ def popularity_ranks(train: DataFrame) -> DataFrame:
     return materialize(ranked.drop("count"))
 
 
+def most_rated(train: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The first ``k`` rows of ``popularity_ranks``, without ranking the other movies."""
+    top = train.groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").take(k)
+    rows = [(row.movie_id, rank_no) for rank_no, row in enumerate(top, start=1)]
+    return local_table(train.sparkSession, rows, "movie_id bigint, rank_no bigint")
+
+
 def positions_in_ranking(
     split: Split, ranks: DataFrame, drop_seen: bool = False, k: int = LIST_LENGTH
 ) -> DataFrame:
@@ -53,10 +61,11 @@ def positions_in_ranking(
 
 
 def positions_in_lists(split: Split, lists: DataFrame) -> DataFrame:
-    """Positions when every user has their own list ``movie_ids``."""
-    listed = split.pairs.join(lists, "user_id", "left")
+    """Positions of the held-out pairs when every user has their own list ``movie_ids``."""
+    listed = split.pairs.where("NOT trains").join(lists, "user_id", "left")
     position = F.nullifzero(F.array_position("movie_ids", F.col("movie_id")))
-    return _with_position(split, listed, position)
+    unplaced = _with_position(split, split.pairs.where("trains"), F.lit(None))
+    return _with_position(split, listed, position).union(unplaced)
 
 
 def list_quality(positions: DataFrame) -> DataFrame:

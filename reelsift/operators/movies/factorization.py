@@ -1,21 +1,29 @@
-"""Non-negative matrix factorisation of ratings, by alternating least squares."""
+"""Non-negative matrix factorisation of ratings, by alternating least squares.
 
-from collections.abc import Sequence
+MLlib brings all ratings of a movie into one task. But a movie's least-squares problem needs only
+a few sums over its ratings, and those can be added up in parts. So ratings are grouped into chunks
+of users, none of whom has more than one per movie. In each pass a chunk receives the factors of
+its movies, solves for its users, and returns its part of the sums. All settings and folds of a
+search share the same passes.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.concurrency import map_concurrently
-from reelsift.operators.metrics import regression_metrics
+from reelsift.functions.sampling import hash_bucket
+from reelsift.operators.movies.least_squares import Chunk, Trials
 from reelsift.operators.movies.ratings import PAIR
-from reelsift.operators.movies.summed_als import SummedAls
-from reelsift.operators.ordered import number_rows
-from reelsift.operators.partitioning import PieceSize
-from reelsift.operators.tuning import NothingToLearn, Search, cross_validate
+from reelsift.operators.partitioning import PieceSize, deal
+from reelsift.operators.tuning import NothingToLearn, Search, with_folds
+from reelsift.sources.tables import local_table
 from reelsift.workspace import materialize
 
 
@@ -31,7 +39,12 @@ ALS_SETTING_SCHEMA = "factor_rank int, reg_param double"
 ALS_FOLDS = 3
 ALS_ITERATIONS = 5
 ALS_SEED = 123
-PAIRS_PER_BLOCK = PieceSize(50_000, 5_000_000)
+PAIRS_PER_CHUNK = PieceSize(35_000, 2_000_000)
+
+_NO_FOLD = -1
+_MAX_MOVIE_GROUPS = 4_096
+# Arrays travel as 32-bit floats in a byte string. A row without a movie is common to all movies.
+_PER_MOVIE = "movie_id bigint, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -52,84 +65,135 @@ class Factors:
 
 
 class RatingMatrix:
-    """Stored pairs, prepared once for any number of fits.
-
-    MLlib does the fitting, on users and movies numbered to fit its 32-bit ids. If there are too
-    many for that, or one has more pairs than a task can hold, ``SummedAls`` does it instead.
-    """
+    """Stored pairs to factorise. The chunks, and so the fits, depend on the data alone."""
 
     def __init__(
-        self, pairs: DataFrame, implicit: bool = True, block_size: PieceSize = PAIRS_PER_BLOCK
+        self, pairs: DataFrame, implicit: bool = True, chunk_size: PieceSize = PAIRS_PER_CHUNK
     ):
-        self._spark, self._n_pairs = pairs.sparkSession, pairs.count()
-        if self._n_pairs == 0:
+        n_pairs = pairs.count()
+        if n_pairs == 0:
             raise NothingToLearn("there are no ratings to factorise")
-        self._cells, self._implicit, self._block_size = pairs, implicit, block_size
-        self._suits_mllib = self._n_pairs <= block_size.most or all(
-            _fits_in_blocks(pairs, id_column, block_size) for id_column in PAIR
-        )
-        if self._suits_mllib:
-            self._users, self._movies = map_concurrently(
-                self._spark, lambda side: _number_ids(pairs, side), ["user", "movie"]
-            )
-            numbered = pairs.join(self._users, "user_id").join(self._movies, "movie_id")
-            self._cells = materialize(numbered)
+        self.implicit, self.n_chunks = implicit, chunk_size.fixed_count(n_pairs)
+        seed = F.xxhash64("user_id", F.lit(ALS_SEED)).alias("seed")
+        chunk = hash_bucket(["user_id"], self.n_chunks).alias("chunk")
+        self.pairs = pairs.select(*PAIR, "rating", seed, chunk)
+        self.movies_of_chunks = materialize(self.pairs.select("chunk", "movie_id").distinct())
 
     def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
         """Factorise all pairs."""
-        if not self._suits_mllib:
-            return self._fit_by_sums(setting, self._cells)
-        model = self._fit_by_mllib(setting, self._cells)
-        sides = [(self._users, model.userFactors), (self._movies, model.itemFactors)]
-        return Factors(*map_concurrently(self._spark, _restore_ids, sides))
-
-    def search(self, settings: Sequence[AlsSetting] = ALS_GRID, n_folds: int = ALS_FOLDS) -> Search:
-        """Each setting's RMSE per fold, over the pairs whose user and movie were seen."""
-
-        def rmse(setting: AlsSetting, training: DataFrame, validation: DataFrame) -> float | None:
-            if self._suits_mllib:
-                predict = self._fit_by_mllib(setting, training, concurrent=True).transform
-            else:
-                predict = self._fit_by_sums(setting, training).predict
-            return regression_metrics(predict(validation)).first().rmse
-
-        return Search(cross_validate(self._cells, PAIR, n_folds, settings, rmse, self._block_size))
-
-    def _fit_by_sums(self, setting: AlsSetting, cells: DataFrame) -> Factors:
-        return Factors(*SummedAls(*setting, self._implicit, ALS_ITERATIONS, ALS_SEED).fit(cells))
-
-    def _fit_by_mllib(
-        self, setting: AlsSetting, cells: DataFrame, concurrent: bool = False
-    ) -> ALSModel:
-        n_blocks = self._block_size.count(self._spark, self._n_pairs, concurrent)
-        return ALS(
-            userCol="user_no",
-            itemCol="movie_no",
-            rank=setting.rank,
-            regParam=setting.reg_param,
-            maxIter=ALS_ITERATIONS,
-            implicitPrefs=self._implicit,
-            nonnegative=True,
-            coldStartStrategy="drop",
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            seed=ALS_SEED,
-        ).fit(cells)
-
-
-def _fits_in_blocks(pairs: DataFrame, id_column: str, block_size: PieceSize) -> bool:
-    n_ids, most_pairs = pairs.groupBy(id_column).count().agg(F.count("*"), F.max("count")).first()
-    return n_ids < 2**31 and most_pairs <= block_size.most
-
-
-def _number_ids(pairs: DataFrame, side: str) -> DataFrame:
-    id_column, number = f"{side}_id", f"{side}_no"
-    numbered = number_rows(pairs.select(id_column).distinct(), [], [id_column], number)
-    return materialize(numbered.withColumn(number, F.col(number).cast("int")))
-
-
-def _restore_ids(side: tuple[DataFrame, DataFrame]) -> DataFrame:
-    numbers, factors = side
-    id_column, number = numbers.columns
-    joined = numbers.join(factors.toDF(number, "factors"), number)
-    return materialize(joined.select(id_column, "factors"))
+        return _Fits(self, [setting], n_folds=0).factors(setting)
+
+    def tune(
+        self, settings: Sequence[AlsSetting] = ALS_GRID, n_folds: int = ALS_FOLDS
+    ) -> tuple[Search, Factors]:
+        """Each setting's RMSE per fold, and the best setting fitted on all pairs.
+
+        A fold's RMSE covers the pairs whose user and movie are in another fold too.
+        """
+        fits = _Fits(self, settings, n_folds)
+        search = fits.search()
+        return search, fits.factors(search.best)
+
+
+class _Fits:
+    """The movie factors of every setting, fitted without each fold in turn and on all pairs."""
+
+    def __init__(self, matrix: RatingMatrix, settings: Sequence[AlsSetting], n_folds: int):
+        self._matrix, self._spark = matrix, matrix.pairs.sparkSession
+        self._pairs = with_folds(matrix.pairs, PAIR, max(n_folds, 1))
+        self._names = list(product(settings, range(_NO_FOLD, n_folds)))
+        columns = zip(*[(*setting, fold_no) for setting, fold_no in self._names])
+        self._trials = Trials(*map(np.array, columns), matrix.implicit)
+        self._movies, self._common = local_table(self._spark, [], _PER_MOVIE), np.zeros(1)
+        for _ in range(ALS_ITERATIONS):
+            self._improve_movies()
+
+    def search(self) -> Search:
+        trials = self._trials
+
+        def errors(chunk: Chunk, users: np.ndarray, movies: np.ndarray) -> pa.Table:
+            n_scored, squares = trials.held_out_errors(chunk, users, movies)
+            return pa.table({"trial": np.arange(len(squares)), "n": n_scored, "squares": squares})
+
+        parts = self._per_chunk(errors, "trial bigint, n bigint, squares double").where("n > 0")
+        rmses = parts.groupBy("trial").agg(F.sqrt(F.sum("squares") / F.sum("n")))
+        fold_rmses = {setting: [] for setting, _ in self._names}
+        for trial, rmse in sorted(rmses.collect()):
+            fold_rmses[self._names[trial][0]].append(rmse)
+        return Search(fold_rmses)
+
+    def factors(self, setting: AlsSetting) -> Factors:
+        shape, trial = self._trials.shape, self._names.index((setting, _NO_FOLD))
+
+        def as_table(ids: np.ndarray, factors: np.ndarray) -> pa.Table:
+            offsets = np.arange(len(ids) + 1, dtype=np.int32) * setting.rank
+            lists = pa.ListArray.from_arrays(offsets, factors[:, trial, : setting.rank].ravel())
+            return pa.table({"id": ids, "factors": lists})
+
+        def of_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from as_table(batch["movie_id"], _unpacked(batch, shape)).to_batches()
+
+        schema = "id bigint, factors array<float>"
+        users = self._per_chunk(lambda chunk, users, _: as_table(chunk.user_ids, users), schema)
+        movies = self._movies.where("movie_id IS NOT NULL").mapInArrow(of_movies, schema)
+        sides = [users.toDF("user_id", "factors"), movies.toDF("movie_id", "factors")]
+        return Factors(*map_concurrently(self._spark, materialize, sides))
+
+    def _improve_movies(self) -> None:
+        trials, n_groups = self._trials, min(self._matrix.n_chunks, _MAX_MOVIE_GROUPS)
+
+        def partial_systems(chunk: Chunk, users: np.ndarray, _: np.ndarray) -> pa.Table:
+            systems = trials.systems(chunk, chunk.movies, chunk.users, users)
+            return _packed(chunk.movie_ids, systems, trials.common_system(users))
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            movie_ids, systems, common = _added_up(batches, _system_shape(trials))
+            factors = trials.solve(systems, common)
+            yield from _packed(movie_ids, factors, trials.common_system(factors)).to_batches()
+
+        own_group = F.array(hash_bucket(["movie_id"], n_groups))
+        all_groups = F.sequence(F.lit(0), F.lit(n_groups - 1))
+        groups = F.explode(F.when(F.col("movie_id").isNull(), all_groups).otherwise(own_group))
+        parts = self._per_chunk(partial_systems, _PER_MOVIE).withColumn("group", groups)
+        solved = deal(parts, F.col("group"), n_groups).applyInArrow(solve, _PER_MOVIE)
+        self._movies = materialize(solved)
+        commons = self._movies.where("movie_id IS NULL").toArrow()
+        self._common = _unpacked(commons, _system_shape(trials)).sum(axis=0, dtype=np.float64)
+
+    def _per_chunk(self, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """The rows of ``finish(chunk, the best user factors, the movie factors)``."""
+        trials, common, n_chunks = self._trials, self._common, self._matrix.n_chunks
+
+        def run(pairs: pa.Table, needed: pa.Table) -> pa.Table:
+            chunk, movies = Chunk(pairs), _unpacked(needed.sort_by("movie_id"), trials.shape)
+            return finish(chunk, trials.user_factors(chunk, movies, common), movies)
+
+        needed = self._matrix.movies_of_chunks.join(self._movies, "movie_id")
+        pairs, movies = (deal(side, F.col("chunk"), n_chunks) for side in (self._pairs, needed))
+        return pairs.cogroup(movies).applyInArrow(run, schema)
+
+
+def _system_shape(trials: Trials) -> tuple[int, int, int]:
+    return *trials.shape, trials.shape[1] + 1
+
+
+def _packed(movie_ids: np.ndarray, per_movie: np.ndarray, common: np.ndarray) -> pa.Table:
+    numbers = [array.astype(np.float32).tobytes() for array in (*per_movie, common)]
+    return pa.table({"movie_id": pa.array([*movie_ids, None], pa.int64()), "numbers": numbers})
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["numbers"].to_pylist()), np.float32).reshape(-1, *shape)
+
+
+def _added_up(
+    batches: Iterator[pa.RecordBatch], shape: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The movies, the sum of each one's rows, and the sum of the common rows."""
+    totals = {}
+    for batch in batches:
+        for movie_id, part in zip(batch["movie_id"].to_pylist(), _unpacked(batch, shape)):
+            totals[movie_id] = totals.get(movie_id, np.float64(0)) + part
+    common = totals.pop(None)
+    return np.array(list(totals)), np.array(list(totals.values())).reshape(-1, *shape), common

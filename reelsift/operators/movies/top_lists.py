@@ -1,25 +1,29 @@
 """Each user's best-scored movies under a factorisation, without a row per user and movie.
 
-A task multiplies a bounded shard of users with a bounded block of movies, starting with those
+A task multiplies each batch of users with a broadcast block of movies, starting with those
 that lead in some factor. Factors are non-negative, so no untried movie can beat the highest
 untried value of each, and most lists are final after some hundreds of movies (Fagin's threshold
 algorithm). Rated movies are masked before the choice, so a user with thousands of ratings still
 gets a full list. The lists from several blocks are merged.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.sampling import hash_bucket
 from reelsift.operators.movies.factorization import Factors
-from reelsift.operators.partitioning import PieceSize, TaskGrid, block_count
+from reelsift.operators.partitioning import block_count, use_all_cores
+from reelsift.workspace import materialize
 
 LIST_LENGTH = 100
-MOVIES_PER_BLOCK = 50_000
+MOVIES_PER_BLOCK = 1_000_000
 
-_USERS_PER_SHARD = PieceSize(2_000, 20_000)
 _SCORES_PER_STEP = 1_000_000
 _GROWTH = 8
 _LISTS = pa.schema(
@@ -35,21 +39,40 @@ def top_lists(
 ) -> DataFrame:
     """Per ``user_id``, up to ``k`` ``movie_ids`` and their ``scores``, best first.
 
-    ``exclude`` holds the pairs that must not be recommended.
+    ``exclude`` holds the pairs that must not be recommended. A catalogue of more than
+    ``movies_per_block`` movies is broadcast and searched one block at a time.
     """
-    n_shards = _USERS_PER_SHARD.count(factors.users.sparkSession, factors.users.count())
-    n_blocks = block_count(factors.movies.count(), movies_per_block)
-    grid = TaskGrid("user_id", n_shards, "movie_id", n_blocks)
-    users = grid.place(factors.users)
+    users = use_all_cores(factors.users)
     if exclude is not None:
-        seen = exclude.groupBy("user_id", grid.block).agg(F.collect_list("movie_id").alias("seen"))
-        users = users.join(seen, ["user_id", "block"], "left")
+        seen = exclude.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+        users = users.join(seen, "user_id", "left")
+    n_blocks = block_count(factors.movies.count(), movies_per_block)
+    if n_blocks == 1:
+        return _lists_from(users, factors.movies, k)
+    block = hash_bucket(["movie_id"], n_blocks)
+    blocks = (factors.movies.where(block == number) for number in range(n_blocks))
+    partial_lists = [materialize(_lists_from(users, movies, k)) for movies in blocks]
+    return _merge_lists(reduce(DataFrame.union, partial_lists), k)
+
+
+def _lists_from(users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    block = users.sparkSession.sparkContext.broadcast(_leaders_first(movies.toArrow()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_of_block(pa.table(batch), block.value, k).to_batches()
+
+    return users.mapInArrow(search, "user_id bigint, movie_ids array<bigint>, scores array<float>")
 
-    lists = grid.cogroup(users, factors.movies).applyInArrow(
-        lambda some_users, some_movies: _best_of_block(some_users, some_movies, k),
-        "user_id bigint, movie_ids array<bigint>, scores array<float>",
-    )
-    return lists if n_blocks == 1 else _merge_lists(lists, k)
+
+def _leaders_first(movies: pa.Table) -> pa.Table:
+    """The movies by their best rank in any one factor."""
+    if not movies:
+        return movies
+    movies = movies.sort_by("movie_id")
+    factors = _as_matrix(movies["factors"].combine_chunks())
+    best_rank = np.argsort(np.argsort(-factors, axis=0), axis=0).min(axis=1)
+    return movies.take(np.argsort(best_rank, kind="stable")).combine_chunks()
 
 
 def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
@@ -62,12 +85,7 @@ def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
 def _best_of_block(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     if not users or not movies:
         return _LISTS.empty_table()
-    movies = movies.sort_by("movie_id")
     factors = _as_matrix(movies["factors"].combine_chunks())
-    best_rank = np.argsort(np.argsort(-factors, axis=0), axis=0).min(axis=1)
-    order = np.argsort(best_rank, kind="stable")
-    movies, factors = movies.take(order).combine_chunks(), factors[order]
-
     finished, n_tried = [], _GROWTH * k
     while users:
         (tried,) = movies.slice(0, n_tried).to_batches()
@@ -86,7 +104,9 @@ def _best_movies(
     users: pa.RecordBatch, movies: pa.RecordBatch, k: int
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """Each user's list, and its ``k``-th score, which is minus infinity if it is shorter."""
-    scores = _as_matrix(users["factors"]) @ _as_matrix(movies["factors"]).T
+    # Summing in double precision keeps a score from depending on the user's place in the batch.
+    exact = _as_matrix(users["factors"]).astype(np.float64) @ _as_matrix(movies["factors"]).T
+    scores = exact.astype(np.float32)
     if "seen" in users.schema.names:
         positions = pc.index_in(users["seen"].flatten(), movies["movie_id"])
         owners = users["seen"].value_parent_indices().filter(positions.is_valid())

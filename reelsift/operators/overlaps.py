@@ -1,4 +1,4 @@
-"""Dot products of items that share owners: movies and their raters, tags and their questions.
+"""Dot products of items that share owners, such as movies that share raters.
 
 A self-join on the owner would make a row of every two items of every owner, and all those of a
 very active owner in one task. Instead, items are hashed into blocks, and the item-by-item matrix

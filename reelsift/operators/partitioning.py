@@ -3,14 +3,9 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
-from reelsift.functions.sampling import hash_bucket
-
-_LARGER_WHEN_CONCURRENT = 4
 _MANY_PER_TASK = 20
-_SHARDS_PER_COPYING_TASK = 100
 
 
 def block_count(n_rows: int, max_rows: int) -> int:
@@ -43,45 +38,12 @@ class PieceSize:
     least: int
     most: int
 
-    def count(self, spark: SparkSession, n_rows: int, concurrent: bool = False) -> int:
-        """One piece per core, as far as the sizes allow; fewer if other fits share the cores."""
-        least = self.least * (_LARGER_WHEN_CONCURRENT if concurrent else 1)
-        worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // least)
+    def count(self, spark: SparkSession, n_rows: int) -> int:
+        """One piece per core as far as the sizes allow, for work whose result they never change."""
+        worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // self.least)
         return max(worthwhile, block_count(n_rows, self.most))
 
-
-@dataclass(frozen=True)
-class TaskGrid:
-    """Lets Python code search a whole lookup table for each row, without broadcasting the table.
-
-    Rows are hashed into shards and the lookup into blocks, and a task gets one of each. A lookup
-    usually fits one block. A larger one gives a partial result per block for the caller to merge.
-    """
-
-    row_key: str
-    n_shards: int
-    lookup_key: str
-    n_blocks: int
-
-    @property
-    def block(self) -> Column:
-        """The block that a lookup key belongs to."""
-        return hash_bucket([self.lookup_key], self.n_blocks).alias("block")
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Each row with its ``shard``, once per ``block``."""
-        shard = hash_bucket([self.row_key], self.n_shards).alias("shard")
-        return rows.select("*", shard, _each_below(self.n_blocks).alias("block"))
-
-    def cogroup(self, placed: DataFrame, lookup: DataFrame) -> PandasCogroupedOps:
-        """Pair each shard of placed rows with each block of the lookup."""
-        n_tasks = self.n_shards * self.n_blocks
-        n_copiers = block_count(n_tasks, _SHARDS_PER_COPYING_TASK)
-        spread = lookup.repartition(n_copiers, self.lookup_key) if n_copiers > 1 else lookup
-        copies = spread.select("*", _each_below(self.n_shards).alias("shard"), self.block)
-        task = F.col("shard").cast("bigint") * self.n_blocks + F.col("block")
-        return deal(placed, task, n_tasks).cogroup(deal(copies, task, n_tasks))
-
-
-def _each_below(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    def fixed_count(self, n_rows: int) -> int:
+        """A count from the data alone, for seeded fits. Pieces grow in number and size alike."""
+        worthwhile = n_rows // self.least
+        return max(min(worthwhile, math.isqrt(8 * worthwhile)), block_count(n_rows, self.most))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelsift.concurrency import map_concurrently
 from reelsift.functions.sampling import hash_bucket
-from reelsift.operators.partitioning import PieceSize
 from reelsift.sources.tables import local_table
 
 FOLD = "fold_no"
@@ -63,7 +62,6 @@ def cross_validate(
     n_folds: int,
     settings: Sequence[tuple],
     evaluate: Callable[[tuple, DataFrame, DataFrame], object],
-    partition_size: PieceSize,
 ) -> dict[tuple, list]:
     """``evaluate(setting, training rows, validation rows)`` for every setting, fold by fold.
 
@@ -72,7 +70,6 @@ def cross_validate(
     spark, folded = rows.sparkSession, with_folds(rows, keys, n_folds)
     sizes = dict(folded.groupBy(FOLD).count().collect())
     trials = list(product(settings, sorted(sizes) if len(sizes) > 1 else []))
-    folded = folded.coalesce(partition_size.count(spark, sum(sizes.values()), concurrent=True))
 
     def run(trial: tuple[tuple, int]) -> object:
         setting, fold_no = trial

@@ -12,6 +12,7 @@ from reelsift.operators.movies.evaluation import (
     errors_by_genre,
     list_quality,
     mean_list_quality,
+    most_rated,
     popularity_ranks,
     positions_in_ranking,
     predict_movie_means,
@@ -37,7 +38,7 @@ def rating_errors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_precision_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the 100 most-rated movies catch each user's held-out movies."""
     split = load_split(spark, data_dir)
-    return list_quality(positions_in_ranking(split, popularity_ranks(split.train)))
+    return list_quality(positions_in_ranking(split, most_rated(split.train)))
 
 
 def ranking_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:

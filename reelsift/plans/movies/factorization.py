@@ -64,9 +64,8 @@ def als_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None =
     Reports ``search``, and writes ``user_factors`` and ``movie_factors`` for the best setting.
     """
     outputs = Outputs(spark, output_dir)
-    matrix = RatingMatrix(load_pairs(spark, data_dir), implicit=False)
-    search = matrix.search()
-    _write_factors(outputs, matrix.fit(search.best))
+    search, factors = RatingMatrix(load_pairs(spark, data_dir), implicit=False).tune()
+    _write_factors(outputs, factors)
     return outputs.report("search", search.to_table(spark, ALS_SETTING_SCHEMA, "rmse"))
 
 
@@ -83,11 +82,8 @@ def als_recommender_job(
     """
     outputs = Outputs(spark, output_dir)
     split = load_split(spark, data_dir, sample_percent)
-    matrix = RatingMatrix(split.train)
-    search = matrix.search()
+    search, factors = RatingMatrix(split.train).tune()
     outputs.report("search", search.to_table(spark, ALS_SETTING_SCHEMA, "rmse"))
-
-    factors = matrix.fit(search.best)
     _write_predictions(outputs, factors, split.held_out)
     lists = outputs.table("recommendations", top_lists(factors))
     quality = outputs.table("list_quality", list_quality(positions_in_lists(split, lists)))

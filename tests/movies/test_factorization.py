@@ -2,17 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from reelsift.operators.metrics import regression_metrics
-from reelsift.operators.movies.factorization import PAIRS_PER_BLOCK, Factors, RatingMatrix
-from reelsift.operators.movies.summed_als import solve_non_negative
+from reelsift.operators.movies.factorization import AlsSetting, Factors, RatingMatrix
+from reelsift.operators.movies.least_squares import solve_non_negative
 from reelsift.operators.movies.top_lists import top_lists
 from reelsift.operators.partitioning import PieceSize
+from reelsift.operators.tuning import with_folds
 from reelsift.plans.movies import factorization
 from reelsift.plans.movies.evaluation import recommender_comparison_job
 from reelsift.plans.movies.inputs import load_split
 from reelsift.plans.movies.preparation import ratings_split_folds
 from reelsift.sources.tables import local_table
+from tests.support.compare import rows_of
+from tests.support.settings import parallelism
 from tests.support.tables import read_rows
 
 
@@ -40,6 +44,19 @@ def implicit_loss(users, movies, pairs):
     return unrated + rated + 0.1 * np.square([of_user[liked], of_movie[liked]]).sum()
 
 
+def best_side(fixed, pairs, key, fixed_key):
+    """The factors of one side with the least implicit loss, given those of the other."""
+    everyone = np.stack(fixed).astype(float)
+
+    def best(rated):
+        others, ratings = np.stack(fixed[rated[fixed_key]]), rated.rating.to_numpy()
+        penalty = 0.1 * np.count_nonzero(ratings) * np.eye(5)
+        matrix = everyone.T @ everyone + others.T * ratings @ others + penalty
+        return solve_non_negative(matrix[None], ((1 + ratings) * (ratings > 0) @ others)[None])[0]
+
+    return pairs.groupby(key)[[fixed_key, "rating"]].apply(best)
+
+
 @pytest.mark.parametrize("movies_per_block", [1_000, 60])
 def test_top_lists_equal_a_full_ranking(spark, movies_per_block):
     rng = np.random.default_rng(6)
@@ -77,19 +94,41 @@ def test_factors_lower_the_implicit_loss(spark, medium_dir, pairs):
     assert np.stack(rows.factors).shape[1] == 5 and np.stack(rows.factors).min() >= 0
     assert implicit_loss(users, movies, pairs) < 0.9 * implicit_loss(0 * users, 0 * movies, pairs)
 
+    least = 0.95 * implicit_loss(users, movies, pairs)
+    assert implicit_loss(best_side(movies, pairs, "user_id", "movie_id"), movies, pairs) > least
+    assert implicit_loss(users, best_side(users, pairs, "movie_id", "user_id"), pairs) > least
+
+
+def test_movies_split_over_many_chunks_give_as_good_a_model_as_mllib(spark, medium_dir, pairs):
+    train = pairs[pairs.trains]
+    ours = RatingMatrix(load_split(spark, medium_dir).train, True, PieceSize(100, 4_000)).fit()
+    users = ours.users.toPandas().set_index("user_id").factors
+    movies = ours.movies.toPandas().set_index("movie_id").factors
+
+    numbered = train.assign(**{key: train[key].factorize()[0] for key in ("user_id", "movie_id")})
+    twin = ALS(rank=5, maxIter=5, implicitPrefs=True, nonnegative=True, seed=1).setNumBlocks(2)
+    model = twin.setUserCol("user_id").setItemCol("movie_id").fit(spark.createDataFrame(numbered))
+    sides = model.userFactors, model.itemFactors
+    loss = implicit_loss(*(side.toPandas().set_index("id").features for side in sides), numbered)
+    assert implicit_loss(users, movies, train) == pytest.approx(loss, rel=0.03)
+
+
+def test_trials_that_share_their_passes_equal_separate_fits(spark, small_dir):
+    train, setting = load_split(spark, small_dir).train, AlsSetting(3, 0.1)
+    search, _ = RatingMatrix(train, implicit=False).tune()
+    folded = with_folds(train, ["user_id", "movie_id"], 3)
+    alone = RatingMatrix(folded.where("fold_no != 1"), implicit=False).fit(setting)
+    expected = regression_metrics(alone.predict(folded.where("fold_no = 1"))).first().rmse
+    assert search.fold_scores[setting][1] == pytest.approx(expected, rel=1e-4)
 
-def test_a_blockbuster_too_large_for_a_task_gives_as_good_a_model(spark, medium_dir, pairs):
-    split = load_split(spark, medium_dir)
 
-    def quality(block_size):
-        liking = RatingMatrix(split.train, True, block_size).fit()
-        users = liking.users.toPandas().set_index("user_id").factors
-        movies = liking.movies.toPandas().set_index("movie_id").factors
-        stars = RatingMatrix(split.train, False, block_size).fit().predict(split.held_out)
-        loss = implicit_loss(users, movies, pairs[pairs.trains])
-        return loss, regression_metrics(stars).first().rmse
+def test_lists_do_not_depend_on_the_number_of_cores(spark, small_dir):
+    def lists(n_cores):
+        with parallelism(spark, n_cores):
+            matrix = RatingMatrix(load_split(spark, small_dir).train, True, PieceSize(500, 9_000))
+            return rows_of(top_lists(matrix.fit()).drop("scores"))
 
-    assert quality(PieceSize(100, 1_000)) == pytest.approx(quality(PAIRS_PER_BLOCK), rel=0.03)
+    assert lists(1) == lists(4)
 
 
 def test_non_negative_solutions_are_optimal():

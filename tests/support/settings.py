@@ -2,18 +2,36 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from reelsift.operators.keyed import MAX_BROADCAST_SETTING
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_SETTING: "-1"}
+
 
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply ``settings``, and restore the earlier values afterwards."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def parallelism(spark: SparkSession, n_cores: int) -> Iterator[None]:
+    """Make the session report so many cores, and scan and shuffle in as many partitions."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+    with patch.object(SparkContext, "defaultParallelism", n_cores):
+        with spark_settings(spark, dict.fromkeys(names, str(n_cores))):
+            yield
