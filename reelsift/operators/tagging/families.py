@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelsift.concurrency import map_concurrently
+from reelsift.functions.sampling import hash_bucket
 from reelsift.operators.ordered import number_rows
-from reelsift.operators.overlaps import Tiling, item_overlaps, item_totals
 from reelsift.operators.partitioning import PieceSize
 from reelsift.operators.tuning import NothingToLearn
 from reelsift.workspace import checkpoint, materialize
@@ -22,20 +22,33 @@ N_FAMILIES = 3
 FAMILY_COUNTS = range(2, 10)
 KMEANS_ITERATIONS = 20
 KMEANS_SEED = 1
+TAGS_PER_SALT = 256
 
 _WEIGHTS_PER_PARTITION = PieceSize(20_000, 2_000_000)
 
 
-def tag_pairs(question_tags: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """Per ``tag_a`` < ``tag_b`` that meet: the questions with both, with the one and the other."""
-    assigned = question_tags.where(F.col("tag").isNotNull()).select("question_id", "tag").distinct()
-    entries = materialize(assigned.toDF("owner", "item")).withColumn("value", F.lit(1.0))
-    return item_overlaps(entries, item_totals(entries), tiling=tiling).select(
-        F.col("item_a").alias("tag_a"),
-        F.col("item_b").alias("tag_b"),
-        F.col("n_shared").alias("n_both"),
-        F.col("square_sum_a").cast("bigint").alias("n_a"),
-        F.col("square_sum_b").cast("bigint").alias("n_b"),
+def tag_pairs(question_tags: DataFrame, tags_per_salt: int = TAGS_PER_SALT) -> DataFrame:
+    """Per ``tag_a`` < ``tag_b`` that meet: the questions with both, with the one and the other.
+
+    The pairs of a question with very many tags are spread over salts, so no task makes them all.
+    """
+    assigned = question_tags.where(F.col("tag").isNotNull()).select("question_id", "tag")
+    assigned = materialize(assigned.distinct())
+    n_salts = F.ceil(F.count("*") / tags_per_salt).cast("int").alias("n_salts")
+    crowded = assigned.groupBy("question_id").agg(n_salts).where(F.col("n_salts") > 1)
+    salted = assigned.join(crowded, "question_id", "left").fillna({"n_salts": 1})
+    own_salt = hash_bucket(["tag"], F.col("n_salts")).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
+    left = salted.select("question_id", F.col("tag").alias("tag_a"), own_salt)
+    right = salted.select("question_id", F.col("tag").alias("tag_b"), every_salt)
+    pairs = left.join(right, ["question_id", "salt"]).where("tag_a < tag_b")
+    totals = assigned.groupBy("tag").count()
+    return (
+        pairs.groupBy("tag_a", "tag_b")
+        .agg(F.count("*").alias("n_both"))
+        .join(totals.toDF("tag_a", "n_a"), "tag_a")
+        .join(totals.toDF("tag_b", "n_b"), "tag_b")
+        .select("tag_a", "tag_b", "n_both", "n_a", "n_b")
     )
 
 
@@ -54,7 +67,7 @@ def tag_vectors(pairs: DataFrame) -> DataFrame:
 
     weight = F.col("n_both") * F.log((n_tags + 1) / (F.col("count") + 1))
     entry = F.struct("slot", weight.alias("weight"))
-    n_partitions = _WEIGHTS_PER_PARTITION.count(pairs.sparkSession, n_weights)
+    n_partitions = _WEIGHTS_PER_PARTITION.fixed_count(n_weights)
     by_tag = edges.join(partners, "partner").repartition(n_partitions, "tag").groupBy("tag")
     weighted = by_tag.agg(
         F.count("*").alias("n_partners"),

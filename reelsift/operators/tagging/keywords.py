@@ -1,97 +1,62 @@
 """Keyword baselines: predicting a question's tag from the tags that its raw text mentions.
 
-Testing every tag against every text would cost their product. Instead, a task builds one
-Aho-Corasick automaton from a bounded block of tags and reads a bounded shard of texts once.
+The label tags are part of the plan, as they are part of a classifier, so texts are searched where
+they are read. Case matters, and ``labels`` are in code-point order.
 """
 
+import json
 from collections.abc import Sequence
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.operators.metrics import roc_auc
-from reelsift.operators.partitioning import PieceSize, TaskGrid, block_count
+from reelsift.sources.tables import local_table
 from reelsift.workspace import materialize
 
-TAGS_PER_BLOCK = 200_000
 
-_TEXTS_PER_SHARD = PieceSize(500, 100_000)
-_MENTIONS = pa.list_(pa.struct({"tag": pa.string(), "density": pa.float64()}))
+def label_array(labels: Sequence[str]) -> Column:
+    """The labels as one constant, however many they are."""
+    return F.from_json(F.lit(json.dumps(labels)), "array<string>")
 
 
-def find_mentions(
-    examples: DataFrame,
-    tags: DataFrame,
-    fields: Sequence[str],
-    tags_per_block: int = TAGS_PER_BLOCK,
-) -> DataFrame:
-    """``question_id``, ``true_tag``, and under each field's name the tags that its text contains.
+def keyword_guess(field: str, labels: Sequence[str], last: bool = False) -> Column:
+    """The first or last label that a field mentions or, without one, the first label of all."""
+    mention = F.try_element_at(_mentions(field, labels), F.lit(-1 if last else 1))
+    return F.coalesce(mention, F.get(label_array(labels), 0))
 
-    Mentions are in code-point order. Each is a ``tag`` with its ``density``: non-overlapping
-    occurrences per character of the text. Case matters. ``tags`` has ``tag`` and ``n_rows``.
-    """
-    n_tags, n_uses = tags.agg(F.count("*"), F.zeroifnull(F.sum("n_rows"))).first()
-    # Every labelled question has a use of a tag, so there are no more texts than uses.
-    n_shards = _TEXTS_PER_SHARD.count(examples.sparkSession, n_uses)
-    grid = TaskGrid("question_id", n_shards, "tag", block_count(n_tags, tags_per_block))
-    texts = examples.select("question_id", F.col("true_tags")[0].alias("true_tag"), *fields)
-    columns = [f"{field} array<struct<tag: string, density: double>>" for field in fields]
-    mentions = grid.cogroup(grid.place(texts), tags.select("tag")).applyInArrow(
-        lambda some_texts, some_tags: _scan(some_texts, some_tags, fields),
-        ", ".join(["question_id bigint, true_tag string", *columns]),
-    )
-    if grid.n_blocks == 1:
-        return mentions
-    merged = [F.sort_array(F.flatten(F.collect_list(field))).alias(field) for field in fields]
-    return mentions.groupBy("question_id", "true_tag").agg(*merged)
 
+def keyword_densities(field: str, labels: Sequence[str]) -> Column:
+    """Each mentioned ``tag`` with its ``score``: non-overlapping occurrences per character."""
+
+    def scored(tag: Column) -> Column:
+        n_found = F.try_divide(F.length(field) - F.length(F.replace(field, tag)), F.length(tag))
+        density = F.zeroifnull(F.try_divide(n_found, F.length(field)))
+        return F.struct(tag.alias("tag"), density.alias("score"))
 
-def keyword_guess(field: str, tags: DataFrame, last: bool = False) -> Column:
-    """The first or last tag that a field mentions or, without one, the first tag of all."""
-    mention = F.try_element_at(field, F.lit(-1 if last else 1))
-    return F.coalesce(mention["tag"], tags.agg(F.min("tag")).scalar())
+    return F.transform(_mentions(field, labels), scored)
 
 
-def keyword_auc(mentions: DataFrame, tags: DataFrame, field: str) -> DataFrame:
-    """For each tag against the rest, the area under the ROC curve of its density in ``field``.
+def keyword_auc(questions: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """For each label against the rest, the area under the ROC curve of its density.
 
-    Only mentions become rows. The questions that score 0 for a tag are counted by subtraction.
+    ``questions`` has ``true_tag`` and ``densities``. Only mentions become rows; the questions that
+    score 0 for a label are counted by subtraction.
     """
-    mentions = materialize(mentions)
+    questions = materialize(questions)
     n_positive = (F.col("tag") == F.col("true_tag")).cast("bigint")
-    mentioned = mentions.select("true_tag", F.inline(field)).select(
-        "tag",
-        F.col("density").alias("score"),
-        n_positive.alias("n_positive"),
-        (1 - n_positive).alias("n_negative"),
+    mentioned = questions.select("true_tag", F.inline("densities")).select(
+        "tag", "score", n_positive.alias("n_positive"), (1 - n_positive).alias("n_negative")
     )
-    labelled = mentions.groupBy(F.col("true_tag").alias("tag")).count()
+    tags = local_table(questions.sparkSession, [(label,) for label in labels], "tag string")
+    labelled = questions.groupBy(F.col("true_tag").alias("tag")).count()
     n_labelled = F.zeroifnull("count")
     everyone_at_zero = tags.join(labelled, "tag", "left").select(
-        "tag", F.lit(0.0), n_labelled, mentions.count() - n_labelled
+        "tag", F.lit(0.0), n_labelled, questions.count() - n_labelled
     )
     moved_from_zero = mentioned.selectExpr("tag", "0D", "-n_positive", "-n_negative")
     return roc_auc(mentioned.union(everyone_at_zero).union(moved_from_zero), by=["tag"])
 
 
-def _scan(texts: pa.Table, tags: pa.Table, fields: Sequence[str]) -> pa.Table:
-    keywords = set(tags["tag"].to_pylist())
-    in_every_text = [("", 0.0)] if "" in keywords else []
-    automaton = ahocorasick.Automaton()
-    for tag in keywords - {""}:
-        automaton.add_word(tag, tag)
-    automaton.make_automaton()
-
-    def mentions(text: str | None) -> list[tuple[str, float]]:
-        if text is None:
-            return []
-        found = {tag for _, tag in automaton.iter(text)} if len(automaton) else ()
-        return in_every_text + [(tag, text.count(tag) / len(text)) for tag in sorted(found)]
-
-    scanned = texts.select(["question_id", "true_tag"])
-    for field in fields:
-        found = [mentions(text) for text in texts[field].to_pylist()]
-        scanned = scanned.append_column(field, pa.array(found, _MENTIONS))
-    return scanned
+def _mentions(field: str, labels: Sequence[str]) -> Column:
+    return F.filter(label_array(labels), lambda tag: F.contains(field, tag))

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.operators.keyed import drop_repeats
 from reelsift.operators.ordered import number_rows
+from reelsift.sources.tables import collect_small
 from reelsift.workspace import materialize
 
 SCORE_TO_BEAT = 5
@@ -53,7 +55,7 @@ def well_scored(questions: DataFrame) -> DataFrame:
 
 def question_texts(questions: DataFrame) -> DataFrame:
     """The ``question_id``, ``title`` and ``body`` of each distinct question."""
-    return questions.select("question_id", "title", "body").dropDuplicates(["question_id"])
+    return drop_repeats(questions.select("question_id", "title", "body"), "question_id")
 
 
 def tag_uses(question_tags: DataFrame) -> DataFrame:
@@ -103,6 +105,12 @@ def choose_labels(
     return Labelling(frequent, uses.join(frequent.select("tag"), "tag", "left_semi"))
 
 
+def collect_labels(tags: DataFrame, limit: int) -> list[str]:
+    """Each ``tag`` in code-point order, refusing more than a model can hold."""
+    rows = collect_small(tags, limit, "labels; a higher min_tag_count makes fewer")
+    return sorted(row.tag for row in rows)
+
+
 def most_used(counts: DataFrame, n: int = N_TOP_TAGS) -> DataFrame:
     """The ``n`` commonest tags with ``rank_no``, ties in code-point order."""
     top = counts.orderBy(F.desc("n_rows"), "tag").limit(n)

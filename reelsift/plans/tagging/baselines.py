@@ -1,59 +1,76 @@
 """How far spotting tag names in the raw text gets: the bar that a trained tagger must clear."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.ranking import majority_vote
 from reelsift.operators.metrics import classification_metrics, recall_by_label
-from reelsift.operators.tagging.keywords import find_mentions, keyword_auc, keyword_guess
-from reelsift.operators.tagging.tags import Labelling
+from reelsift.operators.tagging.keywords import (
+    keyword_auc,
+    keyword_densities,
+    keyword_guess,
+    label_array,
+)
+from reelsift.operators.tagging.tags import FREQUENT_COUNT, collect_labels, well_scored
 from reelsift.operators.tagging.terms import FIELDS
 from reelsift.plans.tagging.inputs import load_labelling
 from reelsift.sources.tables import read_table
-from reelsift.workspace import materialize
 
+MAX_KEYWORDS = 100_000
 
-def tag_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def tag_majority_vote(
+    spark: SparkSession, data_dir: str, min_tag_count: int = FREQUENT_COUNT
+) -> DataFrame:
     """Let the first tag in the title and the first and last in the body vote on each question."""
-    labelling, mentions = _load_mentions(spark, data_dir, *FIELDS)
-    votes = mentions.select(
-        "question_id",
-        "true_tag",
-        keyword_guess("title", labelling.frequent).alias("vote_a"),
-        keyword_guess("body", labelling.frequent).alias("vote_b"),
-        keyword_guess("body", labelling.frequent, last=True).alias("vote_c"),
+    questions = _LabelledQuestions(spark, data_dir, min_tag_count)
+    votes = questions.select(
+        keyword_guess("title", questions.labels).alias("vote_a"),
+        keyword_guess("body", questions.labels).alias("vote_b"),
+        keyword_guess("body", questions.labels, last=True).alias("vote_c"),
     )
     winner = majority_vote(F.col("vote_a"), F.col("vote_b"), F.col("vote_c"))
-    decided = votes.withColumn("predicted_tag", winner)
-    indexes = labelling.numbered().select("tag", "label_index")
-    named = materialize(indexes.toDF("predicted_tag", "predicted_index"))
-    return decided.join(named, "predicted_tag").select(*decided.columns, "predicted_index")
+    index = F.array_position(label_array(questions.labels), winner) - 1
+    return votes.withColumns({"predicted_tag": winner, "predicted_index": index.cast("int")})
 
 
-def tag_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_classification_metrics(
+    spark: SparkSession, data_dir: str, min_tag_count: int = FREQUENT_COUNT
+) -> DataFrame:
     """Compare the first tag in the title with the first in the body as predictors of the label."""
-    labelling, mentions = _load_mentions(spark, data_dir, *FIELDS)
-    guesses = [keyword_guess(field, labelling.frequent).alias(field) for field in FIELDS]
-    stacked = mentions.select("true_tag", *guesses).unpivot("true_tag", None, "predictor", "guess")
+    questions = _LabelledQuestions(spark, data_dir, min_tag_count)
+    guesses = [keyword_guess(field, questions.labels).alias(field) for field in FIELDS]
+    stacked = questions.select(*guesses).unpivot("true_tag", list(FIELDS), "predictor", "guess")
     metrics = classification_metrics(stacked, "true_tag", "guess", by=["predictor"])
     return metrics.withColumnRenamed("n_rows", "n_questions")
 
 
-def tag_recall_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_recall_by_label(
+    spark: SparkSession, data_dir: str, min_tag_count: int = FREQUENT_COUNT
+) -> DataFrame:
     """Show how often the first tag in the body finds each label, and what it finds instead."""
-    labelling, mentions = _load_mentions(spark, data_dir, "body")
-    guess = keyword_guess("body", labelling.frequent)
-    guesses = mentions.select(F.col("true_tag").alias("tag"), guess.alias("guess"))
-    return recall_by_label(guesses, "tag", "guess")
+    questions = _LabelledQuestions(spark, data_dir, min_tag_count)
+    guesses = questions.select(keyword_guess("body", questions.labels).alias("guess"))
+    return recall_by_label(guesses.withColumnRenamed("true_tag", "tag"), "tag", "guess")
 
 
-def tag_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_roc_auc(
+    spark: SparkSession, data_dir: str, min_tag_count: int = FREQUENT_COUNT
+) -> DataFrame:
     """Measure how well a tag's density in the body separates its questions from the others."""
-    labelling, mentions = _load_mentions(spark, data_dir, "body")
-    return keyword_auc(mentions, labelling.frequent, "body")
+    questions = _LabelledQuestions(spark, data_dir, min_tag_count)
+    scored = questions.select(keyword_densities("body", questions.labels).alias("densities"))
+    return keyword_auc(scored, questions.labels)
+
 
+class _LabelledQuestions:
+    def __init__(self, spark: SparkSession, data_dir: str, min_tag_count: int):
+        self._labelling = load_labelling(spark, data_dir, min_tag_count)
+        self._questions = well_scored(read_table(spark, data_dir, "questions"))
+        self.labels = collect_labels(self._labelling.frequent, MAX_KEYWORDS)
 
-def _load_mentions(spark: SparkSession, data_dir: str, *fields: str) -> tuple[Labelling, DataFrame]:
-    labelling = load_labelling(spark, data_dir)
-    examples = labelling.examples(read_table(spark, data_dir, "questions"))
-    return labelling, find_mentions(examples, labelling.frequent, fields)
+    def select(self, *findings: Column) -> DataFrame:
+        """``question_id``, ``true_tag`` and findings in the texts, which are not shuffled."""
+        found = self._questions.select("question_id", *findings).distinct()
+        truths = self._labelling.uses.groupBy("question_id").agg(F.min("tag").alias("true_tag"))
+        return truths.join(found, "question_id")

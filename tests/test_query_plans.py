@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelsift.operators.movies.item_cf import with_neighbor_ratings
@@ -10,6 +11,7 @@ from reelsift.operators.movies.neighbors import nearest_neighbors
 from reelsift.operators.overlaps import Tiling
 from reelsift.plans.camera import tensors, timing
 from reelsift.plans.movies.inputs import load_pairs
+from reelsift.plans.tagging import baselines, families
 from reelsift.plans.tagging.statistics import top_tags
 from reelsift.workspace import materialize
 from tests.support.settings import spark_settings
@@ -42,6 +44,28 @@ def test_tensors_and_payloads_are_not_shuffled(spark, small_dir, plan_of, query)
     assert shuffled and not re.search("tensor|payload", "".join(shuffled))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        baselines.tag_majority_vote,
+        baselines.tag_classification_metrics,
+        baselines.tag_recall_by_label,
+        baselines.tag_roc_auc,
+        families.tag_cooccurrence,
+    ],
+)
+def test_keywords_and_tag_pairs_stay_in_the_jvm(spark, small_dir, plan_of, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    everything = plan_of(query(spark, small_dir)) + "".join(plans)
+    assert not re.search("EvalPython|InPandas|InArrow", everything)
+
+
 def test_neighbors_are_cut_down_before_their_shuffle(spark, small_dir, plan_of):
     plan = plan_of(nearest_neighbors(load_pairs(spark, small_dir), tiling=Tiling(100)))
     assert "row_number(), 5, Partial" in plan
