@@ -62,18 +62,20 @@ def movie_neighbors_refresh(
     output_dir: str | None = None,
     since: str = "2024-12-01T00:00:00Z",
 ) -> DataFrame:
-    """Update the stored neighbour table with the ratings from ``since`` on, marking new entries.
+    """Bring the stored neighbour table up to date with all ratings, marking the new entries.
 
-    The first run in an output folder builds the table from the earlier and undated ratings.
-    ``is_new`` compares with the table as it was before this run's update.
+    The first run in an output folder builds the table from the ratings before ``since`` and the
+    undated ones, and keeps that as ``old_neighbors``, which ``is_new`` compares with. Every run
+    then takes in whatever the table does not reflect yet, however late it arrived.
     """
-    store = NeighborStore(Outputs(spark, output_dir))
-    ratings = read_table(spark, data_dir, "ratings")
-    is_recent = F.col("rated_at") >= F.lit(since).cast("timestamp")
+    outputs = Outputs(spark, output_dir)
+    store, ratings = NeighborStore(outputs), read_table(spark, data_dir, "ratings")
     if store.n_versions() == 0:
-        store.add_ratings(ratings.where(F.col("rated_at").isNull() | ~is_recent))
-    known = store.neighbors().select("movie_id", "neighbor_id", F.lit(False).alias("is_new"))
-    store.add_ratings(ratings.where(is_recent))
+        is_earlier = F.col("rated_at") < F.lit(since).cast("timestamp")
+        store.add_ratings(ratings.where(F.col("rated_at").isNull() | is_earlier))
+    old = outputs.stored("old_neighbors", "movie_id bigint, neighbor_id bigint")
+    known = old.write(0, store.neighbors()).withColumn("is_new", F.lit(False))
+    store.add_ratings(ratings)
 
     neighbors = store.neighbors()
     marked = neighbors.join(known, ["movie_id", "neighbor_id"], "left").fillna({"is_new": True})

@@ -11,12 +11,13 @@ from reelsift.operators.movies.neighbors import (
 from reelsift.operators.overlaps import Tiling
 from reelsift.operators.partitioning import PieceSize
 from reelsift.plans.movies import sql
-from reelsift.plans.movies.neighborhood import movie_neighbors_approx
-from reelsift.plans.movies.refresh import NeighborStore
+from reelsift.plans.movies.neighborhood import movie_nearest_neighbors, movie_neighbors_approx
+from reelsift.plans.movies.refresh import NeighborStore, movie_neighbors_refresh
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import local_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.crashes import crash_after_writing
+from tests.support.tables import add_rows, at
 
 TILINGS = {
     "one tile": Tiling(),
@@ -117,3 +118,15 @@ def test_small_updates_keep_the_stored_neighbors_exact(spark, matrix, tmp_path):
         store.add_ratings(as_pairs(spark, later))
         assert_same_rows(rows_of(store.neighbors()), neighbors_of(later))
         assert store.n_versions() == 3
+
+
+def test_a_refresh_takes_in_late_and_undated_ratings(spark, tmp_path):
+    data, output, long_ago = str(tmp_path), str(tmp_path / "output"), at(-1e10)
+    add_rows(tmp_path, "ratings", [(1, 1, 4.0, long_ago), (1, 2, 3.0, None), (1, 3, 5.0, at(0))])
+    first = rows_of(movie_neighbors_refresh(spark, data, output))
+    assert all(is_new == (3 in (movie, other)) for movie, _, other, _, is_new in first)
+    assert rows_of(movie_neighbors_refresh(spark, data, output)) == first
+
+    add_rows(tmp_path, "ratings", [(1, 4, 2.0, long_ago), (2, 5, 1.0, None)])
+    refreshed = rows_of(movie_neighbors_refresh(spark, data, output).drop("is_new"))
+    assert len(refreshed) == 20 and refreshed == rows_of(movie_nearest_neighbors(spark, data))
