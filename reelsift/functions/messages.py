@@ -8,7 +8,7 @@ from reelsift.functions.detections import BOX
 # The wire format: the first bytes of a frame, the reply without a detection, and that with one.
 JPEG_START = b"\xff\xd8"
 NO_DETECTION = "None"
-REPLY_SCHEMA = "struct<bounding_box: array<double>, class_id: bigint, confidence: double>"
+REPLY_FIELDS = "bounding_box: array<double>, class_id: bigint, confidence: double"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -30,19 +30,22 @@ def encode_reply(detection: Column) -> Column:
 
 def parse_reply(text: Column | str) -> Column:
     """The box edges, class and confidence in a reply; null unless it is a complete detection."""
-    # Parsing the text as a list of one exposes trailing junk, which ``from_json`` would ignore.
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    messages = F.from_json(listed, f"array<{REPLY_SCHEMA}>", _STRICT_JSON)
+    # ``from_json`` ignores trailing junk. So the text is parsed in a list that must end with a
+    # digest of it, which no junk inside the text can imitate.
+    mark = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"end_mark":"'), mark, F.lit('"}]'))
+    messages = F.from_json(listed, f"array<struct<{REPLY_FIELDS}, end_mark: string>>", _STRICT_JSON)
     # Passing the parsed value to a lambda keeps it from being parsed again for each field.
-    return F.transform(F.array(messages), _only_detection)[0]
+    return F.transform(F.array(messages), lambda parsed: _only_detection(parsed, mark))[0]
 
 
-def _only_detection(messages: Column) -> Column:
+def _only_detection(messages: Column, mark: Column) -> Column:
     message = F.get(messages, 0)
     box = message["bounding_box"]
     fields = {edge: F.get(box, position) for position, edge in enumerate(BOX)}
     fields |= {name: message[name] for name in ("confidence", "class_id")}
-    is_complete = (F.size(messages) == 1) & (F.size(box) == len(BOX))
+    is_alone = (F.size(messages) == 2) & (F.get(messages, 1)["end_mark"] == mark)
+    is_complete = is_alone & (F.size(box) == len(BOX))
     for value in fields.values():
         is_complete &= value.isNotNull()
     return F.when(is_complete, F.struct([value.alias(name) for name, value in fields.items()]))

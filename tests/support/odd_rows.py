@@ -28,6 +28,7 @@ def write_odd_tables(source_dir: str, folder: Path) -> None:
         "replies": _replies(),
         "stop_words": [],
         "object_classes": [],
+        "detector_network": [],
         "detector_weights": [],
     }
     for name, rows in added.items():
@@ -133,6 +134,7 @@ def _replies() -> list[tuple]:
     invalid = [
         *[None, "", "none", " None", "null", "[]", "{}", message()[:-1], message() + " x"],
         *[f"[{message()}]", f"{message()},{message()}", message().replace('"', "'")],
+        *[message() + junk for junk in ("]", "] junk", "][", ',{"end_mark":"0"}]')],
         *map(message, ["[0,1,2]", "[0,1,2,3,4]", "[0,1,2,null]", '[0,1,2,"3"]']),
         *[message(class_id="1.5"), message(class_id='"1"'), message(confidence='"0.5"')],
     ]
