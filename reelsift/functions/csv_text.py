@@ -21,6 +21,11 @@ def split_records(csv_text: Column | str) -> Column:
     return F.regexp_extract_all(F.replace(csv_text, F.lit("\r\n"), F.lit("\n")), F.lit(_RECORD), 0)
 
 
+def first_record(csv_text: Column | str) -> Column:
+    """The first of ``split_records``, or the empty text, without reading on."""
+    return F.regexp_extract(csv_text, r'\A(?:\r?\n)*+((?:[^"\r\n]++|\r(?!\n)|"[^"]*+")*+)', 1)
+
+
 def split_fields(record: Column | str) -> Column:
     """The unquoted fields of a record, with null for the empty ones."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)

@@ -80,6 +80,34 @@ SELECT {_integer("f[1]")} AS question_id, count(*) AS n_records,
     coalesce(list(f[2] ORDER BY f[2]) FILTER (f[2] IS NOT NULL), []) AS tags
 FROM records WHERE dataset = 'tags' AND len(f) = 2 AND question_id IS NOT NULL GROUP BY ALL"""
 
+DELIVERY_ACCOUNTS = f"""
+WITH {_RECORDS},
+files AS (
+    SELECT file_name, lines, [lower(name) FOR name IN lines[1]] AS header,
+        CASE WHEN list_has_all(header, ['userid', 'movieid', 'rating']) THEN 'ratings'
+            WHEN list_has_all(header, ['movieid', 'title', 'genres']) THEN 'movies'
+            WHEN list_has_all(header, ['id', 'score', 'title', 'body']) THEN 'questions'
+            WHEN list_has_all(header, ['id', 'tag']) THEN 'tags' ELSE 'unknown' END AS kind
+    FROM split
+),
+bound AS (
+    SELECT file_name, kind <> 'unknown' AND len(f) = len(header) AS fits,
+        f[list_position(header, CASE kind WHEN 'ratings' THEN 'userid'
+            WHEN 'movies' THEN 'movieid' ELSE 'id' END)] AS a,
+        f[list_position(header, CASE kind WHEN 'ratings' THEN 'movieid'
+            WHEN 'questions' THEN 'score' ELSE '' END)] AS b,
+        if(kind = 'ratings', f[list_position(header, 'rating')], NULL) AS c
+    FROM (SELECT file_name, kind, header, unnest(lines[2:]) AS f FROM files)
+),
+checked AS (
+    SELECT file_name, {_integer("a")} AS id, fits AND [a IS NULL, b IS NULL, c IS NULL]
+        = [id IS NULL, {_integer("b")} IS NULL, {_decimal("c")} IS NULL] AS ok
+    FROM bound
+)
+SELECT file_name, kind, count(*) FILTER (ok) AS n_valid, count(*) FILTER (NOT ok) AS n_invalid,
+    min(id) FILTER (ok) AS min_id, max(id) FILTER (ok) AS max_id
+FROM files LEFT JOIN checked USING (file_name) GROUP BY ALL"""
+
 INFERRED_COLUMN_TYPES = f"""
 WITH {_RECORDS},
 headers AS (

@@ -31,6 +31,16 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file."""
+    overwrite = False
+    stream = hadoop_file_system(spark, path).create(hadoop_path(spark, path), overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Make the folder ``path`` appear whole or not at all, unless it is there already.
 

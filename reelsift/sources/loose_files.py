@@ -8,37 +8,33 @@ from pyspark.sql.streaming import DataStreamReader
 Reader = DataFrameReader | DataStreamReader
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLITS_PER_TASK = 50
 
 
 def read_frame_files(reader: Reader, folder: str) -> DataFrame:
-    """Files ``<camera_id>/<frame_id>.jpg`` as frames, received when they were written."""
-    return _read_files(reader, folder, "*.jpg").select(
-        *_frame_ids("path"),
-        F.lit(None).cast("timestamp").alias("sent_at"),
+    """Files ``<camera_id>/<frame_id>.jpg`` as frames, sent and received when they were written.
+
+    Pictures with other names are left to ``stray_frame_files``.
+    """
+    frames = _read_files(reader, folder, "*.jpg").select(
+        *_frame_ids(),
+        F.col("modificationTime").alias("sent_at"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("payload"),
     )
+    return frames.dropna(subset=["frame_id", "camera_id"])
 
 
-def read_frame_bitmaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Files ``<camera_id>/<frame_id>.jpg``, decoded at full size by Spark's image source.
-
-    ``payload`` is Spark's image struct, whose sizes are -1 for a file that cannot be decoded.
-    """
-    reader = spark.read.format("image").options(recursiveFileLookup=True, pathGlobFilter="*.jpg")
-    images = reader.load(folder)
-    # Spark gives a task only some dozens of small files, too few to repay loading a model.
-    n_tasks = images.rdd.getNumPartitions() // _SPLITS_PER_TASK
-    merged = images.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
-    return merged.select(*_frame_ids("image.origin"), F.col("image").alias("payload"))
+def stray_frame_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every picture whose name does not give a camera and a frame."""
+    named = _read_files(spark.read, folder, "*.jpg").select("path", *_frame_ids())
+    return named.where("frame_id IS NULL OR camera_id IS NULL").select("path")
 
 
 def read_csv_deliveries(reader: Reader, folder: str) -> DataFrame:
     """Files ``<dataset>/<file_name>``, one whole file per row."""
     return _read_files(reader, folder, "*.csv").select(
-        _path_part("path", -1).alias("file_name"),
-        _path_part("path", -2).alias("dataset"),
+        _path_part(-1).alias("file_name"),
+        _path_part(-2).alias("dataset"),
         F.col("content").cast("string").alias("csv_text"),
     )
 
@@ -48,12 +44,10 @@ def _read_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
 
 
-def _path_part(path: str, position: int) -> Column:
-    return F.split_part(path, F.lit("/"), F.lit(position))
+def _path_part(position: int) -> Column:
+    return F.split_part("path", F.lit("/"), F.lit(position))
 
 
-def _frame_ids(path: str) -> list[Column]:
-    return [
-        F.substring_index(_path_part(path, -1), ".", 1).cast("bigint").alias("frame_id"),
-        _path_part(path, -2).cast("bigint").alias("camera_id"),
-    ]
+def _frame_ids() -> list[Column]:
+    frame_id = F.regexp_replace(_path_part(-1), r"\.jpg$", "").try_cast("bigint")
+    return [frame_id.alias("frame_id"), _path_part(-2).try_cast("bigint").alias("camera_id")]

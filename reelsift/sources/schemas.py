@@ -24,4 +24,10 @@ SCHEMAS = {
     ),
     "object_classes": "class_name string, class_no bigint, link_url string",
     "detector_weights": "output_no bigint, bias double, weights array<double>",
+    "detector_network": "network_no bigint, onnx_file binary",
 }
+
+# The names that columns have in the headers of CSV exports, where those differ by more than case
+# and underscores, and the columns that an export may lack.
+CSV_NAMES = {"question_id": "Id", "rated_at": "timestamp"}
+OPTIONAL_IN_CSV = ("rated_at", "owner_user_id", "creation_date", "closed_date")

@@ -2,11 +2,11 @@
 
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.sources.files import exists, write_once
+from reelsift.sources.files import exists, hadoop_file_system, hadoop_path, write_once
 
 ROLLUP_WIDTHS = (16, 16**2, 16**3, 16**4)
 
@@ -25,6 +25,8 @@ class StoredTable:
     that of the table. ``merge`` must keep the schema and give the same rows when applied to
     partly merged input, as sums and maxima per key do. Runs of 16, 256, ... batches are then also
     stored merged, so that a read opens few folders however long the job has been running.
+    Once no replay can need them, the folders that such a rollup covers are removed, if this very
+    object wrote them. What an earlier run left stays.
     """
 
     spark: SparkSession
@@ -32,19 +34,21 @@ class StoredTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     format: str = "parquet"
+    _made: set[tuple[int, int]] = field(default_factory=set, init=False, compare=False)
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch, unless an earlier attempt did, and return what is stored for it."""
         rows = self._merged(rows.select(self._load([]).columns))
-        self._save(rows, self._folder(batch_no, batch_no + 1))
         stop = batch_no + 1
+        self._save(rows, batch_no, stop)
         for width in self._rollup_widths():
             if stop % width == 0:
-                self._save(self._read_run(stop - width, stop), self._folder(stop - width, stop))
+                self._save(self._read_run(stop - width, stop), stop - width, stop)
+        self._retire_covered(before=batch_no)
         return self.read_batch(batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
+        """The table as it is now, or as it was before its last or next batch."""
         return self._read_run(0, self.n_batches() if before is None else before)
 
     def read_batch(self, batch_no: int) -> DataFrame:
@@ -55,7 +59,8 @@ class StoredTable:
         """How many batches are stored, which is also the number of the next one."""
 
         def is_missing(batch_no: int) -> bool:
-            return not exists(self.spark, self._folder(batch_no, batch_no + 1))
+            runs = (_run_around(batch_no, width) for width in (1, *self._rollup_widths()))
+            return not any(exists(self.spark, self._folder(*run)) for run in runs)
 
         bound = 1
         while not is_missing(bound):
@@ -92,5 +97,23 @@ class StoredTable:
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.format(self.format).schema(self.schema).load(folders)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        write_once(self.spark, folder, rows.write.format(self.format).save)
+    def _save(self, rows: DataFrame, start: int, stop: int) -> None:
+        if not exists(self.spark, self._folder(start, stop)):
+            write_once(self.spark, self._folder(start, stop), rows.write.format(self.format).save)
+            self._made.add((start, stop))
+
+    def _retire_covered(self, before: int) -> None:
+        """Remove this object's folders inside the widest rollup that ends just before a batch."""
+        widths = [width for width in self._rollup_widths() if before and before % width == 0]
+        first = before - max(widths, default=0)
+        if not widths or not exists(self.spark, self._folder(first, before)):
+            return
+        for start, stop in self._made - {(first, before)}:
+            if first <= start and stop <= before:
+                folder = self._folder(start, stop)
+                hadoop_file_system(self.spark, folder).delete(hadoop_path(self.spark, folder), True)
+                self._made.remove((start, stop))
+
+
+def _run_around(batch_no: int, width: int) -> tuple[int, int]:
+    return batch_no // width * width, (batch_no // width + 1) * width

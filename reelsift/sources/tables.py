@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelsift.sources.files import exists, is_file
 from reelsift.sources.loose_files import Reader, read_csv_deliveries, read_frame_files
-from reelsift.sources.schemas import SCHEMAS
+from reelsift.sources.schemas import CSV_NAMES, OPTIONAL_IN_CSV, SCHEMAS
+
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.reelsift.maxBytesPerBatch", 256 << 30
 
 _DATASETS = {"question_tags": "tags"}
 _LOOSE_FILE_READERS = {"frames": read_frame_files, "csv_exports": read_csv_deliveries}
@@ -27,9 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _open(spark, spark.read, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream that also picks up files added to it later."""
-    return _open(spark, spark.readStream, data_dir, name)
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False
+) -> DataFrame:
+    """A table as a stream that also picks up files added to it later.
+
+    A backlog is worked off in batches of ``spark.reelsift.maxBytesPerBatch``, so that a failure
+    repeats little. A job that orders rows across files asks for the ``whole_backlog`` at once.
+    """
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    options = {} if whole_backlog else {"maxBytesPerTrigger": limit}
+    return _open(spark, spark.readStream.options(**options), data_dir, name)
 
 
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -56,22 +66,36 @@ def _open(spark: SparkSession, reader: Reader, data_dir: str, name: str) -> Data
             if isinstance(reader, DataStreamReader) and is_file(spark, path):
                 # A file stream takes folders and patterns only, so a pattern names the file.
                 path = f"{data_dir}/{{{file}}}"
-            read = _read_csv if file.endswith(".csv") else _read_parquet
-            return read(reader, path, name)
+            if file.endswith(".csv"):
+                return _read_csv(spark, reader, path, name)
+            return reader.schema(SCHEMAS[name]).parquet(path)
     if name in _LOOSE_FILE_READERS and exists(spark, f"{data_dir}/{name}"):
         return _LOOSE_FILE_READERS[name](reader, f"{data_dir}/{name}")
     raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 
-def _read_parquet(reader: Reader, path: str, name: str) -> DataFrame:
-    return reader.schema(SCHEMAS[name]).parquet(path)
-
+def _read_csv(spark: SparkSession, reader: Reader, path: str, name: str) -> DataFrame:
+    """Columns are found by their header names, and a field of the wrong type is null.
 
-def _read_csv(reader: Reader, path: str, name: str) -> DataFrame:
-    """Columns are taken by position after a header line; a field of the wrong type is null."""
+    The files of a folder must agree in their headers; one that does not fails the job.
+    """
     # Multi-line files cannot be split between tasks, so only questions are read that way.
-    reader = reader.options(header=True, escape='"', multiLine=name == "questions")
-    if name == "ratings":
-        with_seconds = reader.schema(SCHEMAS[name].replace("timestamp", "bigint")).csv(path)
-        return with_seconds.withColumn("rated_at", F.col("rated_at").try_cast("timestamp"))
-    return reader.schema(SCHEMAS[name]).csv(path)
+    options = {"header": True, "escape": '"', "multiLine": name == "questions"}
+    header = spark.read.options(**options).csv(path).columns
+    found = {_spelling(title): title for title in header}
+    types, columns = dict.fromkeys(header, StringType()), []
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        usual = CSV_NAMES.get(field.name, field.name)
+        if title := found.get(_spelling(usual)) or found.get(_spelling(field.name)):
+            is_epoch_seconds = _spelling(title) == "timestamp"
+            types[title] = LongType() if is_epoch_seconds else field.dataType
+        elif field.name not in OPTIONAL_IN_CSV:
+            raise ValueError(f"{path} has no column {usual}; its header is {', '.join(header)}")
+        value = F.col(f"`{title}`") if title else F.lit(None)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    schema = StructType([StructField(title, kind) for title, kind in types.items()])
+    return reader.options(**options, enforceSchema=False).schema(schema).csv(path).select(columns)
+
+
+def _spelling(name: str) -> str:
+    return name.lower().replace("_", "")

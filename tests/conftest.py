@@ -52,10 +52,10 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(small_dir, tmp_path_factory) -> str:
-    """Tables without rows, but for the detection model."""
+    """Tables without rows, but for the detection models."""
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
-        add_rows(folder, name, read_rows(small_dir, name) if name == "detector_weights" else [])
+        add_rows(folder, name, read_rows(small_dir, name) if name.startswith("detector") else [])
     return str(folder)
 
 

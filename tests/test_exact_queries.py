@@ -4,7 +4,7 @@ import pytest
 
 from reelsift.plans.camera import frames, overlays, tensors, timing
 from reelsift.plans.camera import sql as camera_sql
-from reelsift.plans.ingest import csv_loads, profiling
+from reelsift.plans.ingest import csv_loads, deliveries, profiling
 from reelsift.plans.ingest import sql as ingest_sql
 from reelsift.plans.movies import evaluation, neighborhood, preparation, refresh
 from reelsift.plans.movies import sql as movies_sql
@@ -19,6 +19,7 @@ SQL = {
     csv_loads.movies_csv_merge: ingest_sql.MERGED_CATALOGUE,
     csv_loads.questions_csv_load: ingest_sql.QUESTION_RECORDS,
     csv_loads.tags_csv_load: ingest_sql.DELIVERED_TAG_LISTS,
+    deliveries.csv_delivery_load_job: ingest_sql.DELIVERY_ACCOUNTS,
     profiling.csv_schema_inference: ingest_sql.INFERRED_COLUMN_TYPES,
     preparation.ratings_sample: movies_sql.RATINGS_SAMPLE,
     preparation.ratings_with_movies: movies_sql.RATINGS_WITH_MOVIES,

@@ -1,5 +1,6 @@
 """Input formats, stored tables and the shared scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,13 @@ from reelsift.operators.tagging.tags import tag_counts
 from reelsift.sources.files import exists
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import collect_small, local_table, read_table
-from reelsift.workspace import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from reelsift.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_only,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.compare import rows_of
 from tests.support.tables import START
 
@@ -30,6 +37,22 @@ def test_csv_files_stand_in_for_tables(spark, tmp_path):
     assert rows_of(questions) == [(1, None, START, None, 7, 'a "q",', "<p>b\\</p>\n\nc")]
 
 
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("movieId,note,RATING,user_id\n2,x,3.5,1\n")
+    (tmp_path / "movies.csv").write_text("movieId,title\n2,Two\n")
+    assert rows_of(read_table(spark, str(tmp_path), "ratings")) == [(1, 2, 3.5, None)]
+    with pytest.raises(ValueError, match="no column genres"):
+        read_table(spark, str(tmp_path), "movies")
+
+
+def test_csv_files_that_disagree_in_their_headers_fail(spark, tmp_path):
+    (tmp_path / "tags.csv").mkdir()
+    (tmp_path / "tags.csv/a.csv").write_text("Id,Tag\n1,a\n")
+    (tmp_path / "tags.csv/b.csv").write_text("Tag,Id\nb,2\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_table(spark, str(tmp_path), "question_tags").collect()
+
+
 def test_loose_files_stand_in_for_tables(spark, tmp_path):
     files = {
         "frames/7/12.jpg": b"\xff\xd8abc",
@@ -67,14 +90,19 @@ def test_stored_table_merges_batches_once_and_reads_rollups(spark, tmp_path):
     assert (table.n_batches(), table.read().count()) == (0, 0)
     for batch_no in [*range(18), 17]:
         rows = [("a", 1), ("a", 1), ("b", batch_no)]
-        table.write(batch_no, local_table(spark, rows, table.schema))
+        writer = replace(table) if batch_no < 3 else table
+        writer.write(batch_no, local_table(spark, rows, table.schema))
+        if batch_no == 15:
+            assert dict(table.read(before=15).collect())["a"] == 30
 
     assert table.n_batches() == 18
     assert dict(table.read().collect()) == {"a": 36, "b": sum(range(18))}
     assert dict(table.read(before=3).collect()) == {"a": 6, "b": 3}
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders == {"0-15", "batch=16", "batch=17"}
-    assert spark.read.parquet(table.path).count() == 36
+    # The rollup has replaced the batches that it covers, but for those of other writers.
+    left = {row.batch for row in spark.read.parquet(table.path).collect()}
+    assert left == {0, 1, 2, 16, 17}
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
@@ -90,6 +118,17 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_result_outlives_the_scratch_tables_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert materialize_only(spark, build).count() == 2
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
