@@ -7,11 +7,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from reelsift.plans.camera import frames, overlays, tensors, timing
-from reelsift.plans.ingest import csv_loads, profiling
+from reelsift.plans.ingest import csv_loads, deliveries, profiling
 from reelsift.plans.movies import (
     content,
     evaluation,
@@ -35,7 +36,7 @@ from reelsift.streaming import detection, monitoring, questions, ratings
 from reelsift.workspace import scratch_scope
 
 JOB_MODULES = (
-    *(csv_loads, profiling),
+    *(csv_loads, deliveries, profiling),
     *(preparation, neighborhood, refresh, factorization, content, evaluation),
     *(statistics, text, families, baselines, taggers, tuning, suggestions),
     *(frames, tensors, overlays, timing),
@@ -47,33 +48,37 @@ _OPTION_HELP = {
     "sample_percent": "the share of the ratings to use",
     "since": "the instant from which ratings count as newly arrived",
     "min_tag_count": "the uses that make a tag a label, even below 1%% of all uses",
+    "tune_forest": "choose the forest's size and depth by cross-validation first",
     "model_dir": "where the tagger is saved, or is to be",
     "model_path": "an ONNX detector",
     "layout": "what the detector outputs: corners or centers",
     "pick": "which detection of a frame to keep: first or best",
     "threshold": "the confidence that a detection must exceed",
     "channels": "the number of values that the detector outputs per anchor",
-    "full_pictures": "decode whole JPEGs with Pillow, not their thumbnails",
+    "full_pictures": "decode whole JPEGs, not their thumbnails",
+    "tokenizer_dir": "the folder of the vocabulary files, in place of TOKENIZER_DIR",
     "every": "keep running, with a batch this often, such as '10 seconds'",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job. The result of one that writes nothing itself is written under its name."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result")
-    job = jobs()[name]
+    job = jobs(modules)[name]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelsift").setLevel(logging.INFO)
 
@@ -88,10 +93,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(result_dir)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelsift")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

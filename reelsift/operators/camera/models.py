@@ -51,12 +51,19 @@ def onnx_model(spark: SparkSession, path: str) -> ModelLoader:
     return lambda: _load_onnx(SparkFiles.get(copy.rpartition("/")[2]))
 
 
-def _load_onnx(path: str) -> Network:
+def stored_network(networks: DataFrame) -> ModelLoader:
+    """The network in a table with one ``onnx_file``, which must be as ``onnx_model`` says."""
+    (network,) = collect_small(networks, 1, "network")
+    content = bytes(network.onnx_file)
+    return lambda: _load_onnx(content)
+
+
+def _load_onnx(path_or_content: str | bytes) -> Network:
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = TaskContext.get().cpus()
-    session = onnxruntime.InferenceSession(path, options)
+    session = onnxruntime.InferenceSession(path_or_content, options)
     (entry,) = session.get_inputs()
     batch_size, *shape = entry.shape
     colors_first = shape[0] == 3

@@ -1,6 +1,6 @@
 """Decoders, which turn one payload into a height x width x RGB array of bytes or raise."""
 
-import io
+import struct
 
 import numpy as np
 
@@ -17,16 +17,8 @@ def decode_thumbnail(payload: bytes) -> np.ndarray:
     return values.reshape(height, width, 3)
 
 
-def decode_jpeg(payload: bytes) -> np.ndarray:
-    """The full picture of a JPEG. Needs Pillow on the executors."""
-    from PIL import Image
-
-    return np.asarray(Image.open(io.BytesIO(payload)).convert("RGB"))
-
-
-def decode_bitmap(image: dict) -> np.ndarray:
-    """A picture from Spark's image source, which gives grey, BGR or BGRA values."""
-    if image["height"] <= 0:
-        raise ValueError("Spark could not decode the file")
-    values = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    return values[:, :, [0, 0, 0] if image["nChannels"] == 1 else [2, 1, 0]]
+def decode_bitmap(bitmap: bytes) -> np.ndarray:
+    """A result of ``jpeg_bitmap``: height and width as 32-bit numbers, then grey or RGB values."""
+    height, width = struct.unpack_from(">ii", bitmap)
+    values = np.frombuffer(bitmap, np.uint8, offset=8).reshape(height, width, -1)
+    return np.broadcast_to(values, (height, width, 3))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.clock import MICROS_PER_SECOND
-from reelsift.operators.ordered import SLICE, cut_in_order, is_one_slice
+from reelsift.operators.ordered import SLICE, cut_in_order, is_one_slice, max_before
 
 SESSION_GAP_SECONDS = 30
 SESSION_SCHEMA = (
@@ -32,19 +32,22 @@ def session_pieces(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
 def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Join a camera's pieces, or sessions, that overlap or lie at most the gap apart."""
-    in_order = Window.partitionBy("camera_id").orderBy("started_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    silence = F.unix_micros("started_at") - F.unix_micros(reached)
-    numbered = pieces.withColumn("is_start", silence > gap_seconds * MICROS_PER_SECOND).withColumn(
-        "session_no", F.count_if("is_start").over(in_order)
+    camera, order = ["camera_id"], ["started_at", "ended_at"]
+    pieces = max_before(pieces, camera, order, F.col("ended_at"), "reached")
+    silence = F.unix_micros("started_at") - F.unix_micros("reached")
+    own_start = F.when(silence > gap_seconds * MICROS_PER_SECOND, F.col("started_at"))
+    # Of pieces that start together, the one that opens a session must come first.
+    order = ["started_at", F.desc_nulls_last("own_start")]
+    opened = max_before(
+        pieces.withColumn("own_start", own_start), camera, order, F.col("own_start"), "last_start"
     )
-    sessions = numbered.groupBy("camera_id", "session_no").agg(
+    sessions = opened.groupBy("camera_id", F.coalesce("own_start", "last_start").alias("key")).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_jpeg").alias("n_jpeg"),
     )
-    return sessions.drop("session_no")
+    return sessions.drop("key")
 
 
 def class_episodes(replies: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Taking in recorded frames, thinning them, and running detectors over them.
 
 Frames are scored where they are read and repeats dropped afterwards, so that the payloads of a
-large table are only shuffled when they are themselves the output.
+large table are not shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,14 @@ from reelsift.functions.detections import CHANNELS, MIN_CONFIDENCE
 from reelsift.functions.messages import is_jpeg
 from reelsift.operators.camera.detection import pick_detection
 from reelsift.operators.camera.inference import Decoder, prepare_frames, score_frames
-from reelsift.operators.camera.models import ModelLoader, linear_model, onnx_model
-from reelsift.operators.camera.pictures import decode_bitmap, decode_jpeg, decode_thumbnail
+from reelsift.operators.camera.models import ModelLoader, linear_model
+from reelsift.operators.camera.pictures import decode_thumbnail
 from reelsift.operators.camera.throttle import throttle
+from reelsift.operators.keyed import drop_repeats
 from reelsift.operators.partitioning import use_all_cores
+from reelsift.plans.camera.inputs import jpeg_scorer, load_network
 from reelsift.sources.files import exists
-from reelsift.sources.loose_files import read_frame_bitmaps
+from reelsift.sources.loose_files import stray_frame_files
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import read_table
 from reelsift.workspace import materialize
@@ -27,11 +29,13 @@ def frame_intake(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Account for every camera message as 'accepted', 'empty' or 'not_jpeg'.
 
     Each accepted frame is written once to ``frames``, so that the output folder can be the data
-    folder of other jobs, batch or streaming.
+    folder of other jobs, batch or streaming. For a folder of frame files, the pictures whose names
+    give no ids are reported as ``stray_files``.
     """
-    frames = read_table(spark, data_dir, "frames")
-    accepted = frames.where(is_jpeg("payload")).dropDuplicates(["frame_id"])
-    Outputs(spark, output_dir).table("frames", accepted)
+    outputs, frames = Outputs(spark, output_dir), read_table(spark, data_dir, "frames")
+    outputs.table("frames", drop_repeats(frames, "frame_id").where(is_jpeg("payload")))
+    if exists(spark, f"{data_dir}/frames"):
+        outputs.report("stray_files", stray_frame_files(spark, f"{data_dir}/frames"))
 
     n_bytes = F.octet_length("payload").cast("bigint")
     status = F.when(is_jpeg("payload"), "accepted").when(n_bytes > 0, "not_jpeg").otherwise("empty")
@@ -83,23 +87,23 @@ def frame_model_scores(
 def frame_network_detection_job(
     spark: SparkSession,
     data_dir: str,
-    model_path: str,
+    model_path: str | None = None,
     output_dir: str | None = None,
     layout: str = "corners",
     pick: str = "first",
     threshold: float = MIN_CONFIDENCE,
     channels: int = CHANNELS,
+    model: ModelLoader | None = None,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
-    """Run a trained ONNX detector over the full pictures, giving one detection per frame at most.
+    """Run a neural detector over the full pictures, giving one detection per frame at most.
 
-    Writes ``detections``. JPEG files in a folder ``frames`` are decoded by Spark. The payloads
-    of a ``frames`` table are decoded by Pillow, which the executors must then have.
+    Writes ``detections``, where a cut-off or undecodable frame is an 'error'. The detector is
+    ``model``, the ONNX file ``model_path``, or else the table ``detector_network``. A ``decoder``
+    of the payloads takes the place of the JVM's JPEG codec.
     """
-    if exists(spark, f"{data_dir}/frames"):
-        frames, decoder = read_frame_bitmaps(spark, f"{data_dir}/frames"), decode_bitmap
-    else:
-        frames, decoder = _read_jpegs(spark, data_dir), decode_jpeg
-    scored = score_frames(frames, onnx_model(spark, model_path), decoder)
+    score = jpeg_scorer(spark, model or load_network(spark, data_dir, model_path), decoder)
+    scored = score(_read_jpegs(spark, data_dir))
     picked = pick_detection(scored, layout, pick, threshold, channels)
     detections = picked.select("frame_id", "camera_id", "status", "detection.*")
     return Outputs(spark, output_dir).table("detections", detections.dropDuplicates(["frame_id"]))

@@ -5,5 +5,5 @@ with the same output folder, it resumes. With ``every``, such as '1 minute', it
 
 Rows count however late they are, which rules out watermarks, and without those Spark's state
 store would grow for ever. So each micro-batch is merged into stored tables instead, of which it
-reads only the time range that it touches.
+reads only the days that it touches.
 """

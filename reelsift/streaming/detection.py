@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.messages import encode_reply, is_jpeg
-from reelsift.operators.camera.detection import as_overlays, pick_detection
-from reelsift.operators.camera.inference import score_frames
-from reelsift.operators.camera.models import ModelLoader, linear_model, onnx_model
-from reelsift.operators.camera.pictures import decode_jpeg, decode_thumbnail
+from reelsift.functions.detections import CHANNELS, MIN_CONFIDENCE, first_detection
+from reelsift.functions.messages import encode_reply
+from reelsift.operators.camera.detection import LAYOUTS, as_overlays, pick_detection
+from reelsift.operators.camera.models import linear_model, onnx_model
+from reelsift.operators.camera.pictures import decode_thumbnail
+from reelsift.operators.camera.thresholds import (
+    COUNT_SCHEMA,
+    THRESHOLD_PERCENTS,
+    boxes_by_threshold,
+    frame_counts,
+    summed_counts,
+)
 from reelsift.operators.camera.throttle import throttle_arrivals
+from reelsift.operators.keyed import drop_repeats, lookup_table, narrow_down
 from reelsift.operators.partitioning import use_all_cores
+from reelsift.plans.camera.inputs import Scorer, jpeg_scorer, load_network
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.schemas import SCHEMAS
 from reelsift.sources.tables import read_table, stream_table
@@ -41,11 +50,10 @@ class Throttle:
         )
 
     def kept(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """The frames of a batch that pass, each once, with ``gap_ms`` since the one before."""
+        """The ``frame_id`` of each frame that passes, and ``gap_ms`` since the one before."""
         kept = materialize(throttle_arrivals(batch, self._marks.read(before=batch_no)))
         self._marks.write(batch_no, kept)
-        gaps = kept.select("frame_id", "gap_ms")
-        return batch.dropDuplicates(["frame_id"]).join(gaps, "frame_id")
+        return kept.select("frame_id", "gap_ms")
 
 
 def frame_detection_stream_job(
@@ -55,21 +63,26 @@ def frame_detection_stream_job(
     every: str | None = None,
     model_path: str | None = None,
     full_pictures: bool = False,
+    layout: str = "corners",
+    pick: str = "first",
+    threshold: float = MIN_CONFIDENCE,
+    channels: int = CHANNELS,
 ) -> DataFrame:
     """Answer every JPEG frame once, with its first confident detection or with ``None``.
 
     Keeps ``detections``, where an undecodable frame is an 'error', and ``replies`` as JSON lines.
     ``model_path`` names an ONNX model to use in place of ``detector_weights``. With
-    ``full_pictures``, Pillow decodes the frames; otherwise their thumbnails are used.
+    ``full_pictures``, the whole JPEGs are decoded; otherwise their thumbnails are used.
     """
     outputs = Outputs(spark, output_dir)
     detections = outputs.stored("detections", _DETECTIONS)
     replies = outputs.stored("replies", _REPLIES, format="json")
     arrivals = Arrivals(outputs, "detections", "frame_id", "received_at")
-    model = _load_model(spark, data_dir, model_path)
+    score = _load_scorer(spark, data_dir, model_path, full_pictures)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        frames = arrivals.first_seen(_detect(use_all_cores(batch), model, full_pictures), batch_no)
+        picked = pick_detection(score(use_all_cores(batch)), layout, pick, threshold, channels)
+        frames = arrivals.first_seen(picked, batch_no)
         decoded = frames.where("status != 'error'")
         replies.write(batch_no, decoded.withColumn("reply_text", encode_reply(F.col("detection"))))
         detections.write(batch_no, frames.select("*", "detection.*"))
@@ -77,6 +90,47 @@ def frame_detection_stream_job(
     return run_batches(stream_table(spark, data_dir, "frames"), process, detections, every)
 
 
+def detection_threshold_stream_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_path: str | None = None,
+    layout: str = "corners",
+    threshold: float = MIN_CONFIDENCE,
+    channels: int = CHANNELS,
+) -> DataFrame:
+    """Answer frames with the neural detector, and count what thresholds of 10% to 90% would pass.
+
+    Keeps ``threshold_counts`` per camera, and ``replies`` as JSON lines, each with the first
+    detection above ``threshold`` or ``None``. Cut-off and undecodable pictures are skipped.
+    ``model_path`` names an ONNX model to use in place of ``detector_network``.
+    """
+    outputs = Outputs(spark, output_dir)
+    counts = outputs.stored("threshold_counts", COUNT_SCHEMA, summed_counts)
+    replies = outputs.stored("replies", _REPLIES, format="json")
+    arrivals = Arrivals(outputs, "threshold_counts", "frame_id", "received_at")
+    score = jpeg_scorer(spark, load_network(spark, data_dir, model_path))
+    lowest = min(threshold, min(THRESHOLD_PERCENTS) / 100)
+    found = LAYOUTS[layout](F.col("tensor"), lowest, channels)
+    answer = first_detection(F.filter("found", lambda box: box["confidence"] > threshold))
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        decoded = score(use_all_cores(batch)).where("tensor IS NOT NULL")
+        judged = decoded.withColumn("found", F.coalesce(found, F.array())).select(
+            "frame_id",
+            "camera_id",
+            "received_at",
+            encode_reply(answer).alias("reply_text"),
+            boxes_by_threshold(F.col("found")).alias("boxes_by_threshold"),
+        )
+        frames = arrivals.first_seen(judged, batch_no)
+        replies.write(batch_no, frames)
+        counts.write(batch_no, frame_counts(frames))
+
+    return run_batches(stream_table(spark, data_dir, "frames"), process, counts, every)
+
+
 def frame_throttle_stream_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -89,10 +143,11 @@ def frame_throttle_stream_job(
     throttle = Throttle(outputs, "kept_frames")
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        kept_frames.write(batch_no, throttle.kept(batch, batch_no))
+        gaps = lookup_table(throttle.kept(batch, batch_no))
+        kept_frames.write(batch_no, drop_repeats(batch, "frame_id").join(gaps, "frame_id"))
 
-    kept = run_batches(stream_table(spark, data_dir, "frames"), process, kept_frames, every)
-    return kept.drop("received_at", "payload")
+    stream = stream_table(spark, data_dir, "frames", whole_backlog=True)
+    return run_batches(stream, process, kept_frames, every).drop("received_at", "payload")
 
 
 def camera_to_overlay_job(
@@ -102,6 +157,10 @@ def camera_to_overlay_job(
     every: str | None = None,
     model_path: str | None = None,
     full_pictures: bool = False,
+    layout: str = "corners",
+    pick: str = "first",
+    threshold: float = MIN_CONFIDENCE,
+    channels: int = CHANNELS,
 ) -> DataFrame:
     """Throttle the frames, detect objects in the kept ones, and give their boxes in pixels.
 
@@ -110,24 +169,27 @@ def camera_to_overlay_job(
     outputs = Outputs(spark, output_dir)
     overlays = outputs.stored("overlays", _OVERLAYS)
     throttle = Throttle(outputs, "overlays")
-    model = _load_model(spark, data_dir, model_path)
+    score = _load_scorer(spark, data_dir, model_path, full_pictures)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        frames = materialize(_detect(throttle.kept(batch, batch_no), model, full_pictures))
+        kept = throttle.kept(batch, batch_no)
+        # Payloads are never shuffled: in a very large batch, dropped frames are scored too.
+        scored = score(narrow_down(use_all_cores(batch), kept, "frame_id"))
+        picked = materialize(pick_detection(scored, layout, pick, threshold, channels))
+        detected = picked.where("status = 'detected'").distinct().join(kept, "frame_id")
         cameras = read_table(spark, data_dir, "cameras")
         classes = read_table(spark, data_dir, "object_classes")
-        overlays.write(batch_no, as_overlays(frames.where("status = 'detected'"), cameras, classes))
+        overlays.write(batch_no, as_overlays(detected, cameras, classes))
 
-    return run_batches(stream_table(spark, data_dir, "frames"), process, overlays, every)
+    stream = stream_table(spark, data_dir, "frames", whole_backlog=True)
+    return run_batches(stream, process, overlays, every)
 
 
-def _load_model(spark: SparkSession, data_dir: str, model_path: str | None) -> ModelLoader:
+def _load_scorer(
+    spark: SparkSession, data_dir: str, model_path: str | None, full_pictures: bool
+) -> Scorer:
     if model_path:
-        return onnx_model(spark, model_path)
-    return linear_model(read_table(spark, data_dir, "detector_weights"))
-
-
-def _detect(frames: DataFrame, model: ModelLoader, full_pictures: bool) -> DataFrame:
-    jpegs = frames.where(is_jpeg("payload"))
-    decoder = decode_jpeg if full_pictures else decode_thumbnail
-    return pick_detection(score_frames(jpegs, model, decoder))
+        model = onnx_model(spark, model_path)
+    else:
+        model = linear_model(read_table(spark, data_dir, "detector_weights"))
+    return jpeg_scorer(spark, model, None if full_pictures else decode_thumbnail)

@@ -10,7 +10,7 @@ from reelsift.operators.camera.spells import SESSION_SCHEMA, merge_sessions, ses
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.stored_table import keep_all
 from reelsift.sources.tables import read_table, stream_table
-from reelsift.streaming.batches import Arrivals, run_batches, value_range
+from reelsift.streaming.batches import Arrivals, run_batches, touched_times
 
 REPLY_TIMEOUT_US = 30 * MICROS_PER_SECOND
 
@@ -40,8 +40,7 @@ def frame_latency_stream(
         new = events.write(batch_no, batch.distinct())
         changes = _latencies(new, new)
         if batch_no > 0:
-            first, last = value_range(new, "time_us")
-            in_reach = F.col("time_us").between(first - REPLY_TIMEOUT_US, last + REPLY_TIMEOUT_US)
+            in_reach = touched_times(new, "time_us", REPLY_TIMEOUT_US)
             old = events.read(before=batch_no).where(in_reach)
             changes = changes.union(_latencies(new, old)).union(_latencies(old, new))
         waiting = new.where("NOT is_reply").select("frame_id", "camera_id")
@@ -74,8 +73,8 @@ def class_counts_stream(
         counted = detections.withColumns(
             {"hour_us": F.unix_micros(utc_hour("replied_at")), "n_detections": F.lit(1)}
         )
-        hours = value_range(per_camera.write(batch_no, counted), "hour_us")
-        touched = per_camera.read(before=batch_no + 1).where(F.col("hour_us").between(*hours))
+        hours = touched_times(per_camera.write(batch_no, counted), "hour_us")
+        touched = per_camera.read(before=batch_no + 1).where(hours)
         hourly.write(batch_no, _hourly_figures(touched))
 
     replies = interpret_replies(stream_table(spark, data_dir, "replies")).select(

@@ -67,6 +67,12 @@ def test_a_custom_decoder_and_model(spark, tmp_path):
     assert row.tensor == pytest.approx([0, 0.8, 4])
     assert read_rows(tmp_path, "undecodable").to_pylist() == [{"n_frames": 1}]
 
+    def load_detector():
+        return Network((1, 1), lambda pictures: np.tile(pictures[:, 0, 0, 2:], 8))
+
+    found = frame_network_detection_job(spark, str(tmp_path), model=load_detector, decoder=decode)
+    assert [row.status for row in sorted(found.collect())] == ["detected", "error"]
+
 
 def test_a_frame_scores_the_same_in_any_batch(spark, small_dir):
     model = linear_model(read_table(spark, small_dir, "detector_weights"))

@@ -1,6 +1,7 @@
 """A stream's result does not depend on batch boundaries, lateness, restarts or replays."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,11 +12,13 @@ import pytest
 from reelsift.plans.camera.frames import frame_intake
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.schemas import SCHEMAS
-from reelsift.sources.tables import local_table
+from reelsift.sources.tables import BATCH_BYTES_SETTING, local_table
 from reelsift.streaming import detection, monitoring, questions, ratings, sql
+from reelsift.streaming.batches import MAX_TIME_RANGES, touched_times
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.crashes import crash_after_writing
 from tests.support.onnx_file import linear_detector
+from tests.support.settings import spark_settings
 from tests.support.tables import add_rows, at, read_rows, thumbnail_payload
 
 # Per job: its SQL, the tables that it streams, and the stored table after which a run crashes.
@@ -124,3 +127,34 @@ def test_a_stream_of_frame_files_scored_by_an_onnx_model(spark, tmp_path):
             spark, str(tmp_path), str(tmp_path / "output"), model_path=str(model)
         )
     assert [row[:3] for row in rows_of(result)] == [(1, 7, "detected"), (2, 7, "none")]
+
+
+def test_frame_files_give_overlays_and_a_stray_name_stops_nothing(spark, small_dir, tmp_path):
+    for name in ("cameras", "object_classes", "detector_weights"):
+        add_rows(tmp_path, name, read_rows(small_dir, name))
+    (tmp_path / "frames/7").mkdir(parents=True)
+    for name, seconds in (("1", 0), ("2", 0.05), ("3", 1), ("snap", 2)):
+        file = tmp_path / f"frames/7/{name}.jpg"
+        file.write_bytes(thumbnail_payload(np.full((4, 4, 3), 99)))
+        os.utime(file, (at(1000 * seconds).timestamp(),) * 2)
+    overlays = detection.camera_to_overlay_job(spark, str(tmp_path), threshold=-1e9)
+    assert rows_of(overlays.select("frame_id", "camera_id")) == [(1, 7), (3, 7)]
+    assert frame_intake(spark, str(tmp_path), str(tmp_path / "output")).count() == 3
+    ((stray,),) = rows_of(read_rows(tmp_path / "output", "stray_files"))
+    assert stray.endswith("7/snap.jpg")
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for user in range(3):
+        add_rows(tmp_path, "ratings", [(user, 1, 2.0, at(0))])
+    with spark_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert ratings.ratings_upsert_stream(spark, str(tmp_path), str(tmp_path)).count() == 3
+    assert len(list(tmp_path.glob("current_ratings/batch=*"))) == 3
+
+
+@pytest.mark.parametrize("n_days", [2, MAX_TIME_RANGES + 5])
+def test_a_late_row_does_not_reopen_the_days_since(spark, n_days):
+    days = spark.range(2 * n_days).selectExpr("id AS day", "id * 86400000000 AS time_us")
+    touched = touched_times(days.where("day % 2 = 0"), "time_us")
+    passed = {row.day for row in days.where(touched).collect()}
+    assert passed >= set(range(0, 2 * n_days, 2)) and len(passed) <= n_days + 5
