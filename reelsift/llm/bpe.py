@@ -1,5 +1,7 @@
 """Byte-level BPE encoding and decoding of DataFrame columns. Neither needs a shuffle."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,16 +14,20 @@ from reelsift.llm.pretokenizer import build_pretokenizer
 from reelsift.llm.vocabulary import Vocabulary
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Encode each whole ``text``, without special tokens.
 
     Every row is kept, repeated ones too, with two columns added or replaced: ``token_ids``, and
     ``token_offsets``, the byte of the UTF-8 text at which each token starts. By those any run of
     tokens can be read back from the text itself. A null or empty text has no tokens. Texts and
     unbroken runs in them may have any length, and an empty table gives no rows.
+
+    ``round_trip`` also adds what ``decode_tokens`` would, without a second Python worker per task.
     """
-    encoder = Encoder(vocabulary, build_pretokenizer())
+    encoder, decode = Encoder(vocabulary, build_pretokenizer()), _decoder(vocabulary)
     token_lengths = np.array([len(token) for token in vocabulary.tokens], np.int32)
+    types = {"token_ids": "array<int>", "token_offsets": "array<int>"}
+    types |= {"decoded": "binary"} if round_trip else {}
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder.encode(texts)
@@ -29,12 +35,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         text_starts = np.repeat(offsets_of(texts)[:-1].astype(np.int32), np.diff(bounds))
         starts = np.cumsum(lengths, dtype=np.int32) - lengths - text_starts
         columns = [list_array(ids, bounds), list_array(starts, bounds)]
-        return pa.StructArray.from_arrays(columns, ["ids", "offsets"])
+        columns += [decode(columns[0])] if round_trip else []
+        return pa.StructArray.from_arrays(columns, list(types))
 
-    tokens = chunked_udf(encode, "ids array<int>, offsets array<int>")(plain_text("text"))
-    return docs.withColumn("token_ids", tokens).withColumns(
-        {"token_offsets": F.col("token_ids.offsets"), "token_ids": F.col("token_ids.ids")}
-    )
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    encoded = docs.withColumn("token_ids", chunked_udf(encode, schema)(plain_text("text")))
+    return encoded.withColumns({name: F.col("token_ids")[name] for name in types})
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -43,6 +49,11 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a run of tokens may start or end inside a character. Every row is kept.
     A null list is empty, and a null or unknown id becomes U+FFFD.
     """
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    return rows.withColumn("decoded", chunked_udf(_decoder(vocabulary), "binary")(ids))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     unknown = len(vocabulary.tokens)
     tokens = pa.array([*vocabulary.tokens, "\ufffd".encode()], pa.binary())
 
@@ -51,5 +62,4 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         pieces = tokens.take(np.minimum(ids.view(np.uint32), unknown))
         return binary_array(bytes_of(pieces), offsets_of(pieces)[offsets_of(lists)])
 
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    return rows.withColumn("decoded", chunked_udf(decode, "binary")(ids))
+    return decode

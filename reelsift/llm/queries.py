@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm.bpe import decode_tokens, encode_texts
+from reelsift.llm.bpe import encode_texts
 from reelsift.llm.chat import rotate_perspectives
 from reelsift.llm.embedding_dedup import similar_embeddings
 from reelsift.llm.exact_dedup import exact_duplicates, without_white_space
@@ -91,7 +91,7 @@ def token_round_trips(
     """Every document encoded and decoded again, with digests of the ids and of the bytes."""
     vocabulary = read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
     docs = use_all_cores(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(_in_decimal("token_ids"), 256).alias("ids_sha256"),
