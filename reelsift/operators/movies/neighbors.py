@@ -4,7 +4,7 @@ A neighbour table has the columns ``movie_id``, ``rank_no``, ``neighbor_id`` and
 These operators read ``pairs`` more than once, so it should be a stored table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.ranking import rounded_units
@@ -14,7 +14,7 @@ from reelsift.operators.tiles import COSINE_DECIMALS
 from reelsift.workspace import materialize
 
 N_NEIGHBORS = 5
-SIMILARITY_TOLERANCE = 0.04
+OVERSAMPLING = 200
 ACTIVE_USER_RATINGS = 64
 
 _EDGE = ["movie_id", "neighbor_id", "similarity"]
@@ -48,29 +48,48 @@ def nearest_neighbors(
 def approximate_neighbors(
     pairs: DataFrame,
     k: int = N_NEIGHBORS,
-    tolerance: float = SIMILARITY_TOLERANCE,
-    active_user_ratings: int = ACTIVE_USER_RATINGS,
+    oversampling: int = OVERSAMPLING,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """Neighbours by a similarity that is at most ``tolerance`` below the true one.
+    """Nearly the best neighbours, each with its exact similarity.
 
-    A user costs the square of their ratings. So each movie marks the ratings of its most active
-    raters as passive, up to a share ``tolerance`` of its squared norm, and products of two
-    passive ratings are skipped. By the Cauchy-Schwarz inequality, those add up to at most
-    ``tolerance`` in any cosine.
+    A user costs the square of their ratings. So the cosines are first estimated from
+    ``thinned_entries``, which nominates ``2 * k`` candidates per movie, and only those estimates
+    are then put right.
     """
-    activity = pairs.groupBy("user_id").count().where(F.col("count") >= active_user_ratings)
-    levels = activity.select("user_id", F.floor(2 * F.log2("count") + 1).alias("level"))
-    leveled = materialize(pairs.join(materialize(levels), "user_id", "left").fillna({"level": 0}))
-
-    masses = leveled.groupBy("movie_id", "level").agg(F.sum(F.pow("rating", 2)).alias("mass"))
-    movie = Window.partitionBy("movie_id")
-    mass_from_level = F.sum("mass").over(movie.orderBy(F.desc("level")))
-    is_slight = (F.col("level") > 0) & (mass_from_level <= tolerance * F.sum("mass").over(movie))
-    marks = materialize(masses.select("movie_id", "level", is_slight.alias("passive")))
-
-    entries = _as_entries(leveled.join(marks, ["movie_id", "level"]))
-    return _rank(_candidate_edges(entries, item_totals(_as_entries(pairs)), k, tiling), k)
+    totals = item_totals(_as_entries(pairs))
+    entries = materialize(thinned_entries(pairs, totals, oversampling))
+    drawn = entries.where("boost > 0").selectExpr("owner", "item", "value * boost AS value")
+    edges = _candidate_edges(drawn, totals, 2 * k, tiling)
+    candidates = materialize(_rank(edges, 2 * k).select(_EDGE))
+
+    active = entries.where("is_active").select("owner", "item", F.struct("weight", "boost"))
+    corrections = (
+        candidates.join(active.toDF("owner", "movie_id", "a"), "movie_id")
+        .join(active.toDF("owner", "neighbor_id", "b"), ["owner", "neighbor_id"])
+        .selectExpr("movie_id", "neighbor_id", "a.weight * b.weight * (1 - a.boost * b.boost)")
+    )
+    corrected = candidates.union(corrections).groupBy("movie_id", "neighbor_id")
+    return _rank(corrected.agg(F.sum("similarity").alias("similarity")), k)
+
+
+def thinned_entries(pairs: DataFrame, totals: DataFrame, oversampling: int) -> DataFrame:
+    """The pairs as entries with a ``boost``: 0 if left out, or else the inverse of their chance.
+
+    This is DIMSUM sampling (Zadeh and Carlsson, 2013) of the active users' ratings. A chance goes
+    by the rating's ``weight``, its share of its movie's norm. Two movies then keep about
+    ``oversampling`` products at most, however many active raters they share, and their cosine's
+    estimate is unbiased with a variance of about ``1 / oversampling`` at most.
+    """
+    active = pairs.groupBy("user_id").count().where(F.col("count") >= ACTIVE_USER_RATINGS)
+    entries = _as_entries(pairs.join(materialize(active), "user_id", "left")).join(totals, "item")
+    is_active = F.col("count").isNotNull()
+    weight = F.zeroifnull(F.try_divide("value", F.sqrt("square_sum")))
+    chance = F.when(is_active, F.least(weight * oversampling**0.5, F.lit(1.0))).otherwise(1.0)
+    is_drawn = F.xxhash64("owner", "item") / 2.0**64 + 0.5 < chance
+    boost = F.when(is_drawn, 1 / chance).otherwise(0.0)
+    columns = {"is_active": is_active, "weight": weight, "boost": boost}
+    return entries.withColumns(columns).select("owner", "item", "value", *columns)
 
 
 def refresh_neighbors(

@@ -121,7 +121,8 @@ def _is_among_best(
 ) -> np.ndarray:
     """Whether each cosine is among the ``top`` highest of one of its two items."""
     scale = 10**COSINE_DECIMALS
-    distance = scale - np.floor(cosines * scale + 0.5).astype(np.int64)
+    # Estimates from samples can exceed 1.
+    distance = scale - np.floor(cosines.clip(-1, 1) * scale + 0.5).astype(np.int64)
     # One whole number orders by item, then by distance, then by the other item.
     span = (2 * scale + 1) * n_items
     item, other = np.array([lower, higher]), np.array([higher, lower])

@@ -35,7 +35,7 @@ def movie_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find close neighbours more cheaply, underestimating no similarity by more than 0.04."""
+    """Find nearly the best neighbours from a sample of the very active users' ratings."""
     neighbors = approximate_neighbors(load_pairs(spark, data_dir))
     # Rounded as it is for ranking, an estimate never rises with the rank or exceeds 1.
     estimate = rounded_units("similarity", COSINE_DECIMALS) / 10**COSINE_DECIMALS

@@ -1,20 +1,24 @@
 """Tiled similarities equal those of a dense matrix, however small the tiles are."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelsift.operators.movies.neighbors import (
+    OVERSAMPLING,
     approximate_neighbors,
     nearest_neighbors,
     pair_similarities,
+    thinned_entries,
 )
-from reelsift.operators.overlaps import Tiling
+from reelsift.operators.overlaps import Tiling, item_totals
 from reelsift.operators.partitioning import PieceSize
 from reelsift.plans.movies import sql
 from reelsift.plans.movies.neighborhood import movie_nearest_neighbors, movie_neighbors_approx
 from reelsift.plans.movies.refresh import NeighborStore, movie_neighbors_refresh
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import local_table
+from reelsift.workspace import materialize
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.crashes import crash_after_writing
 from tests.support.tables import add_rows, at
@@ -82,13 +86,33 @@ def test_fewer_movies_than_neighbors(spark):
     assert rows_of(nearest_neighbors(as_pairs(spark, matrix), pad_with_zeros=False)) == []
 
 
-def test_skipped_products_stay_within_the_tolerance(spark, matrix):
-    neighbors = approximate_neighbors(
-        as_pairs(spark, matrix), tolerance=0.3, active_user_ratings=6, tiling=TILINGS["many tiles"]
-    )
-    cosines = cosines_of(matrix)
-    errors = [cosines[movie, other] - estimate for movie, _, other, estimate in neighbors.collect()]
-    assert min(errors) > -1e-12 and 0.01 < max(errors) <= 0.3
+def assert_nearly_the_best(spark, is_rated):
+    """Returns the pairs, with made-up ratings, whose approximate neighbours were checked."""
+    ratings = np.random.default_rng(11).integers(1, 11, is_rated.shape) / 2 * is_rated
+    users, movies = np.nonzero(is_rated)
+    columns = {"user_id": users, "movie_id": movies, "rating": ratings[users, movies]}
+    pairs = materialize(spark.createDataFrame(pa.table(columns)))
+    cosines = cosines_of(ratings) * (1 - np.eye(ratings.shape[1]))
+    found = approximate_neighbors(pairs).toPandas()
+    np.testing.assert_allclose(found.similarity, cosines[found.movie_id, found.neighbor_id])
+    assert found.similarity.sum() >= 0.9 * np.sort(cosines)[:, -5:].sum()
+    return pairs
+
+
+def test_a_few_users_who_rate_almost_everything_spoil_no_neighbours(spark):
+    rng = np.random.default_rng(12)
+    assert_nearly_the_best(spark, rng.random((60, 3_000)) < rng.uniform(0.05, 0.8, 3_000))
+
+
+def test_many_very_active_users_cost_a_small_share_of_their_products(spark):
+    rng = np.random.default_rng(13)
+    likes_genre = (rng.random((4_000, 20)) < 0.5).repeat(15, axis=1)
+    pairs = assert_nearly_the_best(spark, rng.random((4_000, 300)) < 0.05 + 0.8 * likes_genre)
+    totals = item_totals(pairs.toDF("owner", "item", "value"))
+    entries = thinned_entries(pairs, totals, OVERSAMPLING).selectExpr("owner", "boost > 0 AS drawn")
+    users = entries.toPandas().groupby("owner").drawn.agg(["size", "sum"])
+    n_products, n_computed = (users * (users - 1) / 2).sum()
+    assert n_computed < 0.1 * n_products
 
 
 def test_approximate_neighbors_are_nearly_the_best(spark, medium_dir):
