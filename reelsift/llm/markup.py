@@ -17,16 +17,20 @@ _CONTAINERS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+_LAID_OUT_IN_CELLS = frozenset("div h1 h2 h3 p".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 # Words that mark page furniture when a class, id or role starts or ends with them.
-_FURNITURE_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog
+_FURNITURE_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog
     banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
     cookie cookies copyright dialog disqus foot footer gdpr login masthead menu menubar modal nav
     navbar navigation newsletter notice pager pagination popup promo recommended related replies
     reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
@@ -63,8 +67,16 @@ def page_lines(html: str) -> list[Line]:
     Scripts, styles, forms and furniture give no text. Unclosed and stray tags are tolerated, and
     the time taken is linear in the length of the page.
     """
-    page = _Page()
     parts = _TOKEN.split(html)
+    page = _read(parts, _FURNITURE_WORDS)
+    # A wrapper named like ``layout-sidebar`` must not take the page's only text with it.
+    if page.marks_around_article and not any(line.n_unlinked for line in page.lines):
+        page = _read(parts, _FURNITURE_WORDS - page.marks_around_article)
+    return page.lines
+
+
+def _read(parts: list[str], furniture_words: frozenset[str]) -> "_Page":
+    page = _Page(furniture_words)
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
@@ -74,11 +86,13 @@ def page_lines(html: str) -> list[Line]:
         if text:
             page.add_text(text)
     page.end_line("body")
-    return page.lines
+    return page
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, furniture_words: frozenset[str]):
+        self.furniture_words = furniture_words
+        self.last_marks = self.marks_around_article = frozenset()
         self.lines: list[Line] = []
         self.stack = [_Element("", UNMARKED, "", False)]
         self.n_open = Counter()
@@ -103,10 +117,13 @@ class _Page:
             around = self.stack[-1].block
             if (around == "p" and name != "br") or (around == name and name in _ENDED_BY_SIBLING):
                 self.close(around)
+            elif around == self.stack[-1].name == "td" and name in _LAID_OUT_IN_CELLS:
+                self.stack[-1] = self.stack[-1]._replace(block="div")
+                self._leave_gap()
             self.end_line(name)
         if name not in _VOID and (is_block or not attributes.endswith("/")):
             parent = self.stack[-1]
-            zone = _zone(name, attributes, parent.zone)
+            zone = self._zone(name, attributes, parent.zone)
             in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
             self.stack.append(_Element(name, zone, name if is_block else parent.block, in_link))
             self.n_open[name] += 1
@@ -115,11 +132,36 @@ class _Page:
         if name in _PARAGRAPHS or name in _CONTAINERS:
             self.end_line(name)
         while self.n_open[name]:
-            closed = self.stack.pop().name
-            self.n_open[closed] -= 1
-            if closed == name:
+            closed = self.stack.pop()
+            self.n_open[closed.name] -= 1
+            if closed.name == "td" != closed.block:
+                self._leave_gap()
+            if closed.name == name:
                 break
 
+    def _leave_gap(self) -> None:
+        """A table cell that holds paragraphs is layout, and stands apart like two containers."""
+        self.end_line("div")
+        self.end_line("div")
+
+    def _zone(self, tag: str, attributes: str, outer: int) -> int:
+        """The zone inside an element. A main element or an article may break out of a wrapper."""
+        if tag == "main":
+            return max(outer, MAIN)
+        if tag == "article" and outer == FURNITURE and not self.marks_around_article:
+            self.marks_around_article = self.last_marks
+        if outer == FURNITURE or tag in ("html", "body"):
+            return outer
+        marks = _marks(attributes) if attributes else set()
+        self.last_marks = marks & self.furniture_words
+        if tag in _FURNITURE_TAGS or "hidden" in marks or self.last_marks:
+            return FURNITURE
+        if (tag == "header" or "header" in marks) and outer < MAIN and not marks & _ARTICLE_WORDS:
+            return FURNITURE
+        if tag == "article":
+            return ARTICLE
+        return FORM if tag == "form" else outer
+
 
 def _decoded(text: str) -> str:
     if "&" not in text:
@@ -128,22 +170,6 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
-    """The zone inside an element. A main element or an article may break out of a wrapper."""
-    if tag == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or tag in ("html", "body"):
-        return outer
-    marks = _marks(attributes) if attributes else set()
-    if tag in _FURNITURE_TAGS or "hidden" in marks or (marks and marks & set(_FURNITURE_WORDS)):
-        return FURNITURE
-    if (tag == "header" or "header" in marks) and outer < MAIN and not marks & {"entry", "post"}:
-        return FURNITURE
-    if tag == "article":
-        return ARTICLE
-    return FORM if tag == "form" else outer
-
-
 def _marks(attributes: str) -> set[str]:
     """The first and last words of an element's classes, id and role, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
