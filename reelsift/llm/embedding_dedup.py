@@ -1,10 +1,15 @@
 """Near-duplicate embeddings by cross-polytope hashing and exact verification.
 
 Two vectors are candidates if one probes the other's own bucket in any table. Copies are hashed
-once, and vectors travel only to buckets in which they have company. A crowded bucket is cut into
-tiles of bounded size, and a tile returns one row per linked vector, never the pairs.
+once, and vectors travel only to buckets in which they have company.
+
+A crowd of near copies is not compared pair by pair. Vectors within half the threshold's angle of
+its centre are all linked, by the triangle inequality, so they form a clique whose links follow
+from its size. All other candidates are compared in tiles of bounded size, and a tile returns one
+row per linked vector, never the pairs.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,14 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
-from reelsift.llm.batches import chunked_udf, lists_as_rows, offsets_of, rows_as_lists, whole_groups
+from reelsift.llm.batches import (
+    chunked_udf,
+    list_array,
+    lists_as_rows,
+    offsets_of,
+    rows_as_lists,
+    whole_groups,
+)
 from reelsift.llm.components import connected_components, local_roots
 from reelsift.llm.cross_polytope import CrossPolytope, visits
 from reelsift.llm.inputs import identified
 from reelsift.operators.keyed import lookup_table
+from reelsift.sources.tables import local_table
 from reelsift.workspace import materialize, materialize_only
 
 BLOCK_VECTORS = 512
+CROWD_SIZE = 32
+# A vector, one other that it reaches, and how many of its links this row stands for.
+_LINKS = "node bigint, other bigint, n bigint"
 
 
 def similar_embeddings(
@@ -49,9 +65,11 @@ def similar_embeddings(
         vectors = rows.withColumn("digest", _digest(F.col("embedding").cast("array<double>")))
         index = CrossPolytope.tuned(rows.count(), min_cosine, recall)
         originals = materialize(_hashed_originals(vectors, index))
+        calls = materialize(_calls_with_company(originals, index))
+        cliques = _clique_links(originals, calls, min_cosine)
+        tiles = _tiles(originals, calls, cliques, block_vectors)
         link_tiles = partial(_link_tiles, index=index, min_cosine=min_cosine)
-        tiles = _tiles(originals, index, block_vectors)
-        links = materialize(tiles.mapInArrow(link_tiles, "node bigint, other bigint, n bigint"))
+        links = materialize(tiles.mapInArrow(link_tiles, _LINKS)).union(cliques)
         return _memberships(vectors, originals, links)
 
     return materialize_only(embeddings.sparkSession, build)
@@ -65,10 +83,16 @@ def _digest(vector: Column) -> Column:
     return F.when(is_whole & (peak > 0) & (peak < float("inf")), F.struct(*halves))
 
 
+def _unit_vectors(vectors: pa.Array) -> pa.Array:
+    """Scaled to length 1, first by the largest value so that no square overflows."""
+    values, offsets = vectors.flatten().to_numpy().astype(np.float64), offsets_of(vectors)
+    values /= np.maximum.reduceat(np.abs(values), offsets[:-1]).repeat(np.diff(offsets))
+    values /= np.sqrt(np.add.reduceat(values**2, offsets[:-1])).repeat(np.diff(offsets))
+    return list_array(values, offsets)
+
+
 def _directions(vectors: pa.Array) -> np.ndarray:
-    rows = lists_as_rows(vectors).astype(np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return lists_as_rows(_unit_vectors(vectors))
 
 
 def _hashed_originals(vectors: DataFrame, index: CrossPolytope) -> DataFrame:
@@ -91,22 +115,80 @@ def _hashed_originals(vectors: DataFrame, index: CrossPolytope) -> DataFrame:
     )
 
 
-def _tiles(originals: DataFrame, index: CrossPolytope, block_vectors: int) -> DataFrame:
-    """The vectors, once per tile and sorted by it. A tile is two blocks of one bucket."""
+def _calls_with_company(originals: DataFrame, index: CrossPolytope) -> DataFrame:
+    """Each probe of a bucket that is some vector's own and is probed by others, with its size."""
     calls = originals.select("vec_id", F.posexplode("probes").alias("probe_no", "bucket"))
     is_own = F.col("probe_no") % index.n_probes == 0
-    shared = (
-        calls.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bool_or(is_own).alias("has_host"))
-        .where(F.col("has_host") & (F.col("size") > 1))
-        .select("bucket", F.ceil(F.col("size") / block_vectors).cast("int").alias("n_blocks"))
+    sizes = calls.groupBy("bucket").agg(F.count("*").alias("size"), F.max(is_own).alias("is_own"))
+    shared = sizes.where(F.col("is_own") & (F.col("size") > 1)).drop("is_own")
+    return calls.join(lookup_table(shared), "bucket")
+
+
+def _clique_links(originals: DataFrame, calls: DataFrame, min_cosine: float) -> DataFrame:
+    """One row per member of a clique, leading to its smallest member."""
+    crowded = calls.where(F.col("size") > CROWD_SIZE)
+    if crowded.isEmpty():
+        return local_table(calls.sparkSession, [], _LINKS)
+    # A crowd spans many buckets. Its members agree on the largest that any bucket mate is in.
+    largest = crowded.groupBy("vec_id").agg(F.max(F.struct("size", "bucket")).alias("crowd"))
+    offers = crowded.join(largest, "vec_id").groupBy("bucket").agg(F.max("crowd").alias("crowd"))
+    offered = crowded.join(materialize(offers), "bucket")
+    crowds = offered.groupBy("vec_id").agg(F.max("crowd").bucket.alias("crowd"))
+
+    unit = chunked_udf(_unit_vectors, "array<double>")
+    members = originals.join(crowds, "vec_id").withColumn("direction", unit("embedding"))
+    members = materialize(members.select("vec_id", "n_copies", "crowd", "direction"))
+    centers = (
+        members.select("crowd", F.posexplode("direction").alias("axis", "value"))
+        .groupBy("crowd", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("crowd")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("center"))
+    )
+    half_angle = math.acos(min_cosine) / 2 * (1 - 1e-6)
+    least = math.cos(half_angle) * F.sqrt(_dot("center", "center"))
+    near = members.join(materialize(centers), "crowd").where(_dot("direction", "center") > least)
+    inside = materialize(near.select("vec_id", "n_copies", "crowd"))
+    totals = inside.groupBy("crowd").agg(F.min("vec_id"), F.sum("n_copies"))
+    linked = inside.join(materialize(totals.toDF("crowd", "other", "n")), "crowd")
+    return linked.selectExpr("vec_id AS node", "other", "n - n_copies AS n")
+
+
+def _dot(one: str, other: str) -> Column:
+    products = F.zip_with(one, other, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _tiles(
+    originals: DataFrame, calls: DataFrame, cliques: DataFrame, block_vectors: int
+) -> DataFrame:
+    """The vectors, once per tile and sorted by it. A tile is two blocks of one bucket.
+
+    A bucket's largest clique, its core, fills the last blocks, and those do not meet each other.
+    """
+    marked = calls.join(cliques.selectExpr("node AS vec_id", "other AS clique"), "vec_id", "left")
+    n_core, n_rest = F.max("n_members"), F.max("size") - F.max("n_members")
+    layouts = (
+        marked.groupBy("bucket", "size", "clique")
+        .agg(F.count("clique").alias("n_members"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("clique", "n_members").alias("core"),
+            F.ceil(n_core / block_vectors).cast("int").alias("n_core_blocks"),
+            F.ceil(n_rest / block_vectors).cast("int").alias("n_rest_blocks"),
+        )
     )
+    core_blocks, rest_blocks = F.col("n_core_blocks"), F.col("n_rest_blocks")
+    in_core = F.col("clique") == F.col("core")
+    core_block = rest_blocks + hash_bucket(["vec_id"], core_blocks)
+    block = F.when(in_core, core_block).otherwise(hash_bucket(["vec_id"], rest_blocks))
+    n_partners = rest_blocks + F.when(in_core, 0).otherwise(core_blocks)
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        calls.join(lookup_table(shared), "bucket")
+        marked.join(materialize(layouts.where(rest_blocks > 0)), "bucket")
         .join(originals.drop("digest"), "vec_id")
-        .withColumn("block", hash_bucket(["vec_id"], F.col("n_blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumns({"block": block, "clique": F.coalesce("clique", "vec_id")})
         .withColumn("tile", tile)
         .repartition("tile")
         .sortWithinPartitions("tile", "block")
@@ -116,9 +198,11 @@ def _tiles(originals: DataFrame, index: CrossPolytope, block_vectors: int) -> Da
 def _link_tiles(
     batches: Iterator[pa.RecordBatch], index: CrossPolytope, min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
-    """For each linked vector of a tile: one ``other`` that it reaches, and its ``n`` links."""
     for tile in whole_groups(batches, "tile"):
         left, right = _close_pairs(tile, min_cosine)
+        cliques = tile["clique"].to_numpy()
+        is_new = cliques[left] != cliques[right]
+        left, right = left[is_new], right[is_new]
         if not len(left):
             continue
         probes = lists_as_rows(tile["probes"]).reshape(len(tile), index.n_tables, -1)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelsift.llm.cross_polytope import CrossPolytope, rotate, visits
@@ -50,7 +51,9 @@ def test_links_equal_those_of_brute_force(spark, block_vectors):
     lone = units(random.normal(size=(300, 64)))
     crowd = at_cosine(lone[[0] * 150], 0.973, random)
     partners = at_cosine(lone[1:101], random.uniform(0.94, 0.96, (100, 1)), random)
-    vectors = random.permutation([*lone, *crowd, *partners, *crowd[[0] * 40], 3 * lone[-1]])
+    fraying = at_cosine(lone[[200] * 200], 1 - random.exponential(0.01, (200, 1)), random)
+    copies = [*crowd[[0] * 40], *fraying[:9], 3 * lone[-1]]
+    vectors = random.permutation([*lone, *crowd, *partners, *fraying, *copies])
     linked = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     roots = smallest_reachable(range(len(vectors)), np.argwhere(linked))
 
@@ -60,6 +63,14 @@ def test_links_equal_those_of_brute_force(spark, block_vectors):
     assert sorted(found.collect()) == expected
 
 
+def test_a_huge_crowd_of_near_copies_is_counted_without_its_pairs(spark):
+    random, size = np.random.default_rng(3), 20_000
+    vectors = at_cosine(units(np.ones((size, 64))), 0.995, random)
+    table = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(vectors)}))
+    found = similar_embeddings(table).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(size - 1, 0, size)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [[1.0, 0.0], [1e200, 1e190], [1.0, 0.0, 0.0], [1.0] * 5_000, [2.0] * 5_000]
