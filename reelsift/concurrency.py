@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """The result of every action, in order."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """``action`` of every item, in order. The Spark jobs stay in the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.concurrency import run_concurrently
 from reelsift.operators.metrics import regression_metrics
 from reelsift.operators.movies.evaluation import list_quality, mean_list_quality, positions_in_lists
 from reelsift.operators.movies.factorization import ALS_SETTING_SCHEMA, Factors, RatingMatrix
@@ -83,9 +84,12 @@ def als_recommender_job(
     outputs = Outputs(spark, output_dir)
     split = load_split(spark, data_dir, sample_percent)
     search, factors = RatingMatrix(split.train).tune()
-    outputs.report("search", search.to_table(spark, ALS_SETTING_SCHEMA, "rmse"))
-    _write_predictions(outputs, factors, split.held_out)
-    lists = outputs.table("recommendations", top_lists(factors))
+    lists, *_ = run_concurrently(
+        spark,
+        lambda: outputs.table("recommendations", top_lists(factors)),
+        lambda: outputs.report("search", search.to_table(spark, ALS_SETTING_SCHEMA, "rmse")),
+        lambda: _write_predictions(outputs, factors, split.held_out),
+    )
     quality = outputs.table("list_quality", list_quality(positions_in_lists(split, lists)))
     outputs.report("ranking", mean_list_quality(quality))
     return lists.join(quality, "user_id").select(
