@@ -190,9 +190,7 @@ def _tiles(
     )
     block = F.xxhash64("ring", hash_bucket(["doc_id"], F.col("n_blocks")))
     places = rings.join(sizes, "ring").select("doc_id", block.alias("block")).join(sides, "block")
-    tiles_of = places.groupBy("doc_id").agg(F.collect_list("tile").alias("tiles"))
-    placed = sets.join(tiles_of, "doc_id")
-    tiled = placed.select(F.explode("tiles").alias("tile"), "doc_id", "shingles")
+    tiled = sets.join(places, "doc_id").select("tile", "doc_id", "shingles")
     return tiled.repartition("tile").sortWithinPartitions("tile")
 
 
