@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsift.operators.partitioning import use_all_cores
 from reelsift.operators.tagging.tagger import Tagger, TrainingSet, build_training_set, fit_tagger
 from reelsift.operators.tagging.tags import (
     FREQUENT_COUNT,
@@ -30,7 +31,7 @@ def load_stop_words(spark: SparkSession, data_dir: str) -> list[str] | None:
 
 def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and body of each distinct question, whatever its score."""
-    return question_texts(read_table(spark, data_dir, "questions"))
+    return question_texts(use_all_cores(read_table(spark, data_dir, "questions")))
 
 
 def load_labelling(

@@ -1,6 +1,6 @@
 """Worked examples of the text steps."""
 
-from reelsift.operators.tagging.keywords import find_mentions
+from reelsift.operators.tagging.keywords import keyword_densities
 from reelsift.operators.tagging.terms import (
     Vocabulary,
     build_vocabulary,
@@ -48,10 +48,9 @@ def test_a_limited_vocabulary_is_reused_on_new_questions(spark):
     assert rows_of(tfidf_entries(new, vocabulary)) == expected
 
 
-def test_mentions_are_whole_when_tags_need_several_blocks(spark):
+def test_keyword_densities_count_occurrences_without_overlap(spark):
     names = ["", "a", "aa", "ab", "b", "c++", "é", "missing"]
-    tags = local_table(spark, [(name, 1) for name in names], "tag string, n_rows bigint")
-    examples = questions(spark, (None, "aaab c++é!")).selectExpr("*", "array('a') AS true_tags")
-    (row,) = find_mentions(examples, tags, ["title", "body"], tags_per_block=2).collect()
+    densities = [keyword_densities(field, names).alias(field) for field in ("title", "body")]
+    (row,) = questions(spark, (None, "aaab c++é!")).select(densities).collect()
     assert row.title == []
     assert row.body == list(zip(names, [0, 0.3, 0.1, 0.1, 0.1, 0.1, 0.1]))
