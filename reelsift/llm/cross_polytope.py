@@ -13,15 +13,15 @@ from reelsift.llm.words import scramble
 
 N_AXES = 64
 _N_ROTATIONS = 3
-_VECTORS_PER_BUCKET = 1 / 32
+_VECTORS_PER_BUCKET = 1 / 512
 _N_TRIAL_PAIRS = 4000
 
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """``n_tables`` tables whose buckets are ``n_hashes`` vertices, probed ``n_probes`` deep."""
+    """Tables in which a bucket is one vertex each of polytopes with so many ``axes``."""
 
-    n_hashes: int
+    axes: tuple[int, ...]
     n_tables: int
     n_probes: int = 4
     seed: int = 0
@@ -33,8 +33,10 @@ class CrossPolytope:
         Buckets get finer as the table grows, so that unrelated vectors seldom meet. The number of
         tables makes up for that, going by how often one table finds simulated pairs.
         """
-        n_hashes = math.ceil(math.log(max(n_vectors, 1) / _VECTORS_PER_BUCKET, 2 * N_AXES))
-        one_table = cls(n_hashes, n_tables=1)
+        n_buckets = max(n_vectors, 1) / _VECTORS_PER_BUCKET
+        n_whole = int(math.log(n_buckets, 2 * N_AXES))
+        last_axes = max(round(n_buckets / (2 * N_AXES) ** n_whole / 2), cls.n_probes)
+        one_table = cls((N_AXES,) * n_whole + (last_axes,), n_tables=1)
         random = np.random.default_rng(0)
         one, across = np.linalg.qr(random.normal(size=(_N_TRIAL_PAIRS, 4 * N_AXES, 2))).Q.T
         other = cosine * one + math.sqrt(1 - cosine**2) * across
@@ -58,8 +60,8 @@ class CrossPolytope:
         n_vectors = padded.shape[1]
         keys = np.full((n_vectors, 1), random.integers(2**63), np.uint64)
         costs = np.zeros((n_vectors, 1), np.float32)
-        for _ in range(self.n_hashes):
-            vertices, heights = _nearest_vertices(rotate(padded, random)[:N_AXES], self.n_probes)
+        for n_axes in self.axes:
+            vertices, heights = _nearest_vertices(rotate(padded, random)[:n_axes], self.n_probes)
             shortfalls = (heights[:, :1] - heights) ** 2
             keys = (keys[:, :, None] + vertices[:, None]).reshape(n_vectors, -1)
             costs = (costs[:, :, None] + shortfalls[:, None]).reshape(n_vectors, -1)
