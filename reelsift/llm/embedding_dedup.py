@@ -35,7 +35,6 @@ from reelsift.sources.tables import local_table
 from reelsift.workspace import materialize, materialize_only
 
 BLOCK_VECTORS = 512
-CROWD_SIZE = 32
 # A vector, one other that it reaches, and how many of its links this row stands for.
 _LINKS = "node bigint, other bigint, n bigint"
 
@@ -66,7 +65,7 @@ def similar_embeddings(
         index = CrossPolytope.tuned(rows.count(), min_cosine, recall)
         originals = materialize(_hashed_originals(vectors, index))
         calls = materialize(_calls_with_company(originals, index))
-        cliques = _clique_links(originals, calls, min_cosine)
+        cliques = _clique_links(originals, calls, index, min_cosine)
         tiles = _tiles(originals, calls, cliques, block_vectors)
         link_tiles = partial(_link_tiles, index=index, min_cosine=min_cosine)
         links = materialize(tiles.mapInArrow(link_tiles, _LINKS)).union(cliques)
@@ -124,15 +123,22 @@ def _calls_with_company(originals: DataFrame, index: CrossPolytope) -> DataFrame
     return calls.join(lookup_table(shared), "bucket")
 
 
-def _clique_links(originals: DataFrame, calls: DataFrame, min_cosine: float) -> DataFrame:
+def _clique_links(
+    originals: DataFrame, calls: DataFrame, index: CrossPolytope, min_cosine: float
+) -> DataFrame:
     """One row per member of a clique, leading to its smallest member."""
-    crowded = calls.where(F.col("size") > CROWD_SIZE)
-    if crowded.isEmpty():
+    # Near copies have company in many buckets, and chance acquaintances in one or two.
+    largest = materialize(
+        calls.groupBy("vec_id")
+        .agg(F.max(F.struct("size", "bucket")).alias("crowd"), F.count("*").alias("n_calls"))
+        .where(F.col("n_calls") > index.n_tables // 2)
+    )
+    if largest.isEmpty():
         return local_table(calls.sparkSession, [], _LINKS)
-    # A crowd spans many buckets. Its members agree on the largest that any bucket mate is in.
-    largest = crowded.groupBy("vec_id").agg(F.max(F.struct("size", "bucket")).alias("crowd"))
-    offers = crowded.join(largest, "vec_id").groupBy("bucket").agg(F.max("crowd").alias("crowd"))
-    offered = crowded.join(materialize(offers), "bucket")
+    # The members of a crowd agree on the largest bucket that any of their bucket mates is in.
+    crowded = calls.join(largest, "vec_id")
+    offers = crowded.groupBy("bucket").agg(F.max("crowd").alias("crowd"))
+    offered = crowded.drop("crowd").join(materialize(offers), "bucket")
     crowds = offered.groupBy("vec_id").agg(F.max("crowd").bucket.alias("crowd"))
 
     unit = chunked_udf(_unit_vectors, "array<double>")
