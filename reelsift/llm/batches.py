@@ -73,17 +73,22 @@ def run_bounds(keys: np.ndarray) -> list[int]:
     return [0, *changes.tolist(), len(keys)] if len(keys) else []
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch per value of ``key``, from batches that are sorted by it.
+def key_values(batch: pa.RecordBatch, *key: str) -> np.ndarray:
+    """The values of some numeric columns, as one comparable item per row."""
+    return np.asarray(np.rec.fromarrays([batch[name].to_numpy() for name in key]))
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """One batch per value of the ``key`` columns, from batches that are sorted by them.
 
     Unlike ``applyInArrow``, this opens no stream per group and lets a task's groups share state.
     """
 
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in batches:
-            keys = batch[key].to_numpy()
+            keys = key_values(batch, *key)
             for start, end in pairwise(run_bounds(keys)):
-                yield keys[start], batch[start:end]
+                yield keys.item(start), batch[start:end]
 
     for _, parts in groupby(runs(), key=lambda run: run[0]):
         yield pa.concat_batches([rows for _, rows in parts])

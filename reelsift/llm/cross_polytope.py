@@ -9,8 +9,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from reelsift.llm.words import scramble
-
 N_AXES = 64
 _N_ROTATIONS = 3
 _VECTORS_PER_BUCKET = 1 / 512
@@ -46,7 +44,11 @@ class CrossPolytope:
         return replace(one_table, n_tables=math.ceil(math.log(1 - recall, miss_rate)))
 
     def probes(self, directions: np.ndarray) -> np.ndarray:
-        """Bucket keys by vector, table and probe: its own bucket, then the nearest misses."""
+        """Bucket keys by vector, table and probe: its own bucket, then the nearest misses.
+
+        A key numbers the vector's length, the table and the vertices. Unlike a hash of those, it
+        never merges two buckets, and its unused high bytes compress away.
+        """
         n_vectors, n_dimensions = directions.shape
         width = max(N_AXES, 1 << (n_dimensions - 1).bit_length())
         padded = np.zeros((width, n_vectors), np.float32)
@@ -58,15 +60,15 @@ class CrossPolytope:
         """Extend the cheapest keys by one hash at a time. A vertex costs its squared shortfall."""
         random = np.random.default_rng([self.seed, table, n_dimensions])
         n_vectors = padded.shape[1]
-        keys = np.full((n_vectors, 1), random.integers(2**63), np.uint64)
+        keys = np.full((n_vectors, 1), n_dimensions * self.n_tables + table, np.uint64)
         costs = np.zeros((n_vectors, 1), np.float32)
         for n_axes in self.axes:
             vertices, heights = _nearest_vertices(rotate(padded, random)[:n_axes], self.n_probes)
             shortfalls = (heights[:, :1] - heights) ** 2
-            keys = (keys[:, :, None] + vertices[:, None]).reshape(n_vectors, -1)
+            keys = (keys[:, :, None] * (2 * n_axes) + vertices[:, None]).reshape(n_vectors, -1)
             costs = (costs[:, :, None] + shortfalls[:, None]).reshape(n_vectors, -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.n_probes]
-            keys = scramble(np.take_along_axis(keys, cheapest, axis=1))
+            keys = np.take_along_axis(keys, cheapest, axis=1)
             costs = np.take_along_axis(costs, cheapest, axis=1)
         return keys
 

@@ -24,6 +24,7 @@ from reelsift.llm.batches import (
     list_array,
     lists_as_rows,
     offsets_of,
+    owners,
     rows_as_lists,
     whole_groups,
 )
@@ -37,6 +38,7 @@ from reelsift.workspace import materialize, materialize_only
 BLOCK_VECTORS = 512
 # A vector, one other that it reaches, and how many of its links this row stands for.
 _LINKS = "node bigint, other bigint, n bigint"
+_TILE = ("bucket", "low_block", "high_block")
 
 
 def similar_embeddings(
@@ -66,7 +68,7 @@ def similar_embeddings(
         originals = materialize(_hashed_originals(vectors, index))
         calls = materialize(_calls_with_company(originals, index))
         cliques = _clique_links(originals, calls, index, min_cosine)
-        tiles = _tiles(originals, calls, cliques, block_vectors)
+        tiles = _tiles(originals, materialize(_places(calls, cliques, block_vectors)), index)
         link_tiles = partial(_link_tiles, index=index, min_cosine=min_cosine)
         links = materialize(tiles.mapInArrow(link_tiles, _LINKS)).union(cliques)
         return _memberships(vectors, originals, links)
@@ -142,8 +144,9 @@ def _clique_links(
     crowds = offered.groupBy("vec_id").agg(F.max("crowd").bucket.alias("crowd"))
 
     unit = chunked_udf(_unit_vectors, "array<double>")
-    members = originals.join(crowds, "vec_id").withColumn("direction", unit("embedding"))
-    members = materialize(members.select("vec_id", "n_copies", "crowd", "direction"))
+    direction = unit("embedding").alias("direction")
+    members = originals.join(lookup_table(crowds), "vec_id")
+    members = materialize(members.select("vec_id", "n_copies", "crowd", direction))
     centers = (
         members.select("crowd", F.posexplode("direction").alias("axis", "value"))
         .groupBy("crowd", "axis")
@@ -165,10 +168,8 @@ def _dot(one: str, other: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _tiles(
-    originals: DataFrame, calls: DataFrame, cliques: DataFrame, block_vectors: int
-) -> DataFrame:
-    """The vectors, once per tile and sorted by it. A tile is two blocks of one bucket.
+def _places(calls: DataFrame, cliques: DataFrame, block_vectors: int) -> DataFrame:
+    """Per vector, its block in each bucket that has pairs to compare: one at most for each probe.
 
     A bucket's largest clique, its core, fills the last blocks, and those do not meet each other.
     """
@@ -189,31 +190,47 @@ def _tiles(
     core_block = rest_blocks + hash_bucket(["vec_id"], core_blocks)
     block = F.when(in_core, core_block).otherwise(hash_bucket(["vec_id"], rest_blocks))
     n_partners = rest_blocks + F.when(in_core, 0).otherwise(core_blocks)
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    place = F.struct("probe_no", "bucket", block.alias("block"), n_partners.alias("n_partners"))
+    placed = marked.join(materialize(layouts.where(rest_blocks > 0)), "bucket")
+    return placed.groupBy("vec_id", "clique").agg(F.collect_list(place).alias("places"))
+
+
+def _tiles(originals: DataFrame, places: DataFrame, index: CrossPolytope) -> DataFrame:
+    """The vectors, once per tile and sorted by it. A tile is two blocks of one bucket.
+
+    Of its probes, a vector takes along only those by which it can have met another one so far.
+    """
+    table = F.floor(F.col("probe_no") / index.n_probes)
+    so_far = F.filter("places", lambda place: place.probe_no < (table + 1) * index.n_probes)
     return (
-        marked.join(materialize(layouts.where(rest_blocks > 0)), "bucket")
-        .join(originals.drop("digest"), "vec_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"block": block, "clique": F.coalesce("clique", "vec_id")})
-        .withColumn("tile", tile)
-        .repartition("tile")
-        .sortWithinPartitions("tile", "block")
+        originals.join(places, "vec_id")
+        .select("*", F.inline("places"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        .select(
+            *("vec_id", "n_copies", "embedding", "bucket", "block"),
+            F.least("block", "partner").alias("low_block"),
+            F.greatest("block", "partner").alias("high_block"),
+            F.coalesce("clique", "vec_id").alias("clique"),
+            so_far["probe_no"].alias("probe_nos"),
+            so_far["bucket"].alias("probes"),
+        )
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "block")
     )
 
 
 def _link_tiles(
     batches: Iterator[pa.RecordBatch], index: CrossPolytope, min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
-    for tile in whole_groups(batches, "tile"):
+    for tile in whole_groups(batches, *_TILE):
         left, right = _close_pairs(tile, min_cosine)
         cliques = tile["clique"].to_numpy()
         is_new = cliques[left] != cliques[right]
         left, right = left[is_new], right[is_new]
         if not len(left):
             continue
-        probes = lists_as_rows(tile["probes"]).reshape(len(tile), index.n_tables, -1)
-        table, bucket = tile["probe_no"][0].as_py() // index.n_probes, tile["bucket"][0].as_py()
-        left, right = _first_met_here(left, right, probes[:, : table + 1], bucket)
+        probes = _probes_so_far(tile, index.n_probes)
+        left, right = _first_met_here(left, right, probes, tile["bucket"][0].as_py())
         ids, copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
         n_links = np.zeros(len(tile), np.int64)
         np.add.at(n_links, left, copies[right])
@@ -224,7 +241,7 @@ def _link_tiles(
 
 def _close_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     directions, blocks = _directions(tile["embedding"]), tile["block"].to_numpy()
-    if blocks[0] == tile["partner"][0].as_py():
+    if tile["low_block"][0] == tile["high_block"][0]:
         left, right = np.nonzero(directions @ directions.T >= min_cosine)
         return left[left < right], right[left < right]
     split = np.searchsorted(blocks, blocks[0], side="right")
@@ -232,6 +249,15 @@ def _close_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, n
     return left, right + split
 
 
+def _probes_so_far(tile: pa.RecordBatch, n_probes: int) -> np.ndarray:
+    """Keys by vector, table and probe, up to the tile's table. Those left behind match no other."""
+    numbers = tile["probe_nos"].flatten().to_numpy()
+    n_tables = numbers.max() // n_probes + 1
+    keys = np.repeat(-1 - np.arange(len(tile))[:, None], n_tables * n_probes, axis=1)
+    keys[owners(offsets_of(tile["probes"])), numbers] = tile["probes"].flatten().to_numpy()
+    return keys.reshape(len(tile), n_tables, n_probes)
+
+
 def _first_met_here(
     left: np.ndarray, right: np.ndarray, probes: np.ndarray, bucket: int
 ) -> tuple[np.ndarray, np.ndarray]:
