@@ -5,7 +5,9 @@ short lines between the blanks that the layout leaves. Summed over a sliding win
 text lengths surge where the article starts and dive to zero where it ends.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.batches import chunked_udf
 from reelsift.llm.inputs import plain_text
-from reelsift.llm.markup import UNMARKED, Line, page_lines
+from reelsift.llm.markup import ARTICLE, UNMARKED, Line, page_lines
+
+_MENU_LINES = 3
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,7 @@ class LineBlocks:
 
     def main_text(self, html: str) -> str:
         """The lines from the foot of the first surge to the dive after the last one."""
-        texts, lengths = _profile(page_lines(html))
+        lines, lengths = _profile(page_lines(html))
         sums = np.convolve([0, *lengths, 0], np.ones(self.window_lines, np.int64))
         if not sums.any():
             return ""
@@ -35,7 +39,7 @@ class LineBlocks:
         dives = np.flatnonzero(sums == 0)
         start = dives[dives < surges[0]][-1]
         end = dives[dives > surges[-1]][0] - self.window_lines
-        return "\n".join(filter(None, texts[start:end]))
+        return "\n".join(_between_menus(lines[start:end]))
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -54,7 +58,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _profile(lines: list[Line]) -> tuple[list[str], list[int]]:
+def _profile(lines: list[Line]) -> tuple[list[Line], list[int]]:
     """The lines that may be main text, and the length that each counts for.
 
     Links count for nothing, unless the markup names a main part. Then the rest of the page is
@@ -62,7 +66,17 @@ def _profile(lines: list[Line]) -> tuple[list[str], list[int]]:
     """
     zone = max((line.zone for line in lines if line.n_unlinked), default=UNMARKED)
     if zone == UNMARKED:
-        return [line.text for line in lines], [line.n_unlinked for line in lines]
+        return lines, [line.n_unlinked for line in lines]
     gapless = (line for line in lines if line.text or line.zone < zone)
-    texts = [line.text if line.zone >= zone else "" for line in gapless]
-    return texts, [len(text) for text in texts]
+    inside = [line if line.zone >= zone else line._replace(text="") for line in gapless]
+    return inside, [len(line.text) for line in inside]
+
+
+def _between_menus(lines: list[Line]) -> Iterator[str]:
+    """The texts, but for a list of links at either end that no article element vouches for."""
+    filled = (line for line in lines if line.text)
+    by_kind = groupby(filled, lambda line: not line.n_unlinked and line.zone < ARTICLE)
+    runs = [(is_links, [line.text for line in run]) for is_links, run in by_kind]
+    for number, (is_links, texts) in enumerate(runs):
+        if not is_links or len(texts) < _MENU_LINES or 0 < number < len(runs) - 1:
+            yield from texts

@@ -18,6 +18,7 @@ _CONTAINERS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _LAID_OUT_IN_CELLS = frozenset("div h1 h2 h3 p".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
@@ -31,6 +32,12 @@ _FURNITURE_WORDS = frozenset(
     reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+# Headings of readers' comments in English, German, French and Spanish, perhaps with their number.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? |user )?comments|(?:leser)?kommentare|commentaires|comentarios)"
+    r"(?: ?\(\d+\))?:?|\d+ (?:comment|reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
@@ -59,13 +66,15 @@ class _Element(NamedTuple):
     zone: int
     block: str
     in_link: bool
+    first_line: int
 
 
 def page_lines(html: str) -> list[Line]:
     """One line per block of text, and a blank one wherever a container opens or closes.
 
-    Scripts, styles, forms and furniture give no text. Unclosed and stray tags are tolerated, and
-    the time taken is linear in the length of the page.
+    Scripts, styles, forms and furniture give no text, and no blank parts a headline from what
+    follows it. Unclosed and stray tags are tolerated, and the time taken is linear in the length
+    of the page.
     """
     parts = _TOKEN.split(html)
     page = _read(parts, _FURNITURE_WORDS)
@@ -94,7 +103,8 @@ class _Page:
         self.furniture_words = furniture_words
         self.last_marks = self.marks_around_article = frozenset()
         self.lines: list[Line] = []
-        self.stack = [_Element("", UNMARKED, "", False)]
+        self.stack = [_Element("", UNMARKED, "", False, 0)]
+        self.after_headline = False
         self.n_open = Counter()
         self.pending: list[tuple[str, _Element]] = []
 
@@ -106,9 +116,11 @@ class _Page:
         if self.pending:
             if line := " ".join("".join(text for text, _ in self.pending).split()):
                 linked = sum(len(text) + 1 for text, element in self.pending if element.in_link)
-                self.lines.append(Line(line, max(len(line) - linked, 0), self.pending[-1][1].zone))
+                _, last = self.pending[-1]
+                self.lines.append(Line(line, max(len(line) - linked, 0), last.zone))
+                self.after_headline = last.block == "h1" and not linked
             self.pending = []
-        if tag in _CONTAINERS:
+        if tag in _CONTAINERS and not self.after_headline:
             self.lines.append(Line("", 0, self.stack[-1].zone))
 
     def open(self, name: str, attributes: str) -> None:
@@ -125,8 +137,11 @@ class _Page:
             parent = self.stack[-1]
             zone = self._zone(name, attributes, parent.zone)
             in_link = parent.in_link or (name == "a" and "href" in attributes.lower())
-            self.stack.append(_Element(name, zone, name if is_block else parent.block, in_link))
+            block = name if is_block else parent.block
+            self.stack.append(_Element(name, zone, block, in_link, len(self.lines)))
             self.n_open[name] += 1
+            # A headline above the menu is the name of the site.
+            self.after_headline &= name != "nav"
 
     def close(self, name: str) -> None:
         if name in _PARAGRAPHS or name in _CONTAINERS:
@@ -138,6 +153,16 @@ class _Page:
                 self._leave_gap()
             if closed.name == name:
                 break
+        if name in _SUBHEADINGS:
+            self._set_comments_aside()
+
+    def _set_comments_aside(self) -> None:
+        """A box that opens with a heading like "3 comments" is furniture, whatever its class."""
+        box = self.stack[-1]
+        is_first = len(self.lines) == box.first_line + 1 and box.name in ("div", "section")
+        if is_first and _COMMENTS_HEADING.fullmatch(self.lines[-1].text):
+            self.lines.pop()
+            self.stack[-1] = box._replace(zone=FURNITURE)
 
     def _leave_gap(self) -> None:
         """A table cell that holds paragraphs is layout, and stands apart like two containers."""
