@@ -13,7 +13,7 @@ from pyspark.ml.feature import (
     Tokenizer,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.text import or_empty, strip_markup, strip_punctuation, unicode_words
@@ -113,7 +113,7 @@ class Vocabulary:
         names, idf = (self.names, self.idf) if self.names else ([":"], [0.0])
         stages = [
             SQLTransformer(statement=f"SELECT *, concat({', '.join(named)}) terms FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(names, "terms", "term_counts"),
+            _term_counter(names).setInputCol("terms").setOutputCol("term_counts"),
             ElementwiseProduct(
                 scalingVec=Vectors.dense(idf), inputCol="term_counts", outputCol="tfidf"
             ),
@@ -132,6 +132,13 @@ def tfidf_entries(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.vectorizer().transform(tokens).select("question_id", F.inline(entries))
 
 
+def _term_counter(names: list[str]) -> CountVectorizerModel:
+    """Hands the terms, which hold no spaces, to the JVM at once. ``from_vocabulary`` sends each."""
+    jvm = SparkSession.active()._jvm
+    terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(names))
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+
+
 def _term_counts(tokens: DataFrame, field: str) -> DataFrame:
     # A question's distinct terms follow its tokens, so both counts come from one aggregation.
     column = f"{field}_tokens"
