@@ -6,6 +6,7 @@ LSH for Angular Distance", 2015.
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 
@@ -13,6 +14,8 @@ N_AXES = 64
 _N_ROTATIONS = 3
 _VECTORS_PER_BUCKET = 1 / 512
 _N_TRIAL_PAIRS = 4000
+# Three levels of Hadamard butterflies as one matrix, whose corners are those of fewer levels.
+_BUTTERFLIES = reduce(np.kron, [np.array([[1, 1], [1, -1]], np.float32)] * 3)
 
 
 @dataclass(frozen=True)
@@ -82,15 +85,20 @@ def rotate(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Turn column vectors by three random sign flips, each with a fast Hadamard transform."""
     width = len(columns)
     for _ in range(_N_ROTATIONS):
-        columns = columns * (random.choice([-1, 1], (width, 1)) / math.sqrt(width)).astype("f4")
-        for level in range(width.bit_length() - 1):
-            upper, lower = columns.reshape(1 << level, 2, -1).swapaxes(0, 1)
-            difference = upper - lower
-            upper += lower
-            lower[:] = difference
+        signs = random.choice([-1, 1], (width, 1)) / math.sqrt(width)
+        columns = _fast_hadamard(columns * signs.astype(np.float32))
     return columns
 
 
+def _fast_hadamard(columns: np.ndarray) -> np.ndarray:
+    width, n_parts = len(columns), 1
+    while n_parts < width:
+        radix = min(len(_BUTTERFLIES), width // n_parts)
+        columns = _BUTTERFLIES[:radix, :radix] @ columns.reshape(n_parts, radix, -1)
+        n_parts *= radix
+    return columns.reshape(width, -1)
+
+
 def _nearest_vertices(columns: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's ``n`` nearest signed axes, and its coordinates along them."""
     magnitudes = np.abs(columns.T, order="C")

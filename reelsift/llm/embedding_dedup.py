@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from reelsift.functions.sampling import hash_bucket
 from reelsift.llm.batches import (
     chunked_udf,
+    key_values,
     list_array,
     lists_as_rows,
     offsets_of,
     owners,
     rows_as_lists,
+    run_bounds,
     whole_groups,
 )
 from reelsift.llm.components import connected_components, local_roots
@@ -39,6 +41,7 @@ BLOCK_VECTORS = 512
 # A vector, one other that it reaches, and how many of its links this row stands for.
 _LINKS = "node bigint, other bigint, n bigint"
 _TILE = ("bucket", "low_block", "high_block")
+_ROUNDING = 1e-6
 
 
 def similar_embeddings(
@@ -63,7 +66,7 @@ def similar_embeddings(
 
     def build() -> DataFrame:
         rows = identified(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id")
-        vectors = rows.withColumn("digest", _digest(F.col("embedding").cast("array<double>")))
+        vectors = rows.withColumn("digest", _digest(F.col("embedding")))
         index = CrossPolytope.tuned(rows.count(), min_cosine, recall)
         originals = materialize(_hashed_originals(vectors, index))
         calls = materialize(_calls_with_company(originals, index))
@@ -78,10 +81,10 @@ def similar_embeddings(
 
 def _digest(vector: Column) -> Column:
     """A 128-bit hash of a vector that has a direction; otherwise null."""
-    peak = F.greatest(F.array_max(vector), -F.array_min(vector))
-    is_whole = ~F.array_contains(vector, float("nan"))
+    peak = F.greatest(F.array_max(vector), -F.array_min(vector).cast("double"))
+    is_whole = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
     halves = [F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")]
-    return F.when(is_whole & (peak > 0) & (peak < float("inf")), F.struct(*halves))
+    return F.when(is_whole & (peak > 0) & (peak < math.inf), F.struct(*halves))
 
 
 def _unit_vectors(vectors: pa.Array) -> pa.Array:
@@ -154,7 +157,7 @@ def _clique_links(
         .groupBy("crowd")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("center"))
     )
-    half_angle = math.acos(min_cosine) / 2 * (1 - 1e-6)
+    half_angle = math.acos(min_cosine) / 2 * (1 - _ROUNDING)
     least = math.cos(half_angle) * F.sqrt(_dot("center", "center"))
     near = members.join(materialize(centers), "crowd").where(_dot("direction", "center") > least)
     inside = materialize(near.select("vec_id", "n_copies", "crowd"))
@@ -222,7 +225,8 @@ def _tiles(originals: DataFrame, places: DataFrame, index: CrossPolytope) -> Dat
 def _link_tiles(
     batches: Iterator[pa.RecordBatch], index: CrossPolytope, min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
-    for tile in whole_groups(batches, *_TILE):
+    promising = (_without_chance_pairs(batch, min_cosine) for batch in batches)
+    for tile in whole_groups(promising, *_TILE):
         left, right = _close_pairs(tile, min_cosine)
         cliques = tile["clique"].to_numpy()
         is_new = cliques[left] != cliques[right]
@@ -239,6 +243,19 @@ def _link_tiles(
         yield pa.record_batch({"node": ids, "other": roots, "n": n_links}).filter(n_links > 0)
 
 
+def _without_chance_pairs(batch: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
+    """Most tiles hold just two vectors, which are far apart. Those are dismissed all at once.
+
+    The tiles at either end of the batch stay, since they may go on in another one.
+    """
+    bounds = np.array(run_bounds(key_values(batch, *_TILE))[1:-1], np.int64)
+    firsts = bounds[:-1][np.diff(bounds) == 2]
+    one, other = (_unit_vectors(batch["embedding"].take(firsts + step)) for step in (0, 1))
+    products = one.flatten().to_numpy() * other.flatten().to_numpy()
+    apart = firsts[np.add.reduceat(products, offsets_of(one)[:-1]) < min_cosine - _ROUNDING]
+    return batch.take(np.delete(np.arange(len(batch)), np.append(apart, apart + 1)))
+
+
 def _close_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     directions, blocks = _directions(tile["embedding"]), tile["block"].to_numpy()
     if tile["low_block"][0] == tile["high_block"][0]:

@@ -10,8 +10,10 @@ from reelsift.llm.cross_polytope import CrossPolytope, rotate, visits
 from reelsift.llm.embedding_dedup import similar_embeddings
 from reelsift.sources.tables import local_table
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tests.support.settings import NO_BROADCASTS, spark_settings
 
 SCHEMA = "vec_id bigint, embedding array<double>"
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "61"}
 
 
 def units(vectors):
@@ -45,8 +47,17 @@ def test_recall_at_the_threshold_holds_for_any_table_size(n_vectors, width):
     assert share_found(one, other[::-1]) < 0.02
 
 
-@pytest.mark.parametrize("block_vectors", [512, 16])
-def test_links_equal_those_of_brute_force(spark, block_vectors):
+def test_no_bucket_is_shared_between_tables_or_lengths():
+    random, index = np.random.default_rng(4), CrossPolytope(axes=(4, 5), n_tables=3)
+    by_length = (index.probes(units(random.normal(size=(500, width)))) for width in (63, 64))
+    tables = [set(table.ravel()) for probes in by_length for table in probes.swapaxes(0, 1)]
+    assert len(set.union(*tables)) == sum(map(len, tables)) == 2 * 3 * 8 * 10
+
+
+@pytest.mark.parametrize(
+    ("block_vectors", "settings"), [(512, SMALL_BATCHES), (16, NO_BROADCASTS)]
+)
+def test_links_equal_those_of_brute_force(spark, block_vectors, settings):
     random = np.random.default_rng(2)
     lone = units(random.normal(size=(300, 64)))
     crowd = at_cosine(lone[[0] * 150], 0.973, random)
@@ -58,7 +69,8 @@ def test_links_equal_those_of_brute_force(spark, block_vectors):
     roots = smallest_reachable(range(len(vectors)), np.argwhere(linked))
 
     table = local_table(spark, list(enumerate(vectors)), SCHEMA)
-    found = similar_embeddings(table, recall=1 - 1e-7, block_vectors=block_vectors)
+    with spark_settings(spark, settings):
+        found = similar_embeddings(table, recall=1 - 1e-7, block_vectors=block_vectors)
     expected = [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]
     assert sorted(found.collect()) == expected
 
