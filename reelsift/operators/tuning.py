@@ -20,7 +20,9 @@ FOLD = "fold_no"
 
 
 class NothingToLearn(ValueError):
-    """There are no rows to fit a model on."""
+    """There are no rows to fit a model on. ``unscored`` holds those that waited for it, if any."""
+
+    unscored: DataFrame | None = None
 
 
 @dataclass(frozen=True)

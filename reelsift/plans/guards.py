@@ -2,7 +2,8 @@
 
 import functools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,11 @@ log = logging.getLogger(__name__)
 
 
 def empty_without_training_rows(schema: str) -> Callable:
-    """Make a job warn and return no rows of ``schema``, so that an empty day fails no schedule."""
+    """Make a job that cannot fit its model warn, so that an empty day fails no schedule.
+
+    It returns the rows that it named by ``awaiting_model``, with null in the other columns of
+    ``schema``, or else no rows.
+    """
 
     def decorate(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         @functools.wraps(job)
@@ -21,9 +26,22 @@ def empty_without_training_rows(schema: str) -> Callable:
             try:
                 return job(spark, *args, **kwargs)
             except NothingToLearn as reason:
-                log.warning("%s has no result: %s", job.__name__, reason)
-                return local_table(spark, [], schema)
+                log.warning("%s has no model: %s", job.__name__, reason)
+                empty = local_table(spark, [], schema)
+                if reason.unscored is None:
+                    return empty
+                return empty.unionByName(reason.unscored, allowMissingColumns=True)
 
         return guarded
 
     return decorate
+
+
+@contextmanager
+def awaiting_model(rows: DataFrame) -> Iterator[None]:
+    """Name the rows that a job returns without predictions if the block has nothing to learn."""
+    try:
+        yield
+    except NothingToLearn as reason:
+        reason.unscored = rows
+        raise

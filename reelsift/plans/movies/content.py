@@ -9,7 +9,7 @@ from reelsift.operators.movies.content import (
     inverse_document_frequencies,
     rated_movie_terms,
 )
-from reelsift.plans.guards import empty_without_training_rows
+from reelsift.plans.guards import awaiting_model, empty_without_training_rows
 from reelsift.plans.movies.inputs import load_pairs, load_split
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import read_table
@@ -39,8 +39,9 @@ def movie_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_cold_start_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a rating for every catalogue movie that nobody has rated yet."""
     pairs, movies = load_pairs(spark, data_dir), read_table(spark, data_dir, "movies")
-    model = fit_content_model(pairs, movies, [COLD_START_REG_PARAM], n_folds=1)
     unrated = movies.join(pairs.select("movie_id").distinct(), "movie_id", "left_anti")
+    with awaiting_model(unrated.select("movie_id", "title")):
+        model = fit_content_model(pairs, movies, [COLD_START_REG_PARAM], n_folds=1)
     return model.score_movies(unrated).select("movie_id", "title", "prediction")
 
 
@@ -57,7 +58,8 @@ def content_regression_job(
     outputs = Outputs(spark, output_dir)
     split = load_split(spark, data_dir, sample_percent, CONTENT_SPLIT_SEED)
     movies = read_table(spark, data_dir, "movies")
-    model = fit_content_model(split.train, movies)
+    with awaiting_model(split.held_out.select("user_id", "movie_id", "rating")):
+        model = fit_content_model(split.train, movies)
     outputs.report("search", model.search.to_table(spark, "reg_param double", "rmse"))
 
     (reg_param,) = model.search.best

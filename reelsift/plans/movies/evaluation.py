@@ -20,7 +20,7 @@ from reelsift.operators.movies.evaluation import (
 from reelsift.operators.movies.factorization import AlsSetting, RatingMatrix
 from reelsift.operators.movies.item_cf import predict_per_user
 from reelsift.operators.movies.neighbors import nearest_neighbors
-from reelsift.plans.guards import empty_without_training_rows
+from reelsift.plans.guards import awaiting_model, empty_without_training_rows
 from reelsift.plans.movies.inputs import load_split
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.tables import read_table
@@ -86,5 +86,8 @@ def recommender_comparison_job(
         predictions = outputs.table(f"{model}_predictions", recommenders[model]())
         return regression_metrics(predictions).select(F.lit(model).alias("model"), "*")
 
-    comparison = reduce(DataFrame.union, map_concurrently(spark, errors, recommenders))
+    totals = split.held_out.agg(F.count("*").alias("n_total"), F.lit(0).alias("n_scored"))
+    unscored = totals.where("n_total > 0").withColumn("model", F.explode(F.lit([*recommenders])))
+    with awaiting_model(unscored):
+        comparison = reduce(DataFrame.union, map_concurrently(spark, errors, recommenders))
     return outputs.report("comparison", comparison)
