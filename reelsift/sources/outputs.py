@@ -5,8 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsift.sources.files import write_once
 from reelsift.sources.stored_table import StoredTable
-from reelsift.workspace import new_folder
+from reelsift.workspace import new_folder, scratch_scope
 
 LOGGED_ROWS = 50
 
@@ -34,6 +35,14 @@ class Outputs:
         log.info("wrote %s", path)
         return self.spark.read.format(format).schema(rows.schema).load(path)
 
+    def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``<name>.parquet``, built only if no earlier run in this folder finished it."""
+        path = self.path(f"{name}.parquet")
+        with scratch_scope(self.spark):
+            write_once(self.spark, path, lambda draft: build().write.parquet(draft))
+        log.info("%s is complete", path)
+        return self.spark.read.parquet(path)
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that is meant for people, and show its first rows in the log."""
         written = self.table(name, rows)
