@@ -6,19 +6,26 @@ full, and no documents give no rows. The quality stage judges every row; from th
 rows without an id are left out and a repeated id counts once, as ``inputs.identified`` describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.llm.exact_dedup import exact_duplicates, without_white_space
 from reelsift.llm.inputs import identified, read_corpus, trusted_documents
 from reelsift.llm.near_dedup import near_duplicates
-from reelsift.llm.packing import pack_documents
+from reelsift.llm.packing import pack_documents, padded_sequences
 from reelsift.llm.quality import MIN_SCORE, fit_quality_model
 from reelsift.llm.queries import SEPARATOR_ID, TOKENIZER_FILE
+from reelsift.llm.stages import funnel, pin_inputs, run_stages
 from reelsift.llm.vocabulary import read_tokenizer, tokenizer_file
 from reelsift.operators.keyed import lookup_table
+from reelsift.session import build_session
+from reelsift.sources.outputs import Outputs
 from reelsift.workspace import materialize, materialize_only
 
+PADDING_ID = 0
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without trusted labels it rejects none."""
@@ -65,6 +72,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize_only(spark, apply_stages)
 
 
+def build_corpus(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write every stage's result, the padded ``sequences`` and the ``funnel``, which is returned.
+
+    Each table appears whole or not at all. After a failure, a run with the same folders goes on
+    with the first table that is missing, and fails if the input files have changed since.
+    """
+    outputs = Outputs(spark, output_dir)
+    pin_inputs(outputs, data_dir, ["documents", "labels"])
+    results = run_stages(outputs, data_dir, STAGES)
+    outputs.table_once("sequences", lambda: padded_sequences(results["packing"], PADDING_ID))
+    return outputs.table_once("funnel", lambda: funnel(results)).orderBy("stage_no")
+
+
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     dropped = lookup_table(verdicts.where(~F.col("kept")).select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="where to write, or a run to resume")
+    options = parser.parse_args()
+    build_corpus(build_session("corpus pipeline"), options.input, options.output).show()
