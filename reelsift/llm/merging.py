@@ -2,6 +2,7 @@
 
 import heapq
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,12 +12,21 @@ from reelsift.llm.batches import binary_array, bytes_of, chunks, offsets_of
 from reelsift.llm.pretokenizer import Pretokenizer
 from reelsift.llm.vocabulary import Vocabulary
 
-MAX_CACHED_SLICES = 300_000
+MAX_CACHED_SLICES = 100_000
+_DECAY = 0.9
 _MAX_SHORT_BYTES = 48
 _SCAN_BYTES = 1 << 17
 _NO_RANK = np.iinfo(np.int32).max
 
 
+class _Cache(NamedTuple):
+    """Distinct slices, their packed ids, and their uses, of which older ones count for less."""
+
+    slices: pa.Array
+    ids: pa.Array
+    uses: np.ndarray
+
+
 class Encoder:
     """Byte-level BPE: the pair of least rank merges first, and of equal pairs the leftmost.
 
@@ -26,7 +36,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, pretokenizer: Pretokenizer):
         self.vocabulary = vocabulary
         self.pretokenizer = pretokenizer
-        self._cache: dict[bytes, bytes] = {}
+        self._cache: _Cache | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the offsets of each text's ids."""
@@ -35,40 +45,57 @@ class Encoder:
             starts.append(self.pretokenizer.slice_starts(part) + n_bytes)
             n_bytes += len(bytes_of(part))
         bounds = np.concatenate([*starts, [n_bytes]])
-        slices = binary_array(bytes_of(texts), bounds).dictionary_encode()
-        distinct = slices.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(slices.indices)
+        packed = self._packed_ids(binary_array(bytes_of(texts), bounds))
         first_slices = np.searchsorted(bounds, offsets_of(texts))
         return bytes_of(packed).view(np.int32), offsets_of(packed)[first_slices] // 4
 
-    def _packed_ids(self, slices: list[bytes]) -> list[bytes]:
-        """The 32-bit ids of each slice as bytes. Short slices are remembered."""
-        if not 0 < len(self._cache) <= MAX_CACHED_SLICES + len(self._whole_tokens):
-            self._cache = dict(self._whole_tokens)
-        known = list(map(self._cache.get, slices))
-        new = [piece for piece, ids in zip(slices, known) if ids is None]
-        merged = self._merge_short([piece for piece in new if len(piece) <= _MAX_SHORT_BYTES])
-        self._cache.update(merged)
-        return [
-            ids or merged.get(piece) or self._merge_long(piece) for piece, ids in zip(slices, known)
-        ]
-
-    def _merge_short(self, slices: list[bytes]) -> dict[bytes, bytes]:
+    def _packed_ids(self, slices: pa.Array) -> pa.Array:
+        """The 32-bit ids of each slice as bytes. The short slices used most of late are remembered.
+
+        The cached slices are numbered first, so those with higher numbers are the ones to merge.
+        """
+        cache = self._cache or self._whole_tokens
+        n_cached = len(cache.slices)
+        numbered = pa.concat_arrays([cache.slices, slices]).dictionary_encode()
+        distinct, numbers = numbered.dictionary, numbered.indices[n_cached:]
+        ids = pa.concat_arrays([cache.ids, self._merge(distinct[n_cached:])])
+
+        is_short = np.diff(offsets_of(distinct)) <= _MAX_SHORT_BYTES
+        uses = np.where(is_short, np.bincount(numbers.to_numpy(), minlength=len(distinct)), 0.0)
+        uses[:n_cached] += _DECAY * cache.uses
+        kept, room = np.flatnonzero(uses), MAX_CACHED_SLICES + len(self._whole_tokens.slices)
+        if len(kept) > room:
+            kept = np.sort(np.argpartition(-uses, room)[:room])
+        self._cache = _Cache(distinct.take(kept), ids.take(kept), uses[kept])
+        return ids.take(numbers)
+
+    def _merge(self, slices: pa.Array) -> pa.Array:
+        """The packed ids of each slice. They are first written over the places of its bytes."""
+        data, offsets = bytes_of(slices), offsets_of(slices)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        is_short = lengths <= _MAX_SHORT_BYTES
+        merged = self._merge_short(data, starts[is_short], lengths[is_short])
+        for start, length in zip(starts[~is_short], lengths[~is_short]):
+            ids = self._merge_long(data[start : start + length])
+            merged[start : start + len(ids)] = ids
+        filled = np.flatnonzero(merged >= 0)
+        return _packed(merged[filled], np.searchsorted(filled, offsets))
+
+    def _merge_short(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge many slices at once, as the rows of a matrix that loses one column per step.
 
-        A slice joins when the matrix is as wide as it is long, and leaves when no pair merges.
+        A slice joins when the matrix is as wide as it is long, and leaves when no pair merges. The
+        result has its ids from its start on, and -1 in all other places of ``data``.
         """
-        pieces, data = np.array(slices, object), np.frombuffer(b"".join(slices), np.uint8)
-        lengths = np.fromiter(map(len, slices), np.int64, len(slices))
-        starts, longest = np.cumsum(lengths) - lengths, lengths.max(initial=0)
-        merged, rows, ids = {}, np.empty(0, np.int64), np.empty((0, longest), np.int32)
+        merged, longest = np.full(len(data), -1, np.int32), lengths.max(initial=0)
+        rows, ids = np.empty(0, np.int64), np.empty((0, longest), np.int32)
         for width in range(longest, 0, -1):
             joining = np.flatnonzero(lengths == width)
             rows = np.concatenate([rows, joining])
             ids = np.vstack([ids, self._byte_ids[data[starts[joining, None] + np.arange(width)]]])
             merges = self._merge_numbers(ids[:, :-1], ids[:, 1:])
             done = (merges < 0).all(axis=1)
-            merged.update(zip(pieces[rows[done]], ids[done].view(f"V{4 * width}")[:, 0].tolist()))
+            merged[starts[rows[done], None] + np.arange(width)] = ids[done]
             if width > 1:
                 rows, ids, merges = rows[~done], ids[~done], merges[~done]
                 places = self._outcomes[0][merges].argmin(axis=1)[:, None]
@@ -77,9 +104,9 @@ class Encoder:
                 np.put_along_axis(ids, places, results, axis=1)
         return merged
 
-    def _merge_long(self, piece: bytes) -> bytes:
+    def _merge_long(self, piece: np.ndarray) -> list[int]:
         """Merge one slice of any length in n log n steps, with a heap over a linked list."""
-        ids = [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), None]
+        ids = [*self._byte_ids[piece].tolist(), None]
         before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
         heap = []
 
@@ -97,7 +124,7 @@ class Encoder:
                 after[left], before[after[right]] = after[right], left
                 offer(before[left], left)
                 offer(left, after[left])
-        return np.array([id_ for id_ in ids if id_ is not None], np.int32).tobytes()
+        return [id_ for id_ in ids if id_ is not None]
 
     def _merge_numbers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The row of the vocabulary's merges for each pair of ids, or -1."""
@@ -122,9 +149,18 @@ class Encoder:
         return np.array([self.vocabulary.tokens.index(bytes([b])) for b in range(256)], np.int32)
 
     @cached_property
-    def _whole_tokens(self) -> dict[bytes, bytes]:
+    def _whole_tokens(self) -> _Cache:
+        """The slices that are never merged. Their endless uses keep them in the cache."""
         tokens = self.vocabulary.tokens if self.vocabulary.whole_slices else []
-        return dict(zip(tokens, np.arange(len(tokens), dtype=np.int32).view("V4").tolist()))
+        slices = pa.array(tokens, pa.binary())
+        ids = np.flatnonzero(np.diff(offsets_of(slices))).astype(np.int32)
+        packed = _packed(ids, np.arange(len(ids) + 1))
+        return _Cache(slices.take(ids), packed, np.full(len(ids), np.inf))
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
