@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.sampling import hash_bucket
 from reelsift.llm.inputs import plain_text
 from reelsift.operators.keyed import lookup_table
+from reelsift.operators.ordered import number_rows
+from reelsift.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 SEGMENT_TURNS = 1024
+_TURN_ORDER = ("turn", "role", "text")
 
 
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
@@ -21,9 +23,10 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     ``n_turns``, ``text`` and the mask ``loss_spans``: where the speaker's own words and their end
     markers lie, in code points from 0, each span without its ``end``.
 
-    A long dialogue is cut into segments of ``segment_turns`` turn numbers, named by
-    ``first_turn``, each rendered for those who speak in it. Where tied numbers overfill a segment,
-    each number becomes its own, spread over as many a ``part`` as it needs. No turn is lost.
+    So that no row is unbounded, a perspective comes in parts of ``segment_turns`` turns. Joined
+    in the order of ``part``, from 0, their texts are the whole dialogue. Every participant gets
+    every part, without spans where they are silent. Spans count from the start of their part, and
+    ``first_turn`` is the number of turns before it.
 
     Repeated rows count once, tied turns are ordered by speaker and text, and a turn without a
     number is turn 0. A null text is empty, and a long one is whole. A null or blank speaker is the
@@ -38,19 +41,17 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
         role.alias("role"),
         _defused(plain_text("text")).alias("text"),
     )
-    dialogues = (
-        _in_segments(rows, segment_turns)
-        .groupBy("conv_id", "first_turn", "part")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    )
-    participants = F.array_except("turns.role", F.lit([SYSTEM, ""]))
-    rendered = dialogues.withColumn("speaker", F.explode(participants)).withColumn(
-        "messages", F.transform("turns", _message)
-    )
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"))
+    long_ids = lookup_table(sizes.where(F.col("n_rows") > segment_turns).select("conv_id"))
+    parts = _in_one_part(rows.join(long_ids, "conv_id", "left_anti"))
+    if not long_ids.isEmpty():
+        long_rows = rows.join(long_ids, "conv_id", "left_semi")
+        parts = parts.unionByName(_in_parts(long_rows, segment_turns))
+    rendered = parts.withColumn("messages", F.transform("turns", _message))
     pieces = F.transform("messages", lambda each: F.concat(each.header, each.body, F.lit("\n")))
     return rendered.select(
         "conv_id",
-        "first_turn",
+        (F.col("part") * segment_turns).alias("first_turn"),
         "part",
         "speaker",
         F.size("messages").cast("bigint").alias("n_turns"),
@@ -65,19 +66,25 @@ def _defused(text: Column) -> Column:
     return text
 
 
-def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``first_turn`` and ``part``, which cut a dialogue into groups of bounded size."""
-    by_number = rows.withColumn("first_turn", F.col("turn") - F.pmod("turn", F.lit(segment_turns)))
-    n_parts = F.ceil(F.count_distinct(F.xxhash64("turn", "role", "text")) / segment_turns)
-    sizes = by_number.groupBy("conv_id", "first_turn").agg(n_parts.alias("n_parts"))
-    overfull = lookup_table(sizes.where(F.col("n_parts") > 1))
-    fits = F.col("n_parts").isNull()
-    return by_number.join(overfull, ["conv_id", "first_turn"], "left").withColumns(
-        {
-            "first_turn": F.when(fits, F.col("first_turn")).otherwise(F.col("turn")),
-            "part": F.when(fits, 0).otherwise(hash_bucket(["role", "text"], F.col("n_parts"))),
-        }
-    )
+def _in_one_part(rows: DataFrame) -> DataFrame:
+    """What ``_in_parts`` gives for dialogues that fit one part, with a single shuffle."""
+    dialogues = rows.groupBy("conv_id").agg(_ordered_turns())
+    participants = F.array_except("turns.role", F.lit([SYSTEM, ""]))
+    part = F.lit(0).cast("bigint").alias("part")
+    return dialogues.select("conv_id", part, "turns", F.explode(participants).alias("speaker"))
+
+
+def _in_parts(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part`` of a dialogue, once for every ``speaker`` of the dialogue."""
+    numbered = number_rows(rows.distinct(), ["conv_id"], _TURN_ORDER, "position")
+    part = F.expr(f"position div {segment_turns}").alias("part")
+    speakers = rows.select("conv_id", F.col("role").alias("speaker"))
+    participants = materialize(speakers.where(~F.col("speaker").isin(SYSTEM, "")).distinct())
+    return numbered.groupBy("conv_id", part).agg(_ordered_turns()).join(participants, "conv_id")
+
+
+def _ordered_turns() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
 
 
 def _message(turn: Column) -> Column:

@@ -75,19 +75,21 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
-# For dialogues whose tied turn numbers overfill no segment.
 CHAT_PERSPECTIVES = r"""
-WITH turns AS (
-    SELECT DISTINCT conv_id, coalesce(turn, 0) AS turn_no, (turn_no >> 10) * 1024 AS first_turn,
+WITH distinct_turns AS (
+    SELECT DISTINCT conv_id, coalesce(turn, 0) AS turn_no,
            trim(regexp_replace(coalesce(role, ''), '\s+', ' ', 'g')) AS author,
-           regexp_replace(coalesce(text, ''), '<(\|im_(?:start|end)\|>)', '<\\\1', 'g')
-               || '<|im_end|>' AS body,
-           coalesce(text, '') AS words
+           regexp_replace(coalesce(text, ''), '<(\|im_(?:start|end)\|>)', '<\\\1', 'g') AS words
     FROM conversations WHERE conv_id IS NOT NULL
 ),
+turns AS (
+    SELECT *, words || '<|im_end|>' AS body,
+           (row_number() OVER (PARTITION BY conv_id ORDER BY turn_no, author, words) - 1) // 1024
+               AS part
+    FROM distinct_turns
+),
 speakers AS (
-    SELECT DISTINCT conv_id, first_turn, author AS speaker FROM turns
-    WHERE author NOT IN ('system', '')
+    SELECT DISTINCT conv_id, author AS speaker FROM turns WHERE author NOT IN ('system', '')
 ),
 messages AS (
     SELECT *, '<|im_start|>' || CASE author WHEN speaker THEN 'assistant'
@@ -95,19 +97,19 @@ messages AS (
                                             WHEN '' THEN 'user name=unknown'
                                             ELSE 'user name=' || author END
               || chr(10) || body || chr(10) AS message
-    FROM turns JOIN speakers USING (conv_id, first_turn)
+    FROM turns JOIN speakers USING (conv_id)
 ),
 placed AS (
     SELECT *, (sum(length(message)) OVER (
-        PARTITION BY conv_id, first_turn, speaker ORDER BY turn_no, author, words) - 1)::BIGINT
+        PARTITION BY conv_id, part, speaker ORDER BY turn_no, author, words) - 1)::BIGINT
         AS body_end
     FROM messages
 )
-SELECT conv_id, first_turn, 0 AS part, speaker, count(*) AS n_turns,
+SELECT conv_id, part * 1024 AS first_turn, part, speaker, count(*) AS n_turns,
        string_agg(message, '' ORDER BY body_end) AS text,
-       list({'start': body_end - length(body), 'end': body_end} ORDER BY body_end)
-           FILTER (author = speaker) AS loss_spans
-FROM placed GROUP BY conv_id, first_turn, speaker
+       coalesce(list({'start': body_end - length(body), 'end': body_end} ORDER BY body_end)
+           FILTER (author = speaker), []) AS loss_spans
+FROM placed GROUP BY conv_id, part, speaker
 """
 
 EXACT_DUPLICATE_GROUPS = r"""

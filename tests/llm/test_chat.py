@@ -9,6 +9,7 @@ from reelsift.llm.queries import chat_perspectives
 from reelsift.sources.tables import local_table
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import add_rows
 
 
 def rotated(spark, rows, **options):
@@ -49,6 +50,33 @@ def test_endless_and_tied_dialogues_are_cut_without_losing_a_turn(spark):
     assert trained == Counter(text for *_, text in rows)
 
 
+def test_one_tie_in_a_full_part_leaves_the_dialogue_whole(spark, tmp_path):
+    rows = [(1, 0, "system", "Be brief."), (1, 5, "cy", "tied")]
+    rows += [(1, n, "ann" if n % 2 else "bo", f"text {n}") for n in range(1, 1_024)]
+    examples = rotated(spark, rows)
+    assert [(row.first_turn, row.part, row.speaker, row.n_turns) for row in examples] == [
+        (1_024 * part, part, speaker, n_turns)
+        for part, n_turns in enumerate([1_024, 1])
+        for speaker in ("ann", "bo", "cy")
+    ]
+    add_rows(tmp_path, "conversations", rows)
+    folder = str(tmp_path)
+    assert_matches_sql(chat_perspectives(spark, folder), sql.CHAT_PERSPECTIVES, folder)
+
+
+def test_the_parts_of_every_perspective_join_into_the_whole_dialogue(spark, many_slices):
+    rows = [(1, None, "system", "Be brief."), (1, 1, "early", "Hi"), (1, 10**12, "late", "Bye")]
+    rows += [(1, 7 * (n // 15), f"speaker{n % 3}", f"text {n}") for n in range(45)] * 2
+    rows += [(2, 5, "ann", "far"), (2, 5_000, "bo", "apart"), *[(3, 0, "ann", "again")] * 20]
+    parts, wholes = rotated(spark, rows, segment_turns=10), rotated(spark, rows)
+    assert [whole.n_turns for whole in wholes] == [48] * 5 + [2, 2, 1]
+    for whole in wholes:
+        own = [row for row in parts if (row.conv_id, row.speaker) == (whole.conv_id, whole.speaker)]
+        assert "".join(row.text for row in own) == whole.text
+        assert [text for row in own for text in trained_on(row)] == trained_on(whole)
+        assert max(row.n_turns for row in own) <= 10
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "a", None),
