@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.batches import chunked_udf
 from reelsift.llm.inputs import plain_text
-from reelsift.llm.markup import ARTICLE, UNMARKED, Line, page_lines
+from reelsift.llm.markup import ARTICLE, MAIN, UNMARKED, Line, page_lines
 
 _MENU_LINES = 3
 
@@ -31,7 +31,7 @@ class LineBlocks:
 
     def main_text(self, html: str) -> str:
         """The lines from the foot of the first surge to the dive after the last one."""
-        lines, lengths = _profile(page_lines(html))
+        lines, lengths = _profile(page_lines(html), self.window_lines)
         sums = np.convolve([0, *lengths, 0], np.ones(self.window_lines, np.int64))
         if not sums.any():
             return ""
@@ -58,20 +58,45 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _profile(lines: list[Line]) -> tuple[list[Line], list[int]]:
+def _profile(lines: list[Line], window_lines: int) -> tuple[list[Line], list[int]]:
     """The lines that may be main text, and the length that each counts for.
 
-    Links count for nothing, unless the markup names a main part. Then the rest of the page is
-    blank, and the layout inside that part leaves no gaps.
+    Links count for nothing, unless an article or main element holds the main surge. Then the rest
+    of the page is blank, and the layout inside that part leaves no gaps.
     """
-    zone = max((line.zone for line in lines if line.n_unlinked), default=UNMARKED)
+    trusted = (zone for zone in (ARTICLE, MAIN) if _holds_main_surge(lines, zone, window_lines))
+    zone = next(trusted, UNMARKED)
     if zone == UNMARKED:
         return lines, [line.n_unlinked for line in lines]
+    if zone == MAIN:
+        lines = list(_unmarked_outside_main(lines))
     gapless = (line for line in lines if line.text or line.zone < zone)
     inside = [line if line.zone >= zone else line._replace(text="") for line in gapless]
     return inside, [len(line.text) for line in inside]
 
 
+def _holds_main_surge(lines: list[Line], zone: int, window_lines: int) -> bool:
+    """Whether one element of the zone has as much unlinked text as any run of lines outside."""
+    most_inside = most_outside = inside = outside = n_blank = 0
+    for line in lines:
+        if line.zone >= zone:
+            inside, outside = inside + line.n_unlinked, 0
+        elif line.zone >= UNMARKED:
+            # Layout leaves no gaps in a main element, so only an unmarked run ends at a dive.
+            n_blank = 0 if line.n_unlinked or line.zone > UNMARKED else n_blank + 1
+            inside, outside = 0, outside + line.n_unlinked if n_blank < window_lines else 0
+        most_inside, most_outside = max(most_inside, inside), max(most_outside, outside)
+    return most_inside >= max(most_outside, 1)
+
+
+def _unmarked_outside_main(lines: list[Line]) -> Iterator[Line]:
+    """The lines, with no article element vouching for those that lie outside a main element."""
+    for _, group in groupby(lines, lambda line: line.zone == UNMARKED):
+        run = list(group)
+        is_main = any(line.zone == MAIN for line in run)
+        yield from (line if is_main else line._replace(zone=UNMARKED) for line in run)
+
+
 def _between_menus(lines: list[Line]) -> Iterator[str]:
     """The texts, but for a list of links at either end that no article element vouches for."""
     filled = (line for line in lines if line.text)
