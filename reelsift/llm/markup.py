@@ -51,6 +51,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?+""
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUALIFIERS = ("category", "has", "no", "tag", "with")
+# Bare text in a container is a label if it is shorter than this and ends without punctuation.
+_LABEL_CHARS = 20
 
 
 class Line(NamedTuple):
@@ -73,15 +75,15 @@ def page_lines(html: str) -> list[Line]:
     """One line per block of text, and a blank one wherever a container opens or closes.
 
     Scripts, styles, forms and furniture give no text, and no blank parts a headline from what
-    follows it. Unclosed and stray tags are tolerated, and the time taken is linear in the length
-    of the page.
+    follows it. Paragraphs in adjacent containers of one kind are one blank apart. Unclosed and
+    stray tags are tolerated, and the time taken is linear in the length of the page.
     """
     parts = _TOKEN.split(html)
     page = _read(parts, _FURNITURE_WORDS)
     # A wrapper named like ``layout-sidebar`` must not take the page's only text with it.
     if page.marks_around_article and not any(line.n_unlinked for line in page.lines):
         page = _read(parts, _FURNITURE_WORDS - page.marks_around_article)
-    return page.lines
+    return [line for number, line in enumerate(page.lines) if number not in page.spare_blanks]
 
 
 def _read(parts: list[str], furniture_words: frozenset[str]) -> "_Page":
@@ -107,21 +109,26 @@ class _Page:
         self.after_headline = False
         self.n_open = Counter()
         self.pending: list[tuple[str, _Element]] = []
+        self.tags_since_text: list[str] = []
+        self.spare_since_paragraph: list[int] | None = None
+        self.spare_blanks: set[int] = set()
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].zone >= UNMARKED:
             self.pending.append((_decoded(text), self.stack[-1]))
 
-    def end_line(self, tag: str) -> None:
+    def end_line(self, tag: str, slash: str = "") -> None:
         if self.pending:
             if line := " ".join("".join(text for text, _ in self.pending).split()):
                 linked = sum(len(text) + 1 for text, element in self.pending if element.in_link)
                 _, last = self.pending[-1]
+                self._join_siblings(line, last)
                 self.lines.append(Line(line, max(len(line) - linked, 0), last.zone))
                 self.after_headline = last.block == "h1" and not linked
             self.pending = []
         if tag in _CONTAINERS and not self.after_headline:
             self.lines.append(Line("", 0, self.stack[-1].zone))
+            self.tags_since_text.append(slash + tag)
 
     def open(self, name: str, attributes: str) -> None:
         is_block = name in _PARAGRAPHS or name in _CONTAINERS
@@ -145,7 +152,7 @@ class _Page:
 
     def close(self, name: str) -> None:
         if name in _PARAGRAPHS or name in _CONTAINERS:
-            self.end_line(name)
+            self.end_line(name, "/")
         while self.n_open[name]:
             closed = self.stack.pop()
             self.n_open[closed.name] -= 1
@@ -156,6 +163,22 @@ class _Page:
         if name in _SUBHEADINGS:
             self._set_comments_aside()
 
+    def _join_siblings(self, line: str, element: _Element) -> None:
+        """Spare all blanks but one where containers close and reopen between two paragraphs.
+
+        A headline starts afresh, and a label is joined only to paragraphs on both of its sides.
+        """
+        tags, self.tags_since_text = self.tags_since_text, []
+        half, end = len(tags) // 2, len(self.lines)
+        reopens = tags[:half] == [f"/{tag}" for tag in reversed(tags[half:])]
+        if not reopens or element.block == "h1" or element.zone != UNMARKED:
+            self.spare_since_paragraph = None
+        elif self.spare_since_paragraph is not None:
+            self.spare_since_paragraph += range(end - len(tags) + 1, end)
+        if element.block in _PARAGRAPHS or len(line) >= _LABEL_CHARS or not line[-1].isalnum():
+            self.spare_blanks.update(self.spare_since_paragraph or ())
+            self.spare_since_paragraph = []
+
     def _set_comments_aside(self) -> None:
         """A box that opens with a heading like "3 comments" is furniture, whatever its class."""
         box = self.stack[-1]
