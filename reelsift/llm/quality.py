@@ -1,6 +1,7 @@
 """A quality classifier learnt from trusted good documents and the unlabelled corpus."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
-from reelsift.llm.batches import chunked_udf, lists_as_rows, rows_as_lists
+from reelsift.llm.batches import chunked_udf, chunks, lists_as_rows, rows_as_lists
 from reelsift.llm.inputs import identified_texts, plain_text
 from reelsift.llm.pu_learning import estimate_prior, fit_non_negative, fit_two_samples, sigmoid
 from reelsift.llm.text_features import N_STYLE_FEATURES, N_WORD_BUCKETS, text_features
@@ -44,9 +45,10 @@ def fit_quality_model(
     """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, and only the text makes a
-    score. No document has to be marked as bad. The fit takes at most ``sample_size`` trusted
-    documents and as many from the whole corpus, those with the least hashes of their ids. The
-    share of good documents is estimated from all of them.
+    score. No document has to be marked as bad. The weights are fitted on at most ``sample_size``
+    trusted documents and as many from the whole corpus, those with the least hashes of their ids.
+    The features' means and spreads, the gaps that pick out word buckets, and the share of good
+    documents come from all of them.
 
     Null and repeated ids follow ``inputs.identified``, and trusted ids without a document are
     ignored. Without any trusted document, as for an empty table, every text scores 0.5.
@@ -72,7 +74,8 @@ def _fit(texts: DataFrame, trusted: DataFrame, sample_size: int) -> QualityModel
         return QualityModel(np.zeros(N_STYLE_FEATURES + N_WORD_BUCKETS + 1), 0.5)
 
     features = lists_as_rows(sample["features"].combine_chunks())
-    center, scale = features.mean(axis=0), _scales(features, is_trusted, is_unlabelled)
+    center, spreads, gaps = _feature_statistics(texts, trusted)
+    scale = _scales(spreads, gaps, is_trusted.sum(), is_unlabelled.sum())
     inputs = np.pad((features - center) / scale, ((0, 0), (0, 1)), constant_values=1)
     penalty = _PENALTY_ROWS / int(is_trusted.sum())
 
@@ -89,11 +92,39 @@ def _fit(texts: DataFrame, trusted: DataFrame, sample_size: int) -> QualityModel
     return QualityModel(for_raw_features(fitted), prior)
 
 
-def _scales(features: np.ndarray, is_trusted: np.ndarray, is_unlabelled: np.ndarray) -> np.ndarray:
-    """Each feature's spread. Word buckets in which the samples hardly differ are shrunk."""
-    spreads = features.std(axis=0) + _LEAST_SPREAD
-    gaps = features[is_trusted].mean(axis=0) - features[is_unlabelled].mean(axis=0)
-    noise = spreads * (1 / is_trusted.sum() + 1 / is_unlabelled.sum()) ** 0.5
+def _feature_statistics(texts: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Each feature's mean and spread over all documents, and how far the trusted mean lies off."""
+    names = ["feature", "n", "total", "squares", "n_trusted", "trusted_total"]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), N_STYLE_FEATURES + N_WORD_BUCKETS))
+        feature, n, total, squares, n_trusted, trusted_total = sums
+        feature += np.arange(len(feature))
+        for batch in filter(len, batches):
+            features = np.vstack([*map(text_features, chunks(batch["text"]))], dtype=np.float64)
+            is_trusted = batch["trusted"].to_numpy(zero_copy_only=False)
+            n += len(features)
+            total += features.sum(axis=0)
+            squares += np.einsum("ij,ij->j", features, features)
+            n_trusted += is_trusted.sum()
+            trusted_total += features[is_trusted].sum(axis=0)
+        yield pa.record_batch(list(sums), names)
+
+    marked = texts.join(lookup_table(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    partial = marked.select("text", F.col("trusted").isNotNull().alias("trusted")).mapInArrow(
+        partial_sums, ", ".join(f"{name} double" for name in names)
+    )
+    summed = partial.groupBy("feature").sum(*names[1:])
+    _, n, total, squares, n_trusted, trusted_total = np.array(sorted(summed.collect())).T
+    means = total / n
+    spreads = np.sqrt(np.maximum(squares / n - means**2, 0))
+    return np.array([means, spreads, trusted_total / n_trusted - means], np.float32)
+
+
+def _scales(spreads: np.ndarray, gaps: np.ndarray, n_trusted: int, n_unlabelled: int) -> np.ndarray:
+    """Each feature's spread. Word buckets whose gap is lost in the samples' noise are shrunk."""
+    spreads = spreads + _LEAST_SPREAD
+    noise = spreads * (1 / n_trusted + 1 / n_unlabelled) ** 0.5
     is_faint = (np.arange(len(gaps)) >= N_STYLE_FEATURES) & (np.abs(gaps) < _CLEAR_GAP * noise)
     return np.where(is_faint, spreads * N_WORD_BUCKETS**0.5, spreads)
 

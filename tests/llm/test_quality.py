@@ -1,14 +1,17 @@
 """The classifier learns from positives alone, and never from held-out labels."""
 
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelsift.llm import quality
 from reelsift.llm.pu_learning import estimate_prior, fit_non_negative, fit_two_samples, sigmoid
 from reelsift.llm.quality import fit_quality_model, score_quality
 from reelsift.llm.queries import quality_scores
+from reelsift.llm.text_features import text_features
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.tables import add_rows, read_rows
 
@@ -66,6 +69,26 @@ def test_quality_that_shows_only_in_the_words_is_learnt_from_a_sample(spark):
     assert right.count() > 0.95 * 1_500 and model.prior == pytest.approx(2 / 3, abs=0.08)
 
 
+def test_features_are_centred_and_scaled_by_all_documents_whatever_the_sample(spark):
+    # The last text is junk, made up for the test.
+    texts = [*(prose(doc_id, 3) for doc_id in range(99)), "#$% 1234 {}|" * 20]
+    docs = documents(spark, list(enumerate(texts))).repartition(3)
+    with (
+        patch.object(quality, "_scales", wraps=quality._scales) as scales,
+        patch.object(quality, "fit_non_negative", wraps=fit_non_negative) as fit,
+    ):
+        fit_quality_model(docs, docs.where("doc_id < 40"), sample_size=5)
+
+    features = text_features(pa.array(texts)).astype(np.float64)
+    centred = features - features.mean(axis=0)
+    spreads, gaps, *_ = scales.call_args.args
+    np.testing.assert_allclose(spreads, features.std(axis=0), atol=1e-6)
+    np.testing.assert_allclose(gaps, centred[:40].mean(axis=0), atol=1e-6)
+    expected = centred / quality._scales(*scales.call_args.args)
+    unlabelled = fit.call_args.args[1][:, :-1]
+    assert all(np.abs(expected - row).max(axis=1).min() < 1e-4 for row in unlabelled)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = score_quality(odd_docs, fit_quality_model(odd_docs, odd_docs)).collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in rows)
