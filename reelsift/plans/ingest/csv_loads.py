@@ -5,6 +5,7 @@ Runs that share an output folder load each file once. Each job there keeps the n
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from reelsift.operators.tagging.tags import tag_lists, tag_uses
 from reelsift.sources.outputs import Outputs
 from reelsift.sources.schemas import SCHEMAS
 from reelsift.sources.stored_table import StoredTable, keep_all
-from reelsift.sources.tables import read_table
+from reelsift.sources.tables import read_csv_pieces, read_table
 from reelsift.workspace import materialize
 
 # The fields of each dataset's files, in order. The owner and dates of a question are not kept.
@@ -121,9 +122,13 @@ def _load_new_files(
     rejected = outputs.stored(f"rejected/{dataset}", "file_name string, raw_text string")
     files = read_table(outputs.spark, data_dir, "csv_exports").where(F.col("dataset") == dataset)
 
+    def in_batch(batch_no: int, rows: DataFrame) -> DataFrame:
+        own = rows.where(F.col("dataset") == dataset)
+        return own.join(loaded.read_batch(batch_no), "file_name", "left_semi")
+
     def finish_last_batch() -> None:
         for batch_no in range(table.n_batches(), loaded.n_batches()):
-            batch = files.join(loaded.read_batch(batch_no), "file_name", "left_semi")
+            batch = read_csv_pieces(outputs.spark, data_dir, partial(in_batch, batch_no))
             records = materialize(parse_records(batch, LAYOUTS[dataset]))
             rejected.write(batch_no, records.where("NOT is_valid"))
             table.write(batch_no, as_rows(records.where("is_valid")))

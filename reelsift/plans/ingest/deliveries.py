@@ -8,7 +8,7 @@ from reelsift.functions.csv_text import as_bigint, as_double
 from reelsift.operators.csv_headers import UNKNOWN, bind_records, recognize_files
 from reelsift.operators.csv_records import Field
 from reelsift.sources.outputs import Outputs
-from reelsift.sources.tables import read_table
+from reelsift.sources.tables import read_csv_pieces
 from reelsift.workspace import materialize
 
 # The header names that each kind of file needs, its id first. The first kind that fits counts.
@@ -42,8 +42,9 @@ def csv_delivery_load_job(
     ``unrecognized`` files, with the kind that each is closest to and the columns missing for that.
     """
     outputs = Outputs(spark, output_dir)
-    recognized = recognize_files(read_table(spark, data_dir, "csv_exports"), KINDS)
-    about_files = recognized.select("file_name", "kind", "closest_kind", "missing_columns")
+    recognized = recognize_files(read_csv_pieces(spark, data_dir), KINDS)
+    first_pieces = recognized.where("piece_no = 0")
+    about_files = first_pieces.select("file_name", "kind", "closest_kind", "missing_columns")
     files, records = map_concurrently(
         spark, materialize, [about_files, bind_records(recognized, KINDS)]
     )

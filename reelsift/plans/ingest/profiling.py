@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators.csv_records import infer_column_types
 from reelsift.operators.sketches import distinct_counts
-from reelsift.sources.tables import read_table
+from reelsift.sources.tables import read_csv_pieces, read_table
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each delivered CSV file, showing where dirt widens a type."""
-    return infer_column_types(read_table(spark, data_dir, "csv_exports"))
+    return infer_column_types(read_csv_pieces(spark, data_dir))
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,22 @@
 """Folders of single files read as tables: camera frames and CSV deliveries."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from reelsift.functions.csv_text import first_record
+from reelsift.operators.ordered import sum_before
+from reelsift.workspace import materialize_only
+
 Reader = DataFrameReader | DataStreamReader
+FileFilter = Callable[[DataFrame], DataFrame]
 
+WHOLE_FILE_BYTES_SETTING, WHOLE_FILE_BYTES = "spark.reelsift.maxWholeFileBytes", 16 << 20
+
+_PIECE_RECORDS = 2_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,11 +42,57 @@ def stray_frame_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_deliveries(reader: Reader, folder: str) -> DataFrame:
     """Files ``<dataset>/<file_name>``, one whole file per row."""
-    return _read_files(reader, folder, "*.csv").select(
-        _path_part(-1).alias("file_name"),
-        _path_part(-2).alias("dataset"),
-        F.col("content").cast("string").alias("csv_text"),
+    return _whole_csv_files(_read_files(reader, folder, "*.csv"))
+
+
+def read_delivery_pieces(spark: SparkSession, folder: str, choose: FileFilter) -> DataFrame:
+    """The chosen files of ``read_csv_deliveries`` with a ``piece_no``, large ones in many rows.
+
+    A file over ``spark.reelsift.maxWholeFileBytes`` is read by several tasks and cut between
+    records. Each piece starts with the file's header.
+    """
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(WHOLE_FILE_BYTES)))
+    files, is_large = _read_files(spark.read, folder, "*.csv"), F.col("length") > limit
+    small = choose(_whole_csv_files(files.where(~is_large))).withColumn("piece_no", F.lit(0))
+    if choose(files.where(is_large).select(_delivery_names())).isEmpty():
+        return small
+
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_size") > limit).select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
     )
+    chosen = choose(lines.select("*", *_delivery_names())).select(lines.columns)
+    pieces = materialize_only(spark, lambda: _cut_between_records(chosen))
+    headers = pieces.where("piece_no = 0").select("path", first_record("csv_text").alias("header"))
+    header = F.when(F.col("piece_no") > 0, F.col("header"))
+    large = pieces.join(F.broadcast(headers), "path").select(
+        *_delivery_names(), F.concat_ws("\r\n", header, "csv_text").alias("csv_text"), "piece_no"
+    )
+    return small.unionByName(large)
+
+
+def _cut_between_records(lines: DataFrame) -> DataFrame:
+    """Gather lines into pieces. A record ends where the file has had an even number of quotes."""
+    order, n_quotes = ["block", "line_id"], F.regexp_count("line", F.lit('"'))
+    counted = sum_before(lines, ["path"], order, n_quotes, "quotes_before")
+    ends_record = ((F.col("quotes_before") + n_quotes) % 2 == 0) & ~F.col("line").isin("", "\r")
+    numbered = sum_before(counted, ["path"], order, ends_record.cast("int"), "record_no")
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "line")))["line"]
+    piece_no = F.expr(f"record_no div {_PIECE_RECORDS}").alias("piece_no")
+    return numbered.groupBy("path", piece_no).agg(
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("csv_text")
+    )
+
+
+def _whole_csv_files(files: DataFrame) -> DataFrame:
+    return files.select(*_delivery_names(), F.col("content").cast("string").alias("csv_text"))
+
+
+def _delivery_names() -> list[Column]:
+    return [_path_part(-1).alias("file_name"), _path_part(-2).alias("dataset")]
 
 
 def _read_files(reader: Reader, folder: str, pattern: str) -> DataFrame:

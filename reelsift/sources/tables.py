@@ -15,7 +15,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelsift.sources.files import exists, is_file
-from reelsift.sources.loose_files import Reader, read_csv_deliveries, read_frame_files
+from reelsift.sources.loose_files import (
+    FileFilter,
+    Reader,
+    read_csv_deliveries,
+    read_delivery_pieces,
+    read_frame_files,
+)
 from reelsift.sources.schemas import CSV_NAMES, OPTIONAL_IN_CSV, SCHEMAS
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.reelsift.maxBytesPerBatch", 256 << 30
@@ -29,6 +35,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _open(spark, spark.read, data_dir, name)
 
 
+def read_csv_pieces(
+    spark: SparkSession, data_dir: str, choose: FileFilter = lambda files: files
+) -> DataFrame:
+    """``csv_exports`` with large loose files in pieces, numbered by ``piece_no`` from 0.
+
+    ``choose`` filters rows by ``file_name`` and ``dataset``, before any file is cut.
+    """
+    name = "csv_exports"
+    files = read_table(spark, data_dir, name)
+    if any(exists(spark, f"{data_dir}/{file}") for file in _table_files(name)):
+        return choose(files).withColumn("piece_no", F.lit(0))
+    return read_delivery_pieces(spark, f"{data_dir}/{name}", choose)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False
 ) -> DataFrame:
@@ -57,10 +77,13 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def _open(spark: SparkSession, reader: Reader, data_dir: str, name: str) -> DataFrame:
+def _table_files(name: str) -> list[str]:
     dataset = _DATASETS.get(name, name)
-    files = [f"{name}.parquet", f"{dataset}.csv", f"{dataset.capitalize()}.csv"]
-    for file in files:
+    return [f"{name}.parquet", f"{dataset}.csv", f"{dataset.capitalize()}.csv"]
+
+
+def _open(spark: SparkSession, reader: Reader, data_dir: str, name: str) -> DataFrame:
+    for file in _table_files(name):
         path = f"{data_dir}/{file}"
         if exists(spark, path):
             if isinstance(reader, DataStreamReader) and is_file(spark, path):

@@ -1,7 +1,12 @@
 """Files are recognised and read by their headers. The records are made up for the test."""
 
+from reelsift.plans.ingest.csv_loads import tags_csv_load
 from reelsift.plans.ingest.deliveries import csv_delivery_load_job
+from reelsift.plans.ingest.profiling import csv_schema_inference
+from reelsift.sources.loose_files import WHOLE_FILE_BYTES_SETTING
+from reelsift.sources.tables import read_csv_pieces
 from tests.support.compare import rows_of
+from tests.support.settings import spark_settings
 from tests.support.tables import read_rows
 
 FILES = {
@@ -13,6 +18,22 @@ FILES = {
 }
 
 
+def test_a_large_file_is_read_in_pieces_with_the_same_records(spark, tmp_path, many_slices):
+    tags = ["é", '"two\r\n\nlines, ""quoted"""', "lone\rreturn", "too,many\n"]
+    records = "".join(f"{n},{tags[n % 4]}\r\n" for n in range(5_000))
+    folder = tmp_path / "csv_exports" / "tags"
+    folder.mkdir(parents=True)
+    (folder / "a b+c.csv").write_bytes(f'\r\n\nId,Tag\r\n{records}7,"open\n8,x'.encode())
+    (folder / "small.csv").write_text("Id,Tag\n1,a\n")
+    jobs = (csv_delivery_load_job, csv_schema_inference, tags_csv_load)
+    whole = [rows_of(job(spark, str(tmp_path))) for job in jobs]
+    settings = {WHOLE_FILE_BYTES_SETTING: "1000", "spark.sql.files.maxPartitionBytes": "20000"}
+    with spark_settings(spark, settings):
+        pieces = read_csv_pieces(spark, str(tmp_path)).select("file_name", "piece_no")
+        assert rows_of(pieces) == [*(("a b+c.csv", n) for n in range(3)), ("small.csv", 0)]
+        assert [rows_of(job(spark, str(tmp_path))) for job in jobs] == whole
+
+
 def test_a_mixed_folder(spark, tmp_path):
     (tmp_path / "csv_exports").mkdir()
     for name, text in FILES.items():
