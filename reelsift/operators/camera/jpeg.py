@@ -31,7 +31,7 @@ public class JpegBitmap implements org.apache.spark.sql.api.java.UDF1 {
         try {
             reader.setInput(new javax.imageio.stream.MemoryCacheImageInputStream(
                 new java.io.ByteArrayInputStream((byte[]) payload)), true, true);
-            if ((long) reader.getWidth(0) * reader.getHeight(0) > MAX_PIXELS) return null;
+            if ((long) reader.getWidth(0) * reader.getHeight(0) > MAX_PIXELS) return new byte[0];
             BufferedImage picture = reader.read(0);
             if (cutOff.happened) return null;
             int width = picture.getWidth(), height = picture.getHeight();
@@ -59,12 +59,20 @@ public class JpegBitmap implements org.apache.spark.sql.api.java.UDF1 {
 
 
 def jpeg_bitmap(spark: SparkSession, payload: Column | str) -> Column:
-    """The picture in the form that ``decode_bitmap`` reads; null if cut off or undecodable."""
+    """The picture in the form that ``decode_bitmap`` reads; null if cut off or undecodable.
+
+    A picture that declares over 2^26 pixels could exhaust an executor, and gives no bytes.
+    """
     if not spark.conf.get(_JAR_SETTING, None):
         _register(spark)
     return F.call_udf(_FUNCTION, payload)
 
 
+def is_oversized(bitmap: Column | str) -> Column:
+    """Whether ``jpeg_bitmap`` left a picture undecoded for its size alone."""
+    return F.octet_length(bitmap).eqNullSafe(0)
+
+
 def _register(spark: SparkSession) -> None:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(_SOURCE)

@@ -19,6 +19,8 @@ def decode_thumbnail(payload: bytes) -> np.ndarray:
 
 def decode_bitmap(bitmap: bytes) -> np.ndarray:
     """A result of ``jpeg_bitmap``: height and width as 32-bit numbers, then grey or RGB values."""
+    if not bitmap:
+        raise ValueError("the picture was too large to decode")
     height, width = struct.unpack_from(">ii", bitmap)
     values = np.frombuffer(bitmap, np.uint8, offset=8).reshape(height, width, -1)
     return np.broadcast_to(values, (height, width, 3))

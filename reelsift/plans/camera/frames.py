@@ -100,12 +100,15 @@ def frame_network_detection_job(
 
     Writes ``detections``, where a cut-off or undecodable frame is an 'error'. The detector is
     ``model``, the ONNX file ``model_path``, or else the table ``detector_network``. A ``decoder``
-    of the payloads takes the place of the JVM's JPEG codec.
+    of the payloads takes the place of the JVM's JPEG codec, with which a picture of over 2^26
+    pixels is not scored but reported as 'oversized'.
     """
-    score = jpeg_scorer(spark, model or load_network(spark, data_dir, model_path), decoder)
+    model = model or load_network(spark, data_dir, model_path)
+    score = jpeg_scorer(spark, model, decoder, flag_oversized=True)
     scored = score(_read_jpegs(spark, data_dir))
     picked = pick_detection(scored, layout, pick, threshold, channels)
-    detections = picked.select("frame_id", "camera_id", "status", "detection.*")
+    status = F.when(F.col("is_oversized"), "oversized").otherwise(F.col("status"))
+    detections = picked.select("frame_id", "camera_id", status.alias("status"), "detection.*")
     return Outputs(spark, output_dir).table("detections", detections.dropDuplicates(["frame_id"]))
 
 

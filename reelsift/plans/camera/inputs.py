@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.messages import is_jpeg
 from reelsift.operators.camera.inference import Decoder, score_frames
-from reelsift.operators.camera.jpeg import jpeg_bitmap
+from reelsift.operators.camera.jpeg import is_oversized, jpeg_bitmap
 from reelsift.operators.camera.models import ModelLoader, onnx_model, stored_network
 from reelsift.operators.camera.pictures import decode_bitmap
 from reelsift.sources.tables import read_table
@@ -22,15 +22,23 @@ def load_network(spark: SparkSession, data_dir: str, model_path: str | None) ->
     return stored_network(read_table(spark, data_dir, "detector_network"))
 
 
-def jpeg_scorer(spark: SparkSession, model: ModelLoader, decoder: Decoder | None = None) -> Scorer:
+def jpeg_scorer(
+    spark: SparkSession,
+    model: ModelLoader,
+    decoder: Decoder | None = None,
+    flag_oversized: bool = False,
+) -> Scorer:
     """Replaces the payloads of JPEG frames by a ``tensor``, and leaves other messages out.
 
-    Without a ``decoder`` of the payloads, the model sees their full pictures.
+    Without a ``decoder`` of the payloads, the model sees their full pictures. ``flag_oversized``
+    adds ``is_oversized``, which tells a picture too large to decode from a broken one.
     """
     pictures = F.col("payload") if decoder else jpeg_bitmap(spark, "payload")
 
     def score(frames: DataFrame) -> DataFrame:
         jpegs = frames.where(is_jpeg("payload")).withColumn("payload", pictures)
+        if flag_oversized:
+            jpegs = jpegs.withColumn("is_oversized", is_oversized("payload"))
         return score_frames(jpegs, model, decoder or decode_bitmap)
 
     return score

@@ -104,27 +104,35 @@ def detection_threshold_stream_job(
 
     Keeps ``threshold_counts`` per camera, and ``replies`` as JSON lines, each with the first
     detection above ``threshold`` or ``None``. Cut-off and undecodable pictures are skipped.
+    Pictures of over 2^26 pixels are not scored; each arrival is listed in ``oversized_frames``.
     ``model_path`` names an ONNX model to use in place of ``detector_network``.
     """
     outputs = Outputs(spark, output_dir)
     counts = outputs.stored("threshold_counts", COUNT_SCHEMA, summed_counts)
     replies = outputs.stored("replies", _REPLIES, format="json")
     arrivals = Arrivals(outputs, "threshold_counts", "frame_id", "received_at")
-    score = jpeg_scorer(spark, load_network(spark, data_dir, model_path))
+    oversized = outputs.stored(
+        "oversized_frames", "frame_id bigint, camera_id bigint, received_at timestamp"
+    )
+    score = jpeg_scorer(spark, load_network(spark, data_dir, model_path), flag_oversized=True)
     lowest = min(threshold, min(THRESHOLD_PERCENTS) / 100)
     found = LAYOUTS[layout](F.col("tensor"), lowest, channels)
     answer = first_detection(F.filter("found", lambda box: box["confidence"] > threshold))
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        decoded = score(use_all_cores(batch)).where("tensor IS NOT NULL")
-        judged = decoded.withColumn("found", F.coalesce(found, F.array())).select(
+        scored = score(use_all_cores(batch)).where("tensor IS NOT NULL OR is_oversized")
+        judged = scored.withColumn("found", F.coalesce(found, F.array())).select(
             "frame_id",
             "camera_id",
             "received_at",
             encode_reply(answer).alias("reply_text"),
             boxes_by_threshold(F.col("found")).alias("boxes_by_threshold"),
+            "is_oversized",
         )
-        frames = arrivals.first_seen(judged, batch_no)
+        judged = materialize(judged)
+        oversized.write(batch_no, judged.where("is_oversized"))
+        decoded = judged.where("NOT is_oversized").drop("is_oversized")
+        frames = arrivals.first_seen(decoded, batch_no)
         replies.write(batch_no, frames)
         counts.write(batch_no, frame_counts(frames))
 

@@ -48,6 +48,25 @@ def test_each_frame_gets_its_first_confident_anchor(spark, small_dir, confidence
     assert dict(decoded.collect()) == pytest.approx(first_above(confidences, 0.5))
 
 
+def test_oversized_pictures_are_told_from_broken_ones(spark, small_dir, tmp_path):
+    payloads = read_rows(small_dir, "frames")["payload"].drop_null().to_pylist()
+    jpeg = max((payload for payload in payloads if payload.endswith(b"\xff\xd9")), key=len)
+    # Made up for the test: a header that declares 10,000 x 10,000 pixels, and a cut-off picture.
+    size_at = jpeg.rindex(b"\xff\xc0") + 5
+    huge = jpeg[:size_at] + (10_000).to_bytes(2) * 2 + jpeg[size_at + 4 :]
+    (tmp_path / "frames/7").mkdir(parents=True)
+    for number, payload in enumerate([huge, jpeg[:-40], jpeg]):
+        (tmp_path / f"frames/7/{number}.jpg").write_bytes(payload)
+    add_rows(tmp_path, "detector_network", read_rows(small_dir, "detector_network"))
+    found = frame_network_detection_job(spark, str(tmp_path)).select("frame_id", "status")
+    assert rows_of(found)[:2] == [(0, "oversized"), (1, "error")]
+
+    counts = detection_threshold_stream_job(spark, str(tmp_path), f"{tmp_path}/output")
+    listed = spark.read.parquet(f"{tmp_path}/output/oversized_frames")
+    assert rows_of(listed.select("frame_id", "camera_id")) == [(0, 7)]
+    assert {row.n_frames for row in counts.collect()} == {1}
+
+
 def test_threshold_counts_survive_repeats_and_a_crash(spark, small_dir, confidences, tmp_path):
     def run():
         return detection_threshold_stream_job(spark, str(tmp_path), output, threshold=0.7)
