@@ -5,8 +5,8 @@ very active owner in one task. Instead, items are hashed into blocks, and the it
 is summed tile by tile, a tile being two blocks:
 
 1. Entries are shuffled into chunks of owners. Each chunk packs its entries by tile.
-2. The packs are shuffled to their tile, which is summed in an array. An owner adds at most two
-   blocks of entries to it, and a crowded tile, such as a blockbuster's, is sharded by chunk.
+2. The packs are shuffled to their tile, and added to its array chunk by chunk. An owner adds at
+   most two blocks of entries, and a crowded tile, such as a blockbuster's, is sharded by chunk.
 
 What leaves a task is one sum per two items, or only the sums that can be among an item's best.
 Entries have an integer ``owner``, an ``item`` and a ``value``, with one row per owner and item.
@@ -15,6 +15,7 @@ Entries have an integer ``owner``, an ``item`` and a ``value``, with one row per
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.sampling import hash_bucket
-from reelsift.operators.partitioning import PieceSize, block_count, deal
+from reelsift.operators.partitioning import PieceSize, block_count, deal, spread
 from reelsift.operators.tiles import pack_by_tile, sum_tile
 from reelsift.workspace import materialize
 
@@ -32,7 +33,7 @@ _FEW_BLOCKS = 4
 
 @dataclass(frozen=True)
 class Tiling:
-    """Bounds on the memory of one task. They never change a result."""
+    """Bounds on the memory and work of one task. They never change a result."""
 
     items_per_block: int = 2_048
     entries_per_chunk: PieceSize = PieceSize(2_000, 250_000)
@@ -116,21 +117,26 @@ def _shards_per_block(
     return shards
 
 
+def _shard_of(pack: pa.RecordBatch) -> list[int]:
+    return [pack[column][0].as_py() for column in ("piece", "low_block", "high_block")]
+
+
 def _sum_packs(packs: DataFrame, shards: np.ndarray, top: int | None) -> DataFrame:
-    def sum_shard(some_packs: pa.Table) -> pa.Table:
-        blocks = [some_packs[block][0].as_py() for block in ("low_block", "high_block")]
-        # The sums of a sharded tile are partial, so none of them can be ruled out yet.
-        is_whole = shards[blocks].max() == 1
-        return sum_tile(some_packs, *blocks, top if is_whole else None)
+    def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one_by_one = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for (_, *blocks), some_packs in groupby(one_by_one, _shard_of):
+            # The sums of a sharded tile are partial, so none of them can be ruled out yet.
+            is_whole = shards[blocks].max() == 1
+            yield from sum_tile(some_packs, *blocks, top if is_whole else None)
 
     low, high = F.col("low_block"), F.col("high_block")
     n_tiles, tile_no = math.comb(len(shards) + 1, 2), high * (high + 1) / 2 + low
     shard_no = F.col("chunk") % F.greatest(F.lit(shards)[low], F.lit(shards)[high])
-    by_shard = deal(packs, shard_no * n_tiles + tile_no, int(shards.max()) * n_tiles)
+    by_shard = spread(packs, shard_no * n_tiles + tile_no, int(shards.max()) * n_tiles)
 
     item_type = packs.schema["items"].dataType.elementType.simpleString()
-    sums = by_shard.applyInArrow(
-        sum_shard,
+    sums = by_shard.sortWithinPartitions("piece", "chunk").mapInArrow(
+        sum_shards,
         f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "
         "n_shared bigint, dot double",
     )

@@ -1,6 +1,8 @@
 """What one task of ``item_overlaps`` does with its bounded share of the entries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,12 @@ _RECORD = np.dtype(
     [("owner", "<i8"), ("value", "<f8"), ("square_sum", "<f8"), ("block", "<i4"), ("passive", "?")]
 )
 _NUMBERS_PER_STEP = 500_000
-_ROWS_PER_BATCH = 65_536
+_ENTRIES_PER_STEP = 100_000
+_CELLS_PER_BATCH = 131_072
+_SPARE_ITEMS = 128
+
+# The lower item, higher item, owner count and dot product of some items that meet.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterator[pa.RecordBatch]:
@@ -50,48 +57,89 @@ def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterat
         yield pa.record_batch(packs)
 
 
-def sum_tile(packs: pa.Table, low_block: int, high_block: int, top: int | None) -> pa.Table:
-    """The rows of ``item_overlaps`` for the entries in a tile's packs."""
-    records = np.frombuffer(b"".join(packs["records"].to_pylist()), _RECORD)
-    listed = pc.list_flatten(packs["items"])
-    items = listed.unique().sort()
-    item_no = pc.index_in(listed, items).to_numpy()
+def sum_tile(
+    packs: Iterable[pa.RecordBatch], low_block: int, high_block: int, top: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``item_overlaps`` for a tile's packs, which come one by one in ``chunk`` order.
+
+    Only the sums and a few chunks are held at a time, however many entries the tile has.
+    """
+    rows = _Axis(low_block)
+    columns = rows if high_block == low_block else _Axis(high_block)
+    n_shared, dots = np.zeros((0, 0), np.int32), np.zeros((0, 0))
+    for items, records in _whole_chunks(packs):
+        # Sorted by this key, an owner's entries are together, with the passive ones last.
+        key = _numbered(records["owner"]) * 2 + records["passive"]
+        left = rows.side(items, records, key)
+        right = left if columns is rows else columns.side(items, records, key)
+        missing = np.subtract([len(rows.items), len(columns.items)], dots.shape)
+        if missing.max() > 0:
+            room = [(0, n + _SPARE_ITEMS if n > 0 else 0) for n in missing]
+            n_shared, dots = np.pad(n_shared, room), np.pad(dots, room)
+        _multiply(left, right, n_shared, dots)
+
+    items = pa.concat_arrays([rows.items, columns.items]).unique().sort()
+    row_nos, column_nos = (pc.index_in(axis.items, items).to_numpy() for axis in (rows, columns))
     square_sums = np.empty(len(items))
-    square_sums[item_no] = records["square_sum"]
+    square_sums[row_nos], square_sums[column_nos] = rows.square_sums, columns.square_sums
+    parts = _filled_cells(n_shared, dots, row_nos.astype(np.int64), column_nos.astype(np.int64))
+    if top is not None:
+        parts = _best_cells(parts, np.sqrt(square_sums), top)
+    for lower, higher, counts, products in parts:
+        sums = {
+            "item_a": items.take(lower),
+            "item_b": items.take(higher),
+            "square_sum_a": square_sums[lower],
+            "square_sum_b": square_sums[higher],
+            "n_shared": counts.astype(np.int64),
+            "dot": products,
+        }
+        yield pa.record_batch(sums)
 
-    # Sorted by this key, an owner's entries are together, with the passive ones last.
-    key = _numbered(records["owner"]) * 2 + records["passive"]
-    left = _Side(records, key, item_no, low_block)
-    right = left if high_block == low_block else _Side(records, key, item_no, high_block)
-    lower, higher, n_shared, dots = _multiply(left, right)
 
-    sums = pa.table({"a": lower, "b": higher, "n_shared": n_shared, "dot": dots})
-    if top is not None:
-        norms = np.sqrt(square_sums)
-        lengths = norms[lower] * norms[higher]
-        cosines = np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
-        sums = sums.filter(_is_among_best(lower, higher, cosines, len(items), top))
-    for end in "ab":
-        sums = sums.append_column(f"item_{end}", items.take(sums[end]))
-        sums = sums.append_column(f"square_sum_{end}", pc.take(square_sums, sums[end]))
-    sums = sums.drop_columns(["a", "b"])
-    return pa.Table.from_batches(sums.to_batches(_ROWS_PER_BATCH), sums.schema)
+class _Side(NamedTuple):
+    """Entries of one block in key order, each with its item's ``position`` on the axis."""
 
+    key: np.ndarray
+    value: np.ndarray
+    position: np.ndarray
 
-class _Side:
-    """The entries of one block in key order, each with its ``position`` among the ``items``."""
 
-    def __init__(self, records: np.ndarray, key: np.ndarray, item_no: np.ndarray, block: int):
-        chosen = np.flatnonzero(records["block"] == block)
-        chosen = chosen[np.argsort(key[chosen], kind="stable")]
-        self.key, self.value = key[chosen], records["value"][chosen]
-        is_present = np.bincount(item_no[chosen]) > 0
-        self.items = np.flatnonzero(is_present)
-        self.position = (np.cumsum(is_present) - 1)[item_no[chosen]]
+class _Axis:
+    """The ``items`` of one block in the order in which they are met, and their ``square_sums``."""
 
+    def __init__(self, block: int):
+        self.block, self.items, self.square_sums = block, pa.nulls(0), np.zeros(0)
 
-def _multiply(left: _Side, right: _Side) -> tuple[np.ndarray, ...]:
-    """The lower item, higher item, owner count and dot product of every two items that meet."""
+    def side(self, items: pa.Array, records: np.ndarray, key: np.ndarray) -> _Side:
+        """This block's share of some entries, whose new items join the axis."""
+        chosen = np.flatnonzero(records["block"] == self.block)
+        chosen = chosen[np.argsort(key[chosen], kind="stable")]
+        n_known = len(self.items)
+        met = pa.concat_arrays([self.items.cast(items.type), items.take(chosen)])
+        numbered = met.dictionary_encode()
+        self.items = numbered.dictionary
+        position = numbered.indices[n_known:].to_numpy().astype(np.int64)
+        self.square_sums = np.pad(self.square_sums, (0, len(self.items) - n_known))
+        self.square_sums[position] = records["square_sum"][chosen]
+        return _Side(key[chosen], records["value"][chosen], position)
+
+
+def _whole_chunks(packs: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The items and records of a few chunks at a time, so that no owner is cut in two."""
+    items, records = [], bytearray()
+    for _, of_chunk in groupby(packs, lambda pack: pack["chunk"][0].as_py()):
+        if len(records) >= _ENTRIES_PER_STEP * _RECORD.itemsize:
+            yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
+            items, records = [], bytearray()
+        for pack in of_chunk:
+            items.append(pack["items"].flatten())
+            records += pack["records"][0].as_py()
+    yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
+
+
+def _multiply(left: _Side, right: _Side, n_shared: np.ndarray, dots: np.ndarray) -> None:
+    """Add to the owner count and dot product of every two items that meet."""
     # The partners of an entry are a run of right entries, which ends early for a passive one.
     passive = left.key % 2
     stop = np.searchsorted(right.key, left.key + 2 - 2 * passive)
@@ -101,19 +149,34 @@ def _multiply(left: _Side, right: _Side) -> tuple[np.ndarray, ...]:
         start = np.searchsorted(right.key, left.key - passive)
     n_partners = np.maximum(stop - start, 0)
 
-    width = max(1, len(right.items))
-    n_shared, dots = np.zeros(len(left.items) * width, np.int32), np.zeros(len(left.items) * width)
     for entry, partner in _expand(start, n_partners):
         rows, columns = left.position[entry], right.position[partner]
         if left is right:
             rows, columns = np.minimum(rows, columns), np.maximum(rows, columns)
-        cells = rows * width + columns
-        np.add.at(n_shared, cells, np.int32(1))
-        np.add.at(dots, cells, left.value[entry] * right.value[partner])
+        cells = rows * dots.shape[1] + columns
+        np.add.at(n_shared.ravel(), cells, np.int32(1))
+        np.add.at(dots.ravel(), cells, left.value[entry] * right.value[partner])
+
+
+def _filled_cells(
+    n_shared: np.ndarray, dots: np.ndarray, row_nos: np.ndarray, column_nos: np.ndarray
+) -> Iterator[_Cells]:
+    for start in range(0, dots.size, _CELLS_PER_BATCH):
+        cells = start + np.flatnonzero(n_shared.ravel()[start : start + _CELLS_PER_BATCH] > 0)
+        if len(cells):
+            ends = row_nos[cells // dots.shape[1]], column_nos[cells % dots.shape[1]]
+            yield np.minimum(*ends), np.maximum(*ends), n_shared.take(cells), dots.take(cells)
+
+
+def _best_cells(parts: Iterable[_Cells], norms: np.ndarray, top: int) -> Iterator[_Cells]:
+    def best(lower: np.ndarray, higher: np.ndarray, counts: np.ndarray, dots: np.ndarray) -> _Cells:
+        lengths = norms[lower] * norms[higher]
+        cosines = np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
+        kept = _is_among_best(lower, higher, cosines, len(norms), top)
+        return lower[kept], higher[kept], counts[kept], dots[kept]
 
-    cells = np.flatnonzero(n_shared > 0)
-    ends = left.items[cells // width], right.items[cells % width]
-    return np.minimum(*ends), np.maximum(*ends), n_shared[cells].astype(np.int64), dots[cells]
+    if candidates := [best(*part) for part in parts]:
+        yield best(*map(np.concatenate, zip(*candidates)))
 
 
 def _is_among_best(
