@@ -7,9 +7,9 @@ its movies, solves for its users, and returns its part of the sums. All settings
 search share the same passes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -144,7 +144,7 @@ class _Fits:
         trials, n_groups = self._trials, min(self._matrix.n_chunks, _MAX_MOVIE_GROUPS)
 
         def partial_systems(chunk: Chunk, users: np.ndarray, _: np.ndarray) -> pa.Table:
-            systems = trials.systems(chunk, chunk.movies, chunk.users, users)
+            systems = chain.from_iterable(trials.systems(chunk, chunk.movies, chunk.users, users))
             return _packed(chunk.movie_ids, systems, trials.common_system(users))
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def _system_shape(trials: Trials) -> tuple[int, int, int]:
     return *trials.shape, trials.shape[1] + 1
 
 
-def _packed(movie_ids: np.ndarray, per_movie: np.ndarray, common: np.ndarray) -> pa.Table:
+def _packed(movie_ids: np.ndarray, per_movie: Iterable[np.ndarray], common: np.ndarray) -> pa.Table:
     numbers = [array.astype(np.float32).tobytes() for array in (*per_movie, common)]
     return pa.table({"movie_id": pa.array([*movie_ids, None], pa.int64()), "numbers": numbers})
 

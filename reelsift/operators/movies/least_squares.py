@@ -5,6 +5,7 @@ rank keeps its last slots at zero, and an id that it never saw has NaN factors.
 problem of an id and trial is a rank x (rank + 1) system, which is a sum over the id's ratings.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,24 +44,25 @@ class Trials:
     def user_factors(self, chunk: Chunk, movies: np.ndarray, common: np.ndarray) -> np.ndarray:
         """The best factors for those of the chunk's movies, or a seeded start without any."""
         if len(movies):
-            return self.solve(self.systems(chunk, chunk.users, chunk.movies, movies), common)
+            steps = self.systems(chunk, chunk.users, chunk.movies, movies)
+            return np.concatenate([self.solve(systems, common) for systems in steps])
         multipliers = np.random.default_rng(0).integers(2**63, size=self.shape[1]) | 1
         draws = (chunk.seeds[:, None, None] * multipliers / 2.0**63).astype(np.float32)
         return draws * (np.arange(self.shape[1]) < self.ranks[:, None])
 
     def systems(
         self, chunk: Chunk, rows: np.ndarray, columns: np.ndarray, fixed: np.ndarray
-    ) -> np.ndarray:
+    ) -> Iterator[np.ndarray]:
         """The chunk's share of the system of each row, given the factors of the columns.
 
         A row's ratings are cut into padded segments of one width, each a small matrix product.
+        The systems come in order, a few at a time, as they are several times the factors' size.
         """
-        n_trials, rank = self.shape
         order, counts = np.argsort(rows, kind="stable"), np.bincount(rows)
         ends = np.cumsum(counts)
         places = np.arange(len(rows)) - np.repeat(ends - counts, counts)
         starts, fixed = np.flatnonzero(places % _SEGMENT_RATINGS == 0), np.nan_to_num(fixed)
-        totals = np.zeros((len(counts), n_trials, rank, rank + 1), np.float32)
+        carried = 0
         for step in self._steps(len(starts)):
             owners = rows[order[starts[step]]]
             slots = starts[step, None] + np.arange(_SEGMENT_RATINGS)
@@ -70,8 +72,11 @@ class Trials:
             factors = fixed[columns[entries]].transpose(0, 2, 3, 1)
             parts = self._segment_systems(factors, chunk.ratings[entries][:, None], trains)
             firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            totals[owners[firsts]] += np.add.reduceat(parts, firsts)
-        return totals
+            totals = np.add.reduceat(parts, firsts)
+            totals[0] += carried
+            goes_on = slots[-1, -1] + 1 < ends[owners[-1]]
+            carried = totals[-1] if goes_on else 0
+            yield totals[:-1] if goes_on else totals
 
     def common_system(self, factors: np.ndarray) -> np.ndarray:
         """What these factors add to every system of the other side.
