@@ -4,7 +4,7 @@ MLlib brings all ratings of a movie into one task. But a movie's least-squares p
 a few sums over its ratings, and those can be added up in parts. So ratings are grouped into chunks
 of users, none of whom has more than one per movie. In each pass a chunk receives the factors of
 its movies, solves for its users, and returns its part of the sums. All settings and folds of a
-search share the same passes.
+search share the same passes. The ratings are shuffled as rows only once, to be packed by chunk.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from reelsift.concurrency import map_concurrently
 from reelsift.functions.sampling import hash_bucket
+from reelsift.operators.arrays import pack_arrays, unpack_arrays
 from reelsift.operators.movies.least_squares import Chunk, Trials
 from reelsift.operators.movies.ratings import PAIR
-from reelsift.operators.partitioning import PieceSize, deal
+from reelsift.operators.partitioning import PieceSize, deal, spread
 from reelsift.operators.tuning import NothingToLearn, Search, with_folds
 from reelsift.sources.tables import local_table
-from reelsift.workspace import materialize
+from reelsift.workspace import checkpoint, materialize
 
 
 class AlsSetting(NamedTuple):
@@ -45,6 +46,7 @@ _NO_FOLD = -1
 _MAX_MOVIE_GROUPS = 4_096
 # Arrays travel as 32-bit floats in a byte string. A row without a movie is common to all movies.
 _PER_MOVIE = "movie_id bigint, numbers binary"
+_PER_CHUNK = "chunk bigint, movie_ids array<bigint>, packed binary"
 
 
 @dataclass(frozen=True)
@@ -74,10 +76,20 @@ class RatingMatrix:
         if n_pairs == 0:
             raise NothingToLearn("there are no ratings to factorise")
         self.implicit, self.n_chunks = implicit, chunk_size.fixed_count(n_pairs)
-        seed = F.xxhash64("user_id", F.lit(ALS_SEED)).alias("seed")
-        chunk = hash_bucket(["user_id"], self.n_chunks).alias("chunk")
-        self.pairs = pairs.select(*PAIR, "rating", seed, chunk)
-        self.movies_of_chunks = materialize(self.pairs.select("chunk", "movie_id").distinct())
+        self.pairs = pairs.select(*PAIR, "rating")
+
+    def stored_chunks(self, n_folds: int) -> DataFrame:
+        """A row per ``chunk``, with its ``movie_ids`` and its ratings tightly ``packed``."""
+
+        def pack(pairs: pa.Table) -> pa.Table:
+            chunk, number = Chunk.of(pairs), pairs["piece"][0].as_py()
+            movie_ids, packed = chunk.movie_ids.astype(np.int64), pack_arrays(*chunk)
+            return pa.table({"chunk": [number], "movie_ids": [movie_ids], "packed": [packed]})
+
+        dealt = spread(self.pairs, hash_bucket(["user_id"], self.n_chunks), self.n_chunks)
+        seeded = dealt.withColumn("seed", F.xxhash64("user_id", F.lit(ALS_SEED)))
+        chunks = with_folds(seeded, PAIR, max(n_folds, 1)).groupBy("piece")
+        return checkpoint(chunks.applyInArrow(pack, _PER_CHUNK))
 
     def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
         """Factorise all pairs."""
@@ -100,7 +112,9 @@ class _Fits:
 
     def __init__(self, matrix: RatingMatrix, settings: Sequence[AlsSetting], n_folds: int):
         self._matrix, self._spark = matrix, matrix.pairs.sparkSession
-        self._pairs = with_folds(matrix.pairs, PAIR, max(n_folds, 1))
+        chunks = matrix.stored_chunks(n_folds)
+        self._chunks = chunks.select("chunk", "packed")
+        self._rated = materialize(chunks.select("chunk", F.explode("movie_ids").alias("movie_id")))
         self._names = list(product(settings, range(_NO_FOLD, n_folds)))
         columns = zip(*[(*setting, fold_no) for setting, fold_no in self._names])
         self._trials = Trials(*map(np.array, columns), matrix.implicit)
@@ -142,14 +156,16 @@ class _Fits:
 
     def _improve_movies(self) -> None:
         trials, n_groups = self._trials, min(self._matrix.n_chunks, _MAX_MOVIE_GROUPS)
+        condensed_shape = trials.condense(np.zeros(_system_shape(trials))).shape
 
         def partial_systems(chunk: Chunk, users: np.ndarray, _: np.ndarray) -> pa.Table:
-            systems = chain.from_iterable(trials.systems(chunk, chunk.movies, chunk.users, users))
-            return _packed(chunk.movie_ids, systems, trials.common_system(users))
+            steps = map(trials.condense, trials.systems(chunk, chunk.movies, chunk.users, users))
+            common = trials.condense(trials.common_system(users))
+            return _packed(chunk.movie_ids, chain.from_iterable(steps), common)
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            movie_ids, systems, common = _added_up(batches, _system_shape(trials))
-            factors = trials.solve(systems, common)
+            movie_ids, systems, common = _added_up(batches, condensed_shape)
+            factors = trials.solve(trials.expand(systems), trials.expand(common))
             yield from _packed(movie_ids, factors, trials.common_system(factors)).to_batches()
 
         own_group = F.array(hash_bucket(["movie_id"], n_groups))
@@ -165,13 +181,14 @@ class _Fits:
         """The rows of ``finish(chunk, the best user factors, the movie factors)``."""
         trials, common, n_chunks = self._trials, self._common, self._matrix.n_chunks
 
-        def run(pairs: pa.Table, needed: pa.Table) -> pa.Table:
-            chunk, movies = Chunk(pairs), _unpacked(needed.sort_by("movie_id"), trials.shape)
+        def run(stored: pa.Table, needed: pa.Table) -> pa.Table:
+            chunk = Chunk(*unpack_arrays(stored["packed"][0].as_py()))
+            movies = _unpacked(needed.sort_by("movie_id"), trials.shape)
             return finish(chunk, trials.user_factors(chunk, movies, common), movies)
 
-        needed = self._matrix.movies_of_chunks.join(self._movies, "movie_id")
-        pairs, movies = (deal(side, F.col("chunk"), n_chunks) for side in (self._pairs, needed))
-        return pairs.cogroup(movies).applyInArrow(run, schema)
+        needed = self._rated.join(self._movies, "movie_id")
+        chunks, movies = (deal(side, F.col("chunk"), n_chunks) for side in (self._chunks, needed))
+        return chunks.cogroup(movies).applyInArrow(run, schema)
 
 
 def _system_shape(trials: Trials) -> tuple[int, int, int]:

@@ -7,6 +7,7 @@ problem of an id and trial is a rank x (rank + 1) system, which is a sum over th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,27 @@ _SEGMENT_RATINGS = 8
 _PROBLEMS_PER_STEP = 8_192
 
 
-class Chunk:
+class Chunk(NamedTuple):
     """All ratings of some users, with the users and the movies numbered in id order."""
 
-    def __init__(self, pairs: pa.Table):
+    user_ids: np.ndarray
+    seeds: np.ndarray
+    movie_ids: np.ndarray
+    users: np.ndarray
+    movies: np.ndarray
+    folds: np.ndarray
+    ratings: np.ndarray
+
+    @classmethod
+    def of(cls, pairs: pa.Table) -> "Chunk":
+        """Number the pairs, in as few bytes as their counts allow."""
         pairs = pairs.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-        self.user_ids, firsts, self.users = np.unique(pairs["user_id"].to_numpy(), True, True)
-        self.movie_ids, self.movies = np.unique(pairs["movie_id"].to_numpy(), return_inverse=True)
-        self.ratings = pairs["rating"].to_numpy().astype(np.float32)
-        self.folds, self.seeds = pairs["fold_no"].to_numpy(), pairs["seed"].to_numpy()[firsts]
+        user_ids, firsts, users = np.unique(pairs["user_id"].to_numpy(), True, True)
+        movie_ids, movies = np.unique(pairs["movie_id"].to_numpy(), return_inverse=True)
+        numbers = users, movies, pairs["fold_no"].to_numpy()
+        narrow = [values.astype(np.min_scalar_type(values.max())) for values in numbers]
+        seeds, ratings = pairs["seed"].to_numpy()[firsts], pairs["rating"].to_numpy()
+        return cls(user_ids, seeds, movie_ids, *narrow, ratings.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -78,6 +91,20 @@ class Trials:
             carried = totals[-1] if goes_on else 0
             yield totals[:-1] if goes_on else totals
 
+    def condense(self, systems: np.ndarray) -> np.ndarray:
+        """Systems without the numbers that are always zero or repeat another."""
+        return systems[..., self._is_essential()]
+
+    def expand(self, condensed: np.ndarray) -> np.ndarray:
+        """The systems that ``condense`` was given, or the sums of such."""
+        is_essential = self._is_essential()
+        systems = np.zeros((*condensed.shape[:-1], *is_essential.shape), condensed.dtype)
+        systems[..., is_essential] = condensed
+        if not self.implicit:
+            rows, columns = np.triu_indices(self.shape[1], 1)
+            systems[..., columns, rows] = systems[..., rows, columns]
+        return systems
+
     def common_system(self, factors: np.ndarray) -> np.ndarray:
         """What these factors add to every system of the other side.
 
@@ -107,6 +134,13 @@ class Trials:
             n_scored[trial], squared_errors[trial] = np.isfinite(errors).sum(), np.nansum(errors**2)
         return n_scored, squared_errors
 
+    def _is_essential(self) -> np.ndarray:
+        width, ranks = self.shape[1], self.ranks[:, None, None]
+        rows, columns = np.indices((width, width + 1))
+        is_used = (rows < ranks) & ((columns < ranks) | (columns == width)) | (rows == columns)
+        # Weighted products round differently on the two sides of the diagonal.
+        return is_used if self.implicit else is_used & (rows <= columns)
+
     def _segment_systems(
         self, factors: np.ndarray, ratings: np.ndarray, trains: np.ndarray
     ) -> np.ndarray:
