@@ -101,8 +101,8 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
         for packs in pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks):
             yield packs.append_column("chunk", pa.repeat(part_no % n_chunks, len(packs)))
 
-    items = f"items array<{dict(entries.dtypes)['item']}>"
-    schema = f"low_block bigint, high_block bigint, chunk bigint, {items}, records binary"
+    items = f"items array<{dict(entries.dtypes)['item']}>, facts binary"
+    schema = f"low_block bigint, high_block bigint, chunk bigint, {items}, entries binary"
     return parts.applyInArrow(pack_part, schema)
 
 

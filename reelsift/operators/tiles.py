@@ -8,13 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelsift.operators.arrays import pack_records, unpack_records
+
 # Cosines that agree to this many decimals are ties, which go to the lower item.
 COSINE_DECIMALS = 9
 
-# Entries travel as records in one byte string, which Spark copies without looking inside.
 _RECORD = np.dtype(
     [("owner", "<i8"), ("value", "<f8"), ("square_sum", "<f8"), ("block", "<i4"), ("passive", "?")]
 )
+# A pack lists each of its items once. Their facts and the entries travel as compressed byte
+# strings, which Spark copies without looking inside.
+_FACTS = np.dtype([("square_sum", "<f8"), ("block", "<i4")])
+_ENTRY = np.dtype([("owner_gap", "<i8"), ("item_no", "<i4"), ("value", "<f8"), ("passive", "?")])
 _NUMBERS_PER_STEP = 500_000
 _ENTRIES_PER_STEP = 100_000
 _CELLS_PER_BATCH = 131_072
@@ -25,13 +30,14 @@ _Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of a tile and the ``items`` and ``records`` of entries that can meet another in it.
+    """Rows of a tile, the ``entries`` that can meet another in it, their ``items`` and ``facts``.
 
     That is a tile with another block of the same owner or, unless ``entries`` holds whole owners,
     any tile of the entry's block.
     """
     entries = entries.sort_by("owner")
-    items, records = entries["item"].combine_chunks(), np.empty(len(entries), _RECORD)
+    items, records = entries["item"].unique().sort(), np.empty(len(entries), _RECORD)
+    item_nos = pc.index_in(entries["item"], items).to_numpy()
     for name in _RECORD.names:
         records[name] = entries[name].to_numpy()
     block = records["block"].astype(np.int64)
@@ -47,12 +53,16 @@ def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterat
         tile = np.minimum(*ends) * n_blocks + np.maximum(*ends)
         by_tile = np.argsort(tile.astype(np.min_scalar_type(n_blocks**2)), kind="stable")
         tile, entry = tile[by_tile], entry[by_tile]
-        offsets = np.flatnonzero(np.diff(tile, prepend=-1, append=-1)).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(tile, prepend=-1))
+        parts = np.split(entry, firsts[1:])
+        listed, facts, packed = zip(*[_packed(item_nos[at], records.take(at)) for at in parts])
+        offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
         packs = {
-            "low_block": tile[offsets[:-1]] // n_blocks,
-            "high_block": tile[offsets[:-1]] % n_blocks,
-            "items": pa.ListArray.from_arrays(offsets, items.take(entry)),
-            "records": [records.take(part).tobytes() for part in np.split(entry, offsets[1:-1])],
+            "low_block": tile[firsts] // n_blocks,
+            "high_block": tile[firsts] % n_blocks,
+            "items": pa.ListArray.from_arrays(offsets, items.take(np.concatenate(listed))),
+            "facts": facts,
+            "entries": packed,
         }
         yield pa.record_batch(packs)
 
@@ -125,6 +135,29 @@ class _Axis:
         return _Side(key[chosen], records["value"][chosen], position)
 
 
+def _packed(item_nos: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+    """The distinct item numbers of records in owner order, their facts, and the entries."""
+    listed, places = np.unique(item_nos, return_inverse=True)
+    facts, entries = np.empty(len(listed), _FACTS), np.empty(len(records), _ENTRY)
+    for name in _FACTS.names:
+        facts[name][places] = records[name]
+    entries["owner_gap"], entries["item_no"] = np.diff(records["owner"], prepend=0), places
+    entries["value"], entries["passive"] = records["value"], records["passive"]
+    return listed, pack_records(facts), pack_records(entries)
+
+
+def _unpacked(pack: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The item and the record of each entry of one pack."""
+    facts = unpack_records(pack["facts"][0].as_py(), _FACTS)
+    entries = unpack_records(pack["entries"][0].as_py(), _ENTRY)
+    places, records = entries["item_no"].astype(np.int64), np.empty(len(entries), _RECORD)
+    for name in _FACTS.names:
+        records[name] = facts[name][places]
+    records["owner"] = np.cumsum(entries["owner_gap"])
+    records["value"], records["passive"] = entries["value"], entries["passive"]
+    return pack["items"].flatten().take(places), records
+
+
 def _whole_chunks(packs: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The items and records of a few chunks at a time, so that no owner is cut in two."""
     items, records = [], bytearray()
@@ -132,9 +165,9 @@ def _whole_chunks(packs: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, n
         if len(records) >= _ENTRIES_PER_STEP * _RECORD.itemsize:
             yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
             items, records = [], bytearray()
-        for pack in of_chunk:
-            items.append(pack["items"].flatten())
-            records += pack["records"][0].as_py()
+        for more_items, more_records in map(_unpacked, of_chunk):
+            items.append(more_items)
+            records += more_records.tobytes()
     yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
 
 

@@ -28,3 +28,18 @@ def test_ten_times_the_entries_take_no_more_memory():
 
     few, many = peak_bytes(lambda: check_sums(6)), peak_bytes(lambda: check_sums(60))
     assert many < 1.2 * few
+
+
+def test_a_pack_takes_few_bytes_for_each_entry():
+    rng = np.random.default_rng(4)
+    owner, item = np.divmod(rng.choice(5_000_000, 50_000, replace=False), 500)
+    entries = {
+        "owner": owner * 1_000_003 - 2**62,
+        "item": item,
+        "value": rng.integers(1, 11, len(item)) / 2,
+        "block": item * 0,
+        "square_sum": item + 0.25,
+        "passive": item < 0,
+    }
+    (pack,) = pack_by_tile(pa.table(entries), 1, whole_owners=True)
+    assert pack.nbytes < 6 * len(item)
