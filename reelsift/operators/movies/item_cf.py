@@ -27,11 +27,13 @@ def predict_per_user(pairs: DataFrame, train: DataFrame, neighbors: DataFrame) -
     is null.
     """
     similarity, neighbor_rating = F.col("similarity"), F.col("neighbor_rating")
-    weight = F.when((similarity > 0) & neighbor_rating.isNotNull(), similarity)
-    evidence = with_neighbor_ratings(pairs, train, neighbors)
-    return evidence.groupBy(*PAIR, "rating").agg(
-        F.count(weight).cast("int").alias("n_used"),
-        (F.sum(weight * neighbor_rating) / F.sum(weight)).alias("prediction"),
+    is_used = (similarity > 0) & neighbor_rating.isNotNull()
+    evidence = with_neighbor_ratings(pairs, train, neighbors).where(is_used)
+    # Most neighbours are unrated. One bare row per pair stands in for all of those in the shuffle.
+    by_pair = evidence.unionByName(pairs, allowMissingColumns=True).groupBy(*PAIR, "rating")
+    return by_pair.agg(
+        F.count(similarity).cast("int").alias("n_used"),
+        (F.sum(similarity * neighbor_rating) / F.sum(similarity)).alias("prediction"),
     )
 
 

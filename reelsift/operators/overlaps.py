@@ -29,6 +29,7 @@ from reelsift.workspace import materialize
 
 _ENTRY = ["block", "owner", "item", "value", "passive", "square_sum"]
 _FEW_BLOCKS = 4
+_FEW_ENTRIES = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Tiling:
 
     items_per_block: int = 2_048
     entries_per_chunk: PieceSize = PieceSize(2_000, 250_000)
-    entries_per_shard: int = 8_000_000
+    entries_per_shard: int = 128_000_000
 
 
 def item_totals(entries: DataFrame) -> DataFrame:
@@ -109,11 +110,17 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
 def _shards_per_block(
     items: DataFrame, n_entries: int, n_blocks: int, tiling: Tiling
 ) -> np.ndarray:
-    """Into how many shards to cut each block's tiles, so that it fills at most half of one."""
+    """Into how many shards to cut each block's tiles, so that it fills at most half of one.
+
+    Every shard of a tile shuffles all its sums. So a tile stays whole while it is only a part of
+    the work that each core has to do anyway.
+    """
+    per_core = n_entries * n_blocks // items.sparkSession.sparkContext.defaultParallelism
+    per_shard = min(max(per_core // 2, _FEW_ENTRIES), tiling.entries_per_shard)
     shards = np.ones(n_blocks, np.int64)
-    if n_entries > tiling.entries_per_shard:
+    if n_entries > per_shard:
         for block, n_in_block in items.groupBy("block").agg(F.sum("n_entries")).collect():
-            shards[block] = block_count(2 * n_in_block, tiling.entries_per_shard)
+            shards[block] = block_count(2 * n_in_block, per_shard)
     return shards
 
 
