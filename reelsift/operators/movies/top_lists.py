@@ -44,7 +44,10 @@ def top_lists(
     """
     users = use_all_cores(factors.users)
     if exclude is not None:
-        seen = exclude.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+        # In a large table a task has only a pair or two of each user. Lists made ahead of the
+        # shuffle would take a sort of the whole task, and more bytes than the pairs themselves.
+        by_user = exclude.select("user_id", "movie_id").repartition("user_id").groupBy("user_id")
+        seen = by_user.agg(F.collect_list("movie_id").alias("seen"))
         users = users.join(seen, "user_id", "left")
     n_blocks = block_count(factors.movies.count(), movies_per_block)
     if n_blocks == 1:

@@ -21,13 +21,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from reelsift.functions.sampling import hash_bucket
+from reelsift.operators.fragments import FRAGMENT_SCHEMA, cut_rows, whole_rows
 from reelsift.operators.partitioning import PieceSize, block_count, deal, spread
 from reelsift.operators.tiles import pack_by_tile, sum_tile
 from reelsift.workspace import materialize
 
 _ENTRY = ["block", "owner", "item", "value", "passive", "square_sum"]
+_PACK_KEYS = ["low_block", "high_block", "chunk", "part_no", "step_no"]
 _FEW_BLOCKS = 4
 _FEW_ENTRIES = 8_000_000
 
@@ -71,7 +75,8 @@ def item_overlaps(
     most_per_owner = tiling.entries_per_chunk.most
     giants = _owners_above(entries, most_per_owner) if n_items > most_per_owner else None
     packs = _pack(entries, giants, n_chunks, n_blocks)
-    return _sum_packs(packs, _shards_per_block(items, n_entries, n_blocks, tiling), top)
+    shards = _shards_per_block(items, n_entries, n_blocks, tiling)
+    return _sum_packs(packs, entries.schema["item"].dataType, shards, top)
 
 
 def cosine() -> Column:
@@ -85,8 +90,8 @@ def _owners_above(entries: DataFrame, n_entries: int) -> DataFrame:
 
 
 def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks: int) -> DataFrame:
-    """A few rows per ``chunk`` and tile, which together hold its entries."""
-    chunk = hash_bucket(["owner"], n_chunks)
+    """The fragments of a few packs per ``chunk`` and tile, which together hold its entries."""
+    chunk, contents = hash_bucket(["owner"], n_chunks), _contents(entries.schema["item"].dataType)
     if giants is None:
         parts = deal(entries, chunk, n_chunks)
     else:
@@ -99,12 +104,20 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         part_no, some_entries = key[0].as_py(), pa.Table.from_batches(batches)
-        for packs in pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks):
-            yield packs.append_column("chunk", pa.repeat(part_no % n_chunks, len(packs)))
+        steps = pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks)
+        for step_no, packs in enumerate(steps):
+            origin = {"chunk": part_no % n_chunks, "part_no": part_no, "step_no": step_no}
+            for name, number in origin.items():
+                packs = packs.append_column(name, pa.repeat(number, len(packs)))
+            yield cut_rows(packs.select(_PACK_KEYS), packs.select(contents.names).cast(contents))
 
-    items = f"items array<{dict(entries.dtypes)['item']}>, facts binary"
-    schema = f"low_block bigint, high_block bigint, chunk bigint, {items}, entries binary"
-    return parts.applyInArrow(pack_part, schema)
+    keys = ", ".join(f"{name} bigint" for name in _PACK_KEYS)
+    return parts.applyInArrow(pack_part, f"{keys}, {FRAGMENT_SCHEMA}")
+
+
+def _contents(item_type: DataType) -> pa.Schema:
+    items = pa.list_(to_arrow_type(item_type))
+    return pa.schema({"items": items, "facts": pa.binary(), "entries": pa.binary()})
 
 
 def _shards_per_block(
@@ -128,9 +141,11 @@ def _shard_of(pack: pa.RecordBatch) -> list[int]:
     return [pack[column][0].as_py() for column in ("piece", "low_block", "high_block")]
 
 
-def _sum_packs(packs: DataFrame, shards: np.ndarray, top: int | None) -> DataFrame:
+def _sum_packs(
+    packs: DataFrame, item_type: DataType, shards: np.ndarray, top: int | None
+) -> DataFrame:
     def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one_by_one = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        one_by_one = whole_rows(batches, ["piece", *_PACK_KEYS], _contents(item_type))
         for (_, *blocks), some_packs in groupby(one_by_one, _shard_of):
             # The sums of a sharded tile are partial, so none of them can be ruled out yet.
             is_whole = shards[blocks].max() == 1
@@ -141,10 +156,10 @@ def _sum_packs(packs: DataFrame, shards: np.ndarray, top: int | None) -> DataFra
     shard_no = F.col("chunk") % F.greatest(F.lit(shards)[low], F.lit(shards)[high])
     by_shard = spread(packs, shard_no * n_tiles + tile_no, int(shards.max()) * n_tiles)
 
-    item_type = packs.schema["items"].dataType.elementType.simpleString()
-    sums = by_shard.sortWithinPartitions("piece", "chunk").mapInArrow(
+    item = item_type.simpleString()
+    sums = by_shard.sortWithinPartitions("piece", *_PACK_KEYS, "fragment_no").mapInArrow(
         sum_shards,
-        f"item_a {item_type}, item_b {item_type}, square_sum_a double, square_sum_b double, "
+        f"item_a {item}, item_b {item}, square_sum_a double, square_sum_b double, "
         "n_shared bigint, dot double",
     )
     if shards.max() == 1:
