@@ -55,7 +55,8 @@ def question_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every question as a mixture of ten topics that are learned from TF-IDF weights."""
     words = _load_words(spark, data_dir)
-    mixtures = fit_features(words, load_stop_words(spark, data_dir)).transform(words)
+    features = fit_features(words, load_stop_words(spark, data_dir), store_weights=True)
+    mixtures = features.transform_fitted()
     weights = mixtures.select("question_id", vector_to_array("topics").alias("topic_weights"))
     return weights.withColumn("top_topic", position_of_max("topic_weights"))
 
