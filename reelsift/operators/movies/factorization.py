@@ -5,9 +5,11 @@ a few sums over its ratings, and those can be added up in parts. So ratings are
 of users, none of whom has more than one per movie. In each pass a chunk receives the factors of
 its movies, solves for its users, and returns its part of the sums. All settings and folds of a
 search share the same passes. The ratings are shuffled as rows only once, to be packed by chunk.
+The chunks then stay where they are, and only the factors and sums travel.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, product
 from typing import NamedTuple
@@ -24,8 +26,7 @@ from reelsift.operators.movies.least_squares import Chunk, Trials
 from reelsift.operators.movies.ratings import PAIR
 from reelsift.operators.partitioning import PieceSize, deal, spread
 from reelsift.operators.tuning import NothingToLearn, Search, with_folds
-from reelsift.sources.tables import local_table
-from reelsift.workspace import checkpoint, materialize
+from reelsift.workspace import materialize
 
 
 class AlsSetting(NamedTuple):
@@ -78,8 +79,12 @@ class RatingMatrix:
         self.implicit, self.n_chunks = implicit, chunk_size.fixed_count(n_pairs)
         self.pairs = pairs.select(*PAIR, "rating")
 
-    def stored_chunks(self, n_folds: int) -> DataFrame:
-        """A row per ``chunk``, with its ``movie_ids`` and its ratings tightly ``packed``."""
+    @contextmanager
+    def stored_chunks(self, n_folds: int) -> Iterator[DataFrame]:
+        """A row per ``chunk``, with its ``movie_ids`` and its ratings tightly ``packed``.
+
+        They are persisted by ``piece``. A checkpoint would forget that, and be shuffled every pass.
+        """
 
         def pack(pairs: pa.Table) -> pa.Table:
             chunk, number = Chunk.of(pairs), pairs["piece"][0].as_py()
@@ -89,11 +94,17 @@ class RatingMatrix:
         dealt = spread(self.pairs, hash_bucket(["user_id"], self.n_chunks), self.n_chunks)
         seeded = dealt.withColumn("seed", F.xxhash64("user_id", F.lit(ALS_SEED)))
         chunks = with_folds(seeded, PAIR, max(n_folds, 1)).groupBy("piece")
-        return checkpoint(chunks.applyInArrow(pack, _PER_CHUNK))
+        packed = spread(chunks.applyInArrow(pack, _PER_CHUNK), F.col("chunk"), self.n_chunks)
+        stored = packed.sortWithinPartitions("piece").persist()
+        try:
+            yield stored
+        finally:
+            stored.unpersist()
 
     def fit(self, setting: AlsSetting = AlsSetting()) -> Factors:
         """Factorise all pairs."""
-        return _Fits(self, [setting], n_folds=0).factors(setting)
+        with self.stored_chunks(n_folds=0) as chunks:
+            return _Fits(self, chunks, [setting], n_folds=0).factors(setting)
 
     def tune(
         self, settings: Sequence[AlsSetting] = ALS_GRID, n_folds: int = ALS_FOLDS
@@ -102,23 +113,25 @@ class RatingMatrix:
 
         A fold's RMSE covers the pairs whose user and movie are in another fold too.
         """
-        fits = _Fits(self, settings, n_folds)
-        search = fits.search()
-        return search, fits.factors(search.best)
+        with self.stored_chunks(n_folds) as chunks:
+            fits = _Fits(self, chunks, settings, n_folds)
+            search = fits.search()
+            return search, fits.factors(search.best)
 
 
 class _Fits:
     """The movie factors of every setting, fitted without each fold in turn and on all pairs."""
 
-    def __init__(self, matrix: RatingMatrix, settings: Sequence[AlsSetting], n_folds: int):
+    def __init__(
+        self, matrix: RatingMatrix, chunks: DataFrame, settings: Sequence[AlsSetting], n_folds: int
+    ):
         self._matrix, self._spark = matrix, matrix.pairs.sparkSession
-        chunks = matrix.stored_chunks(n_folds)
-        self._chunks = chunks.select("chunk", "packed")
+        self._chunks = chunks.select("piece", "packed").groupBy("piece")
         self._rated = materialize(chunks.select("chunk", F.explode("movie_ids").alias("movie_id")))
         self._names = list(product(settings, range(_NO_FOLD, n_folds)))
         columns = zip(*[(*setting, fold_no) for setting, fold_no in self._names])
         self._trials = Trials(*map(np.array, columns), matrix.implicit)
-        self._movies, self._common = local_table(self._spark, [], _PER_MOVIE), np.zeros(1)
+        self._movies, self._common = None, np.zeros(1)
         for _ in range(ALS_ITERATIONS):
             self._improve_movies()
 
@@ -181,14 +194,20 @@ class _Fits:
         """The rows of ``finish(chunk, the best user factors, the movie factors)``."""
         trials, common, n_chunks = self._trials, self._common, self._matrix.n_chunks
 
-        def run(stored: pa.Table, needed: pa.Table) -> pa.Table:
+        def run(stored: pa.Table, movies: np.ndarray) -> pa.Table:
             chunk = Chunk(*unpack_arrays(stored["packed"][0].as_py()))
-            movies = _unpacked(needed.sort_by("movie_id"), trials.shape)
             return finish(chunk, trials.user_factors(chunk, movies, common), movies)
 
-        needed = self._rated.join(self._movies, "movie_id")
-        chunks, movies = (deal(side, F.col("chunk"), n_chunks) for side in (self._chunks, needed))
-        return chunks.cogroup(movies).applyInArrow(run, schema)
+        def start(stored: pa.Table) -> pa.Table:
+            return run(stored, np.zeros((0, *trials.shape), np.float32))
+
+        def go_on(stored: pa.Table, needed: pa.Table) -> pa.Table:
+            return run(stored, _unpacked(needed.sort_by("movie_id"), trials.shape))
+
+        if self._movies is None:
+            return self._chunks.applyInArrow(start, schema)
+        needed = deal(self._rated.join(self._movies, "movie_id"), F.col("chunk"), n_chunks)
+        return self._chunks.cogroup(needed).applyInArrow(go_on, schema)
 
 
 def _system_shape(trials: Trials) -> tuple[int, int, int]:

@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelsift.operators.movies import factorization
 from reelsift.operators.movies.factorization import RatingMatrix
 from reelsift.operators.movies.least_squares import Chunk, Trials
 from reelsift.operators.partitioning import PieceSize
+from tests.support.settings import parallelism
 from tests.support.usage import shuffled
 
 
@@ -17,6 +19,27 @@ def test_the_ratings_are_shuffled_as_rows_only_once(spark):
     assert n_rows < 1.2 * 20_000
 
 
+@pytest.mark.parametrize("n_chunks", [4, 50])
+def test_further_passes_do_not_shuffle_the_packed_ratings(spark, monkeypatch, n_chunks):
+    columns = "xxhash64(id div 2) AS user_id", "id % 6 AS movie_id", "double(id % 4 + 1) AS rating"
+    pairs = spark.range(100_000, numPartitions=2).selectExpr(*columns)
+    matrix = RatingMatrix(pairs, True, PieceSize(100_000, 100_000 // n_chunks))
+
+    def n_bytes(n_passes):
+        monkeypatch.setattr(factorization, "ALS_ITERATIONS", n_passes)
+        with parallelism(spark, 2):
+            return shuffled(spark, matrix.fit)[1]
+
+    assert n_bytes(3) < 1.15 * n_bytes(1)
+
+
+def test_the_chunks_are_released_after_use(spark):
+    pairs = spark.range(10).selectExpr("id AS user_id", "id % 3 AS movie_id", "1.0D AS rating")
+    with RatingMatrix(pairs).stored_chunks(0) as chunks:
+        assert chunks.storageLevel.useDisk
+    assert not chunks.storageLevel.useDisk
+
+
 @pytest.mark.parametrize("implicit", [False, True])
 def test_condensed_systems_lose_nothing(implicit):
     rng, rows = np.random.default_rng(2), np.arange(200)
