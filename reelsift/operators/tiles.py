@@ -1,7 +1,7 @@
 """What one task of ``item_overlaps`` does with its bounded share of the entries."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,8 @@ _RECORD = np.dtype(
 # strings, which Spark copies without looking inside.
 _FACTS = np.dtype([("square_sum", "<f8"), ("block", "<i4")])
 _ENTRY = np.dtype([("owner_gap", "<i8"), ("item_no", "<i4"), ("value", "<f8"), ("passive", "?")])
-_NUMBERS_PER_STEP = 500_000
+_COPIES_PER_STEP = 500_000
+_PRODUCTS_PER_STEP = 65_536
 _ENTRIES_PER_STEP = 100_000
 _CELLS_PER_BATCH = 131_072
 _SPARE_ITEMS = 128
@@ -35,31 +36,29 @@ def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterat
     That is a tile with another block of the same owner or, unless ``entries`` holds whole owners,
     any tile of the entry's block.
     """
-    entries = entries.sort_by("owner")
+    order = np.argsort(entries["owner"].to_numpy(), kind="stable")
     items, records = entries["item"].unique().sort(), np.empty(len(entries), _RECORD)
-    item_nos = pc.index_in(entries["item"], items).to_numpy()
+    item_nos = pc.index_in(entries["item"], items).to_numpy()[order]
     for name in _RECORD.names:
-        records[name] = entries[name].to_numpy()
-    block = records["block"].astype(np.int64)
+        records[name] = entries[name].to_numpy()[order]
+    block = records["block"].astype(np.min_scalar_type(n_blocks**2))
     if whole_owners:
-        owner = _numbered(records["owner"])
-        owned = pc.unique(pa.array(owner * n_blocks + block)).sort().to_numpy()
+        owner = np.cumsum(_starts_run(records["owner"])) - 1
+        owned = np.sort(owner * n_blocks + records["block"])
+        owned = owned[_starts_run(owned)]
     else:
         owner, owned = np.zeros(len(records), np.int64), np.arange(n_blocks)
-    n_owned, owned_blocks = np.bincount(owned // n_blocks), owned % n_blocks
+    n_owned, owned_blocks = np.bincount(owned // n_blocks), (owned % n_blocks).astype(block.dtype)
 
-    for entry, reached in _expand((np.cumsum(n_owned) - n_owned)[owner], n_owned[owner]):
+    starts = (np.cumsum(n_owned) - n_owned)[owner]
+    for entry, reached in _expand(starts, n_owned[owner], _COPIES_PER_STEP):
         ends = block[entry], owned_blocks[reached]
-        tile = np.minimum(*ends) * n_blocks + np.maximum(*ends)
-        by_tile = np.argsort(tile.astype(np.min_scalar_type(n_blocks**2)), kind="stable")
-        tile, entry = tile[by_tile], entry[by_tile]
-        firsts = np.flatnonzero(np.diff(tile, prepend=-1))
-        parts = np.split(entry, firsts[1:])
+        tiles, parts = _by_tile(entry, np.minimum(*ends) * n_blocks + np.maximum(*ends))
         listed, facts, packed = zip(*[_packed(item_nos[at], records.take(at)) for at in parts])
         offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
         packs = {
-            "low_block": tile[firsts] // n_blocks,
-            "high_block": tile[firsts] % n_blocks,
+            "low_block": tiles // n_blocks,
+            "high_block": tiles % n_blocks,
             "items": pa.ListArray.from_arrays(offsets, items.take(np.concatenate(listed))),
             "facts": facts,
             "entries": packed,
@@ -84,8 +83,9 @@ def sum_tile(
         right = left if columns is rows else columns.side(items, records, key)
         missing = np.subtract([len(rows.items), len(columns.items)], dots.shape)
         if missing.max() > 0:
-            room = [(0, n + _SPARE_ITEMS if n > 0 else 0) for n in missing]
-            n_shared, dots = np.pad(n_shared, room), np.pad(dots, room)
+            shape = tuple(dots.shape + np.where(missing > 0, missing + _SPARE_ITEMS, 0))
+            _grow(n_shared, shape)
+            _grow(dots, shape)
         _multiply(left, right, n_shared, dots)
 
     items = pa.concat_arrays([rows.items, columns.items]).unique().sort()
@@ -135,6 +135,13 @@ class _Axis:
         return _Side(key[chosen], records["value"][chosen], position)
 
 
+def _by_tile(entry: np.ndarray, tile: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct tiles in order, and the entries of each."""
+    order = np.argsort(tile, kind="stable")
+    firsts = np.flatnonzero(_starts_run(tile[order]))
+    return tile[order[firsts]].astype(np.int64), np.split(entry[order], firsts[1:])
+
+
 def _packed(item_nos: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """The distinct item numbers of records in owner order, their facts, and the entries."""
     listed, places = np.unique(item_nos, return_inverse=True)
@@ -171,6 +178,16 @@ def _whole_chunks(packs: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, n
     yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
 
 
+def _grow(sums: np.ndarray, shape: tuple[int, int]) -> None:
+    """Pad an array without views with zeros in place, as a copy would hold the tile twice."""
+    n_rows, width = sums.shape
+    sums.resize(shape, refcheck=False)
+    if shape[1] > width:
+        for row in reversed(range(n_rows)):
+            sums[row, :width] = sums.ravel()[row * width : (row + 1) * width]
+            sums[row, width:] = 0
+
+
 def _multiply(left: _Side, right: _Side, n_shared: np.ndarray, dots: np.ndarray) -> None:
     """Add to the owner count and dot product of every two items that meet."""
     # The partners of an entry are a run of right entries, which ends early for a passive one.
@@ -182,7 +199,7 @@ def _multiply(left: _Side, right: _Side, n_shared: np.ndarray, dots: np.ndarray)
         start = np.searchsorted(right.key, left.key - passive)
     n_partners = np.maximum(stop - start, 0)
 
-    for entry, partner in _expand(start, n_partners):
+    for entry, partner in _expand(start, n_partners, _PRODUCTS_PER_STEP):
         rows, columns = left.position[entry], right.position[partner]
         if left is right:
             rows, columns = np.minimum(rows, columns), np.maximum(rows, columns)
@@ -232,10 +249,17 @@ def _numbered(owners: np.ndarray) -> np.ndarray:
     return pa.array(owners.copy()).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _expand(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _expand(
+    starts: np.ndarray, lengths: np.ndarray, per_step: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of consecutive numbers, in bounded steps: each number's run, and the number."""
-    step_no = np.cumsum(lengths) // _NUMBERS_PER_STEP
-    for runs in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(step_no)) + 1):
-        counts = lengths[runs]
-        shifts = np.repeat(starts[runs] - np.cumsum(counts) + counts, counts)
-        yield np.repeat(runs, counts), shifts + np.arange(len(shifts))
+    cuts = np.flatnonzero(_starts_run(np.cumsum(lengths) // per_step))
+    for first, stop in pairwise([*cuts, len(lengths)]):
+        counts = lengths[first:stop]
+        numbers = np.repeat(starts[first:stop] - np.cumsum(counts) + counts, counts)
+        numbers += np.arange(len(numbers))
+        yield np.repeat(np.arange(first, stop), counts), numbers
