@@ -225,8 +225,11 @@ def _best_cells(parts: Iterable[_Cells], norms: np.ndarray, top: int) -> Iterato
         kept = _is_among_best(lower, higher, cosines, len(norms), top)
         return lower[kept], higher[kept], counts[kept], dots[kept]
 
-    if candidates := [best(*part) for part in parts]:
-        yield best(*map(np.concatenate, zip(*candidates)))
+    # Each part has its own best for every column, so a full tile's would add up to a multiple.
+    so_far = []
+    for part in parts:
+        so_far = [best(*map(np.concatenate, zip(*so_far, part)))]
+    yield from so_far
 
 
 def _is_among_best(
