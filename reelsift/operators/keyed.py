item_cf_recommendations: add up votes for a share of the users at a time

Symptom: Tasks that add up the neighbours' votes grow with the ratings until they spill to disk.
Evidence: On 4.1 million ratings, the sum before the shuffle still passed on 23.1 million rows and held up to 420 MB in a task; the sum after it held 268 MB. Few votes share a user and a movie.
Fix: Partition by user, about 500,000 votes to a task, and sum and rank there. The neighbour links, up to six per movie, are broadcast only within spark.reelsift.maxBroadcastRows; beyond it the votes are shuffled once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1866 -> 1243 s, shuffle 9.71 -> 2.44 GB, spill 3.33 -> 0.00 GB, read 1.15 -> 0.88 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 778 -> 336 MB; at 6 GB of input CPU 9532 -> 5752 s, shuffle 59.24 -> 15.04 GB, spill 24.45 -> 0.00 GB, read 6.86 -> 5.24 GB, longest task 168 -> 28 s, peak JVM execution memory of a task 2254 -> 872 MB; with hot keys, at 1 GB of input CPU 1449 -> 1084 s, shuffle 7.08 -> 1.74 GB, spill 2.43 -> 0.00 GB, read 0.90 -> 0.70 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 778 -> 302 MB.

@@ -19,6 +19,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return _broadcast_if_few(stored, stored.count())
 
 
+def join_partitioned(
+    rows: DataFrame, lookup: DataFrame, on: str, by: str, n_partitions: int
+) -> DataFrame:
+    """Join rows ``on`` one key to a narrow table, and partition the result ``by`` another.
+
+    If that table has few enough rows to be broadcast, the rows are shuffled only once, before the
+    join multiplies them.
+    """
+    if _is_few(lookup, lookup.count()):
+        return rows.repartition(n_partitions, by).join(F.broadcast(lookup), on)
+    return rows.join(lookup, on).repartition(n_partitions, by)
+
+
 def narrow_down(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in a stored table, or all rows if it is too large to broadcast."""
     if not _is_few(wanted, wanted.count()):

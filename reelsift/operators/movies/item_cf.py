@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.ranking import rounded_units
+from reelsift.operators.keyed import join_partitioned
 from reelsift.operators.movies.ratings import PAIR
 from reelsift.operators.ordered import top_per_group
+from reelsift.operators.partitioning import PieceSize
 
 N_RECOMMENDATIONS = 10
 SCORE_DECIMALS = 6
+VOTES_PER_TASK = PieceSize(10_000, 500_000)
 
 
 def with_neighbor_ratings(pairs: DataFrame, train: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -57,16 +60,27 @@ def recommend_neighbors(
 ) -> DataFrame:
     """Every user's ``k`` best unrated movies, with ``rank_no`` and ``score``.
 
-    Each rating passes its value times the similarity on to every neighbour of its movie.
+    Each rating passes its value times the similarity on to every neighbour of its movie. Few of
+    these votes are for the same user and movie, so adding them up holds nearly all of them. They
+    are therefore added up and ranked for a bounded share of the users at a time. Even the most
+    active user has only one score per movie. Both tables are read more than once.
     """
-    votes = pairs.join(neighbors, "movie_id").select(
-        "user_id",
-        F.col("neighbor_id").alias("movie_id"),
-        (F.col("rating") * F.col("similarity")).alias("score"),
-    )
-    # A veto per rated movie removes it in the same shuffle that adds up the votes.
-    vetoes = pairs.select(*PAIR, F.lit(float("-inf")).alias("score"))
-    scores = votes.union(vetoes).groupBy(PAIR).agg(F.sum("score").alias("score"))
+    # A link from each candidate to itself vetoes it for its raters, in the sum of their votes.
+    vetoes = neighbors.selectExpr("neighbor_id AS movie_id", "neighbor_id", "true AS is_veto")
+    edges = neighbors.selectExpr("movie_id", "neighbor_id", "similarity", "false AS is_veto")
+    links = edges.unionByName(vetoes.distinct(), allowMissingColumns=True)
+    vote = F.when(F.col("is_veto"), float("-inf")).otherwise(F.col("rating") * F.col("similarity"))
+
+    n_tasks = VOTES_PER_TASK.count(pairs.sparkSession, _most_votes(pairs, neighbors))
+    by_user = join_partitioned(pairs, links, "movie_id", "user_id", n_tasks)
+    votes = by_user.select("user_id", F.col("neighbor_id").alias("movie_id"), vote.alias("score"))
+    scores = votes.groupBy(PAIR).agg(F.sum("score").alias("score"))
     order = [rounded_units("score", SCORE_DECIMALS).desc(), "movie_id"]
     best = top_per_group(scores.where("score > 0"), ["user_id"], order, k)
     return best.select("user_id", "rank_no", "movie_id", "score")
+
+
+def _most_votes(pairs: DataFrame, neighbors: DataFrame) -> int:
+    """A pair casts one vote per neighbour of its movie, and one veto."""
+    (n_neighbors,) = neighbors.groupBy("movie_id").count().agg(F.zeroifnull(F.max("count"))).first()
+    return pairs.count() * (n_neighbors + 1)
