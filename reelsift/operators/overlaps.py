movie_pair_similarity: shuffle ratings without their movie's norm

Symptom: The query shuffles 261 MB for 0.04 GB of ratings.
Evidence: Each rating was joined to its movie's totals and shuffled with the square sum, a block number and a constant flag (88 MB). The packs sent on to the tiles repeated the square sums (122 MB).
Fix: Shuffle only user, movie and rating, and add the derived columns after the sort. Each tile gets its movies' square sums once, which removes the join and its broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 819 -> 842 s, shuffle 2.73 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3380 -> 3296 s, shuffle 17.21 -> 11.86 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 755 -> 737 s, shuffle 1.89 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,6 +7,7 @@ is summed tile by tile, a tile being two blocks:
 1. Entries are shuffled into chunks of owners. Each chunk packs its entries by tile.
 2. The packs are shuffled to their tile, and added to its array chunk by chunk. An owner adds at
    most two blocks of entries, and a crowded tile, such as a blockbuster's, is sharded by chunk.
+3. The square sums of a block's items go to each of its tiles once, so no entry carries them.
 
 What leaves a task is one sum per two items, or only the sums that can be among an item's best.
 Entries have an integer ``owner``, an ``item`` and a ``value``, with one row per owner and item.
@@ -15,10 +16,11 @@ Entries have an integer ``owner``, an ``item`` and a ``value``, with one row per
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,7 +32,6 @@ from reelsift.operators.partitioning import PieceSize, block_count, deal, spread
 from reelsift.operators.tiles import pack_by_tile, sum_tile
 from reelsift.workspace import materialize
 
-_ENTRY = ["block", "owner", "item", "value", "passive", "square_sum"]
 _PACK_KEYS = ["low_block", "high_block", "chunk", "part_no", "step_no"]
 _FEW_BLOCKS = 4
 _FEW_ENTRIES = 8_000_000
@@ -62,20 +63,19 @@ def item_overlaps(
     The other columns are ``square_sum_a``, ``square_sum_b``, ``n_shared`` and ``dot``. With
     ``top``, rows may be left out that are among the ``top`` highest cosines of neither item.
     If ``entries`` has a column ``passive``, two passive entries are never multiplied.
+    ``totals`` are the ``item_totals`` of these entries, or of a table that they were taken from.
     """
-    if "passive" not in entries.columns:
-        entries = entries.withColumn("passive", F.lit(False))
+    entries = entries.where(F.col("item").isNotNull())
     n_items, n_entries = totals.agg(F.count("*"), F.zeroifnull(F.sum("n_entries"))).first()
     n_chunks = tiling.entries_per_chunk.count(entries.sparkSession, n_entries)
     # Even a few items are cut into several blocks if their entries are worth several tasks.
     n_blocks = max(block_count(n_items, tiling.items_per_block), min(n_chunks, _FEW_BLOCKS))
-    items = totals.withColumn("block", hash_bucket(["item"], n_blocks))
-    entries = entries.join(items, "item").select(_ENTRY)
+    items = totals.withColumn("block", _block(n_blocks))
 
     most_per_owner = tiling.entries_per_chunk.most
     giants = _owners_above(entries, most_per_owner) if n_items > most_per_owner else None
-    packs = _pack(entries, giants, n_chunks, n_blocks)
     shards = _shards_per_block(items, n_entries, n_blocks, tiling)
+    packs = _pack(entries, giants, n_chunks, n_blocks).unionByName(_pack_totals(items, shards))
     return _sum_packs(packs, entries.schema["item"].dataType, shards, top)
 
 
@@ -85,6 +85,10 @@ def cosine() -> Column:
     return F.zeroifnull(F.try_divide("dot", lengths))
 
 
+def _block(n_blocks: int) -> Column:
+    return hash_bucket(["item"], n_blocks)
+
+
 def _owners_above(entries: DataFrame, n_entries: int) -> DataFrame:
     return materialize(entries.groupBy("owner").count().where(F.col("count") > n_entries))
 
@@ -93,12 +97,17 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
     """The fragments of a few packs per ``chunk`` and tile, which together hold its entries."""
     chunk, contents = hash_bucket(["owner"], n_chunks), _contents(entries.schema["item"].dataType)
     if giants is None:
-        parts = deal(entries, chunk, n_chunks)
+        parts = spread(entries, chunk, n_chunks)
     else:
         # An owner that outgrows a chunk is packed block by block, in parts of its own.
-        own_part = chunk + (F.col("block").cast("bigint") + 1) * n_chunks
+        own_part = chunk + (_block(n_blocks).cast("bigint") + 1) * n_chunks
         part = F.when(F.col("count").isNull(), chunk).otherwise(own_part)
-        parts = deal(entries.join(giants, "owner", "left"), part, (n_blocks + 1) * n_chunks)
+        parts = spread(entries.join(giants, "owner", "left"), part, (n_blocks + 1) * n_chunks)
+    # Columns that can be worked out anywhere are added after the shuffle and the sort.
+    passive = F.col("passive") if "passive" in entries.columns else F.lit(False)
+    parts = parts.sortWithinPartitions("piece").select(
+        "piece", "owner", "item", "value", _block(n_blocks).alias("block"), passive.alias("passive")
+    )
 
     def pack_part(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -107,17 +116,41 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
         steps = pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks)
         for step_no, packs in enumerate(steps):
             origin = {"chunk": part_no % n_chunks, "part_no": part_no, "step_no": step_no}
-            for name, number in origin.items():
-                packs = packs.append_column(name, pa.repeat(number, len(packs)))
+            for name, value in (origin | {"square_sums": None}).items():
+                packs = packs.append_column(name, pa.repeat(value, len(packs)))
             yield cut_rows(packs.select(_PACK_KEYS), packs.select(contents.names).cast(contents))
 
     keys = ", ".join(f"{name} bigint" for name in _PACK_KEYS)
-    return parts.applyInArrow(pack_part, f"{keys}, {FRAGMENT_SCHEMA}")
+    return parts.groupBy("piece").applyInArrow(pack_part, f"{keys}, {FRAGMENT_SCHEMA}")
+
+
+def _pack_totals(items: DataFrame, shards: np.ndarray) -> DataFrame:
+    """The fragments of one pack of square sums per block, for every shard of the block's tiles."""
+    contents = _contents(items.schema["item"].dataType)
+
+    def pack_block(block: pa.Table) -> pa.Table:
+        pack = {"items": block["item"].to_pylist(), "square_sums": block["square_sum"].to_pylist()}
+        key = pa.record_batch({"block": [block["block"][0]]})
+        return pa.table(cut_rows(key, pa.RecordBatch.from_pylist([pack], contents)))
+
+    by_block = deal(items.select("block", "item", "square_sum"), F.col("block"), len(shards))
+    packs = by_block.applyInArrow(pack_block, f"block int, {FRAGMENT_SCHEMA}")
+    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    by_tile = packs.withColumn("other", _each_below(F.lit(len(shards)))).withColumns(tile)
+    # As part -1 of a shard's first chunk, these packs arrive ahead of its entries.
+    by_shard = by_tile.withColumn("chunk", _each_below(_n_shards(shards)))
+    numbered = by_shard.withColumns({"part_no": F.lit(-1), "step_no": F.col("block")})
+    return numbered.drop("block", "other")
+
+
+def _each_below(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n - 1))
 
 
 def _contents(item_type: DataType) -> pa.Schema:
-    items = pa.list_(to_arrow_type(item_type))
-    return pa.schema({"items": items, "facts": pa.binary(), "entries": pa.binary()})
+    """A pack lists ``items``, with either their ``square_sums`` or their blocks and entries."""
+    lists = {"items": pa.list_(to_arrow_type(item_type)), "square_sums": pa.list_(pa.float64())}
+    return pa.schema(lists | {"blocks": pa.binary(), "entries": pa.binary()})
 
 
 def _shards_per_block(
@@ -137,6 +170,15 @@ def _shards_per_block(
     return shards
 
 
+def _n_shards(shards: np.ndarray) -> Column:
+    return F.greatest(F.lit(shards)[F.col("low_block")], F.lit(shards)[F.col("high_block")])
+
+
+def _totals_in(packs: Iterator[pa.RecordBatch]) -> pa.Table:
+    lists = pa.Table.from_batches(packs).select(["items", "square_sums"])
+    return pa.table([pc.list_flatten(column) for column in lists.columns], ["item", "square_sum"])
+
+
 def _shard_of(pack: pa.RecordBatch) -> list[int]:
     return [pack[column][0].as_py() for column in ("piece", "low_block", "high_block")]
 
@@ -147,13 +189,14 @@ def _sum_packs(
     def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one_by_one = whole_rows(batches, ["piece", *_PACK_KEYS], _contents(item_type))
         for (_, *blocks), some_packs in groupby(one_by_one, _shard_of):
+            totals = _totals_in(islice(some_packs, len(set(blocks))))
             # The sums of a sharded tile are partial, so none of them can be ruled out yet.
             is_whole = shards[blocks].max() == 1
-            yield from sum_tile(some_packs, *blocks, top if is_whole else None)
+            yield from sum_tile(some_packs, *blocks, top if is_whole else None, totals)
 
     low, high = F.col("low_block"), F.col("high_block")
     n_tiles, tile_no = math.comb(len(shards) + 1, 2), high * (high + 1) / 2 + low
-    shard_no = F.col("chunk") % F.greatest(F.lit(shards)[low], F.lit(shards)[high])
+    shard_no = F.col("chunk") % _n_shards(shards)
     by_shard = spread(packs, shard_no * n_tiles + tile_no, int(shards.max()) * n_tiles)
 
     item = item_type.simpleString()

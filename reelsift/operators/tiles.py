@@ -13,12 +13,9 @@ from reelsift.operators.arrays import pack_records, unpack_records
 # Cosines that agree to this many decimals are ties, which go to the lower item.
 COSINE_DECIMALS = 9
 
-_RECORD = np.dtype(
-    [("owner", "<i8"), ("value", "<f8"), ("square_sum", "<f8"), ("block", "<i4"), ("passive", "?")]
-)
-# A pack lists each of its items once. Their facts and the entries travel as compressed byte
+_RECORD = np.dtype([("owner", "<i8"), ("value", "<f8"), ("block", "<i4"), ("passive", "?")])
+# A pack lists each of its items once. Their blocks and the entries travel as compressed byte
 # strings, which Spark copies without looking inside.
-_FACTS = np.dtype([("square_sum", "<f8"), ("block", "<i4")])
 _ENTRY = np.dtype([("owner_gap", "<i8"), ("item_no", "<i4"), ("value", "<f8"), ("passive", "?")])
 _COPIES_PER_STEP = 500_000
 _PRODUCTS_PER_STEP = 65_536
@@ -31,7 +28,7 @@ _Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of a tile, the ``entries`` that can meet another in it, their ``items`` and ``facts``.
+    """Rows of a tile, the ``entries`` that can meet another in it, their ``items`` and ``blocks``.
 
     That is a tile with another block of the same owner or, unless ``entries`` holds whole owners,
     any tile of the entry's block.
@@ -54,24 +51,29 @@ def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterat
     for entry, reached in _expand(starts, n_owned[owner], _COPIES_PER_STEP):
         ends = block[entry], owned_blocks[reached]
         tiles, parts = _by_tile(entry, np.minimum(*ends) * n_blocks + np.maximum(*ends))
-        listed, facts, packed = zip(*[_packed(item_nos[at], records.take(at)) for at in parts])
+        listed, blocks, packed = zip(*[_packed(item_nos[at], records.take(at)) for at in parts])
         offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
         packs = {
             "low_block": tiles // n_blocks,
             "high_block": tiles % n_blocks,
             "items": pa.ListArray.from_arrays(offsets, items.take(np.concatenate(listed))),
-            "facts": facts,
+            "blocks": blocks,
             "entries": packed,
         }
         yield pa.record_batch(packs)
 
 
 def sum_tile(
-    packs: Iterable[pa.RecordBatch], low_block: int, high_block: int, top: int | None
+    packs: Iterable[pa.RecordBatch],
+    low_block: int,
+    high_block: int,
+    top: int | None,
+    totals: pa.Table | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """The rows of ``item_overlaps`` for a tile's packs, which come one by one in ``chunk`` order.
 
     Only the sums and a few chunks are held at a time, however many entries the tile has.
+    ``totals`` has the ``square_sum`` of every ``item``; without it, all items have length 1.
     """
     rows = _Axis(low_block)
     columns = rows if high_block == low_block else _Axis(high_block)
@@ -87,11 +89,14 @@ def sum_tile(
             _grow(n_shared, shape)
             _grow(dots, shape)
         _multiply(left, right, n_shared, dots)
+    if not dots.size:
+        return
 
     items = pa.concat_arrays([rows.items, columns.items]).unique().sort()
     row_nos, column_nos = (pc.index_in(axis.items, items).to_numpy() for axis in (rows, columns))
-    square_sums = np.empty(len(items))
-    square_sums[row_nos], square_sums[column_nos] = rows.square_sums, columns.square_sums
+    square_sums = np.ones(len(items))
+    if totals is not None:
+        square_sums = totals["square_sum"].take(pc.index_in(items, totals["item"])).to_numpy()
     parts = _filled_cells(n_shared, dots, row_nos.astype(np.int64), column_nos.astype(np.int64))
     if top is not None:
         parts = _best_cells(parts, np.sqrt(square_sums), top)
@@ -116,10 +121,10 @@ class _Side(NamedTuple):
 
 
 class _Axis:
-    """The ``items`` of one block in the order in which they are met, and their ``square_sums``."""
+    """The ``items`` of one block in the order in which they are met."""
 
     def __init__(self, block: int):
-        self.block, self.items, self.square_sums = block, pa.nulls(0), np.zeros(0)
+        self.block, self.items = block, pa.nulls(0)
 
     def side(self, items: pa.Array, records: np.ndarray, key: np.ndarray) -> _Side:
         """This block's share of some entries, whose new items join the axis."""
@@ -130,8 +135,6 @@ class _Axis:
         numbered = met.dictionary_encode()
         self.items = numbered.dictionary
         position = numbered.indices[n_known:].to_numpy().astype(np.int64)
-        self.square_sums = np.pad(self.square_sums, (0, len(self.items) - n_known))
-        self.square_sums[position] = records["square_sum"][chosen]
         return _Side(key[chosen], records["value"][chosen], position)
 
 
@@ -143,24 +146,21 @@ def _by_tile(entry: np.ndarray, tile: np.ndarray) -> tuple[np.ndarray, list[np.n
 
 
 def _packed(item_nos: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
-    """The distinct item numbers of records in owner order, their facts, and the entries."""
+    """The distinct item numbers of records in owner order, their blocks, and the entries."""
     listed, places = np.unique(item_nos, return_inverse=True)
-    facts, entries = np.empty(len(listed), _FACTS), np.empty(len(records), _ENTRY)
-    for name in _FACTS.names:
-        facts[name][places] = records[name]
+    blocks, entries = np.empty(len(listed), _RECORD["block"]), np.empty(len(records), _ENTRY)
+    blocks[places] = records["block"]
     entries["owner_gap"], entries["item_no"] = np.diff(records["owner"], prepend=0), places
     entries["value"], entries["passive"] = records["value"], records["passive"]
-    return listed, pack_records(facts), pack_records(entries)
+    return listed, pack_records(blocks), pack_records(entries)
 
 
 def _unpacked(pack: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     """The item and the record of each entry of one pack."""
-    facts = unpack_records(pack["facts"][0].as_py(), _FACTS)
+    blocks = unpack_records(pack["blocks"][0].as_py(), _RECORD["block"])
     entries = unpack_records(pack["entries"][0].as_py(), _ENTRY)
     places, records = entries["item_no"].astype(np.int64), np.empty(len(entries), _RECORD)
-    for name in _FACTS.names:
-        records[name] = facts[name][places]
-    records["owner"] = np.cumsum(entries["owner_gap"])
+    records["owner"], records["block"] = np.cumsum(entries["owner_gap"]), blocks[places]
     records["value"], records["passive"] = entries["value"], entries["passive"]
     return pack["items"].flatten().take(places), records
 
@@ -175,7 +175,8 @@ def _whole_chunks(packs: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, n
         for more_items, more_records in map(_unpacked, of_chunk):
             items.append(more_items)
             records += more_records.tobytes()
-    yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
+    if items:
+        yield pa.concat_arrays(items), np.frombuffer(records, _RECORD)
 
 
 def _grow(sums: np.ndarray, shape: tuple[int, int]) -> None:
