movie_nearest_neighbors: send each tile one pack per chunk of users

Symptom: The query shuffles 231 MB for 0.04 GB of ratings.
Evidence: 108 MB of it are the packs of ratings sent to the tiles. A chunk was packed in slices of users, so it sent a tile several packs that each listed their movies again, along with ratings that have no partner there.
Fix: Pack a chunk tile by tile, each with only the ratings that meet another of the same user in that tile.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 896 -> 798 s, shuffle 2.76 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3593 -> 3087 s, shuffle 17.24 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 699 -> 674 s, shuffle 1.91 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -32,7 +32,7 @@ from reelsift.operators.partitioning import PieceSize, block_count, deal, spread
 from reelsift.operators.tiles import pack_by_tile, sum_tile
 from reelsift.workspace import materialize
 
-_PACK_KEYS = ["low_block", "high_block", "chunk", "part_no", "step_no"]
+_PACK_KEYS = ["low_block", "high_block", "chunk", "part_no"]
 _FEW_BLOCKS = 4
 _FEW_ENTRIES = 8_000_000
 
@@ -94,7 +94,7 @@ def _owners_above(entries: DataFrame, n_entries: int) -> DataFrame:
 
 
 def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks: int) -> DataFrame:
-    """The fragments of a few packs per ``chunk`` and tile, which together hold its entries."""
+    """The fragments of one pack of entries per tile and part of a ``chunk``."""
     chunk, contents = hash_bucket(["owner"], n_chunks), _contents(entries.schema["item"].dataType)
     if giants is None:
         parts = spread(entries, chunk, n_chunks)
@@ -113,10 +113,9 @@ def _pack(entries: DataFrame, giants: DataFrame | None, n_chunks: int, n_blocks:
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         part_no, some_entries = key[0].as_py(), pa.Table.from_batches(batches)
-        steps = pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks)
-        for step_no, packs in enumerate(steps):
-            origin = {"chunk": part_no % n_chunks, "part_no": part_no, "step_no": step_no}
-            for name, value in (origin | {"square_sums": None}).items():
+        constants = {"chunk": part_no % n_chunks, "part_no": part_no, "square_sums": None}
+        for packs in pack_by_tile(some_entries, n_blocks, whole_owners=part_no < n_chunks):
+            for name, value in constants.items():
                 packs = packs.append_column(name, pa.repeat(value, len(packs)))
             yield cut_rows(packs.select(_PACK_KEYS), packs.select(contents.names).cast(contents))
 
@@ -137,10 +136,9 @@ def _pack_totals(items: DataFrame, shards: np.ndarray) -> DataFrame:
     packs = by_block.applyInArrow(pack_block, f"block int, {FRAGMENT_SCHEMA}")
     tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     by_tile = packs.withColumn("other", _each_below(F.lit(len(shards)))).withColumns(tile)
-    # As part -1 of a shard's first chunk, these packs arrive ahead of its entries.
+    # As negative parts of a shard's first chunk, these packs arrive ahead of its entries.
     by_shard = by_tile.withColumn("chunk", _each_below(_n_shards(shards)))
-    numbered = by_shard.withColumns({"part_no": F.lit(-1), "step_no": F.col("block")})
-    return numbered.drop("block", "other")
+    return by_shard.withColumn("part_no", -1 - F.col("block")).drop("block", "other")
 
 
 def _each_below(n: Column) -> Column:

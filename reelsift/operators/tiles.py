@@ -1,7 +1,7 @@
 """What one task of ``item_overlaps`` does with its bounded share of the entries."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,42 +25,33 @@ _SPARE_ITEMS = 128
 
 # The lower item, higher item, owner count and dot product of some items that meet.
 _Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# The low block, the high block, and the ascending positions of the entries that go there.
+_Tile = tuple[int, int, np.ndarray]
 
 
 def pack_by_tile(entries: pa.Table, n_blocks: int, whole_owners: bool) -> Iterator[pa.RecordBatch]:
     """Rows of a tile, the ``entries`` that can meet another in it, their ``items`` and ``blocks``.
 
-    That is a tile with another block of the same owner or, unless ``entries`` holds whole owners,
-    any tile of the entry's block.
+    Every pack lists its items anew, so a tile gets only one. Unless ``entries`` holds whole owners,
+    an entry's partners may be elsewhere, and it goes to every tile of its block.
     """
     order = np.argsort(entries["owner"].to_numpy(), kind="stable")
     items, records = entries["item"].unique().sort(), np.empty(len(entries), _RECORD)
     item_nos = pc.index_in(entries["item"], items).to_numpy()[order]
     for name in _RECORD.names:
         records[name] = entries[name].to_numpy()[order]
-    block = records["block"].astype(np.min_scalar_type(n_blocks**2))
-    if whole_owners:
-        owner = np.cumsum(_starts_run(records["owner"])) - 1
-        owned = np.sort(owner * n_blocks + records["block"])
-        owned = owned[_starts_run(owned)]
-    else:
-        owner, owned = np.zeros(len(records), np.int64), np.arange(n_blocks)
-    n_owned, owned_blocks = np.bincount(owned // n_blocks), (owned % n_blocks).astype(block.dtype)
-
-    starts = (np.cumsum(n_owned) - n_owned)[owner]
-    for entry, reached in _expand(starts, n_owned[owner], _COPIES_PER_STEP):
-        ends = block[entry], owned_blocks[reached]
-        tiles, parts = _by_tile(entry, np.minimum(*ends) * n_blocks + np.maximum(*ends))
-        listed, blocks, packed = zip(*[_packed(item_nos[at], records.take(at)) for at in parts])
-        offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
-        packs = {
-            "low_block": tiles // n_blocks,
-            "high_block": tiles % n_blocks,
-            "items": pa.ListArray.from_arrays(offsets, items.take(np.concatenate(listed))),
-            "blocks": blocks,
-            "entries": packed,
-        }
-        yield pa.record_batch(packs)
+    ends = np.bincount(records["block"], minlength=n_blocks).cumsum()
+    of_block = np.split(np.argsort(records["block"], kind="stable"), ends[:-1])
+
+    packs, n_copies = [], 0
+    for low, high, at in _meetings(records, of_block) if whole_owners else _all_tiles(of_block):
+        packs.append((low, high, *_packed(item_nos[at], records.take(at))))
+        n_copies += len(at)
+        if n_copies >= _COPIES_PER_STEP:
+            yield _as_batch(packs, items)
+            packs, n_copies = [], 0
+    if packs:
+        yield _as_batch(packs, items)
 
 
 def sum_tile(
@@ -138,11 +129,34 @@ class _Axis:
         return _Side(key[chosen], records["value"][chosen], position)
 
 
-def _by_tile(entry: np.ndarray, tile: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct tiles in order, and the entries of each."""
-    order = np.argsort(tile, kind="stable")
-    firsts = np.flatnonzero(_starts_run(tile[order]))
-    return tile[order[firsts]].astype(np.int64), np.split(entry[order], firsts[1:])
+def _meetings(records: np.ndarray, of_block: list[np.ndarray]) -> Iterator[_Tile]:
+    """The tiles in which two entries of an owner meet, with just those entries."""
+    owner = np.cumsum(_starts_run(records["owner"])) - 1
+    for low, lows in enumerate(of_block):
+        n_in_low = np.bincount(owner[lows], minlength=owner[-1] + 1)[owner]
+        if len(with_partner := lows[n_in_low[lows] > 1]):
+            yield low, low, with_partner
+        reached = np.unique(records["block"][n_in_low > 0])
+        for high in reached[reached > low].tolist():
+            right = of_block[high][n_in_low[of_block[high]] > 0]
+            left = lows[np.isin(owner[lows], owner[right], kind="table")]
+            yield low, high, np.sort(np.append(left, right))
+
+
+def _all_tiles(of_block: list[np.ndarray]) -> Iterator[_Tile]:
+    """The tiles of the blocks that have entries, with all of those."""
+    filled = [block for block, at in enumerate(of_block) if len(at)]
+    tiles = {(min(ends), max(ends)) for ends in product(filled, range(len(of_block)))}
+    for low, high in sorted(tiles):
+        yield low, high, np.union1d(of_block[low], of_block[high])
+
+
+def _as_batch(packs: list[tuple], items: pa.Array) -> pa.RecordBatch:
+    lows, highs, listed, blocks, entries = zip(*packs)
+    offsets = np.cumsum([0, *map(len, listed)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, items.take(np.concatenate(listed)))
+    names = ["low_block", "high_block", "items", "blocks", "entries"]
+    return pa.record_batch([lows, highs, lists, blocks, entries], names)
 
 
 def _packed(item_nos: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
