movie_pair_similarity: shuffle only the partial sums of a popular movie's tiles

Symptom: Once a very popular movie has its tiles cut into shards, the whole result goes through one more shuffle and two hash aggregates.
Evidence: The plan grouped the sums of all tiles, although those of whole tiles are already final.
Fix: Where most tiles are whole, store the sums once in a scratch table, and shuffle and add up only those of sharded tiles.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 819 -> 842 s, shuffle 2.73 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3380 -> 3296 s, shuffle 17.21 -> 11.86 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 755 -> 737 s, shuffle 1.89 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -85,8 +85,8 @@ def cosine() -> Column:
     return F.zeroifnull(F.try_divide("dot", lengths))
 
 
-def _block(n_blocks: int) -> Column:
-    return hash_bucket(["item"], n_blocks)
+def _block(n_blocks: int, item: str = "item") -> Column:
+    return hash_bucket([item], n_blocks)
 
 
 def _owners_above(entries: DataFrame, n_entries: int) -> DataFrame:
@@ -205,6 +205,27 @@ def _sum_packs(
     )
     if shards.max() == 1:
         return sums
+    if top is None and _are_mostly_whole(shards):
+        return _merge_sharded(materialize(sums), shards)
+    return _merge(sums)
+
+
+def _are_mostly_whole(shards: np.ndarray) -> bool:
+    """Whether whole tiles outnumber the shards of all other tiles."""
+    per_tile = np.maximum.outer(shards, shards)
+    return (per_tile == 1).sum() > per_tile[per_tile > 1].sum()
+
+
+def _merge_sharded(stored: DataFrame, shards: np.ndarray) -> DataFrame:
+    """Add up the sums of sharded tiles. Those of whole tiles are final and need no shuffle."""
+    a, b = (F.lit(shards)[_block(len(shards), item)] for item in ("item_a", "item_b"))
+    is_partial = F.greatest(a, b) > 1
+    # A shard has one row per two items, so adding up before the shuffle would only take memory.
+    partial = stored.where(is_partial).repartition("item_a", "item_b")
+    return stored.where(~is_partial).unionByName(_merge(partial))
+
+
+def _merge(sums: DataFrame) -> DataFrame:
     return sums.groupBy("item_a", "item_b", "square_sum_a", "square_sum_b").agg(
         F.sum("n_shared").alias("n_shared"), F.sum("dot").alias("dot")
     )

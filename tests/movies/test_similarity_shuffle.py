@@ -1,4 +1,4 @@
-"""Ratings reach their tiles without their movies' norms, and odd ones give the same sums."""
+"""Similarities shuffle no more ratings and sums than they must, and odd rows do no harm."""
 
 import pytest
 
@@ -22,6 +22,17 @@ def test_ratings_are_shuffled_once_without_any_broadcast(spark):
     assert n_rows < 1.1 * 50_000
 
 
+def test_a_blockbuster_has_only_the_sums_of_its_own_tiles_shuffled(spark):
+    everything = [(user, movie, user + movie % 3) for user in range(3) for movie in range(400)]
+    blockbuster = [(user, 0, 4.0) for user in range(3, 300)]
+    odd = [(0, None, 1.0), (None, 0, 1.0), (0, 0, 2.0), (1, 7, 2.0)]
+    pairs, rows = local_table(spark, everything + blockbuster + odd, PAIRS), []
+    tiling = Tiling(40, PieceSize(10, 500), entries_per_shard=600)
+    n_shuffled, _ = shuffled(spark, lambda: rows.extend(rows_of(pair_similarities(pairs, tiling))))
+    assert_same_rows(rows, rows_of(pair_similarities(pairs)))
+    assert n_shuffled < 0.6 * len(rows)
+
+
 @pytest.mark.parametrize("tiling", TILINGS.values(), ids=TILINGS)
 def test_nulls_repeats_and_lonely_movies(spark, tiling):
     plain = [(1, 10, 3.0), (1, 20, 2.0), (2, 10, 4.0), (2, 30, 0.0)]
